@@ -1 +1 @@
-"""Column expressions, and the two small helpers that run inside Python tasks."""
+"""Column expressions, and the small HTML helper that runs inside Python tasks."""

@@ -103,6 +103,6 @@ def json_kind(value: Column, as_written: Column) -> Column:
     )
 
 
-def json_literal(column: str) -> Column:
+def json_literal(value: Column) -> Column:
     """Spell a value as JSON text, with ``null`` for null and non-ASCII characters as they are."""
-    return F.btrim(F.to_json(F.array(column)), F.lit("[]"))
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))

@@ -7,13 +7,14 @@ results are shuffled.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagestrata.functions.html import Probe, count_of, length_of, probe_html, text_of
 from pagestrata.functions.urls import url_hash
 from pagestrata.operators import keyed
 from pagestrata.operators.costly import spread, with_column_once
+from pagestrata.workspace import checkpoint
 
 PARAGRAPH_CHARS = 500
 SNAPSHOT_ORDER = ("fetched_at", "page_id")
@@ -65,6 +66,11 @@ def probe_pages(
     )
 
 
+def opening(paragraph: str) -> Column:
+    """Cut a paragraph to the length that documents keep; a missing one is empty."""
+    return F.substring(F.coalesce(paragraph, F.lit("")), 1, PARAGRAPH_CHARS)
+
+
 def page_features(pages: DataFrame, layout: Layout, **more_probes: Probe) -> DataFrame:
     """Extract the first paragraph, the text length and the layout's counts from each page."""
     probes = {
@@ -74,11 +80,10 @@ def page_features(pages: DataFrame, layout: Layout, **more_probes: Probe) -> Dat
         **more_probes,
     }
     ok = F.col("status") == "ok"
-    opening = F.substring(F.coalesce("first_paragraph", F.lit("")), 1, PARAGRAPH_CHARS)
     return probe_pages(pages, probes, layout).withColumns(
         {
             "paragraph_missing": F.when(ok, F.isnull("first_paragraph")),
-            "first_paragraph": F.when(ok, opening),
+            "first_paragraph": F.when(ok, opening("first_paragraph")),
             "page_length_chars": F.when(ok, F.zeroifnull("page_length_chars")),
         }
     )
@@ -129,8 +134,14 @@ def current_features(
     return current_per_url(article_features(likely_current(pages, urls), **more_probes))
 
 
-def scrape(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """Turn each link into a feature document with a ``status``; an unsaved page is an 'error'."""
+def scrape(links: DataFrame, pages: DataFrame, link_id: str | None = None) -> DataFrame:
+    """Turn each link into a feature document with a ``status``; an unsaved page is an 'error'.
+
+    Where links may repeat a url, ``link_id`` names the column that tells them apart.
+    """
     features = current_features(pages, links).withColumnRenamed("fetched_at", "scraped_at")
-    documents = keyed.salted_join(links, features, ["url"])
+    if link_id:
+        documents = keyed.salted_join(links, features, ["url"], link_id)
+    else:
+        documents = links.join(features, "url", "left")
     return documents.select("*", url_hash()).fillna({"status": "error"})

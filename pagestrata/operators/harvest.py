@@ -38,7 +38,7 @@ def parse_listings(listing_pages: DataFrame) -> DataFrame:
         "fetched_at",
         F.coalesce(members, F.array()).alias("members"),
         without_fragment(resolve_url(F.col("url"), F.col("next_href"))).alias("next_url"),
-    )
+    ).withColumn("member_links", F.size("members"))
 
 
 def member_links(listings: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def member_links(listings: DataFrame) -> DataFrame:
 
 def listing_steps(listings: DataFrame) -> DataFrame:
     """Keep the steps a harvest takes: it does not go on from a page without member links."""
-    leads_on = (F.size("members") > 0) & F.isnotnull("next_url")
+    leads_on = (F.col("member_links") > 0) & F.isnotnull("next_url")
     return listings.where(leads_on).select("page_url", "next_url")
 
 
@@ -111,8 +111,9 @@ class Harvest:
         requests = self.requests.where(F.col("target") > 0)
         bands = requests.withColumn("band", F.explode(F.sequence(F.lit(1), _bit_length("target"))))
         links = self.numbered.withColumn("band", _bit_length("link_no"))
+        band = ["start_url", "band"]
         return (
-            salted_join(bands, links, ["start_url", "band"], "inner", HOT_START_REQUESTS)
+            salted_join(bands, links, band, "request_id", "inner", HOT_START_REQUESTS)
             .where(F.col("link_no") <= F.col("target"))
             .select("request_id", F.col("link_no").cast("int"), "url", "title", "page_url")
         )
@@ -140,15 +141,15 @@ class Harvest:
             stop["page_url"].alias("last_page_url"),
         )
         wish = ["start_url", "target"]
-        return salted_join(self.requests, answers, wish).drop(*wish)
+        return salted_join(self.requests, answers, wish, "request_id").drop(*wish)
 
     def _chain_ends(self) -> DataFrame:
         """Per start: why its walk ended, its last saved page as ``end``, and its ``links``."""
-        pages = self.listings.select("page_url", F.size("members").alias("members"), "next_url")
-        saved = F.isnotnull("members")
+        pages = self.listings.select("page_url", "member_links", "next_url")
+        saved = F.isnotnull("member_links")
         reason = (
             F.when(~saved, "missing_page")
-            .when(F.col("members") == 0, "no_links")
+            .when(F.col("member_links") == 0, "no_links")
             .when(F.isnull("next_url"), "last_page")
             .otherwise("loop")
         )

@@ -74,20 +74,21 @@ def salted_join(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
+    row_id: str,
     how: str = "left",
     hot_rows: int | None = None,
 ) -> DataFrame:
     """Left or inner join in which hot values of the first key do not end up in one task.
 
-    Their rows are salted with the number of the partition they come from, and only the matching
-    rows of ``table`` are repeated. Spark's own skew handling does not apply when ``table`` is the
-    result of an aggregation by the same key, which is the usual case here.
+    Their rows are salted by ``row_id``, and only the matching rows of ``table`` are repeated.
+    Spark's own skew handling does not apply when ``table`` is the result of an aggregation by the
+    same key, which is the usual case here.
     """
     hot = _hot_keys(rows, keys[0], hot_rows or HOT_KEY_ROWS)
     if not hot:
         return rows.join(table, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ways = F.when(F.xxhash64(keys[0]).isin(hot), partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -14,8 +14,6 @@ from pagestrata.schemas import DOCUMENT, Columns, ddl
 from pagestrata.sources.files import Versions
 from pagestrata.sources.reports import observed
 
-EXPORTED_DOCUMENT = {**DOCUMENT, "scraped_at": "string"}
-
 # Quotes are doubled and outer spaces kept, as in RFC 4180.
 _CSV_DIALECT = {
     "header": True,
@@ -54,6 +52,11 @@ def write_documents(documents: DataFrame, path: str) -> int:
     return write_json_lines(fields, path)
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Read back exported documents, with ``scraped_at`` as the text that was written."""
+    return read_json_lines(spark, path, {**DOCUMENT, "scraped_at": "string"})
+
+
 def write_lines(lines: DataFrame, path: str) -> int:
     """Export the column ``line_text`` as text files."""
     return _export(lines.select("line_text"), path, "text")

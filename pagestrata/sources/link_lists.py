@@ -1,6 +1,6 @@
 """Link lists: JSON arrays of ``{"title", "url"}`` objects, one document per list."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestrata.functions.json_values import json_elements, json_literal, typed_fields
@@ -9,7 +9,10 @@ from pagestrata.schemas import LINK, ddl
 from pagestrata.sources.exports import current_files
 from pagestrata.sources.files import Versions
 
-_LINK_LAYOUT = '  {\n    "title": %s,\n    "url": %s\n  }'
+# A longer list is written in parts, each an array of its own, so that no task has to hold it.
+LINKS_PER_PART = 200_000
+
+_LINK_LAYOUT = '\n  {\n    "title": %s,\n    "url": %s\n  }'
 
 
 def parse_link_files(files: DataFrame) -> DataFrame:
@@ -26,37 +29,37 @@ def file_links(parsed_files: DataFrame) -> DataFrame:
     return elements.select("file_id", "written_at", link_pos, *typed_fields("element", LINK))
 
 
-def _list_text(list_id: str, position: str) -> Column:
-    """Render a link together with the bracket or comma that its place in the list calls for."""
-    in_list = Window.partitionBy(list_id).orderBy(position)
-    opening = F.when(F.lag(position).over(in_list).isNull(), "[\n").otherwise("")
-    closing = F.when(F.lead(position).over(in_list).isNull(), "\n]").otherwise(",")
-    link = F.format_string(_LINK_LAYOUT, json_literal("title"), json_literal("url"))
-    return F.when(F.isnull(position), "[]").otherwise(F.concat(opening, link, closing))
+def part_number(position: str) -> Column:
+    """Cut positions that are unique within a list into parts of at most ``LINKS_PER_PART``."""
+    return F.floor((F.col(position) - 1) / LINKS_PER_PART)
+
+
+def gather_lists(links: DataFrame, list_id: str, position: str, part: Column) -> DataFrame:
+    """Give each list and ``part`` its ordered ``links``; a null position marks an empty list."""
+    link = F.when(F.isnotnull(position), F.struct(position, F.struct(*LINK).alias("link")))
+    in_order = F.sort_array(F.collect_list(link))["link"].alias("links")
+    return links.groupBy(list_id, F.zeroifnull(part).alias("part")).agg(in_order)
 
 
-def write_link_lists(links: DataFrame, path: str, list_id: str, position: str) -> None:
-    """Export each list as one indented JSON array in the folder ``<list_id>=<value>``.
+def _indented(link: Column) -> Column:
+    return F.format_string(_LINK_LAYOUT, json_literal(link["title"]), json_literal(link["url"]))
 
-    A row with a null position stands for an empty list. Links are streamed into their file from a
-    sort that can spill, so no list has to fit in memory.
-    """
-    spark = links.sparkSession
+
+def write_link_files(lists: DataFrame, path: str, list_id: str) -> None:
+    """Export each gathered list as an indented JSON file in ``<list_id>=<id>/part=<part>``."""
+    spark = lists.sparkSession
+    end = F.when(F.size("links") > 0, "\n]").otherwise("]")
+    text = F.concat(F.lit("["), F.array_join(F.transform("links", _indented), ","), end)
     # A stated number keeps many short lists from being coalesced into one slow writer.
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = (
-        links.repartition(writers, list_id)
-        .select(list_id, position, _list_text(list_id, position).alias("value"))
-        .sortWithinPartitions(list_id, position)
-        .drop(position)
-    )
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    documents = lists.repartition(writers, list_id, "part").select(list_id, "part", text)
     with Versions(spark, path).writing("lists") as version:
-        lines.write.partitionBy(list_id).text(version.folder)
+        documents.write.partitionBy(list_id, "part").text(version.folder)
 
 
 def read_link_lists(spark: SparkSession, path: str, list_id: str) -> DataFrame:
-    """Read exported lists back, one row per list with the array ``links``."""
-    reader = spark.read.schema(f"value string, {list_id} bigint")
+    """Read exported files back, one row per list and ``part`` with the array ``links``."""
+    reader = spark.read.schema(f"value string, {list_id} bigint, part bigint")
     documents = reader.text(current_files(spark, path), wholetext=True)
     links = F.from_json("value", f"array<struct<{ddl(LINK)}>>", {"mode": "FAILFAST"})
-    return documents.select(list_id, links.alias("links"))
+    return documents.select(list_id, "part", links.alias("links"))

@@ -12,11 +12,19 @@ logger = logging.getLogger("pagestrata")
 
 
 def observed(rows: DataFrame, *counters: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on the rows fills in without a pass of their own."""
+    """Attach aggregates that the next action on the rows fills in without a pass of their own.
+
+    No shuffle may follow: only in a job's last stage is a retried task sure to be counted once.
+    """
     observation = Observation()
     return rows.observe(observation, *counters), observation
 
 
+def totals(rows: DataFrame, **counters: Column) -> dict:
+    """Aggregate all rows to a few named numbers."""
+    return rows.agg(*(counter.alias(name) for name, counter in counters.items())).first().asDict()
+
+
 def write_report(spark: SparkSession, out_dir: str, name: str, report: Mapping) -> None:
     """Log a report and save it as the JSON document ``<name>.json``."""
     logger.info("%s: %s", name, json.dumps(report, ensure_ascii=False))

@@ -1,20 +1,21 @@
 """Written Parquet tables that take appends and upserts, and survive a stop at any point.
 
 Every write is a new version folder, so its cost follows the size of the change rather than the
-size of the table. A write may carry a label; a label that was completed before is not applied
-again, which is what makes reruns and replayed micro-batches harmless.
+size of the table. Upserts can be repeated without effect. So can an append that carries a label,
+such as the number of a micro-batch.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestrata.operators.keyed import last_per_key, prefilter
-from pagestrata.schemas import Columns, ddl
+from pagestrata.schemas import TABLES, Columns, ddl
 from pagestrata.sources.files import Version, Versions
 from pagestrata.sources.reports import observed
-from pagestrata.workspace import cached, small_frame
+from pagestrata.sources.tables import read_table
+from pagestrata.workspace import small_frame
 
 MAX_CHANGE_SETS = 16
 _SNAPSHOT = "snapshot"
@@ -27,6 +28,7 @@ class KeyViolation(ValueError):
 class _Table:
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
+        self.path = path
         self.columns = columns
         self.versions = Versions(spark, path)
 
@@ -94,28 +96,22 @@ class KeyedTable(_Table):
             changes = last_per_key(changes, self.keys, ["_version"])
         return untouched.unionByName(changes.drop("_version"))
 
-    def put(self, rows: DataFrame, label: str = "changes") -> DataFrame:
-        """Insert or replace whole rows, one per key, and return them as they were written."""
-        written = self._write(rows, label)
-        if len(self._live_versions()) > MAX_CHANGE_SETS:
-            self._write(self.read(), _SNAPSHOT)
-        return written
+    def lookup(self, wanted: DataFrame, *columns: str) -> DataFrame:
+        """Return some columns for some keys; if the keys are few, the table is not shuffled."""
+        history = self._scan(self._live_versions(), _version="int")
+        nearby = prefilter(history.select(*self.keys, *columns, "_version"), wanted, self.keys)
+        found = self._join_on_key(nearby, wanted, "left_semi")
+        return last_per_key(found, self.keys, ["_version"]).drop("_version")
 
-    def merge(
-        self, changes: DataFrame, reduce: Callable[[DataFrame], DataFrame], label: str
-    ) -> None:
-        """Fold changes into the table, once per label.
+    def put(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace whole rows, one per key, and return them as they were written.
 
-        ``reduce`` gets the changes together with the stored rows of their keys and returns one row
-        per key. The changes are computed even on a replay, since a stateful stream commits its
-        state only by running.
+        Columns beyond the table's own are kept in what is returned, but are not part of the table.
         """
-        with cached(changes.select(*self.columns)) as changes:
-            if changes.count() == 0 or self.versions.has(label):
-                return
-            nearby = prefilter(self.read(), changes, self.keys)
-            stored = self._join_on_key(nearby, changes, "left_semi")
-            self.put(reduce(changes.unionByName(stored)), label)
+        written = self._write(rows, "changes")
+        if len(self._live_versions()) > MAX_CHANGE_SETS:
+            self._write(self.read(), _SNAPSHOT)
+        return written
 
     def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return rows.join(others, [rows[key].eqNullSafe(others[key]) for key in self.keys], how)
@@ -140,4 +136,16 @@ class KeyedTable(_Table):
             offending |= F.isnull(key)
         example = rows.groupBy(*self.keys).count().where(offending).first()
         if example:
-            raise KeyViolation(f"repeated or null key in {self.versions.path}: {example.asDict()}")
+            raise KeyViolation(f"repeated or null key in {self.path}: {example.asDict()}")
+
+
+def open_link_store(spark: SparkSession, data_dir: str, out_dir: str) -> AppendTable:
+    """Open the link store in ``out_dir``; the first use fills it from the input table."""
+    store = AppendTable(spark, f"{out_dir}/link_store", TABLES["link_store"])
+    return store.start_from(read_table(spark, data_dir, "link_store"))
+
+
+def open_feature_store(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
+    """Open the feature store in ``out_dir``; the first use fills it from the input table."""
+    store = KeyedTable(spark, f"{out_dir}/feature_store", TABLES["feature_store"], ["url_hash"])
+    return store.start_from(read_table(spark, data_dir, "feature_store"))
