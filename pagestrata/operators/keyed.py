@@ -1,5 +1,6 @@
 """Reductions and joins by key that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,8 @@ HOT_KEY_ROWS = 200_000
 # Keys beyond this many of the hottest each hold less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 32
 
 
 def _pick_per_key(
@@ -63,11 +66,16 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def _hot_keys(rows: DataFrame, key: str, hot_rows: int) -> list:
+def _salt_counts(rows: DataFrame, key: str, hot_rows: int) -> dict[int, int]:
+    """Find the hashes of the hot keys from a sample, and give each salts in line with its size."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
     hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    return [row[0] for row in hottest.take(MAX_HOT_KEYS)]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        hashed: _SALTS_PER_TASK * min(partitions, math.ceil(sampled / fraction / hot_rows))
+        for hashed, sampled in hottest.take(MAX_HOT_KEYS)
+    }
 
 
 def salted_join(
@@ -84,11 +92,12 @@ def salted_join(
     Spark's own skew handling does not apply when ``table`` is the result of an aggregation by the
     same key, which is the usual case here.
     """
-    hot = _hot_keys(rows, keys[0], hot_rows or HOT_KEY_ROWS)
-    if not hot:
+    salts = _salt_counts(rows, keys[0], hot_rows or HOT_KEY_ROWS)
+    if not salts:
         return rows.join(table, list(keys), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.xxhash64(keys[0]).isin(hot), partitions).otherwise(1)
+    hashed = F.xxhash64(keys[0])
+    by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    ways = F.when(hashed.isin(list(salts)), by_hash[hashed]).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

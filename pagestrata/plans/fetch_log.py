@@ -132,10 +132,11 @@ def approx_most_fetched_urls(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(url, {TRACKED_URLS})").alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant keeps tasks without rows from emitting a sketch of unknown type.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_URLS})").alias("sketch"),
         F.sum("rows").alias("log_rows"),
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {REPORTED_URLS})"))
-    urls = merged.where(F.col("log_rows") > 0).select(top.alias("url", "fetches"), "log_rows")
+    urls = merged.select(top.alias("url", "fetches"), "log_rows")
     return urls.where(F.col("fetches") >= REPORTED_SHARE * F.col("log_rows"))

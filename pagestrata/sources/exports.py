@@ -1,4 +1,4 @@
-"""JSON lines and CSV exports, written by all tasks in parallel.
+"""JSON lines, CSV and Parquet exports, written by all tasks in parallel.
 
 Each export becomes the newest version under its path and so replaces the one before it in a single
 step. The readers here follow that version.
@@ -36,6 +36,11 @@ def current_files(spark: SparkSession, path: str) -> str:
     return Versions(spark, path).newest() or path
 
 
+def write_parquet(rows: DataFrame, path: str) -> int:
+    """Export Parquet files and return the number of rows."""
+    return _export(rows, path, "parquet")
+
+
 def write_json_lines(rows: DataFrame, path: str) -> int:
     """Export one UTF-8 JSON object per row, nulls included, and return the number of rows."""
     return _export(rows, path, "json", ignoreNullFields=False)

@@ -59,7 +59,8 @@ def write_link_files(lists: DataFrame, path: str, list_id: str) -> None:
 
 def read_link_lists(spark: SparkSession, path: str, list_id: str) -> DataFrame:
     """Read exported files back, one row per list and ``part`` with the array ``links``."""
-    reader = spark.read.schema(f"value string, {list_id} bigint, part bigint")
-    documents = reader.text(current_files(spark, path), wholetext=True)
+    documents = spark.read.text(current_files(spark, path), wholetext=True, recursiveFileLookup=True)
+    folders = F.str_to_map(F.substring_index("_metadata.file_path", "/", -3), F.lit("/"), F.lit("="))
+    keys = (folders[name].cast("bigint").alias(name) for name in (list_id, "part"))
     links = F.from_json("value", f"array<struct<{ddl(LINK)}>>", {"mode": "FAILFAST"})
-    return documents.select(list_id, "part", links.alias("links"))
+    return documents.select(*keys, links.alias("links"))

@@ -20,7 +20,7 @@ def observed(rows: DataFrame, *counters: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *counters), observation
 
 
-def totals(rows: DataFrame, **counters: Column) -> dict:
+def totals(rows: DataFrame, /, **counters: Column) -> dict:
     """Aggregate all rows to a few named numbers."""
     return rows.agg(*(counter.alias(name) for name, counter in counters.items())).first().asDict()
 
