@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from pagestrata.clustering.lloyd import MAX_ROUNDS
 from pagestrata.clustering.points import as_block
-from pagestrata.clustering.starts import Sample, sampling_chance
+from pagestrata.clustering.starts import Sample, drawn_rows
 from pagestrata.functions.draws import uniform_draw
 from pagestrata.functions.vectors import index_of_least, mean_vector, squared_distances
 from pagestrata.operators.keyed import salted_join
 from pagestrata.operators.statistics import deviation
-from pagestrata.workspace import cached, checkpoint
+from pagestrata.workspace import cached, checkpoint, checkpoint_counting
 
 # The most models that are sent to every executor; more are joined by a salted shuffle.
 BROADCAST_MODELS = 100_000
@@ -46,9 +46,8 @@ def _starts(scaled_points: DataFrame, k: int, width: int) -> DataFrame:
 
     distance = squared_distances(["mean"], "weights", width)[0]
     total_distance = (F.col("n") - 1) * F.size(F.array_remove("weights", 0.0))
-    chance = sampling_chance(distance, F.col("n"), total_distance)
-    drawn = scaled_points.select("group", "weights", "features", "draw", chance)
-    return drawn.where(F.col("draw") < F.col("chance")).groupBy("group").applyInArrow(start, _MODEL)
+    drawn = drawn_rows(scaled_points, distance, F.col("n"), total_distance)
+    return drawn.drop("n", "mean").groupBy("group").applyInArrow(start, _MODEL)
 
 
 def _assigned(modelled_points: DataFrame, k: int, width: int) -> DataFrame:
@@ -80,20 +79,20 @@ def cluster_per_group(rows: DataFrame, key: str, group: str, k: int, width: int)
     rows = rows.select(F.col(key).alias("key"), F.col(group).alias("group"), "features")
     rows = rows.where(F.isnotnull("group")).withColumn("draw", uniform_draw("key", "start"))
     with cached(rows.drop("key")) as points:
-        scalers = checkpoint(_scalers(points, width))
-        few = scalers.count() <= BROADCAST_MODELS
+        scalers, counted = checkpoint_counting(_scalers(points, width), groups=F.count("*"))
 
         def attach(to: DataFrame, per_group: DataFrame) -> DataFrame:
-            if few:
+            if counted["groups"] <= BROADCAST_MODELS:
                 return to.join(F.broadcast(per_group), "group")
             return salted_join(to, per_group, ["group"], "draw", "inner")
 
         moving, settled = checkpoint(_starts(attach(points, scalers), k, width)), []
         for _ in range(MAX_ROUNDS):
-            moved = checkpoint(_moved(moving, _assigned(attach(points, moving), k, width), width))
+            moved = _moved(moving, _assigned(attach(points, moving), k, width), width)
+            moved, left = checkpoint_counting(moved, moving=F.count_if(~F.col("settled")))
             settled.append(moved.where("settled").drop("settled"))
             moving = moved.where("NOT settled").drop("settled")
-            if moving.isEmpty():
+            if not left["moving"]:
                 break
     models = reduce(DataFrame.unionByName, settled, moving)
     assigned = _assigned(attach(rows, models), k, width)

@@ -17,10 +17,9 @@ TOLERANCE = 1e-3
 
 def _cluster_sums(block: np.ndarray, model: Model) -> np.ndarray:
     """Give a row per centre: the count, feature sums and squared offsets of its points."""
-    nearest = model.nearest(block)
-    squares = (block - model.centres.T.take(nearest, axis=1)) ** 2
-    values = (None, *block, *squares)
-    return np.column_stack([np.bincount(nearest, value, len(model.centres)) for value in values])
+    members = (model.nearest(block) == np.arange(len(model.centres))[:, None]).astype(float)
+    squares = (block - model.centres.T @ members) ** 2
+    return np.column_stack([members.sum(axis=1), members @ block.T, members @ squares.T])
 
 
 def measure(points: Points, models: Sequence[Model]) -> list[Fit]:

@@ -12,13 +12,8 @@ from pagestrata.functions import vectors
 
 def distance_matrix(block: np.ndarray, centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Give the squared distance of each centre (row) from each point (column) of a block."""
-    distances = np.zeros((len(centres), block.shape[1]))
-    term = np.empty_like(distances)
-    for values, positions, weight in zip(block, centres.T, weights):
-        np.subtract(values, positions[:, None], out=term)
-        term *= weight
-        distances += np.square(term, out=term)
-    return distances
+    squared_weights = np.square(weights)
+    return np.array([squared_weights @ (block - centre[:, None]) ** 2 for centre in centres])
 
 
 @dataclass(frozen=True)
@@ -48,10 +43,9 @@ class Model:
 
     def assign(self, rows: DataFrame, name: str = "cluster") -> DataFrame:
         """Add each row's nearest cluster, on ties the lowest, and its ``distance``; no shuffle."""
-        nearest = {
-            name: F.get(self.numbers(), vectors.index_of_least("_distances")),
-            "distance": F.array_min("_distances"),
-        }
+        cluster = F.get(self.numbers(), vectors.index_of_least("_distances"))
+        # Were the cluster nullable, a join on it would compute all distances again to drop nulls.
+        nearest = {name: F.zeroifnull(cluster), "distance": F.array_min("_distances")}
         measured = rows.withColumn("_distances", self.distances())
         return measured.withColumns(nearest).drop("_distances")
 

@@ -39,24 +39,37 @@ def nearest_of_wide(model: Model) -> Column:
     return nearest("features")
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"block": [as_block(batch["features"]).tobytes()]})
+
+
 @dataclass(frozen=True)
 class Points:
-    """Cached rows of ``features`` and a random ``draw``, with their statistics."""
+    """Rows of ``features`` and a random ``draw``, their statistics, and their cached blocks.
+
+    A block holds some thousand vectors as one value, so a pass does no work per row in the JVM.
+    """
 
     rows: DataFrame
     scaler: Scaler
+    blocks: DataFrame
     partitions: int
 
     def total(self, per_block: Callable[[np.ndarray], np.ndarray], *shape: int) -> np.ndarray:
         """Add up a fixed-size summary of every block of points, in one pass."""
+        width = len(self.scaler.mean)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = (per_block(as_block(batch["features"])) for batch in batches)
-            yield pa.record_batch({"sums": [sum(summaries, np.zeros(shape)).ravel()]})
+            sums = np.zeros(shape)
+            for batch in batches:
+                for packed in batch["block"]:
+                    sums += per_block(np.frombuffer(packed.as_buffer()).reshape(width, -1))
+            yield pa.record_batch({"sums": [sums.ravel()]})
 
         total = np.zeros(math.prod(shape))
         if total.size and self.scaler.n:
-            partial = self.rows.select("features").mapInArrow(add_up, "sums array<double>")
+            partial = self.blocks.mapInArrow(add_up, "sums array<double>")
             if self.partitions <= DIRECTLY_SUMMED_TASKS:
                 total += np.sum([row.sums for row in partial.collect()], axis=0)
             else:
@@ -69,15 +82,16 @@ class Points:
 def cached_points(
     rows: DataFrame, key: str | None, width: int = len(FEATURES), partitions: int | None = None
 ) -> Iterator[Points]:
-    """Summarise and cache the rows' vectors.
+    """Summarise the rows' vectors and cache them for the duration of a block.
 
     With a ``key`` that tells the rows apart, random starts do not depend on the data's layout.
     """
     scaler = Scaler.fit(rows, width)
-    draw = uniform_draw(key, "start") if key else F.rand(SEED)
-    vectors = rows.select("features", draw.alias("draw"))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if partitions is None and MIN_TASK_ROWS < scaler.n < cores * BALANCED_CORE_ROWS:
         partitions = min(cores, math.ceil(scaler.n / MIN_TASK_ROWS))
-    with cached(vectors.repartition(partitions, "draw") if partitions else vectors) as vectors:
-        yield Points(vectors, scaler, partitions or vectors.rdd.getNumPartitions())
+    draw = uniform_draw(key, "start") if key else F.rand(SEED)
+    vectors = rows.select("features", draw.alias("draw"))
+    dealt = vectors.repartition(partitions, "draw") if partitions else vectors
+    with cached(dealt.select("features").mapInArrow(_packed, "block binary")) as blocks:
+        yield Points(vectors, scaler, blocks, partitions or blocks.rdd.getNumPartitions())

@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 from pagestrata.clustering.model import Model, distance_matrix
 from pagestrata.clustering.points import Points
 from pagestrata.functions.draws import SEED
+from pagestrata.operators.costly import with_column_once
 
 SAMPLE_POINTS = 1_000
 ATTEMPTS = 4
 _SETTLING_STEPS = 15
 
 
-def sampling_chance(distance: Column, n: Column, total_distance: Column) -> Column:
-    """Spend half the sample evenly, and half in proportion to squared distance from the mean."""
+def drawn_rows(rows: DataFrame, distance: Column, n: Column, total_distance: Column) -> DataFrame:
+    """Sample rows by their ``draw``, and add the ``chance`` that each had.
+
+    Half the sample is spent evenly, and half in proportion to squared distance from the mean.
+    """
     share = 1 / n + F.zeroifnull(F.try_divide(distance, total_distance))
-    return F.least(F.lit(1.0), share * (SAMPLE_POINTS / 2)).alias("chance")
+    chance = F.least(F.lit(1.0), share * (SAMPLE_POINTS / 2))
+    return with_column_once(rows, "chance", chance).where(F.col("draw") < F.col("chance"))
 
 
 @dataclass(frozen=True)
@@ -72,8 +77,7 @@ def random_starts(
         return [Model.of([], weights)] * (len(ks) * len(seeds))
     total_distance = float((scaler.n - 1) * np.sum((scaler.stddev * weights) ** 2))
     distance = Model.of([scaler.mean], weights).distances()[0]
-    chance = sampling_chance(distance, F.lit(scaler.n), F.lit(total_distance))
-    drawn = points.rows.select("*", chance).where(F.col("draw") < F.col("chance"))
+    drawn = drawn_rows(points.rows, distance, F.lit(scaler.n), F.lit(total_distance))
     features, _, chances = zip(*drawn.orderBy("draw").take(2 * SAMPLE_POINTS))
     sample = Sample(np.ascontiguousarray(np.transpose(features)), 1 / np.array(chances), weights)
     return [

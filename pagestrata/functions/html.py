@@ -1,6 +1,7 @@
 """A column function that measures the elements of HTML pages chosen by CSS selectors."""
 
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -8,71 +9,82 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from pagestrata.functions.markup import Matcher, visible_text
+from pagestrata.functions.markup import Matcher, Page
 
 
 class Probe(NamedTuple):
-    """A selector, the type of the value wanted from its matches and how to take that value."""
+    """Selectors, the type of the value wanted, and how to take it from a page and their matches."""
 
-    selector: str
+    selectors: tuple[str, ...]
     data_type: pa.DataType
-    take: Callable[[list[str], list[list]], object]
+    take: Callable[..., object]
 
 
-def _first_text(pieces: list[str], matches: list[list]) -> str | None:
-    return visible_text(pieces[matches[0][0] : matches[0][1]]) if matches else None
+def count_of(selector: str) -> Probe:
+    """Count the matching elements, hidden ones too; ``x:first y`` looks in the first ``x`` only."""
+    scope, only_first, rest = selector.partition(":first")
+    if not only_first:
+        return Probe((selector,), pa.int32(), lambda _, found: len(found))
 
+    def count_in_first(page: Page, scopes: list[int], found: list[int]) -> int:
+        return bisect(found, page.end(scopes[0]) - 1) - bisect(found, scopes[0]) if found else 0
 
-def _first_length(pieces: list[str], matches: list[list]) -> int | None:
-    return len(_first_text(pieces, matches)) if matches else None
+    return Probe((scope, scope + rest), pa.int32(), count_in_first)
 
 
-def _elements(pieces: list[str], matches: list[list]) -> list[tuple]:
-    return [(visible_text(pieces[start:end]), href) for start, end, href in matches]
+def text_of(selector: str) -> Probe:
+    """Take the visible text of the first match, or null."""
+    return Probe((selector,), pa.string(), lambda page, found: page.text(found[0]) if found else None)
 
 
-def count_of(selector: str) -> Probe:
-    """Count the matching elements, hidden ones too."""
-    return Probe(selector, pa.int32(), lambda _, matches: len(matches))
+def length_of(selector: str) -> Probe:
+    """Take the length in code points of the first match's visible text, or 0."""
+    return Probe((selector,), pa.int32(), lambda page, found: len(found and page.text(found[0])))
 
 
-def text_of(selector: str) -> Probe:
-    """Take the visible text of the first match, or null."""
-    return Probe(selector, pa.string(), _first_text)
+def texts_of(selector: str) -> Probe:
+    """Take the visible text of every match, in document order."""
+    return Probe((selector,), pa.list_(pa.string()), lambda page, found: [*map(page.text, found)])
 
 
-def length_of(selector: str) -> Probe:
-    """Take the length in code points of the first match's visible text, or null."""
-    return Probe(selector, pa.int32(), _first_length)
+def links_of(selector: str) -> Probe:
+    """Take the visible ``text`` and the ``href`` of every match with an href, in document order."""
+
+    def links(page: Page, found: list[int]) -> list[tuple]:
+        return [(page.text(link), href) for link in found if (href := page.href(link))]
+
+    return Probe((selector,), pa.list_(pa.struct({"text": pa.string(), "href": pa.string()})), links)
+
+
+def target_of(link_text: str) -> Probe:
+    """Take the href of the first link with exactly this text; null if it is missing or empty."""
 
+    def target(page: Page, links: list[int]) -> str | None:
+        return next((page.href(link) for link in links if page.text(link) == link_text), "") or None
 
-def elements_of(selector: str) -> Probe:
-    """Take the visible ``text`` and the ``href`` of every match, in document order."""
-    element = pa.struct({"text": pa.string(), "href": pa.string()})
-    return Probe(selector, pa.list_(element), _elements)
+    return Probe(("a",), pa.string(), target)
 
 
 def probe_html(html: str, probes: Mapping[str, Probe]) -> Column:
     """Answer all probes in one pass per page, as a struct; null if the page cannot be read."""
-    selectors = [probe.selector for probe in probes.values()]
-    takers = [probe.take for probe in probes.values()]
+    selectors = sorted({selector for probe in probes.values() for selector in probe.selectors})
     result_type = pa.struct({name: probe.data_type for name, probe in probes.items()})
     # Rejects a bad selector now, rather than in every task.
     Matcher(selectors)
 
-    def answer(matcher: Matcher, page: str | None) -> tuple | None:
-        if page is None:
+    def answer(matcher: Matcher, markup: str | None) -> tuple | None:
+        if markup is None:
             return None
         try:
-            pieces, matches = matcher.scan(page)
-            return tuple(take(pieces, found) for take, found in zip(takers, matches))
+            page, found = matcher.scan(markup)
+            return tuple(take(page, *map(found.get, wanted)) for wanted, _, take in probes.values())
         except ValueError:
             return None
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def probe_pages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def probe_pages(pages: pa.Array) -> pa.Array:
+        # What a matcher remembers grows with the pages that it has seen, so it lasts one batch.
         matcher = Matcher(selectors)
-        for pages in batches:
-            yield pa.array([answer(matcher, page.as_py()) for page in pages], result_type)
+        return pa.array([answer(matcher, page.as_py()) for page in pages], result_type)
 
     return probe_pages(html)

@@ -1,74 +1,40 @@
-"""Strict reading of JSON text with built-in expressions.
+"""Converting parsed JSON values to declared types without Spark's usual leniency.
 
-Spark's JSON reader is lenient: it ignores text after the first value, takes a lone object for an
-array and turns numbers into strings. Here values are parsed to VARIANT first, so that each keeps
-the kind it was written with, and are then converted to the declared types.
+A value comes as a variant, which remembers the kind it was written with. Numbers and times may
+also come as the text that was written, which is cheaper to parse.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagestrata.schemas import Columns
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_DECIMAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?\z"
 
 
-def json_elements(text: Column) -> Column:
-    """Parse text that is exactly one complete JSON array to ``array<variant>``, else give null.
-
-    The text is parsed with its own hash placed after it. Finding that hash as the very next value
-    proves that the array ended where the text ends.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
-    intact = F.filter(
-        F.array(F.from_json(sealed, "array<array<variant>>", _STRICT)),
-        lambda values: F.get(F.get(values, 1), 0).try_cast("bigint") == seal,
-    )
-    return F.get(F.get(intact, 0), 0)
-
-
-def json_object(text: Column) -> Column:
-    """Parse text that is exactly one complete JSON object to a variant, else give null."""
-    elements = json_elements(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.filter(F.array(elements), lambda values: F.size(values) == 1)
-    return F.when(text.rlike(r"^\s*\{"), F.get(F.get(alone, 0), 0))
-
-
-def json_field(document: str, name: str) -> Column:
-    """Take a field as a variant: SQL null if it is absent, a variant null if it says ``null``."""
-    return F.try_variant_get(document, f"$.{name}", "variant")
+def as_string(value: str) -> Column:
+    """Take a JSON string, the only kind that can be cast to bytes; any other value gives null."""
+    return F.expr(f"cast(try_cast({value} AS binary) AS string)")
 
 
-def is_json_string(value: Column) -> Column:
-    """Tell whether a variant was written as a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def as_string(value: Column) -> Column:
-    """Take a JSON string; any other value gives null."""
-    return F.when(is_json_string(value), value.cast("string"))
-
-
-def as_boolean(value: Column) -> Column:
+def as_boolean(value: str) -> Column:
     """Take JSON ``true`` or ``false``; any other value gives null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    spelled = F.expr(f"CASE cast({value} AS string) WHEN 'true' THEN true WHEN 'false' THEN false END")
+    return F.when(F.isnull(as_string(value)), spelled)
 
 
-def as_number(value: Column) -> Column:
+def as_number(value: str) -> Column:
     """Take a finite JSON number, or the one that a string spells in decimal notation."""
-    number = F.regexp_extract(value.cast("string"), _DECIMAL, 0).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    # A cast alone would also take '1d', hexadecimal digits, NaN and Infinity.
+    decimal = f"regexp_extract(cast({value} AS string), r'^[0-9.eE+ -]++\\z', 0)"
+    number = f"try_cast({decimal} AS double)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
-def as_time(value: Column) -> Column:
+def as_time(value: str) -> Column:
     """Take a string holding an ISO date and time without a zone."""
-    return F.regexp_extract(value.cast("string"), _ISO_TIME, 0).try_cast("timestamp_ntz")
+    return F.regexp_extract(F.expr(value).cast("string"), _ISO_TIME, 0).try_cast("timestamp_ntz")
 
 
-_CONVERSIONS = {
+CONVERSIONS = {
     "string": as_string,
     "boolean": as_boolean,
     "double": as_number,
@@ -76,14 +42,6 @@ _CONVERSIONS = {
 }
 
 
-def typed_fields(document: str, columns: Columns) -> list[Column]:
-    """Read a variant object under a declared schema; a value of another kind becomes null."""
-    return [
-        _CONVERSIONS[data_type](json_field(document, name)).alias(name)
-        for name, data_type in columns.items()
-    ]
-
-
 def json_kind(value: Column, as_written: Column) -> Column:
     """Name a value's JSON kind, telling integers from numbers with a fraction or exponent.
 
@@ -101,8 +59,3 @@ def json_kind(value: Column, as_written: Column) -> Column:
         .when(as_written.rlike(r"^-?\d+$"), "integer")
         .otherwise("double")
     )
-
-
-def json_literal(value: Column) -> Column:
-    """Spell a value as JSON text, with ``null`` for null and non-ASCII characters as they are."""
-    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))

@@ -2,60 +2,57 @@
 
 Nesting is the one thing about a page that Spark's string functions cannot follow, so this helper
 runs inside Python tasks. Selectors combine ``tag``, ``#id`` and ``.class`` with spaces, ``>`` and
-commas; ``:first`` after a step keeps only the first element that the step matches.
+commas. Pages of a site nest alike, so what a tag does in a given place is worked out only once.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from html import unescape
 from html.entities import html5
+from itertools import compress, count
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-# Splits a page into text and tags. Comments, scripts, styles and a cut-off tag capture nothing;
-# the content of title and textarea holds no tags and stays attached to the start tag.
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)[^>=]*+)*+"""
+# Captures a tag, and after title or textarea their content, which holds no tags. Comments, scripts,
+# styles and a cut-off tag capture nothing.
 _TOKEN = re.compile(
-    r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    r"|script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>|\Z)"
-    r"|style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>|\Z)"
-    r"|(title(?=[\s/>]).*?(?=</title|\Z)|textarea(?=[\s/>]).*?(?=</textarea|\Z)"
-    rf"|/?[a-z]{_ATTRIBUTES}>)"
+    rf"<(?:(?!(?:script|style|title|textarea)[\s/>])(/?[a-z]{_ATTRIBUTES})>"
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|script.*?(?:</script(?=[\s/>])[^>]*>|\Z)|style.*?(?:</style(?=[\s/>])[^>]*>|\Z)"
+    r"|(title.*?(?=</title|\Z)|textarea.*?(?=</textarea|\Z))"
     r"|[a-z].*|[!?/][^>]*>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
-_TAG = re.compile(rf"(/?)([^\s/>]+)({_ATTRIBUTES})>?(.*)", re.ASCII | re.DOTALL)
+_NAME = re.compile(r"/?[^\s/>]+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
 _HIDDEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\s*(?:;|!|$)", re.IGNORECASE)
-_STEP = re.compile(r"([\w-]+|\*)?((?:[#.][\w-]+)*)(:first)?")
+_STEP = re.compile(r"([\w-]+|\*)?((?:[#.][\w-]+)*)")
 
 # Element groups of the HTML standard: without content, and those that end an open paragraph.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_BLOCKS = tuple(
+_BLOCKS = frozenset(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section "
     "summary table ul".split()
 )
-_TABLE_PARTS = ("tbody", "tfoot", "thead", "tr", "td", "th")
-_LISTS = ("menu", "ol", "ul")
-# Per start tag, the open elements that it ends, and the containers that shield them from it.
-_IMPLIED_ENDS = {
-    **dict.fromkeys(_BLOCKS, (("p",), ("button", "table"))),
-    **dict.fromkeys(("dd", "dt"), (("dd", "dt", "p"), ("dl", "table"))),
-    **dict.fromkeys(("tbody", "tfoot", "thead"), (_TABLE_PARTS, ("table",))),
-    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
-    "tr": (("tr", "td", "th"), ("table",)),
-    "li": (("li", "p"), (*_LISTS, "table")),
-    "a": (("a",), ("table",)),
+_TABLE_PARTS = frozenset({"tbody", "tfoot", "thead", "tr", "td", "th"})
+_LISTS = {"menu", "ol", "ul", "table"}
+# Per tag, the open elements that it ends, and the containers that shield them from it.
+_ENDS = {
+    **dict.fromkeys(_BLOCKS, ({"p"}, _BLOCKS | {"button"})),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt", "p"}, {"dl", "table"})),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (_TABLE_PARTS, {"table"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
+    **{f"/{name}": ({name}, {"table"}) for name in _BLOCKS | _TABLE_PARTS},
+    "tr": ({"tr", "td", "th"}, {"table"}),
+    "li": ({"li", "p"}, _LISTS),
+    "/li": ({"li"}, _LISTS),
+    "a": ({"a"}, _BLOCKS),
 }
-
-
-def _end_tag_shields(name: str) -> tuple[str, ...]:
-    """Name the containers across which an end tag is a stray one, to be ignored."""
-    if name == "li":
-        return (*_LISTS, "table")
-    return ("table",) if name in _BLOCKS or name in _TABLE_PARTS else _BLOCKS
+# One tag ends at most as many unclosed elements as a browser nests.
+_MAX_UNCLOSED = 512
+_CACHED_TAGS = 1 << 15
 
 
 def _decode_in_attribute(entity: re.Match) -> str:
@@ -63,112 +60,143 @@ def _decode_in_attribute(entity: re.Match) -> str:
     return unescape(entity[0]) if entity[1][0] == "#" or entity[1] in html5 else entity[0]
 
 
-def visible_text(pieces: Sequence[str]) -> str:
+def _attributes(tag: str) -> dict[str, str]:
+    found = _ATTRIBUTE.findall(tag)[:0:-1]
+    values = {key.lower(): double + single + bare for key, double, single, bare in found}
+    if "&" not in tag:
+        return values
+    return {key: _ATTRIBUTE_ENTITY.sub(_decode_in_attribute, text) for key, text in values.items()}
+
+
+def _visible_text(pieces: Iterable[str]) -> str:
     """Join the text between tags, decode entities once and collapse white space."""
-    text = unescape("\0".join(pieces)).replace("\0", "")
-    for space in "\t\r\n\xa0":
-        text = text.replace(space, " ")
-    while "  " in text:
-        text = text.replace("  ", " ")
-    return text.strip(" ")
+    text = "".join([unescape(piece) if "&" in piece else piece for piece in pieces])
+    text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").replace("\xa0", " ")
+    return re.sub("   *", " ", text).strip(" ")
+
+
+class _Element(dict):
+    """An open element with its ancestors. It remembers what each tag met inside it leads to.
+
+    That is the element which is then innermost, the depth to which the tag closed elements, and the
+    selector steps that it matched. Steps are bits, ``armed`` once the steps before them matched.
+    """
+
+    __slots__ = ("name", "parent", "depth", "armed", "inherited", "visible")
+
+    def __init__(self, name: str, parent, armed: int, inherited: int, visible: bool):
+        self.name, self.parent, self.depth = name, parent, 0 if parent is None else parent.depth + 1
+        self.armed, self.inherited, self.visible = armed, inherited, visible
+
+    def __missing__(self, tag: tuple[str, int, bool]) -> tuple["_Element", int, int]:
+        name, fits, hidden = tag
+        outer = self._left_open_by(tag)
+        matched = outer.armed & fits
+        if name[0] == "/" or name in _VOID:
+            self[tag] = outer, outer.depth, matched
+        elif outer is not self:
+            self[tag] = outer[tag]
+        else:
+            armed = self.armed & self.inherited | matched << 1
+            inner = _Element(name, self, armed, self.inherited, self.visible and not hidden)
+            self[tag] = inner, self.depth, matched
+        return self[tag]
+
+    def _left_open_by(self, tag: tuple[str, int, bool]) -> "_Element":
+        """Step out of the innermost element that the tag ends, unless a shield comes first."""
+        name, element = tag[0], self
+        ended, shields = _ENDS.get(name, ({name[1:]} if name[0] == "/" else (), _BLOCKS))
+        for _ in range(min(self.depth, _MAX_UNCLOSED) if ended else 0):
+            if element.name in ended:
+                return element.parent
+            known_to_end_nothing = tag in element and element[tag][1] == element.depth
+            if element.name in shields or known_to_end_nothing:
+                break
+            element = element.parent
+        return self
+
+
+class Page:
+    """A scanned page. An element is known by the position of its start tag among all tags."""
+
+    def __init__(self, tags: list[str], texts: list[str], moves: list[tuple]):
+        self._tags, self._texts, self._moves = tags, texts, moves
+
+    def end(self, start: int) -> int:
+        """Find the position of the tag that ends an element."""
+        moves = self._moves
+        element, outer_depth, _ = moves[start]
+        if element.depth == outer_depth:
+            return start
+        for position in range(start + 1, len(moves)):
+            if moves[position][1] <= outer_depth:
+                return position
+        return len(moves)
+
+    def text(self, start: int) -> str:
+        """Give an element's visible text."""
+        inside = slice(start, self.end(start))
+        visible = [move[0].visible for move in self._moves[inside]]
+        return _visible_text(compress(self._texts[inside], visible))
+
+    def href(self, start: int) -> str | None:
+        """Give an element's link target as it is written, with entities decoded."""
+        return _attributes(self._tags[start]).get("href")
 
 
 class Matcher:
-    """Matches selectors with one bit per step: a step is armed once the steps before it matched."""
+    """Scans pages for a fixed set of selectors."""
 
     def __init__(self, selectors: Sequence[str]):
-        self.steps: list[set[str]] = []
-        self.last_steps = [0] * len(selectors)
-        self.first_steps = self.inherited = self.only_once = 0
-        for index, selector in enumerate(selectors):
-            for path in selector.split(","):
-                self.last_steps[index] |= self._add_path(path)
-        self._read_tag = lru_cache(maxsize=1 << 15)(self._parse_tag)
+        self._steps: list[set[str]] = []
+        self._root = _Element("", None, armed=0, inherited=0, visible=True)
+        self._goals = {paths: sum(map(self._add_path, paths.split(","))) for paths in selectors}
+        words = {trait[1:] for step in self._steps for trait in step if trait[0] in "#."}
+        # A tag without any of these needs no look at its attributes.
+        self._watched = re.compile("|".join([*words, "none", "&#"]).lower())
+        self._read_tag = lru_cache(_CACHED_TAGS)(self._parse_tag)
+        self._plain_tag = lru_cache(_CACHED_TAGS)(self._tag)
 
     def _add_path(self, path: str) -> int:
-        self.first_steps |= 1 << len(self.steps)
+        self._root.armed |= 1 << len(self._steps)
         parts = [None, *re.split(r"\s*(>)\s*|\s+", path.strip())]
         for child_only, step in zip(parts[::2], parts[1::2]):
             if not step or not (match := _STEP.fullmatch(step)):
                 raise ValueError(f"unsupported selector: {path!r}")
-            bit = 1 << len(self.steps)
-            self.steps.append({(match[1] or "*").lower(), *re.findall(r"[#.][\w-]+", match[2])})
-            self.inherited |= 0 if child_only else bit
-            self.only_once |= bit if match[3] else 0
+            bit = 1 << len(self._steps)
+            self._steps.append({(match[1] or "*").lower(), *re.findall(r"[#.][\w-]+", match[2])})
+            self._root.inherited |= 0 if child_only else bit
         return bit
 
-    def _parse_tag(self, token: str | None) -> tuple:
-        """Give a tag's name, whether it opens, what it ends, the steps it fits and the rest."""
-        if token is None:
-            return None, False, None, 0, False, None, ""
-        slash, name, attribute_text, literal = _TAG.match(token).groups()
-        name = name.lower()
-        if slash:
-            return name, False, ((name,), _end_tag_shields(name)), 0, False, None, ""
-        found = reversed(_ATTRIBUTE.findall(attribute_text))
-        values = {key.lower(): double + single + bare for key, double, single, bare in found}
-        if "&" in attribute_text:
-            values = {k: _ATTRIBUTE_ENTITY.sub(_decode_in_attribute, v) for k, v in values.items()}
-        traits = {"*", name, "#" + values.get("id", "")}
-        if "class" in values:
-            traits.update("." + word for word in re.split("[ \t\n\f\r]", values["class"]))
-        fits = sum(1 << i for i, step in enumerate(self.steps) if step <= traits)
-        hidden = "style" in values and bool(_HIDDEN.search(values["style"]))
-        return name, True, _IMPLIED_ENDS.get(name), fits, hidden, values.get("href"), literal
-
-    def scan(self, html: str) -> tuple[list[str], list[list[list]]]:
-        """Return a page's pieces of visible text, and each selector's matches in document order.
-
-        A match is ``[start, end, href]``, where ``pieces[start:end]`` is the element's text.
+    def _tag(self, name: str, traits: Iterable[str] = (), hidden: bool = False) -> tuple:
+        traits = {"*", name, *traits} if name[0] != "/" else set()
+        return name, sum(1 << i for i, step in enumerate(self._steps) if step <= traits), hidden
+
+    def _parse_tag(self, tag: str | None) -> tuple[str, int, bool]:
+        """Reduce a tag to its name, the steps that it fits and whether it hides.
+
+        A comment or script counts as an end tag that ends nothing.
         """
+        lowered = (tag or "/!").lower()
+        name = _NAME.match(lowered)[0]
+        if not self._watched.search(lowered):
+            return self._plain_tag(name)
+        values = _attributes(tag)
+        classes = ("." + word for word in re.split("[ \t\n\f\r]", values.get("class", "")))
+        hidden = bool(_HIDDEN.search(values.get("style", "")))
+        return self._tag(name, ["#" + values.get("id", ""), *classes], hidden)
+
+    def scan(self, html: str) -> tuple[Page, dict[str, list[int]]]:
+        """Return a page and the elements that match each selector, in document order."""
         parts = _TOKEN.split(html)
-        pieces = parts[::2]
-        inherited, only_once, armed, unspent = self.inherited, self.only_once, self.first_steps, -1
-        stack, depths, matches, hidden_spans = [("", armed, None)], defaultdict(list), [], []
-
-        for position, tag in enumerate(map(self._read_tag, parts[1::2]), 1):
-            name, opens, ends, fits, hidden, href, literal = tag
-            if ends:
-                innermost = not opens and stack[-1][0] == name
-                for _ in range(1 if innermost else _count_ended(depths, len(stack), *ends)):
-                    ended, armed, span = stack.pop()
-                    depths[ended].pop()
-                    if span:
-                        span[1] = position
-            if not opens:
-                continue
-            span, matched = None, armed & fits & unspent
-            if matched or hidden:
-                span = [position, position if name in _VOID else len(pieces), href]
-                unspent &= ~(matched & only_once)
-                matches.append((matched, span))
-                if hidden:
-                    hidden_spans.append(span)
-            if literal:
-                pieces[position] = literal
-            if name not in _VOID:
-                depths[name].append(len(stack))
-                stack.append((name, armed, span))
-                armed = armed & inherited | matched << 1
-
-        _blank_out(pieces, hidden_spans)
-        return pieces, [[span for bits, span in matches if bits & last] for last in self.last_steps]
-
-
-def _count_ended(depths: dict, height: int, names: Sequence[str], shields: Sequence[str]) -> int:
-    """Count the open elements down to the outermost of ``names`` that no shield lies inside."""
-    ended = 0
-    for name in names:
-        if open_at := depths.get(name):
-            depth = open_at[-1]
-            if not any(depths.get(shield) and depths[shield][-1] > depth for shield in shields):
-                ended = max(ended, height - depth)
-    return ended
-
-
-def _blank_out(pieces: list[str], spans: Sequence[list]) -> None:
-    done = 0
-    for start, end, _ in spans:
-        if end > done:
-            pieces[start:end] = [""] * (end - start)
-            done = end
+        tags, literals, texts = parts[1::3], parts[2::3], parts[3::3]
+        for position in compress(count(), literals):
+            tags[position], _, texts[position] = literals[position].partition(">")
+        move, goals = (self._root,), sum(self._goals.values())
+        moves = [move := move[0][tag] for tag in map(self._read_tag, tags)]
+        hits = [(start, move[2]) for start, move in enumerate(moves) if move[2] & goals]
+        found = {
+            selector: [start for start, matched in hits if matched & goal]
+            for selector, goal in self._goals.items()
+        }
+        return Page(tags, texts, moves), found

@@ -20,20 +20,21 @@ def outcome_flags() -> list[Column]:
     ]
 
 
-def outcome_counts() -> list[Column]:
+def outcome_counts() -> dict[str, Column]:
     """Aggregate outcome flags. Timeouts are among the failures, empty fields among successes."""
-    return [
-        F.count("*").alias("total"),
-        F.count_if("ok").alias("success"),
-        F.count_if(~F.col("ok")).alias("failures"),
-        F.count_if("timed_out").alias("timeouts"),
-        F.count_if("empty").alias("empty_fields"),
-    ]
+    return {
+        "total": F.count("*"),
+        "success": F.count_if("ok"),
+        "failures": F.count_if(~F.col("ok")),
+        "timeouts": F.count_if("timed_out"),
+        "empty_fields": F.count_if("empty"),
+    }
 
 
 def counters() -> list[Column]:
     """Aggregate outcomes to the ``COUNTERS``; an attempt without a time adds none."""
-    return [*outcome_counts(), F.zeroifnull(F.sum("elapsed_s")).alias("total_time")]
+    counts = {**outcome_counts(), "total_time": F.zeroifnull(F.sum("elapsed_s"))}
+    return [count.alias(name) for name, count in counts.items()]
 
 
 def outcomes(log: DataFrame, *carried: Column | str) -> DataFrame:

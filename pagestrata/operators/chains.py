@@ -6,7 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.workspace import checkpoint
+from pagestrata.workspace import checkpoint_counting
+
+# A table of jumps that takes no more memory than this is sent to every executor.
+BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 64
+
+
+def _stored(jumps: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a table of jumps and count them.
+
+    A large one is joined by plain shuffles, so adaptive execution splits a page in which very many
+    chains merge.
+    """
+    size = F.octet_length("from_url") + F.octet_length("page_url") + _ROW_OVERHEAD_BYTES
+    jumps, counted = checkpoint_counting(jumps, rows=F.count("*"), size=F.zeroifnull(F.sum(size)))
+    return F.broadcast(jumps) if counted["size"] <= BROADCAST_BYTES else jumps, counted["rows"]
 
 
 def _advance(rows: DataFrame, jumps: DataFrame) -> DataFrame:
@@ -14,12 +29,12 @@ def _advance(rows: DataFrame, jumps: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("page_url", "from_url").join(jumps, "from_url").drop("from_url")
 
 
-def _doubled(jumps: DataFrame) -> DataFrame:
-    twice = _advance(jumps.withColumnRenamed("from_url", "origin"), jumps)
-    return twice.withColumnRenamed("origin", "from_url")
+def _longer_jumps(jumps: DataFrame) -> DataFrame:
+    fourfold = reduce(_advance, [jumps] * 3, jumps.withColumnRenamed("from_url", "origin"))
+    return fourfold.withColumnRenamed("origin", "from_url")
 
 
-def _quadrupled(walks: DataFrame, jumps: DataFrame, length: int) -> DataFrame:
+def _longer_walks(walks: DataFrame, jumps: DataFrame, length: int) -> DataFrame:
     """Extend walks of ``length`` pages by three jumps of that length, and cut off revisits."""
     stretches = [walks]
     for _ in range(3):
@@ -33,27 +48,29 @@ def walk_chains(
     steps: DataFrame,
     satisfied: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """List the urls reached from each distinct ``start_url``, as (start_url, hop, page_url).
+    """List the urls reached from each distinct ``start_url``, as (start_url, page_url, hop).
 
     ``steps`` maps a ``page_url`` to its ``next_url``. A walk ends on a url without a step, or
     before a revisit. Each pass makes the walks four times as long, so a chain of a million pages
-    takes ten passes. ``satisfied`` may pick, from the walks so far, starts that need go no further.
+    takes ten passes.
 
-    Both sides of every join are plain shuffles, so adaptive execution splits a page in which very
-    many chains merge.
+    ``satisfied`` may pick, from the walks so far, starts that need go no further. It is asked only
+    when the open walks together outgrow the table of steps, since walking on is cheaper until then.
     """
-    jumps = steps.select(F.col("page_url").alias("from_url"), F.col("next_url").alias("page_url"))
+    jumps, step_count = _stored(steps.select("page_url", "next_url").toDF("from_url", "page_url"))
     walks = starts.select("start_url").distinct()
     walks = walks.withColumns({"page_url": F.col("start_url"), "hop": F.lit(0)})
     length, ended = 1, []
     while True:
-        walks = checkpoint(_quadrupled(walks, jumps, length))
+        at_tip = F.col("hop") == 4 * length - 1
+        longer = _longer_walks(walks, jumps, length)
+        walks, counted = checkpoint_counting(longer, open=F.count_if(at_tip))
         length *= 4
-        going_on = walks.where(F.col("hop") == length - 1).select("start_url")
-        if satisfied and not going_on.isEmpty():
-            going_on = checkpoint(going_on.join(satisfied(walks), "start_url", "left_anti"))
-        if going_on.isEmpty():
+        if satisfied and counted["open"] * length > step_count:
+            wanting = walks.where(at_tip).join(satisfied(walks), "start_url", "left_anti")
+            wanting, counted = checkpoint_counting(wanting.select("start_url"), open=F.count("*"))
+            ended.append(walks.join(wanting, "start_url", "left_anti"))
+            walks = walks.join(wanting, "start_url", "left_semi")
+        if not counted["open"]:
             return reduce(DataFrame.unionByName, ended, walks)
-        ended.append(walks.join(going_on, "start_url", "left_anti"))
-        walks = walks.join(going_on, "start_url", "left_semi")
-        jumps = checkpoint(_doubled(_doubled(jumps)))
+        jumps, _ = _stored(_longer_jumps(jumps))

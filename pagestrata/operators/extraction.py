@@ -14,7 +14,7 @@ from pagestrata.functions.html import Probe, count_of, length_of, probe_html, te
 from pagestrata.functions.urls import url_hash
 from pagestrata.operators import keyed
 from pagestrata.operators.costly import spread, with_column_once
-from pagestrata.workspace import checkpoint
+from pagestrata.workspace import checkpoint_counting
 
 PARAGRAPH_CHARS = 500
 SNAPSHOT_ORDER = ("fetched_at", "page_id")
@@ -84,7 +84,6 @@ def page_features(pages: DataFrame, layout: Layout, **more_probes: Probe) -> Dat
         {
             "paragraph_missing": F.when(ok, F.isnull("first_paragraph")),
             "first_paragraph": F.when(ok, opening("first_paragraph")),
-            "page_length_chars": F.when(ok, F.zeroifnull("page_length_chars")),
         }
     )
 
@@ -106,12 +105,10 @@ def likely_current(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame
     current = current_per_url(versions)
     if urls is not None:
         current = current.join(urls.select("url").distinct(), "url", "left_semi")
-    ids = checkpoint(current.select("page_id"))
-    wanted = ids.count()
-    candidates = spread(pages, "page_id")
-    if wanted <= keyed.BROADCAST_KEYS:
-        return candidates.join(F.broadcast(ids), "page_id", "left_semi")
-    return pages.join(ids, "page_id", "left_semi") if 2 * wanted < pages.count() else candidates
+    ids, counted = checkpoint_counting(current.select("page_id"), ids=F.count("*"))
+    if counted["ids"] <= keyed.BROADCAST_KEYS:
+        return spread(pages, "page_id").join(F.broadcast(ids), "page_id", "left_semi")
+    return pages.join(ids, "page_id", "left_semi") if 2 * counted["ids"] < pages.count() else pages
 
 
 def current_per_url(snapshots: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.functions.html import elements_of, probe_html
+from pagestrata.functions.html import links_of, probe_html, target_of
 from pagestrata.functions.urls import resolve_url, without_fragment
 from pagestrata.operators.chains import walk_chains
 from pagestrata.operators.costly import spread, with_column_once
@@ -28,17 +28,15 @@ HOT_START_REQUESTS = 1_000
 
 def parse_listings(listing_pages: DataFrame) -> DataFrame:
     """Give each listing's ``page_url`` and ``fetched_at``, its ``members`` and its ``next_url``."""
-    probes = {"members": elements_of(MEMBER_LINKS), "anchors": elements_of("a")}
+    probes = {"members": links_of(MEMBER_LINKS), "next_href": target_of(NEXT_PAGE_TEXT)}
     parsed = with_column_once(spread(listing_pages, "url"), "found", probe_html("html", probes))
-    next_link = F.get(F.filter("found.anchors", lambda link: link["text"] == NEXT_PAGE_TEXT), 0)
-    parsed = parsed.withColumn("next_href", F.nullif(next_link["href"], F.lit("")))
-    members = F.filter("found.members", lambda link: link["href"] != "")
     return parsed.select(
         F.col("url").alias("page_url"),
         "fetched_at",
-        F.coalesce(members, F.array()).alias("members"),
-        without_fragment(resolve_url(F.col("url"), F.col("next_href"))).alias("next_url"),
-    ).withColumn("member_links", F.size("members"))
+        "found.members",
+        F.zeroifnull(F.array_size("found.members")).alias("member_links"),
+        without_fragment(resolve_url(F.col("url"), F.col("found.next_href"))).alias("next_url"),
+    )
 
 
 def member_links(listings: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pagestrata.clustering.lloyd import fit_kmeans
 from pagestrata.clustering.model import Model
 from pagestrata.clustering.points import cached_points
 from pagestrata.clustering.sweep import K_RANGE, Fitter, Sweep
+from pagestrata.functions.html import text_of
 from pagestrata.functions.urls import url_hash
-from pagestrata.operators.costly import spread
 from pagestrata.operators.extraction import current_features, loaded
 from pagestrata.operators.keyed import top_per_key
 from pagestrata.operators.statistics import profile
@@ -63,7 +63,7 @@ def cluster_json_lines(
     with row counts, feature statistics and each cluster's centre, size, label and examples.
     """
     out_dir = output_folder(spark, out_dir)
-    articles, counts = load_articles(spread(read_lines(spark, paths), "line_text"))
+    articles, counts = load_articles(read_lines(spark, paths))
     with cached_points(articles, key=None) as points:
         sweep = Sweep.run(points, ks, scaling, fitter)
     k, fit, silhouette = sweep.best()
@@ -111,13 +111,13 @@ def cluster_saved_pages(
 ) -> DataFrame:
     """Extract the features of all current pages, export them, cluster them and give the profiles.
 
-    If the last run stopped after its export was finished, this one starts from that export.
+    A page's heading serves as its title. If the last run stopped after its export was finished,
+    this one starts from that export.
     """
     out_dir = output_folder(spark, out_dir)
     export = f"{out_dir}/page_features"
     if len(Versions(spark, export).finished()) <= cluster_files.finished_results(spark, out_dir):
-        pages = loaded(current_features(read_table(spark, data_dir, "article_pages")))
-        untitled = F.lit(None).cast("string").alias("title")
-        scraped_at = F.col("fetched_at").alias("scraped_at")
-        write_documents(pages.select("*", url_hash(), untitled, scraped_at), export)
+        pages = read_table(spark, data_dir, "article_pages")
+        documents = loaded(current_features(pages, title=text_of("h1"))).select("*", url_hash())
+        write_documents(documents.withColumnRenamed("fetched_at", "scraped_at"), export)
     return cluster_json_lines(spark, [export], out_dir, ks=ks).profiles

@@ -16,7 +16,7 @@ from pagestrata.sources.exports import read_documents, write_documents
 from pagestrata.sources.reports import totals, write_report
 from pagestrata.sources.stores import AppendTable, open_feature_store, open_link_store
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import checkpoint, output_folder
+from pagestrata.workspace import checkpoint, checkpoint_counting, output_folder
 
 
 def _scrape_and_report(
@@ -24,9 +24,11 @@ def _scrape_and_report(
 ) -> DataFrame:
     """Read the pages of the links once, and report the outcomes in ``scrape.json``."""
     spark = links.sparkSession
-    documents = checkpoint(scrape(links, read_table(spark, data_dir, "article_pages"), link_id))
-    counts = documents.select(*outcome_flags()).agg(*outcome_counts()).first()
-    write_report(spark, out_dir, "scrape", counts.asDict())
+    documents = scrape(links, read_table(spark, data_dir, "article_pages"), link_id)
+    documents, counts = checkpoint_counting(
+        documents.select("*", *outcome_flags()), **outcome_counts()
+    )
+    write_report(spark, out_dir, "scrape", counts)
     return documents
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestrata.functions.json_values import json_field
 from pagestrata.functions.urls import has_url
 from pagestrata.operators import upserts
 from pagestrata.operators.costly import spread
@@ -45,8 +44,7 @@ def upsert_feature_documents(
     saved = changes.where(F.col("action") == "inserted").count()
     counts = {"saved": saved, "updated": given["keyed"] - saved, "errors": given["errors"]}
     write_report(spark, out_dir, "upsert", counts)
-    merged = store.read().join(changes.select(KEY, "action"), KEY, "left")
-    return merged.fillna({"action": "kept"})
+    return store.read(action="string").fillna({"action": "kept"})
 
 
 def upsert_partial_lines(
@@ -60,14 +58,14 @@ def upsert_partial_lines(
     store.start_from(original.withColumns({name: F.col(name).cast("double") for name in FEATURES}))
 
     lines = read_table(spark, data_dir, "feature_lines")
-    named = {f"has_{name}": F.isnotnull(json_field("document", name)) for name in CORRECTABLE}
-    parsed = parse_lines(spread(lines, "line_id"), {KEY: "string", **CORRECTABLE})
+    named = {f"has_{name}": F.isnotnull(f"document.{name}") for name in CORRECTABLE}
+    parsed = parse_lines(spread(lines, "line_id"), {KEY: "string", **CORRECTABLE}, keep_kinds=True)
     patches = parsed.where(F.isnotnull(KEY)).withColumns(named)
     changes = store.put(upserts.patched_rows(patches, store.read(), list(CORRECTABLE), "line_id"))
 
     counts = totals(changes, applied=F.zeroifnull(F.sum("patches")))
     write_report(spark, out_dir, "corrections", {**counts, "errors": lines.count() - counts["applied"]})
-    merged = store.read().join(changes.select(KEY, "patches"), KEY, "left")
+    merged = store.read(patches="bigint")
     return merged.select(*columns, F.zeroifnull("patches").alias("lines_applied"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagestrata.functions.urls import site
 from pagestrata.operators import attempts
-from pagestrata.operators.keyed import salted_join
+from pagestrata.operators.keyed import prefilter, salted_join
 from pagestrata.operators.statistics import quantiles
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint
@@ -81,6 +81,7 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(F.col("status") == "ok", order)).alias("last_ok"),
     )
     failing = checkpoint(latest.where(F.col("last.status") != "ok"))
+    log = prefilter(log, failing, ["url"])
     history = salted_join(log, failing.drop("last"), ["url"], "attempt_id", "inner")
     in_streak = (F.isnull("last_ok") | (order > F.col("last_ok"))).alias("in_streak")
     streaks = (

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagestrata.functions.json_values import is_json_string, json_field, json_kind
+from pagestrata.functions.json_values import as_string, json_kind
 from pagestrata.operators.cleaning import is_article
-from pagestrata.operators.costly import spread, with_column_once
+from pagestrata.operators.costly import spread
 from pagestrata.schemas import FEATURES, NUMERIC_FEATURES
 from pagestrata.sources.exports import write_json_lines
 from pagestrata.sources.feature_lines import ARTICLE_FIELDS, is_blank, load_articles, parse_lines
-from pagestrata.sources.reports import observed, write_report
+from pagestrata.sources.reports import write_report
+from pagestrata.sources.strict_json import with_object
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import checkpoint, output_folder
+from pagestrata.workspace import checkpoint, checkpoint_counting, output_folder
 
 LINE_FIELDS = {
     "title": "string",
@@ -35,19 +36,18 @@ def load_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = parse_lines(_lines(spark, data_dir).where(~is_blank()), LINE_FIELDS)
     bad_line = F.when(~valid, F.col("line_text")).alias("bad_line")
     documents = parsed.select("line_id", valid.alias("valid"), bad_line, *LINE_FIELDS)
-    documents, counts = observed(documents, F.count_if("valid").alias("documents_loaded"))
-    documents = checkpoint(documents)
+    documents, counts = checkpoint_counting(documents, documents_loaded=F.count_if("valid"))
     broken = documents.where("NOT valid").select("line_id", "bad_line")
     set_aside = write_json_lines(broken, f"{out_dir}/quarantine")
-    write_report(spark, out_dir, "load", {**counts.get, "invalid_lines": set_aside})
+    write_report(spark, out_dir, "load", {**counts, "invalid_lines": set_aside})
     return documents
 
 
 def infer_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fields and JSON kinds that the lines really hold, and name each field's type."""
-    documents = parse_lines(_lines(spark, data_dir), {}).where(F.isnotnull("document"))
-    members = F.posexplode_outer(F.col("document").cast("map<string, variant>"))
-    fields = documents.select("line_text", members.alias("index", "field", "value"))
+    documents = with_object(_lines(spark, data_dir), "document", "line_text")
+    members = F.posexplode_outer("document").alias("index", "field", "value")
+    fields = documents.where(F.isnotnull("document")).select("line_text", members)
     as_written = F.from_json("line_text", "map<string, string>")[F.col("field")]
     kind = json_kind(F.col("value"), as_written).alias("json_kind")
     # Every document has exactly one opening row, so these add up to the number of documents.
@@ -76,9 +76,9 @@ def clean_feature_lines(
 
 
 def _value_fate(feature: str) -> Column:
-    value = json_field("document", feature)
+    value = f"document.{feature}"
     return (
-        F.when(F.isnotnull(feature), F.when(is_json_string(value), "from_text").otherwise("number"))
+        F.when(F.isnotnull(feature), F.nvl2(as_string(value), F.lit("from_text"), F.lit("number")))
         .when(F.isnull(value) | F.is_variant_null(value), "missing")
         .otherwise("unusable")
     )
@@ -92,7 +92,7 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(is_article(), "kept")
         .otherwise("too_short")
     )
-    lines = with_column_once(parse_lines(_lines(spark, data_dir), NUMERIC_FEATURES), "fate", fate)
+    lines = parse_lines(_lines(spark, data_dir), NUMERIC_FEATURES, keep_kinds=True)
     values = F.when(F.col("fate") == "kept", F.array(*map(_value_fate, FEATURES)))
     line_counts = [
         F.count_if(F.col("fate") == name).alias(name)
@@ -102,5 +102,5 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(len(FEATURES) - F.array_size(F.array_remove("values", name))).alias(f"values_{name}")
         for name in ("from_text", "missing", "unusable")
     ]
-    files = with_column_once(lines, "values", values).groupBy("file_name")
+    files = lines.withColumn("fate", fate).withColumn("values", values).groupBy("file_name")
     return files.agg(F.count("*").alias("lines"), *line_counts, *value_counts).fillna(0)

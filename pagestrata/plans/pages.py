@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestrata.functions.html import Probe, count_of, elements_of, text_of
+from pagestrata.functions.html import Probe, count_of, text_of, texts_of
 from pagestrata.functions.rates import rate
 from pagestrata.functions.times import whole_seconds
 from pagestrata.functions.urls import site, url_hash
@@ -94,7 +94,7 @@ def page_outcomes_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = pages.withColumn("paragraph_missing", F.col("paragraphs") == 0)
     outcomes = pages.select("page_id", site(), *outcome_flags(), "contents", "infoboxes").distinct()
     sites = outcomes.groupBy("site").agg(
-        *outcome_counts(),
+        *(count.alias(name) for name, count in outcome_counts().items()),
         F.count_if(F.col("contents") == 0).alias("no_content"),
         F.count_if(F.col("infoboxes") > 0).alias("with_infobox"),
     )
@@ -141,7 +141,7 @@ def stale_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and label each category named on the current pages, as clusters are profiled."""
     pages = read_table(spark, data_dir, "article_pages")
-    named = elements_of(ARTICLE.counts["num_categories"])
+    named = texts_of(ARTICLE.counts["num_categories"])
     articles = extraction.current_features(pages, categories=named).where(is_article())
-    category = F.explode(F.array_remove(F.array_distinct("categories.text"), ""))
+    category = F.explode(F.array_remove(F.array_distinct("categories"), ""))
     return profile(articles.withColumn("category", category), "category")

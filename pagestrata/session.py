@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
     # Lets adaptive execution split a skewed join even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Python tasks answer faster over a Unix socket, which adds up over the rounds of a fit.

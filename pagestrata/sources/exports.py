@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagestrata.functions.times import iso_text
 from pagestrata.schemas import DOCUMENT, Columns, ddl
 from pagestrata.sources.files import Versions
-from pagestrata.sources.reports import observed
+from pagestrata.workspace import observed
 
 # Quotes are doubled and outer spaces kept, as in RFC 4180.
 _CSV_DIALECT = {
@@ -25,7 +25,7 @@ _CSV_DIALECT = {
 
 
 def _export(rows: DataFrame, path: str, file_format: str, **options) -> int:
-    rows, written = observed(rows, F.count("*").alias("rows"))
+    rows, written = observed(rows, rows=F.count("*"))
     with Versions(rows.sparkSession, path).writing(file_format) as version:
         rows.write.format(file_format).options(**options).save(version.folder)
     return written.get["rows"]

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.functions.json_values import json_object, typed_fields
+from pagestrata.functions.json_values import CONVERSIONS
 from pagestrata.operators.cleaning import clean, is_article
-from pagestrata.operators.costly import with_column_once
 from pagestrata.schemas import NUMERIC_FEATURES, Columns
-from pagestrata.sources.reports import observed
-from pagestrata.workspace import checkpoint
+from pagestrata.sources.strict_json import with_object
+from pagestrata.workspace import checkpoint, observed
 
 ARTICLE_FIELDS = {"url": "string", "title": "string", **NUMERIC_FEATURES}
 
@@ -18,18 +17,25 @@ def is_blank() -> Column:
     return F.isnull("line_text") | (F.trim("line_text") == "")
 
 
-def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
-    """Add the declared columns and the ``document`` behind them, null for an invalid line."""
-    parsed = with_column_once(lines, "document", json_object(F.col("line_text")))
-    return parsed.select("*", *typed_fields("document", columns))
+def parse_lines(lines: DataFrame, columns: Columns, keep_kinds: bool = False) -> DataFrame:
+    """Add the declared columns and the ``document`` behind them, null for an invalid line.
+
+    With ``keep_kinds`` all of the document's fields are variants, which tell a number from a string
+    and ``null`` from an absent field.
+    """
+    as_text = () if keep_kinds else ("double", "timestamp_ntz")
+    fields = {name: "string" if kind in as_text else "variant" for name, kind in columns.items()}
+    typed = (CONVERSIONS[kind](f"document.{name}").alias(name) for name, kind in columns.items())
+    parsed = with_object(lines, "document", "line_text", fields)
+    return parsed.select("*", F.inline(F.array(F.struct(*typed))))
 
 
 def load_articles(lines: DataFrame) -> tuple[DataFrame, dict]:
     """Parse and clean lines once, into the shared folder; also count rows before and after."""
     documents, counts = observed(
         parse_lines(lines, ARTICLE_FIELDS).drop("line_text"),
-        F.count("*").alias("lines"),
-        F.count("document").alias("rows_before_cleaning"),
-        F.count_if(is_article()).alias("rows_after_cleaning"),
+        lines=F.count("*"),
+        rows_before_cleaning=F.count("document"),
+        rows_after_cleaning=F.count_if(is_article()),
     )
     return checkpoint(clean(documents).drop("document")), counts.get

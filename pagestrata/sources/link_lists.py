@@ -3,21 +3,26 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestrata.functions.json_values import json_elements, json_literal, typed_fields
-from pagestrata.operators.costly import with_column_once
+from pagestrata.functions.json_values import as_string
 from pagestrata.schemas import LINK, ddl
 from pagestrata.sources.exports import current_files
 from pagestrata.sources.files import Versions
+from pagestrata.sources.strict_json import with_array
 
 # A longer list is written in parts, each an array of its own, so that no task has to hold it.
 LINKS_PER_PART = 200_000
 
-_LINK_LAYOUT = '\n  {\n    "title": %s,\n    "url": %s\n  }'
+# Compact JSON and its indented form. Quotes inside strings are escaped, so these match nothing else.
+_INDENTATION = {
+    '[{"title":': '[\n  {\n    "title": ',
+    ',"url":': ',\n    "url": ',
+    '},{"title":': '\n  },\n  {\n    "title": ',
+}
 
 
 def parse_link_files(files: DataFrame) -> DataFrame:
     """Add ``elements``, null unless ``json_text`` is exactly one complete JSON array."""
-    return with_column_once(files, "elements", json_elements(F.col("json_text")))
+    return with_array(files, "elements", "json_text")
 
 
 def file_links(parsed_files: DataFrame) -> DataFrame:
@@ -26,7 +31,8 @@ def file_links(parsed_files: DataFrame) -> DataFrame:
         "file_id", "written_at", F.posexplode("elements").alias("index", "element")
     )
     link_pos = (F.col("index") + 1).alias("link_pos")
-    return elements.select("file_id", "written_at", link_pos, *typed_fields("element", LINK))
+    fields = (as_string(f"variant_get(element, '$.{name}')").alias(name) for name in LINK)
+    return elements.select("file_id", "written_at", link_pos, *fields)
 
 
 def part_number(position: str) -> Column:
@@ -41,26 +47,34 @@ def gather_lists(links: DataFrame, list_id: str, position: str, part: Column) ->
     return links.groupBy(list_id, F.zeroifnull(part).alias("part")).agg(in_order)
 
 
-def _indented(link: Column) -> Column:
-    return F.format_string(_LINK_LAYOUT, json_literal(link["title"]), json_literal(link["url"]))
+def _indented(links: str) -> Column:
+    text = F.to_json(links, {"ignoreNullFields": "false"})
+    for compact, indented in _INDENTATION.items():
+        text = F.replace(text, F.lit(compact), F.lit(indented))
+    closed = F.concat(F.rtrim(text, F.lit("}]")), F.lit("\n  }\n]"))
+    return F.when(F.size(links) > 0, closed).otherwise("[]")
 
 
 def write_link_files(lists: DataFrame, path: str, list_id: str) -> None:
-    """Export each gathered list as an indented JSON file in ``<list_id>=<id>/part=<part>``."""
+    """Export each gathered list as an indented JSON file in the folder ``<list_id>=<id>``.
+
+    Parts other than 0 go to ``<list_id>=<id>_<part>``.
+    """
     spark = lists.sparkSession
-    end = F.when(F.size("links") > 0, "\n]").otherwise("]")
-    text = F.concat(F.lit("["), F.array_join(F.transform("links", _indented), ","), end)
+    folder = F.concat_ws("_", list_id, F.nullif("part", F.lit(0))).alias(list_id)
     # A stated number keeps many short lists from being coalesced into one slow writer.
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
-    documents = lists.repartition(writers, list_id, "part").select(list_id, "part", text)
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    documents = lists.select(folder, _indented("links")).repartition(writers, list_id)
     with Versions(spark, path).writing("lists") as version:
-        documents.write.partitionBy(list_id, "part").text(version.folder)
+        documents.write.partitionBy(list_id).text(version.folder)
 
 
 def read_link_lists(spark: SparkSession, path: str, list_id: str) -> DataFrame:
     """Read exported files back, one row per list and ``part`` with the array ``links``."""
-    documents = spark.read.text(current_files(spark, path), wholetext=True, recursiveFileLookup=True)
-    folders = F.str_to_map(F.substring_index("_metadata.file_path", "/", -3), F.lit("/"), F.lit("="))
-    keys = (folders[name].cast("bigint").alias(name) for name in (list_id, "part"))
-    links = F.from_json("value", f"array<struct<{ddl(LINK)}>>", {"mode": "FAILFAST"})
-    return documents.select(*keys, links.alias("links"))
+    files = spark.read.text(current_files(spark, path), wholetext=True, recursiveFileLookup=True)
+    numbers = F.split(F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1), "_")
+    return files.select(
+        numbers[0].cast("bigint").alias(list_id),
+        F.zeroifnull(F.get(numbers, 1).cast("bigint")).alias("part"),
+        F.from_json("value", f"array<struct<{ddl(LINK)}>>", {"mode": "FAILFAST"}).alias("links"),
+    )

@@ -1,25 +1,16 @@
-"""Counters gathered while a job writes, and the small JSON reports made from them."""
+"""The small JSON reports that jobs leave beside their output."""
 
 import json
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pagestrata.sources.files import write_text
 
 logger = logging.getLogger("pagestrata")
 
 
-def observed(rows: DataFrame, *counters: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on the rows fills in without a pass of their own.
-
-    No shuffle may follow: only in a job's last stage is a retried task sure to be counted once.
-    """
-    observation = Observation()
-    return rows.observe(observation, *counters), observation
-
-
 def totals(rows: DataFrame, /, **counters: Column) -> dict:
     """Aggregate all rows to a few named numbers."""
     return rows.agg(*(counter.alias(name) for name, counter in counters.items())).first().asDict()

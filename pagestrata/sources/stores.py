@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pagestrata.operators.keyed import last_per_key, prefilter
 from pagestrata.schemas import TABLES, Columns, ddl
 from pagestrata.sources.files import Version, Versions
-from pagestrata.sources.reports import observed
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import small_frame
+from pagestrata.workspace import observed, small_frame
 
 MAX_CHANGE_SETS = 16
 _SNAPSHOT = "snapshot"
@@ -47,7 +46,7 @@ class AppendTable(_Table):
         """Add the rows and return how many were added."""
         if label and self.versions.has(label):
             return 0
-        rows, written = observed(rows.select(*self.columns), F.count("*").alias("rows"))
+        rows, written = observed(rows.select(*self.columns), rows=F.count("*"))
         with self.versions.writing(label or "rows") as version:
             rows.write.parquet(version.folder)
         return written.get["rows"]
@@ -84,17 +83,21 @@ class KeyedTable(_Table):
             self._write(rows, _SNAPSHOT)
         return self
 
-    def read(self) -> DataFrame:
-        """Return the current row of every key."""
+    def read(self, **notes: str) -> DataFrame:
+        """Return the current row of every key.
+
+        ``notes`` names further columns of the last write and their types; they are null elsewhere.
+        """
         live = self._live_versions()
-        snapshot = self._scan(live[:1])
         if len(live) < 2:
-            return snapshot
-        changes = self._scan(live[1:], _version="int")
-        untouched = self._join_on_key(snapshot, changes, "left_anti")
+            return self._scan(live, **notes)
+        changes = self._scan(live[-1:], _version="int", **notes)
         if len(live) > 2:
+            earlier = self._scan(live[1:-1], _version="int")
+            changes = changes.unionByName(earlier, allowMissingColumns=True)
             changes = last_per_key(changes, self.keys, ["_version"])
-        return untouched.unionByName(changes.drop("_version"))
+        untouched = self._join_on_key(self._scan(live[:1]), self._scan(live[1:]), "left_anti")
+        return untouched.unionByName(changes.drop("_version"), allowMissingColumns=True)
 
     def lookup(self, wanted: DataFrame, *columns: str) -> DataFrame:
         """Return some columns for some keys; if the keys are few, the table is not shuffled."""
@@ -106,12 +109,11 @@ class KeyedTable(_Table):
     def put(self, rows: DataFrame) -> DataFrame:
         """Insert or replace whole rows, one per key, and return them as they were written.
 
-        Columns beyond the table's own are kept in what is returned, but are not part of the table.
+        Columns beyond the table's own are kept as notes on this write.
         """
-        written = self._write(rows, "changes")
         if len(self._live_versions()) > MAX_CHANGE_SETS:
             self._write(self.read(), _SNAPSHOT)
-        return written
+        return self._write(rows, "changes")
 
     def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return rows.join(others, [rows[key].eqNullSafe(others[key]) for key in self.keys], how)

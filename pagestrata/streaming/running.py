@@ -8,12 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagestrata.sources.stores import KeyedTable
 
-# State that grows with the data belongs on disk, with only its changes uploaded per batch.
+# State that grows with the data belongs on disk, with only its changes uploaded per batch and
+# without the extra lookup per row that counting the state would take.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

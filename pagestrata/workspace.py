@@ -1,13 +1,12 @@
 """The shared folder that holds intermediate results, and helpers for reusing a DataFrame."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pagestrata-"))
     return configured or context.getCheckpointDir()
@@ -36,6 +35,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, /, **counters: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that the next action on the rows fills in without a pass of their own.
+
+    No shuffle may follow: only in a job's last stage is a retried task sure to be counted once.
+    """
+    observation = Observation()
+    named = (counter.alias(name) for name, counter in counters.items())
+    return rows.observe(observation, *named), observation
+
+
+def checkpoint_counting(rows: DataFrame, /, **counters: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint the rows, and aggregate them to a few named numbers in the same pass."""
+    rows, observation = observed(rows, **counters)
+    return checkpoint(rows), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the duration of a block that passes over them repeatedly."""

@@ -6,12 +6,13 @@ from urllib.parse import urljoin
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagestrata.functions import json_values, times, urls
+from pagestrata.functions import times, urls
 from pagestrata.functions.labels import profile_label
 from pagestrata.operators.cleaning import clean
 from pagestrata.plans.lines import infer_feature_schema
 from pagestrata.schemas import FEATURES
 from pagestrata.sources.feature_lines import parse_lines
+from pagestrata.sources.strict_json import with_array
 from tests.odd_rows import table
 from tests.support import Tables
 
@@ -60,8 +61,8 @@ def test_lenient_json_is_invalid(spark):
 
 def test_only_one_complete_array_has_elements(spark):
     sizes = {" [1, {}]\n": 2, "[]": 0, "[1],[2]": None, "[1]]": None, "null": None, "{}": None}
-    size = F.array_size(json_values.json_elements(F.col("text")))
-    assert evaluate(spark, "text string", list(zip(sizes)), size) == list(sizes.values())
+    parsed = with_array(spark.createDataFrame(list(zip(sizes)), "text string"), "elements", "text")
+    assert dict(parsed.select("text", F.array_size("elements")).collect()) == sizes
 
 
 def test_numbers_are_integers_only_if_written_as_such(spark, tmp_path):

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagestrata.clustering import grouped, points, silhouette
-from pagestrata.operators import harvest, keyed
+from pagestrata.operators import chains, harvest, keyed
 from pagestrata.operators.ordered import with_previous, with_running_total
 from pagestrata.plans import collection, documents, fetch_log, fitting, links, listings, pages
 from pagestrata.streaming.collection import stream_new_links, stream_upsert_documents
@@ -88,6 +88,7 @@ def test_plans_for_large_data_give_the_same_rows(spark, odd, job, monkeypatch, r
     expected = records(job(spark, odd.path))
     request.getfixturevalue("unmerged")
     monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(chains, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(harvest, "HOT_START_REQUESTS", 1)
     monkeypatch.setattr(grouped, "BROADCAST_MODELS", 0)

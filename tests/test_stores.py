@@ -126,7 +126,7 @@ def test_only_outsized_loads_are_written_in_parts(spark, odd, out, monkeypatch):
     assert_same_rows(result, odd.sql(links_sql.EXPORT_LINK_LISTS))
     files = exported_files(f"{out}/link_lists")
     assert max(len(json.loads(file.read_text())) for file in files) <= 3
-    assert sum("load_id=3" in file.parts for file in files) == 1
+    assert sum(file.parent.name.startswith("load_id=3") for file in files) == 1
 
 
 def test_unreadable_link_files_are_set_aside(spark, odd, out):
