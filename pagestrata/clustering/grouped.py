@@ -1,7 +1,7 @@
 """A scaler and a K-means model per group, for any number of groups of any size.
 
-The models are rows of a DataFrame. Each round joins them to the points and aggregates by cluster,
-so a group that holds most of the rows is worked on by all tasks.
+The models are rows of a DataFrame. Each iteration joins them to the points and aggregates by
+cluster, so a group that holds most of the rows is worked on by all tasks.
 """
 
 from functools import reduce
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.clustering.lloyd import MAX_ROUNDS
+from pagestrata.clustering.lloyd import MAX_ITERATIONS
 from pagestrata.clustering.points import as_block
 from pagestrata.clustering.starts import Sample, drawn_rows
 from pagestrata.functions.draws import uniform_draw
@@ -30,7 +30,9 @@ def _scalers(points: DataFrame, width: int) -> DataFrame:
     values = [f"features[{i}]" for i in range(width)]
     weights = (F.zeroifnull(F.try_divide(F.lit(1), deviation(value))) for value in values)
     return points.groupBy("group").agg(
-        F.count("*").alias("n"), mean_vector(width).alias("mean"), F.array(*weights).alias("weights")
+        F.count("*").alias("n"),
+        mean_vector(width).alias("mean"),
+        F.array(*weights).alias("weights"),
     )
 
 
@@ -87,7 +89,7 @@ def cluster_per_group(rows: DataFrame, key: str, group: str, k: int, width: int)
             return salted_join(to, per_group, ["group"], "draw", "inner")
 
         moving, settled = checkpoint(_starts(attach(points, scalers), k, width)), []
-        for _ in range(MAX_ROUNDS):
+        for _ in range(MAX_ITERATIONS):
             moved = _moved(moving, _assigned(attach(points, moving), k, width), width)
             moved, left = checkpoint_counting(moved, moving=F.count_if(~F.col("settled")))
             settled.append(moved.where("settled").drop("settled"))

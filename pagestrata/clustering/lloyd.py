@@ -1,4 +1,4 @@
-"""Lloyd's rounds for many models at once: one pass over the points per round."""
+"""Lloyd's iterations for many models at once: one pass over the points per iteration."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,7 +9,7 @@ from pagestrata.clustering.model import Fit, Model
 from pagestrata.clustering.points import Points
 from pagestrata.clustering.starts import random_starts
 
-MAX_ROUNDS = 20
+MAX_ITERATIONS = 20
 # A model has settled once no centre's squared move exceeds this share of the variance that an
 # average feature has within its cluster.
 TOLERANCE = 1e-3
@@ -38,19 +38,24 @@ def measure(points: Points, models: Sequence[Model]) -> list[Fit]:
 
 
 def _has_settled(fit: Fit, tolerance: float) -> bool:
+    if not tolerance:
+        return np.array_equal(fit.means, fit.model.centres)
     moves = (fit.means - fit.model.centres) ** 2 @ fit.model.weights**2
     return bool(np.all(moves * fit.sizes <= tolerance * fit.errors / len(fit.model.weights)))
 
 
 def refine(
-    points: Points, models: Sequence[Model], tolerance: float = TOLERANCE, rounds: int = MAX_ROUNDS
+    points: Points,
+    models: Sequence[Model],
+    tolerance: float = TOLERANCE,
+    iterations: int = MAX_ITERATIONS,
 ) -> list[Fit]:
     """Move centres to their clusters' means, and describe the clusters of the final centres.
 
     A model that has settled takes no part in later passes.
     """
     fits = measure(points, models)
-    for _ in range(rounds):
+    for _ in range(iterations):
         moving = [index for index, fit in enumerate(fits) if not _has_settled(fit, tolerance)]
         if not moving:
             break

@@ -11,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 
-from pagestrata.clustering.lloyd import MAX_ROUNDS, measure
+from pagestrata.clustering.lloyd import MAX_ITERATIONS, measure
 from pagestrata.clustering.model import Fit, Model
 from pagestrata.clustering.points import Points
 from pagestrata.functions.draws import SEED
@@ -31,7 +31,8 @@ def fit_with_mllib(points: Points, ks: Sequence[int], weights: np.ndarray) -> li
     def fit(k: int) -> Model:
         if not points.scaler.n:
             return Model.of([], weights)
-        centres = np.array(KMeans(k=k, seed=SEED, maxIter=MAX_ROUNDS).fit(scaled).clusterCenters())
+        fitted = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS).fit(scaled)
+        centres = np.array(fitted.clusterCenters())
         offsets = np.divide(centres, weights, out=np.zeros_like(centres), where=weights > 0)
         return Model.of(mean + offsets, weights)
 

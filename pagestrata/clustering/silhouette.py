@@ -84,7 +84,7 @@ def best_index(silhouettes: Sequence[float | None]) -> int:
 
 
 def cluster_shapes(rows: DataFrame) -> DataFrame:
-    """Give each ``cluster`` of the rows its size ``n`` and the vectors ``mean`` and ``variance``."""
+    """Give each ``cluster`` its size ``n`` and the vectors ``mean`` and ``variance``."""
     values = rows.select("cluster", F.posexplode("features").alias("position", "value"))
     moments = values.groupBy("cluster", "position").agg(
         F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
@@ -124,7 +124,7 @@ def with_silhouettes(rows: DataFrame, shapes: DataFrame, weights: np.ndarray) ->
             }
         )
     outside = nearest["outside"]
-    score = F.when((peers > 0) & (inside != outside), (outside - inside) / F.greatest(inside, outside))
+    score = F.when(peers > 0, F.try_divide(outside - inside, F.greatest(inside, outside)))
     has_neighbour = outside < float("inf")
     results = {
         "silhouette": F.when(has_neighbour, F.zeroifnull(score)),

@@ -2,7 +2,7 @@
 
 Random starts come from a small weighted sample in which outliers are over-represented (Bachem,
 Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018). One pass draws it
-for every k and every restart. The sample only places the starts; each round uses all points.
+for every k and every restart. The sample only places the starts; each iteration uses all points.
 """
 
 from collections.abc import Sequence
@@ -43,7 +43,10 @@ class Sample:
     def centres(self, k: int, seed: int = SEED, attempts: int = ATTEMPTS) -> np.ndarray:
         """Return the best of a few k-means++ starts; fewer than k if the points run out."""
         random = np.random.default_rng([seed, k])
-        candidates = [self._settled(self._scattered(k, random)) for _ in range(attempts)]
+        scattered = [self._scattered(k, random) for _ in range(attempts)]
+        if len(scattered[0]) < k:
+            return scattered[0]
+        candidates = map(self._settled, scattered)
         return min(candidates, key=lambda centres: self._distances(centres).min(axis=0) @ self.mass)
 
     def _distances(self, centres: np.ndarray) -> np.ndarray:

@@ -16,12 +16,16 @@ K_RANGE = range(2, 9)
 
 Fitter = Callable[[Points, Sequence[int], np.ndarray], list[Fit]]
 
-FIT_COLUMNS = {"centres": "array<array<double>>", "cluster_sizes": "array<bigint>", "wssse": "double"}
+FIT_COLUMNS = {
+    "centres": "array<array<double>>",
+    "cluster_sizes": "array<bigint>",
+    "wssse": "double",
+}
 _SWEEP_COLUMNS = {"k": "int", **FIT_COLUMNS, "silhouette": "double", "is_best": "boolean"}
 
 
 def describe_fit(fit: Fit, origin: Sequence[float]) -> dict:
-    """Give the ``FIT_COLUMNS`` of a fit, with centres in the model's own space around ``origin``."""
+    """Give the ``FIT_COLUMNS`` of a fit, with centres in its own space around ``origin``."""
     return {
         "centres": ((fit.model.centres - origin) * fit.model.weights).tolist(),
         "cluster_sizes": fit.sizes.tolist(),

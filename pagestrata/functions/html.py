@@ -1,5 +1,6 @@
 """A column function that measures the elements of HTML pages chosen by CSS selectors."""
 
+import logging
 from bisect import bisect
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
@@ -34,7 +35,11 @@ def count_of(selector: str) -> Probe:
 
 def text_of(selector: str) -> Probe:
     """Take the visible text of the first match, or null."""
-    return Probe((selector,), pa.string(), lambda page, found: page.text(found[0]) if found else None)
+
+    def first_text(page: Page, found: list[int]) -> str | None:
+        return page.text(found[0]) if found else None
+
+    return Probe((selector,), pa.string(), first_text)
 
 
 def length_of(selector: str) -> Probe:
@@ -53,7 +58,8 @@ def links_of(selector: str) -> Probe:
     def links(page: Page, found: list[int]) -> list[tuple]:
         return [(page.text(link), href) for link in found if (href := page.href(link))]
 
-    return Probe((selector,), pa.list_(pa.struct({"text": pa.string(), "href": pa.string()})), links)
+    link_type = pa.struct({"text": pa.string(), "href": pa.string()})
+    return Probe((selector,), pa.list_(link_type), links)
 
 
 def target_of(link_text: str) -> Probe:
@@ -72,19 +78,20 @@ def probe_html(html: str, probes: Mapping[str, Probe]) -> Column:
     # Rejects a bad selector now, rather than in every task.
     Matcher(selectors)
 
-    def answer(matcher: Matcher, markup: str | None) -> tuple | None:
-        if markup is None:
+    def answer(matcher: Matcher, markup: pa.StringScalar) -> tuple | None:
+        if not markup.is_valid:
             return None
         try:
-            page, found = matcher.scan(markup)
+            page, found = matcher.scan(str(markup.as_buffer(), errors="replace"))
             return tuple(take(page, *map(found.get, wanted)) for wanted, _, take in probes.values())
-        except ValueError:
+        except Exception:
+            logging.getLogger("pagestrata").exception("a page could not be read")
             return None
 
     @F.arrow_udf(from_arrow_type(result_type))
     def probe_pages(pages: pa.Array) -> pa.Array:
         # What a matcher remembers grows with the pages that it has seen, so it lasts one batch.
         matcher = Matcher(selectors)
-        return pa.array([answer(matcher, page.as_py()) for page in pages], result_type)
+        return pa.array([answer(matcher, page) for page in pages], result_type)
 
     return probe_pages(html)

@@ -17,8 +17,8 @@ def as_string(value: str) -> Column:
 
 def as_boolean(value: str) -> Column:
     """Take JSON ``true`` or ``false``; any other value gives null."""
-    spelled = F.expr(f"CASE cast({value} AS string) WHEN 'true' THEN true WHEN 'false' THEN false END")
-    return F.when(F.isnull(as_string(value)), spelled)
+    spelled = F.expr(value).cast("string")
+    return F.when(spelled.isin("true", "false") & F.isnull(as_string(value)), spelled == "true")
 
 
 def as_number(value: str) -> Column:

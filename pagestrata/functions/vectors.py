@@ -21,7 +21,10 @@ def _element(vector: Vector, index: int) -> str:
 
 def _offsets(origin: Vector, weights: Vector, width: int) -> list[str]:
     """Spell each feature out, since array lambdas would run outside generated code."""
-    return [f"(features[{i}] - {_element(origin, i)}) * {_element(weights, i)}" for i in range(width)]
+    return [
+        f"(features[{index}] - {_element(origin, index)}) * {_element(weights, index)}"
+        for index in range(width)
+    ]
 
 
 def _squares(centre: Vector, weights: Vector, width: int) -> list[str]:

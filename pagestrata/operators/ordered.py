@@ -25,6 +25,7 @@ def _sliced(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     part = ["_slice", *keys]
+    # This window sees one row per slice of a group, not the group's rows.
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*part)
@@ -32,8 +33,9 @@ def _sliced(
         .select(*part, combine("_summary").over(earlier).alias("_carried"))
         .where(F.isnotnull("_carried"))
     )
+    in_slice = Window.partitionBy(*part).orderBy(*order)
     # Only one group can cross each cut, so there are fewer carried values than slices.
-    return sliced.join(F.broadcast(carried), part, "left"), Window.partitionBy(*part).orderBy(*order)
+    return sliced.join(F.broadcast(carried), part, "left"), in_slice
 
 
 def with_running_total(

@@ -38,7 +38,10 @@ def patched_rows(
     latest = patches.groupBy(KEY).agg(
         F.count("*").alias("patches"),
         *(F.bool_or(f"has_{name}").alias(f"has_{name}") for name in fields),
-        *(F.expr(f"max_by({name}, {order}) FILTER (WHERE has_{name}) new_{name}") for name in fields),
+        *(
+            F.max_by(name, F.when(F.col(f"has_{name}"), F.col(order))).alias(f"new_{name}")
+            for name in fields
+        ),
     )
     values = {name: F.expr(f"if(has_{name}, new_{name}, {name})") for name in fields}
     return latest.join(store, KEY, "left").withColumns(values).select(*store.columns, "patches")

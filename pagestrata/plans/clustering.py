@@ -7,23 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestrata.clustering.lloyd import fit_kmeans
-from pagestrata.clustering.model import Model
+from pagestrata.clustering.model import Fit, Model
 from pagestrata.clustering.points import cached_points
 from pagestrata.clustering.sweep import K_RANGE, Fitter, Sweep
 from pagestrata.functions.html import text_of
+from pagestrata.functions.labels import profile_label
 from pagestrata.functions.urls import url_hash
 from pagestrata.operators.extraction import current_features, loaded
 from pagestrata.operators.keyed import top_per_key
-from pagestrata.operators.statistics import profile
 from pagestrata.plans.saved_models import EXAMPLES
-from pagestrata.schemas import FEATURES
+from pagestrata.schemas import FEATURES, NUMERIC_FEATURES
 from pagestrata.sources import cluster_files
 from pagestrata.sources.exports import read_lines, write_documents, write_lines
 from pagestrata.sources.feature_lines import load_articles
 from pagestrata.sources.files import Versions
 from pagestrata.sources.reports import write_report
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import checkpoint, output_folder
+from pagestrata.workspace import output_folder, small_frame
+
+_PROFILE = {"cluster": "int", "n": "bigint", **NUMERIC_FEATURES}
 
 
 class Clustering(NamedTuple):
@@ -33,6 +35,13 @@ class Clustering(NamedTuple):
     profiles: DataFrame
 
 
+def _profiles(spark: SparkSession, fit: Fit) -> DataFrame:
+    """Label the non-empty clusters; the fit's last pass has already found their sizes and means."""
+    clusters = zip(fit.model.clusters, fit.sizes, *fit.means.T)
+    profiles = small_frame(spark, (dict(zip(_PROFILE, values)) for values in clusters), _PROFILE)
+    return profiles.where(F.col("n") > 0).select("*", profile_label())
+
+
 def _describe_clusters(articles: DataFrame, profiles: DataFrame, model: Model) -> list[dict]:
     shown = F.struct("title", "url", "page_length_chars", "num_sections").alias("shown")
     nearest = top_per_key(articles, "cluster", ["distance", "url"], EXAMPLES, "example_no")
@@ -68,7 +77,7 @@ def cluster_json_lines(
         sweep = Sweep.run(points, ks, scaling, fitter)
     k, fit, silhouette = sweep.best()
     articles = fit.model.assign(articles)
-    profiles = checkpoint(profile(articles, "cluster"))
+    profiles = _profiles(spark, fit)
 
     report = {
         **counts,

@@ -64,7 +64,8 @@ def upsert_partial_lines(
     changes = store.put(upserts.patched_rows(patches, store.read(), list(CORRECTABLE), "line_id"))
 
     counts = totals(changes, applied=F.zeroifnull(F.sum("patches")))
-    write_report(spark, out_dir, "corrections", {**counts, "errors": lines.count() - counts["applied"]})
+    counts["errors"] = lines.count() - counts["applied"]
+    write_report(spark, out_dir, "corrections", counts)
     merged = store.read(patches="bigint")
     return merged.select(*columns, F.zeroifnull("patches").alias("lines_applied"))
 
@@ -72,7 +73,7 @@ def upsert_partial_lines(
 def insert_absent_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Insert documents under a unique key, and tell what became of each; stored rows never change."""
+    """Insert the first document of each new key, and tell what became of every document."""
     out_dir = output_folder(spark, out_dir)
     store = open_feature_store(spark, data_dir, out_dir)
     documents = read_table(spark, data_dir, "scraped_features").drop("batch_id")

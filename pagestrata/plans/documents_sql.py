@@ -3,7 +3,9 @@
 from pagestrata.plans.shared_sql import LAST_DOCUMENTS, LINES, SIX, TWELVE, each_feature
 
 EXPORT_FEATURE_STORE = f"""
-SELECT * REPLACE (replace(strftime(scraped_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS scraped_at)
+SELECT * REPLACE (
+    replace(strftime(scraped_at, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS scraped_at
+)
 FROM (SELECT {TWELVE} FROM feature_store)
 """
 
@@ -15,9 +17,9 @@ UNION ALL
 SELECT {TWELVE}, store_id, 'kept' FROM feature_store ANTI JOIN last_documents USING (url_hash)
 """
 
-_LAST_NAMED = (
-    "last({f} ORDER BY line_id NULLS FIRST) FILTER (doc IS NULL OR json_exists(doc, '$.{f}')) AS {f}"
-)
+_LAST_NAMED = """
+    last({f} ORDER BY line_id NULLS FIRST)
+    FILTER (doc IS NULL OR json_exists(doc, '$.{f}')) AS {f}"""
 
 UPSERT_PARTIAL_LINES = f"""
 WITH {LINES},

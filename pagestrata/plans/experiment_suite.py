@@ -2,6 +2,8 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +11,7 @@ from pagestrata.plans import processing_experiments, scraper_experiments
 from pagestrata.sources.models import stored_articles
 from pagestrata.sources.reports import logger, write_report
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import output_folder, small_frame
+from pagestrata.workspace import checkpoint, output_folder, small_frame
 
 EXPERIMENTS = (1, 2, 3, 4, 5, 6)
 
@@ -31,25 +33,37 @@ class Inconclusive(ValueError):
     """The data does not hold what an experiment needs to reach a result."""
 
 
-def _run(spark: SparkSession, data_dir: str, out_dir: str, number: int) -> tuple[dict, float | None]:
-    """Return an experiment's report and its headline figure, if it has one."""
-    if number in _COMPARISONS:
-        comparison, headline = _COMPARISONS[number]
-        report = comparison.report(spark, data_dir)
-        if report[headline] is None:
-            raise Inconclusive("a variant has no attempts or took no time")
-        return report, report[headline]
-    if number == 4:
-        documents = read_table(spark, data_dir, "scraped_features")
-        report = processing_experiments.load_mode_report(documents, out_dir)
-        return report, float(report["simple_insert"]["duplicates_created"])
-    if number == 5:
-        report = processing_experiments.partition_report(stored_articles(spark, data_dir), "url_hash")
-    else:
-        report = processing_experiments.scaling_report(stored_articles(spark, data_dir))
-    if not report["articles"]:
-        raise Inconclusive("the store holds no article to cluster")
-    return report, None
+@dataclass
+class _Suite:
+    spark: SparkSession
+    data_dir: str
+    out_dir: str
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        """The counters of all runs, from one pass over the log for all scraper experiments."""
+        return checkpoint(scraper_experiments.counted_runs(self.spark, self.data_dir))
+
+    def run(self, number: int) -> tuple[dict, float | None]:
+        """Return an experiment's report and its headline figure, if it has one."""
+        if number in _COMPARISONS:
+            comparison, headline = _COMPARISONS[number]
+            report = comparison.report(self.runs)
+            if report[headline] is None:
+                raise Inconclusive("a variant has no attempts or took no time")
+            return report, report[headline]
+        if number == 4:
+            documents = read_table(self.spark, self.data_dir, "scraped_features")
+            report = processing_experiments.load_mode_report(documents, self.out_dir)
+            return report, float(report["simple_insert"]["duplicates_created"])
+        articles = stored_articles(self.spark, self.data_dir)
+        if number == 5:
+            report = processing_experiments.partition_report(articles, "url_hash")
+        else:
+            report = processing_experiments.scaling_report(articles)
+        if not report["articles"]:
+            raise Inconclusive("the store holds no article to cluster")
+        return report, None
 
 
 def run_experiment_suite(
@@ -65,11 +79,11 @@ def run_experiment_suite(
     if unknown := set(experiments) - set(EXPERIMENTS):
         raise ValueError(f"no such experiment: {sorted(unknown)}")
     out_dir = output_folder(spark, out_dir)
-    outcomes, summary = [], {}
+    suite, outcomes, summary = _Suite(spark, data_dir, out_dir), [], {}
     for number in experiments:
         name = f"experiment_{number}"
         try:
-            report, headline = _run(spark, data_dir, out_dir, number)
+            report, headline = suite.run(number)
             write_report(spark, out_dir, name, report)
             summary[name] = report
         except Exception as error:

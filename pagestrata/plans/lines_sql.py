@@ -29,7 +29,8 @@ fields AS (SELECT doc, unnest(json_keys(doc)) AS field FROM parsed),
 kinds AS (
     SELECT field, count(*) AS lines,
            CASE json_type(doc, '/' || field)
-               WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+               WHEN 'VARCHAR' THEN 'string'
+               WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
                ELSE lower(json_type(doc, '/' || field)) END AS json_kind
     FROM fields GROUP BY ALL
 ),

@@ -60,7 +60,7 @@ def assign_saved_centres(
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all saved models by silhouette and squared error in shared passes, and pick the best."""
+    """Score all saved models by silhouette and squared error, and pick the best."""
     with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
         models = read_models(spark, data_dir, points.scaler.weights())
         names = sorted(models, key=lambda name: (len(models[name].centres), name))
@@ -88,7 +88,8 @@ def article_silhouettes(
     """Give each article its own silhouette, to find those that fit their cluster badly."""
     model, _ = model_on_store(spark, data_dir, model_name)
     articles = model.assign(stored_articles(spark, data_dir))
-    scored = silhouette.with_silhouettes(articles, silhouette.cluster_shapes(articles), model.weights)
+    shapes = silhouette.cluster_shapes(articles)
+    scored = silhouette.with_silhouettes(articles, shapes, model.weights)
     return scored.select("url_hash", "cluster", "silhouette", "neighbour_cluster")
 
 

@@ -17,7 +17,8 @@ _SILHOUETTES = f"""{CLUSTERED},
 members AS (SELECT * FROM choices WHERE choice = 1),
 mean_distances AS (
     SELECT a.model_name, a.url_hash, c.cluster AS other, avg({DISTANCE}) AS mean_distance
-    FROM members a JOIN members c ON a.model_name = c.model_name AND a.url_hash <> c.url_hash, scaler
+    FROM members a, members c, scaler
+    WHERE a.model_name = c.model_name AND a.url_hash <> c.url_hash
     GROUP BY ALL
 ),
 compared AS (
@@ -27,7 +28,8 @@ compared AS (
     FROM members LEFT JOIN mean_distances USING (model_name, url_hash) GROUP BY ALL
 ),
 silhouettes AS (
-    SELECT *, CASE WHEN a <> b THEN (b - a) / greatest(a, b) WHEN b IS NOT NULL THEN 0 END AS silhouette
+    SELECT *, CASE WHEN a <> b THEN (b - a) / greatest(a, b)
+                   WHEN b IS NOT NULL THEN 0 END AS silhouette
     FROM compared
 )"""
 
@@ -50,7 +52,9 @@ models AS (
            sum(squares) AS wssse
     FROM clusters GROUP BY model_name
 )
-SELECT *, row_number() OVER (ORDER BY round(silhouette, 6) DESC NULLS LAST, k, model_name) = 1 AS is_best
+SELECT *, row_number() OVER (
+    ORDER BY round(silhouette, 6) DESC NULLS LAST, k, model_name
+) = 1 AS is_best
 FROM models
 LEFT JOIN (SELECT model_name, avg(silhouette) AS silhouette FROM silhouettes GROUP BY ALL)
 USING (model_name)
@@ -58,7 +62,8 @@ USING (model_name)
 
 ARTICLE_SILHOUETTES = f"""
 WITH {_SILHOUETTES}
-SELECT url_hash, cluster, silhouette, neighbour_cluster FROM silhouettes WHERE model_name = 'current'
+SELECT url_hash, cluster, silhouette, neighbour_cluster
+FROM silhouettes WHERE model_name = 'current'
 """
 
 CLUSTER_PROFILES = f"""
@@ -82,7 +87,8 @@ FROM clustered QUALIFY example_no <= 3
 CLUSTER_OUTLIERS = f"""
 WITH {CLUSTERED}
 SELECT cluster,
-       (row_number() OVER (PARTITION BY cluster ORDER BY distance DESC, url_hash))::INT AS outlier_no,
+       (row_number() OVER (PARTITION BY cluster ORDER BY distance DESC, url_hash))::INT
+           AS outlier_no,
        url_hash, title, distance,
        100 * distance / nullif(sum(distance) OVER (PARTITION BY cluster), 0) AS error_share_pct,
        {list(FEATURES)}[list_position(terms, list_max(terms))] AS main_feature

@@ -6,13 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestrata.operators.attempts import COUNTERS, run_counters, with_rates
+from pagestrata.operators.attempts import COUNTERS, PROBLEM_RATES, run_counters, with_rates
 from pagestrata.schemas import Columns
 from pagestrata.sources.reports import write_report
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import output_folder, small_frame
 
 
+def counted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every run of an experiment its settings and its counters."""
+    runs = read_table(spark, data_dir, "scrape_runs").where(F.isnotnull("experiment"))
+    return run_counters(read_table(spark, data_dir, "fetch_attempts")).join(runs, "run_id")
+
+
 @dataclass(frozen=True)
 class Comparison:
     """What to measure for each variant of an experiment, and what to conclude from it.
@@ -26,22 +32,19 @@ class Comparison:
     measures: Sequence[str]
     findings: Mapping[str, str]
 
-    def report(self, spark: SparkSession, data_dir: str) -> dict:
+    def report(self, runs: DataFrame) -> dict:
         """Return a nested document with each variant's measures, followed by the findings."""
         cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in self.variants.items())
-        runs = read_table(spark, data_dir, "scrape_runs")
-        runs = runs.where(F.col("experiment") == self.experiment)
-        runs = runs.select("run_id", F.expr(f"CASE {cases} END").alias("variant"))
-        counted = run_counters(read_table(spark, data_dir, "fetch_attempts")).join(runs, "run_id")
+        counted = runs.where(F.col("experiment") == self.experiment)
+        counted = counted.select(F.expr(f"CASE {cases} END").alias("variant"), *COUNTERS)
 
         names = [{"variant": name} for name in self.variants]
-        untried = small_frame(spark, names, {"variant": "string"})
+        untried = small_frame(runs.sparkSession, names, {"variant": "string"})
         variants = counted.unionByName(untried, allowMissingColumns=True).groupBy("variant")
         rates = with_rates(variants.agg(*(F.sum(name).alias(name) for name in COUNTERS)).fillna(0))
         measures = F.struct("attempts", *self.measures)
-        side_by_side = rates.agg(
-            *(F.max(F.when(F.col("variant") == name, measures)).alias(name) for name in self.variants)
-        )
+        own = {name: F.when(F.col("variant") == name, measures) for name in self.variants}
+        side_by_side = rates.agg(*(F.max(value).alias(name) for name, value in own.items()))
         findings = (F.expr(sql).alias(name) for name, sql in self.findings.items())
         document = side_by_side.select("*", *findings).first().asDict(recursive=True)
         return {"experiment": self.experiment, **document}
@@ -74,7 +77,7 @@ BROWSER_MODES = Comparison(
         "time_ratio": "try_divide(headless.avg_time_per_page, non_headless.avg_time_per_page)",
         "speedup_pct": "100 * (1 - time_ratio)",
         "difference_pct": "abs(speedup_pct)",
-        "verdict": "CASE WHEN speedup_pct > 0 THEN 'faster' WHEN speedup_pct <= 0 THEN 'slower' END",
+        "verdict": "CASE speedup_pct > 0 WHEN true THEN 'faster' WHEN false THEN 'slower' END",
     },
 )
 
@@ -84,7 +87,7 @@ RATE_POLICIES = Comparison(
         "fast": "delay_min = 0.1D AND delay_max = 0.3D",
         "polite": "delay_min = 1.0D AND delay_max = 2.0D",
     },
-    measures=("total_time", "pages_per_minute", "failure_rate", "timeout_rate", "empty_fields_rate"),
+    measures=("total_time", "pages_per_minute", *PROBLEM_RATES),
     findings={
         "speed_ratio": "try_divide(fast.pages_per_minute, polite.pages_per_minute)",
         "extra_failures": "fast.failure_rate - polite.failure_rate",
@@ -96,7 +99,7 @@ def compare_wait_strategies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Tell whether strict waits lower failures and empty fields, and what they cost in time."""
-    report = WAIT_STRATEGIES.report(spark, data_dir)
+    report = WAIT_STRATEGIES.report(counted_runs(spark, data_dir))
     write_report(spark, output_folder(spark, out_dir), "experiment_1", report)
     findings = {"failure_drop": "double", "strict_helps": "boolean", "overhead_pct": "double"}
     return WAIT_STRATEGIES.table(spark, report, "variant", findings)
@@ -106,7 +109,7 @@ def compare_browser_modes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Compare time per page, timeouts and failures between headless and windowed runs."""
-    report = BROWSER_MODES.report(spark, data_dir)
+    report = BROWSER_MODES.report(counted_runs(spark, data_dir))
     write_report(spark, output_folder(spark, out_dir), "experiment_2", report)
     findings = {"difference_pct": "double", "verdict": "string"}
     return BROWSER_MODES.table(spark, report, "variant", findings)
@@ -116,7 +119,7 @@ def compare_rate_policies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Weigh the throughput of a fast request rate against its failures and empty fields."""
-    report = RATE_POLICIES.report(spark, data_dir)
+    report = RATE_POLICIES.report(counted_runs(spark, data_dir))
     write_report(spark, output_folder(spark, out_dir), "experiment_3", report)
     findings = {"speed_ratio": "double", "extra_failures": "double"}
     return RATE_POLICIES.table(spark, report, "policy", findings)

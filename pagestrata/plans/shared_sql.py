@@ -101,7 +101,8 @@ choices AS (
     SELECT a.*, model_name, cluster_no AS cluster, {DISTANCE} AS distance,
            [{each_feature(TERM)}] AS terms,
            {each_feature("pow(a.{f} - c.{f}, 2)", " + ")} AS raw_distance,
-           row_number() OVER (PARTITION BY model_name, url_hash ORDER BY distance, cluster_no) AS choice
+           row_number() OVER (PARTITION BY model_name, url_hash ORDER BY distance, cluster_no)
+               AS choice
     FROM articles a, model_centres c, scaler
 ),
 clustered AS (SELECT * FROM choices WHERE model_name = 'current' AND choice = 1)"""

@@ -8,7 +8,7 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Lets adaptive execution split a skewed join even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Python tasks answer faster over a Unix socket, which adds up over the rounds of a fit.
+    # Python tasks answer faster over a Unix socket, which adds up over the iterations of a fit.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording the call site of every column expression costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

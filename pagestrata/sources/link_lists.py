@@ -12,7 +12,7 @@ from pagestrata.sources.strict_json import with_array
 # A longer list is written in parts, each an array of its own, so that no task has to hold it.
 LINKS_PER_PART = 200_000
 
-# Compact JSON and its indented form. Quotes inside strings are escaped, so these match nothing else.
+# Compact JSON and its indented form. Quotes inside strings are escaped, so nothing else matches.
 _INDENTATION = {
     '[{"title":': '[\n  {\n    "title": ',
     ',"url":': ',\n    "url": ',
@@ -20,6 +20,17 @@ _INDENTATION = {
 }
 
 
+def link_files_at(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON files from disk in the shape of the table ``link_files``, plus ``file_path``."""
+    files = spark.read.text(current_files(spark, path), wholetext=True, recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("written_at"),
+        F.col("value").alias("json_text"),
+        "_metadata.file_path",
+    )
+
+
 def parse_link_files(files: DataFrame) -> DataFrame:
     """Add ``elements``, null unless ``json_text`` is exactly one complete JSON array."""
     return with_array(files, "elements", "json_text")
@@ -51,8 +62,7 @@ def _indented(links: str) -> Column:
     text = F.to_json(links, {"ignoreNullFields": "false"})
     for compact, indented in _INDENTATION.items():
         text = F.replace(text, F.lit(compact), F.lit(indented))
-    closed = F.concat(F.rtrim(text, F.lit("}]")), F.lit("\n  }\n]"))
-    return F.when(F.size(links) > 0, closed).otherwise("[]")
+    return F.regexp_replace(text, r"}]\z", "\n  }\n]")
 
 
 def write_link_files(lists: DataFrame, path: str, list_id: str) -> None:
@@ -71,10 +81,10 @@ def write_link_files(lists: DataFrame, path: str, list_id: str) -> None:
 
 def read_link_lists(spark: SparkSession, path: str, list_id: str) -> DataFrame:
     """Read exported files back, one row per list and ``part`` with the array ``links``."""
-    files = spark.read.text(current_files(spark, path), wholetext=True, recursiveFileLookup=True)
-    numbers = F.split(F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1), "_")
-    return files.select(
+    numbers = F.split(F.regexp_extract("file_path", "=([^=/]+)/[^/]+$", 1), "_")
+    links = F.from_json("json_text", f"array<struct<{ddl(LINK)}>>", {"mode": "FAILFAST"})
+    return link_files_at(spark, path).select(
         numbers[0].cast("bigint").alias(list_id),
         F.zeroifnull(F.get(numbers, 1).cast("bigint")).alias("part"),
-        F.from_json("value", f"array<struct<{ddl(LINK)}>>", {"mode": "FAILFAST"}).alias("links"),
+        links.alias("links"),
     )

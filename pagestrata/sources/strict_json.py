@@ -34,7 +34,8 @@ def _with_value(
 def with_object(rows: DataFrame, name: str, text: str, fields: Columns | None = None) -> DataFrame:
     """Add an object's declared fields as a struct, or all as a map of variants; else null."""
     data_type = f"struct<{ddl(fields)}, {_SEAL} int>" if fields else "map<string, variant>"
-    return _with_value(rows, name, text, data_type, f'{{"{_SEAL}":0}}', f"{{}}['{_SEAL}'] IS NOT NULL")
+    seal_is_intact = f"{{}}['{_SEAL}'] IS NOT NULL"
+    return _with_value(rows, name, text, data_type, f'{{"{_SEAL}":0}}', seal_is_intact)
 
 
 def with_array(rows: DataFrame, name: str, text: str) -> DataFrame:

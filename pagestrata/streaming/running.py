@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagestrata.sources.stores import KeyedTable
+from pagestrata.workspace import on_one_machine
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # State that grows with the data belongs on disk, with only its changes uploaded per batch and
 # without the extra lookup per row that counting the state would take.
 _STATE_DEFAULTS = {
@@ -19,22 +21,35 @@ _STATE_DEFAULTS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    unset = (name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None)
+    settings = {name: _STATE_DEFAULTS[name] for name in unset}
+    if on_one_machine(spark):
+        # Partitions with state are never coalesced, and each opens a database of its own.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings
+
+
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a query copies them when it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+def _applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting query to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, path: str) -> None:
     writer = writer.option("checkpointLocation", f"{path}.progress").trigger(availableNow=True)
-    with _state_defaults(spark):
+    with _applied(spark, _stream_settings(spark)):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -13,12 +13,17 @@ from pyspark.sql.types import StructType
 from pagestrata.schemas import Columns, ddl
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return ``spark.checkpoint.dir``; only a single-machine session may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not on_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pagestrata-"))
     return configured or context.getCheckpointDir()

@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.maxMetadataStringLength": "10000",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving and an odd offset shows up any dependence on it.
         "spark.sql.session.timeZone": "America/St_Johns",

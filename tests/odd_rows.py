@@ -172,7 +172,8 @@ _SCRAPED = [
     *_varied_documents(90, seed=2)[40:],
 ]
 
-_VALUES = [7, -1.5, "12", " +1.5e2 ", ".5", "NaN", "Infinity", "1,000", "1e999", "", True, [1], None]
+_NUMBERS = [7, -1.5, "12", " +1.5e2 ", ".5"]
+_VALUES = [*_NUMBERS, "NaN", "Infinity", "1,000", "1e999", "", True, [1], None]
 _LINES = [
     None,
     "",
@@ -251,7 +252,8 @@ _MODELS = [
 def _embeddings(count: int) -> list[dict]:
     draw = random.Random(5)
     vectors = [[0.1, *(draw.gauss(n % 3, 1) for _ in range(63))] for n in range(count)]
-    broken = [None, [], [1.0] * 63, *([1.0] * 63 + [x] for x in (None, float("nan"), -float("inf")))]
+    endings = [[], [None], [float("nan")], [-float("inf")]]
+    broken = [None, [], *([1.0] * 63 + ending for ending in endings)]
     return table(
         "vec_id embedding label",
         *((n, vector, [0, 1, -7, None][n % 4]) for n, vector in enumerate(vectors + vectors[:3])),

@@ -80,7 +80,8 @@ def test_saved_pages_are_clustered(spark, tables, out):
 
 
 def test_only_a_stopped_run_reuses_its_export(spark, small, out):
-    with mock.patch.object(clustering, "write_documents", wraps=clustering.write_documents) as export:
+    export = mock.Mock(wraps=clustering.write_documents)
+    with mock.patch.object(clustering, "write_documents", export):
         with stopping_at("results/_"):
             clustering.cluster_saved_pages(spark, small.path, out, ks=[2])
         clustering.cluster_saved_pages(spark, small.path, out, ks=[2])

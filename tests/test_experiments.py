@@ -71,7 +71,8 @@ def test_suite_headlines_and_summary(spark, tables, out):
         rate["speed_ratio"],
         len(tables.rows("scraped_features")),
     ]
-    succeeds = [value is not None for value in headlines] + [bool(plain.stored_articles(tables))] * 2
+    has_articles = bool(plain.stored_articles(tables))
+    succeeds = [*(value is not None for value in headlines), has_articles, has_articles]
 
     rows = run_experiment_suite(spark, tables.path, out).collect()
     assert [row.experiment for row in rows] == [f"experiment_{n}" for n in range(1, 7)]

@@ -22,13 +22,20 @@ def evaluate(spark, schema: str, rows: list[tuple], expression: Column) -> list:
 
 
 def field_values(spark, data_type: str, texts) -> dict:
-    lines = spark.createDataFrame([(t, f'{{"x": {t}}}') for t in texts], "t string, line_text string")
-    return dict(parse_lines(lines, {"x": data_type}).select("t", "x").collect())
+    rows = [(text, f'{{"x": {text}}}') for text in texts]
+    lines = spark.createDataFrame(rows, "written string, line_text string")
+    as_text, as_variants = (
+        dict(parse_lines(lines, {"x": data_type}, keep_kinds).select("written", "x").collect())
+        for keep_kinds in (False, True)
+    )
+    assert as_text == as_variants
+    return as_text
 
 
 def test_links_resolve_as_in_a_browser(spark):
     bases = ["https://a.example/b/c/d?q=1", "http://a.example", "https://a.example:81/b/"]
-    hrefs = ["/x%20Y", "//b.example/x", "ftp://c/x", "x", "./x/", "../x?y#z", "../../../x", "?p", "#f"]
+    relative = ["x", "./x/", "../x?y#z", "../../../x", "?p", "#f"]
+    hrefs = ["/x%20Y", "//b.example/x", "ftp://c/x", *relative]
     pairs = [(base, href) for base in bases for href in hrefs]
     resolved = urls.resolve_url(F.col("base"), F.col("href"))
     assert evaluate(spark, "base string, href string", pairs, resolved) == [
@@ -42,7 +49,7 @@ def test_site(spark):
 
 
 def test_numbers(spark):
-    numbers = {"7": 7, "-0.5": -0.5, "1E2": 100, '" +7. "': 7, '".5e-1"': 0.05, "1" + "0" * 40: 1e40}
+    numbers = {"7": 7, "-0.5": -0.5, "1E2": 100, '" +7. "': 7, '".5e-1"': 0.05, str(10**40): 1e40}
     others = ['"NaN"', '"Infinity"', "1e999", '"1,000"', '"1d"', '"0x1"', '"7\\n"', "true", "[1]"]
     assert field_values(spark, "double", [*numbers, *others]) == numbers | dict.fromkeys(others)
 
@@ -93,6 +100,7 @@ def test_labels_at_their_thresholds(spark):
 
 
 def test_cleaning_takes_columns_of_any_type(spark):
-    rows = [(length, "2", "many", None, "NaN", "-1.5") for length in ("101", "100", "NaN", "x", None)]
+    lengths = ["101", "100", "NaN", "x", None]
+    rows = [(length, "2", "many", None, "NaN", "-1.5") for length in lengths]
     documents = spark.createDataFrame(rows, ", ".join(f"{name} string" for name in FEATURES))
     assert [row.features for row in clean(documents).collect()] == [[101, 2, 0, 0, 0, -1.5]]

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pytest import approx
 
-from pagestrata.clustering.lloyd import MAX_ROUNDS, fit_kmeans
+from pagestrata.clustering.lloyd import MAX_ITERATIONS, fit_kmeans
 from pagestrata.clustering.mllib import fit_with_mllib
 from pagestrata.clustering.points import Points, cached_points
 from pagestrata.clustering.sweep import Sweep
@@ -43,11 +43,12 @@ def test_the_layout_of_the_rows_does_not_change_a_fit(scattered):
 def test_all_models_share_their_passes(scattered):
     with mock.patch.object(Points, "total", autospec=True, side_effect=Points.total) as one_pass:
         _fit(scattered, range(2, 9))
-    assert one_pass.call_count <= MAX_ROUNDS + 1
+    assert one_pass.call_count <= MAX_ITERATIONS + 1
 
 
 def test_single_points_among_many_equal_ones_get_their_centres(spark):
-    [fit] = _fit(_vectors(spark, 100_000, "CASE id WHEN 7 THEN 1e9 WHEN 9 THEN 1 ELSE 0 END", "3"), [4])
+    rows = _vectors(spark, 100_000, "CASE id WHEN 7 THEN 1e9 WHEN 9 THEN 1 ELSE 0 END", "3")
+    [fit] = _fit(rows, [4])
     assert fit.sizes.tolist() == [99_998, 1, 1]
 
 
@@ -64,7 +65,8 @@ def test_nothing_stays_cached(spark, scattered):
 def test_the_mllib_fitter_and_the_scores_agree_with_a_plain_mllib_job(spark, small):
     articles = stored_articles(spark, small.path)
     raw = articles.select(array_to_vector("features").alias("raw"))
-    scaled = StandardScaler(withMean=True, inputCol="raw", outputCol="features").fit(raw).transform(raw)
+    scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
+    scaled = scaler.fit(raw).transform(raw)
     model = KMeans(k=3, seed=42).fit(scaled)
 
     with cached_points(articles, "url_hash") as points:

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 
-from pagestrata.operators.extraction import Layout
+from pagestrata.operators.extraction import Layout, article_features
 from pagestrata.plans import pages
 from pagestrata.schemas import FEATURES
 from tests import plain_pages as plain
@@ -23,6 +23,15 @@ def test_features_of_every_snapshot(spark, tables):
     assert_same_rows(pages.extract_article_features(spark, tables.path), expected)
 
 
+def test_a_bad_page_does_not_stop_the_others(spark):
+    # Made up for the test: a byte that is not UTF-8, and an entity too long to be converted.
+    start = b"<p id=content><b id=mw-content-text>"
+    markup = [(start + b"a\xff",), (start + b"&#" + b"9" * 5_000,), (start,)]
+    snapshots = spark.createDataFrame(markup, "raw binary").selectExpr("string(raw) AS html")
+    outcomes = article_features(snapshots).select("status", "page_length_chars").collect()
+    assert outcomes == [("ok", 2), ("error", None), ("ok", 0)]
+
+
 def test_visible_text(spark, tables):
     expected = [
         only(page, "url", "page_id") | {"text": text, "page_length_chars": len(text)}

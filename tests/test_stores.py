@@ -1,12 +1,13 @@
 """Written tables, and what the jobs that load them report."""
 
 import json
+import random
 from pathlib import Path
 
 import pytest
 
 from pagestrata.plans import documents, documents_sql, lines, links, links_sql, saved_models
-from pagestrata.sources import link_lists, stores
+from pagestrata.sources import exports, link_lists, stores
 from pagestrata.sources.stores import AppendTable, KeyedTable, KeyViolation
 from pagestrata.workspace import small_frame
 from tests.support import (
@@ -74,15 +75,15 @@ def test_a_labelled_append_happens_once(spark, out, frame):
 def test_upserting_again_changes_no_document(spark, odd, out):
     first = records(documents.upsert_feature_documents(spark, odd.path, out).drop("action"))
     batches = odd.sql(documents_sql.UPSERT_BATCH_COUNTERS)
-    counts = {name: sum(batch[name] for batch in batches) for name in ("saved", "updated", "errors")}
-    assert report(out, "upsert") == counts
+    names = ("saved", "updated", "errors")
+    assert report(out, "upsert") == {name: sum(row[name] for row in batches) for name in names}
     assert_same_rows(documents.upsert_feature_documents(spark, odd.path, out).drop("action"), first)
     assert report(out, "upsert")["saved"] == 0
 
 
 def test_inserting_again_saves_nothing(spark, odd, out):
-    saved = documents.insert_absent_documents(spark, odd.path, out).where("outcome = 'saved'").count()
-    total = len(odd.rows("scraped_features"))
+    outcomes = documents.insert_absent_documents(spark, odd.path, out)
+    saved, total = outcomes.where("outcome = 'saved'").count(), len(odd.rows("scraped_features"))
     assert report(out, "insert") == {"saved": saved, "errors": total - saved}
     documents.insert_absent_documents(spark, odd.path, out)
     assert report(out, "insert") == {"saved": 0, "errors": total}
@@ -97,6 +98,15 @@ def test_correcting_again_changes_no_field(spark, odd, out):
     assert report(out, "corrections") == {"applied": 53, "errors": 32}
 
 
+def test_any_text_survives_an_export(spark, out, frame):
+    draw, letters = random.Random(1), "\"',\\#\n\r\t\0 aé😀\ufeff\x85\u2028"
+    rows = frame(*(("".join(draw.choices(letters, k=1 + n % 6)), n) for n in range(5_000)))
+    exports.write_csv(rows, f"{out}/csv")
+    exports.write_json_lines(rows, f"{out}/json")
+    assert_same_rows(exports.read_csv(spark, f"{out}/csv", COLUMNS), records(rows))
+    assert_same_rows(exports.read_json_lines(spark, f"{out}/json", COLUMNS), records(rows))
+
+
 def test_exported_documents_keep_nulls_and_letters(spark, odd, out):
     for _ in range(2):
         documents.export_feature_store(spark, odd.path, out)
@@ -120,6 +130,13 @@ def test_link_lists_are_indented_json(spark, odd, out):
     assert [file.read_text() for file in exported_files(f"{out}/link_lists")] == expected
 
 
+def test_written_link_lists_can_be_read_as_link_files(spark, odd, out):
+    links.export_link_lists(spark, odd.path, out)
+    files = link_lists.parse_link_files(link_lists.link_files_at(spark, f"{out}/link_lists"))
+    read = link_lists.file_links(files).select("title", "url")
+    assert_same_rows(read, odd.sql("SELECT title, url FROM link_store"))
+
+
 def test_only_outsized_loads_are_written_in_parts(spark, odd, out, monkeypatch):
     monkeypatch.setattr(link_lists, "LINKS_PER_PART", 3)
     result = links.export_link_lists(spark, odd.path, out)
@@ -131,7 +148,7 @@ def test_only_outsized_loads_are_written_in_parts(spark, odd, out, monkeypatch):
 
 def test_unreadable_link_files_are_set_aside(spark, odd, out):
     links.read_link_files(spark, odd.path, out)
-    set_aside = {file["file_id"]: file["json_text"] for file in exported_objects(f"{out}/quarantine")}
+    set_aside = {row["file_id"]: row["json_text"] for row in exported_objects(f"{out}/quarantine")}
     texts = [file["json_text"] for file in odd.rows("link_files")]
     assert set_aside == {file_id: texts[file_id] for file_id in (3, 4, 5, 6, 8, 9)}
 

@@ -49,7 +49,8 @@ def interrupted(spark, tmp_path, out) -> Callable[..., DataFrame]:
 
 
 def _newest_good_pages(tables: Tables) -> list[dict]:
-    good = [page for page in tables.rows("article_pages") if plain_pages.status(page["html"]) == "ok"]
+    pages = tables.rows("article_pages")
+    good = [page for page in pages if plain_pages.status(page["html"]) == "ok"]
     columns = ("url_hash", "url", "page_id", "scraped_at", *PAGE_FIELDS)
     newest = plain_pages.current(good).values()
     return [only(page | plain_pages.document(page, None), *columns) for page in newest]
@@ -97,7 +98,8 @@ def test_moving_centres(spark, tables):
 
 
 def test_pages_survive_stops(spark, interrupted, odd, out):
-    result = interrupted(collection.stream_pages_to_features, "article_pages", "latest_pages/_000002")
+    job = collection.stream_pages_to_features
+    result = interrupted(job, "article_pages", "latest_pages/_000002")
     assert_same_rows(result, _newest_good_pages(odd))
     failures = KeyedTable(spark, f"{out}/failed_pages", {"page_id": "bigint"}, ["page_id"])
     assert sorted(row.page_id for row in failures.read().collect()) == [3, 5, 9, 12]
