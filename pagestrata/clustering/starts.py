@@ -63,7 +63,10 @@ class Sample:
         for _ in range(_SETTLING_STEPS):
             members = np.eye(len(centres))[:, self._distances(centres).argmin(axis=0)] * self.mass
             sizes = members.sum(axis=1, keepdims=True)
-            np.divide(members @ self.block.T, sizes, out=centres, where=sizes > 0)
+            means = np.divide(members @ self.block.T, sizes, out=centres.copy(), where=sizes > 0)
+            if np.array_equal(means, centres):
+                break
+            centres = means
         return centres
 
 

@@ -13,7 +13,7 @@ from pagestrata.functions.html import links_of, probe_html, target_of
 from pagestrata.functions.urls import resolve_url, without_fragment
 from pagestrata.operators.chains import walk_chains
 from pagestrata.operators.costly import spread, with_column_once
-from pagestrata.operators.keyed import first_per_key, last_per_key, salted_join
+from pagestrata.operators.keyed import fan_out_join, first_per_key, last_per_key, salted_join
 from pagestrata.operators.ordered import with_running_total
 from pagestrata.workspace import checkpoint
 
@@ -22,9 +22,6 @@ MEMBER_LINKS = "#mw-pages .mw-category-group ul li a"
 NEXT_PAGE_TEXT = "next page"
 DEFAULT_TARGET = 250
 
-# Each request fans out into many rows, so a start counts as hot early.
-HOT_START_REQUESTS = 1_000
-
 
 def parse_listings(listing_pages: DataFrame) -> DataFrame:
     """Give each listing's ``page_url`` and ``fetched_at``, its ``members`` and its ``next_url``."""
@@ -109,9 +106,8 @@ class Harvest:
         requests = self.requests.where(F.col("target") > 0)
         bands = requests.withColumn("band", F.explode(F.sequence(F.lit(1), _bit_length("target"))))
         links = self.numbered.withColumn("band", _bit_length("link_no"))
-        band = ["start_url", "band"]
         return (
-            salted_join(bands, links, band, "request_id", "inner", HOT_START_REQUESTS)
+            fan_out_join(bands, links, ["start_url", "band"], "request_id")
             .where(F.col("link_no") <= F.col("target"))
             .select("request_id", F.col("link_no").cast("int"), "url", "title", "page_url")
         )

@@ -6,10 +6,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagestrata.workspace import shuffle_partitions
+
 # The most 64-bit keys that are sent to every executor.
 BROADCAST_KEYS = 2_000_000
-# A join key with more rows than this is split over several tasks.
+# A join key with more rows than this is split over several tasks; sooner if each row fans out.
 HOT_KEY_ROWS = 200_000
+HOT_FAN_OUT_ROWS = 1_000
 # Keys beyond this many of the hottest each hold less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -25,6 +28,10 @@ def _pick_per_key(
     aggregates: Sequence[Column],
 ) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # Unlike one struct, separate columns can be pruned, and numbers are aggregated by hashing.
+        columns = (pick(F.col(name), F.col(*order)).alias(name) for name in others)
+        return rows.groupBy(*keys).agg(*aggregates, *columns)
     picked = pick(F.struct(*others), F.struct(*order)).alias("_picked")
     return rows.groupBy(*keys).agg(picked, *aggregates).select("*", "_picked.*").drop("_picked")
 
@@ -32,9 +39,10 @@ def _pick_per_key(
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
-    """Keep each key's last row in ``order``, where null comes first, plus any aggregates.
+    """Keep each key's last row in ``order``, plus any aggregates.
 
-    Unlike a window, this reduces every key within each task before the shuffle.
+    Unlike a window, this reduces every key within each task before the shuffle. The order must not
+    be null, and may tie only between equal rows.
     """
     return _pick_per_key(F.max_by, rows, keys, order, aggregates)
 
@@ -71,20 +79,30 @@ def _salt_counts(rows: DataFrame, key: str, hot_rows: int) -> dict[int, int]:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
     hottest = counts.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     return {
         hashed: _SALTS_PER_TASK * min(partitions, math.ceil(sampled / fraction / hot_rows))
         for hashed, sampled in hottest.take(MAX_HOT_KEYS)
     }
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, hot_rows: int
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Salt the rows of hot first keys, repeat their matches, and name the columns to join on."""
+    salts = _salt_counts(rows, keys[0], hot_rows)
+    if not salts:
+        return rows, table, list(keys)
+    hashed = F.xxhash64(keys[0])
+    by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    ways = F.when(hashed.isin(list(salts)), by_hash[hashed]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return salted, repeated, [*keys, "_salt"]
+
+
 def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    how: str = "left",
-    hot_rows: int | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
 ) -> DataFrame:
     """Left or inner join in which hot values of the first key do not end up in one task.
 
@@ -92,12 +110,15 @@ def salted_join(
     Spark's own skew handling does not apply when ``table`` is the result of an aggregation by the
     same key, which is the usual case here.
     """
-    salts = _salt_counts(rows, keys[0], hot_rows or HOT_KEY_ROWS)
-    if not salts:
-        return rows.join(table, list(keys), how)
-    hashed = F.xxhash64(keys[0])
-    by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    ways = F.when(hashed.isin(list(salts)), by_hash[hashed]).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), ways))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    rows, table, columns = _salted(rows, table, keys, row_id, HOT_KEY_ROWS)
+    return rows.join(table, columns, how).drop("_salt")
+
+
+def fan_out_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Salted inner join in which each row has many matches, so that the work is in the output.
+
+    Spark sizes tasks by their input, and would leave most of the output to one of them.
+    """
+    rows, table, columns = _salted(rows, table, keys, row_id, HOT_FAN_OUT_ROWS)
+    layout = shuffle_partitions(rows.sparkSession), *columns
+    return rows.repartition(*layout).join(table.repartition(*layout), columns).drop("_salt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagestrata.operators import harvest
 from pagestrata.operators.chains import walk_chains
-from pagestrata.operators.keyed import first_per_key, salted_join
+from pagestrata.operators.keyed import fan_out_join, first_per_key
 from pagestrata.sources.exports import write_json_lines
 from pagestrata.sources.link_lists import gather_lists, part_number, write_link_files
 from pagestrata.sources.tables import read_table
@@ -45,9 +45,8 @@ def walk_listing_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = harvest.normal_requests(read_table(spark, data_dir, "harvest_requests"))
     listings = checkpoint(_listings(spark, data_dir).select("page_url", "member_links", "next_url"))
     visits = walk_chains(requests, harvest.listing_steps(listings)).join(listings, "page_url")
-    return salted_join(
-        requests, visits, ["start_url"], "request_id", "inner", harvest.HOT_START_REQUESTS
-    ).select("request_id", "hop", "page_url", "member_links")
+    walks = fan_out_join(requests, visits, ["start_url"], "request_id")
+    return walks.select("request_id", "hop", "page_url", "member_links")
 
 
 def harvest_category_links(

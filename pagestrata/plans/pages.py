@@ -40,6 +40,15 @@ def _probe_current(spark: SparkSession, data_dir: str, **probes: Probe) -> DataF
     return extraction.probe_pages(pages, probes)
 
 
+def _current_numbers(
+    spark: SparkSession, data_dir: str, urls: DataFrame | None = None, **probes: Probe
+) -> DataFrame:
+    """Give the features of the current pages, leaving their paragraphs out of the shuffle."""
+    pages = extraction.likely_current(read_table(spark, data_dir, "article_pages"), urls)
+    features = extraction.article_features(pages, **probes).drop("first_paragraph")
+    return extraction.current_per_url(features)
+
+
 def extract_article_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the structural features of every snapshot; a bad page becomes a failure row."""
     features = extraction.article_features(_snapshots(spark, data_dir))
@@ -123,7 +132,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored documents that a newer saved page contradicts, and name what differs."""
     store = read_table(spark, data_dir, "feature_store")
-    current = extraction.current_features(read_table(spark, data_dir, "article_pages"), store)
+    current = _current_numbers(spark, data_dir, store)
     pages = loaded(current).select("url", *SNAPSHOT_ORDER, F.struct(*FEATURES).alias("page"))
     differing = (F.expr(f"if({name} <=> page.{name}, NULL, '{name}')") for name in FEATURES)
     newer = F.isnull("scraped_at") | (F.col("fetched_at") > F.col("scraped_at"))
@@ -140,8 +149,7 @@ def stale_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and label each category named on the current pages, as clusters are profiled."""
-    pages = read_table(spark, data_dir, "article_pages")
     named = texts_of(ARTICLE.counts["num_categories"])
-    articles = extraction.current_features(pages, categories=named).where(is_article())
+    articles = _current_numbers(spark, data_dir, categories=named).where(is_article())
     category = F.explode(F.array_remove(F.array_distinct("categories"), ""))
     return profile(articles.withColumn("category", category), "category")

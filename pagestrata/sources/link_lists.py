@@ -8,6 +8,7 @@ from pagestrata.schemas import LINK, ddl
 from pagestrata.sources.exports import current_files
 from pagestrata.sources.files import Versions
 from pagestrata.sources.strict_json import with_array
+from pagestrata.workspace import shuffle_partitions
 
 # A longer list is written in parts, each an array of its own, so that no task has to hold it.
 LINKS_PER_PART = 200_000
@@ -73,7 +74,7 @@ def write_link_files(lists: DataFrame, path: str, list_id: str) -> None:
     spark = lists.sparkSession
     folder = F.concat_ws("_", list_id, F.nullif("part", F.lit(0))).alias(list_id)
     # A stated number keeps many short lists from being coalesced into one slow writer.
-    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writers = shuffle_partitions(spark)
     documents = lists.select(folder, _indented("links")).repartition(writers, list_id)
     with Versions(spark, path).writing("lists") as version:
         documents.write.partitionBy(list_id).text(version.folder)

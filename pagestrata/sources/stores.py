@@ -116,7 +116,9 @@ class KeyedTable(_Table):
         return self._write(rows, "changes")
 
     def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return rows.join(others, [rows[key].eqNullSafe(others[key]) for key in self.keys], how)
+        pairs = [(rows[key], others[key]) for key in self.keys]
+        same = [own.eqNullSafe(other) if self.null_keys else own == other for own, other in pairs]
+        return rows.join(others, same, how)
 
     def _live_versions(self) -> list[Version]:
         """Return the last snapshot, or else the first write, and everything after it."""

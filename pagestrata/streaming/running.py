@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagestrata.sources.stores import KeyedTable
-from pagestrata.workspace import on_one_machine
+from pagestrata.workspace import on_one_machine, shuffle_partitions
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
 # State that grows with the data belongs on disk, with only its changes uploaded per batch and
 # without the extra lookup per row that counting the state would take.
 _STATE_DEFAULTS = {
@@ -26,8 +25,8 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
     settings = {name: _STATE_DEFAULTS[name] for name in unset}
     if on_one_machine(spark):
         # Partitions with state are never coalesced, and each opens a database of its own.
-        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        settings[_PARTITIONS] = str(partitions)
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     return settings
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagestrata.clustering import grouped, points, silhouette
-from pagestrata.operators import chains, harvest, keyed
+from pagestrata.operators import chains, keyed
 from pagestrata.operators.ordered import with_previous, with_running_total
 from pagestrata.plans import collection, documents, fetch_log, fitting, links, listings, pages
 from pagestrata.streaming.collection import stream_new_links, stream_upsert_documents
@@ -39,14 +39,23 @@ def _largest_partition(rows) -> int:
 
 
 @pytest.mark.parametrize("hot_key", [0, None])
-def test_a_salted_join_spreads_a_hot_key(skewed, hot_key):
+def test_a_salted_join_spreads_a_hot_key(skewed, hot_key, monkeypatch):
+    monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 1_000)
     rows = skewed.replace(0, hot_key, "key")
     sizes = rows.groupBy("key").agg(F.count("*").alias("size"))
-    joined = keyed.salted_join(rows, sizes, ["key"], "id", hot_rows=1_000)
+    joined = keyed.salted_join(rows, sizes, ["key"], "id")
     assert_same_rows(joined, records(rows.join(sizes, "key", "left")))
     assert _largest_partition(joined.checkpoint()) < ROWS / 3
 
 
+def test_the_output_of_a_fan_out_is_spread_although_its_input_is_small(spark):
+    rows = spark.range(3_000, numPartitions=1).withColumn("key", F.col("id") < 0)
+    table = spark.range(10, numPartitions=1).select((F.col("id") < 0).alias("key"))
+    joined = keyed.fan_out_join(rows, table, ["key"], "id").checkpoint()
+    assert joined.count() == ROWS
+    assert _largest_partition(joined) < ROWS / 2
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_cross_slices(skewed, keys):
     totals = with_running_total(skewed, keys, ["id"], F.col("id"), "total")
@@ -90,7 +99,7 @@ def test_plans_for_large_data_give_the_same_rows(spark, odd, job, monkeypatch, r
     monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
     monkeypatch.setattr(chains, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 1)
-    monkeypatch.setattr(harvest, "HOT_START_REQUESTS", 1)
+    monkeypatch.setattr(keyed, "HOT_FAN_OUT_ROWS", 1)
     monkeypatch.setattr(grouped, "BROADCAST_MODELS", 0)
     monkeypatch.setattr(points, "MIN_TASK_ROWS", 10)
     monkeypatch.setattr(points, "DIRECTLY_SUMMED_TASKS", 0)
