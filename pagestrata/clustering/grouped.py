@@ -17,7 +17,7 @@ from pagestrata.functions.draws import uniform_draw
 from pagestrata.functions.vectors import index_of_least, mean_vector, squared_distances
 from pagestrata.operators.keyed import salted_join
 from pagestrata.operators.statistics import deviation
-from pagestrata.workspace import cached, checkpoint, checkpoint_counting
+from pagestrata.workspace import cached, checkpoint, checkpoint_counting, observed, scratch_table
 
 # The most models that are sent to every executor; more are joined by a salted shuffle.
 BROADCAST_MODELS = 100_000
@@ -91,10 +91,11 @@ def cluster_per_group(rows: DataFrame, key: str, group: str, k: int, width: int)
         moving, settled = checkpoint(_starts(attach(points, scalers), k, width)), []
         for _ in range(MAX_ITERATIONS):
             moved = _moved(moving, _assigned(attach(points, moving), k, width), width)
-            moved, left = checkpoint_counting(moved, moving=F.count_if(~F.col("settled")))
+            moved, left = observed(moved, moving=F.count_if(~F.col("settled")))
+            moved = scratch_table(moved)
             settled.append(moved.where("settled").drop("settled"))
             moving = moved.where("NOT settled").drop("settled")
-            if not left["moving"]:
+            if not left.get["moving"]:
                 break
     models = reduce(DataFrame.unionByName, settled, moving)
     assigned = _assigned(attach(rows, models), k, width)

@@ -61,7 +61,8 @@ def _decode_in_attribute(entity: re.Match) -> str:
 
 
 def _attributes(tag: str) -> dict[str, str]:
-    found = _ATTRIBUTE.findall(tag)[:0:-1]
+    """Read what follows a tag's name; of a repeated attribute the first counts."""
+    found = reversed(_ATTRIBUTE.findall(tag)[1:])
     values = {key.lower(): double + single + bare for key, double, single, bare in found}
     if "&" not in tag:
         return values

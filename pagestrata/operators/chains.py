@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.workspace import checkpoint_counting
+from pagestrata.workspace import checkpoint_counting, observed, scratch_table
 
 # A table of jumps that takes no more memory than this is sent to every executor.
 BROADCAST_BYTES = 32 << 20
@@ -20,8 +20,10 @@ def _stored(jumps: DataFrame) -> tuple[DataFrame, int]:
     chains merge.
     """
     size = F.octet_length("from_url") + F.octet_length("page_url") + _ROW_OVERHEAD_BYTES
-    jumps, counted = checkpoint_counting(jumps, rows=F.count("*"), size=F.zeroifnull(F.sum(size)))
-    return F.broadcast(jumps) if counted["size"] <= BROADCAST_BYTES else jumps, counted["rows"]
+    jumps, observation = observed(jumps, rows=F.count("*"), size=F.zeroifnull(F.sum(size)))
+    jumps, counted = scratch_table(jumps), observation.get
+    strategy = "broadcast" if counted["size"] <= BROADCAST_BYTES else "merge"
+    return jumps.hint(strategy), counted["rows"]
 
 
 def _advance(rows: DataFrame, jumps: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pagestrata.functions.labels import profile_label
 from pagestrata.functions.urls import url_hash
 from pagestrata.operators.extraction import current_features, loaded
 from pagestrata.operators.keyed import top_per_key
+from pagestrata.plans.collection import collect_articles
 from pagestrata.plans.saved_models import EXAMPLES
 from pagestrata.schemas import FEATURES, NUMERIC_FEATURES
 from pagestrata.sources import cluster_files
@@ -115,6 +116,15 @@ def cluster_articles_unscaled(
     return cluster_articles(spark, data_dir, out_dir, scaling=False, ks=ks)
 
 
+def collect_and_cluster(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, ks: Sequence[int] = K_RANGE
+) -> DataFrame:
+    """Run the collection job, cluster the store that it exports, and give the profiles."""
+    out_dir = output_folder(spark, out_dir)
+    collect_articles(spark, data_dir, out_dir)
+    return cluster_json_lines(spark, [f"{out_dir}/features"], out_dir, ks=ks).profiles
+
+
 def cluster_saved_pages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, ks: Sequence[int] = K_RANGE
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.plans import processing_experiments, scraper_experiments
-from pagestrata.sources.models import stored_articles
+from pagestrata.sources.prepared import counted_runs, stored_articles
 from pagestrata.sources.reports import logger, write_report
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint, output_folder, small_frame
@@ -42,7 +42,7 @@ class _Suite:
     @cached_property
     def runs(self) -> DataFrame:
         """The counters of all runs, from one pass over the log for all scraper experiments."""
-        return checkpoint(scraper_experiments.counted_runs(self.spark, self.data_dir))
+        return checkpoint(counted_runs(self.spark, self.data_dir))
 
     def run(self, number: int) -> tuple[dict, float | None]:
         """Return an experiment's report and its headline figure, if it has one."""

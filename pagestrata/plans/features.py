@@ -8,7 +8,7 @@ from pagestrata.functions.urls import site
 from pagestrata.operators.cleaning import clean
 from pagestrata.operators.statistics import Scaler, deviation, per_column, quantiles, summary
 from pagestrata.schemas import DOCUMENT, FEATURES
-from pagestrata.sources.models import stored_articles
+from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.tables import read_table
 
 

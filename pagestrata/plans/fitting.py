@@ -20,7 +20,8 @@ from pagestrata.functions.vectors import is_finite_vector
 from pagestrata.operators.statistics import Scaler
 from pagestrata.schemas import FEATURES, NUMERIC_FEATURES
 from pagestrata.sources.cluster_files import write_evaluation
-from pagestrata.sources.models import centre_records, read_models, stored_articles
+from pagestrata.sources.models import centre_records, read_models
+from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint, output_folder, small_frame
 

@@ -16,7 +16,7 @@ from pagestrata.operators.upserts import KEY, last_documents
 from pagestrata.schemas import DOCUMENT
 from pagestrata.sources.feature_lines import load_articles
 from pagestrata.sources.files import Versions
-from pagestrata.sources.models import stored_articles
+from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.reports import write_report
 from pagestrata.sources.stores import AppendTable, KeyedTable
 from pagestrata.sources.tables import read_table

@@ -19,7 +19,8 @@ from pagestrata.operators.statistics import per_column, profile, summary
 from pagestrata.operators.upserts import last_documents
 from pagestrata.schemas import FEATURES
 from pagestrata.sources import cluster_files
-from pagestrata.sources.models import CURRENT_MODEL, model_on_store, read_models, stored_articles
+from pagestrata.sources.models import CURRENT_MODEL, model_on_store, read_models
+from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.reports import write_report
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint, output_folder, small_frame

@@ -6,19 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestrata.operators.attempts import COUNTERS, PROBLEM_RATES, run_counters, with_rates
+from pagestrata.operators.attempts import COUNTERS, PROBLEM_RATES, with_rates
 from pagestrata.schemas import Columns
+from pagestrata.sources.prepared import counted_runs
 from pagestrata.sources.reports import write_report
-from pagestrata.sources.tables import read_table
 from pagestrata.workspace import output_folder, small_frame
 
 
-def counted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every run of an experiment its settings and its counters."""
-    runs = read_table(spark, data_dir, "scrape_runs").where(F.isnotnull("experiment"))
-    return run_counters(read_table(spark, data_dir, "fetch_attempts")).join(runs, "run_id")
-
-
 @dataclass(frozen=True)
 class Comparison:
     """What to measure for each variant of an experiment, and what to conclude from it.

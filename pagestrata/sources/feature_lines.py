@@ -7,7 +7,7 @@ from pagestrata.functions.json_values import CONVERSIONS
 from pagestrata.operators.cleaning import clean, is_article
 from pagestrata.schemas import NUMERIC_FEATURES, Columns
 from pagestrata.sources.strict_json import with_object
-from pagestrata.workspace import checkpoint, observed
+from pagestrata.workspace import observed, scratch_table
 
 ARTICLE_FIELDS = {"url": "string", "title": "string", **NUMERIC_FEATURES}
 
@@ -38,4 +38,4 @@ def load_articles(lines: DataFrame) -> tuple[DataFrame, dict]:
         rows_before_cleaning=F.count("document"),
         rows_after_cleaning=F.count_if(is_article()),
     )
-    return checkpoint(clean(documents).drop("document")), counts.get
+    return scratch_table(clean(documents).drop("document")), counts.get

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagestrata.clustering.model import Model
-from pagestrata.operators.cleaning import clean
 from pagestrata.operators.statistics import Scaler
 from pagestrata.schemas import FEATURES, NUMERIC_FEATURES, ddl
 from pagestrata.sources.files import Versions
+from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import small_frame
 
@@ -22,11 +22,6 @@ MAX_CENTRES = 10_000
 _STATE = {"cluster_no": "int", "n": "bigint", **NUMERIC_FEATURES, "weights": "array<double>"}
 
 
-def stored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the feature store's documents that are fit for clustering."""
-    return clean(read_table(spark, data_dir, "feature_store"))
-
-
 def _model(rows: list[Row], weights: np.ndarray) -> Model:
     centres = np.array([[row[name] for name in FEATURES] for row in rows])
     return Model(centres, [row.cluster_no for row in rows], weights)

@@ -45,6 +45,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, a table can be read by column and knows its size. A checkpoint inherits the
+    planner's estimate, whose digits a loop of self-joins multiplies until planning itself stalls.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark, None)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def observed(rows: DataFrame, /, **counters: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the rows fills in without a pass of their own.
 

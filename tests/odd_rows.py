@@ -90,6 +90,18 @@ def _varied_documents(count: int, seed: int) -> list[dict]:
     ]
 
 
+def _tangled_listings(count: int) -> dict[str, str]:
+    """Link pages at random, so that their chains merge, loop and break off in every way."""
+    draw = random.Random(6)
+    return {
+        f"tangle{n}": listing(
+            [f"/entry/t{draw.randrange(30)}" for _ in range(draw.choice([0, *[1, 2, 4] * 6]))],
+            draw.choice([None, *[f"/tangle{draw.randrange(count + 2)}"] * 20]),
+        )
+        for n in range(count)
+    }
+
+
 _LONG = "word " * 30
 _LISTINGS = {
     "a": listing(["/entry/1", "/entry/2", "/entry/1", "", "//b.example/entry/3"], "/b#mw-pages"),
@@ -103,11 +115,13 @@ _LISTINGS = {
     "no_href": listing(["/entry/2"], ""),
     "failed": None,
     **{f"long{n}": listing([f"/entry/n{n // 2}"], f"/long{n + 1}") for n in range(70)},
+    **_tangled_listings(60),
 }
 _REQUESTS = [
     *((name, None) for name in list(_LISTINGS)[:11]),
     *(("a#top", target) for target in (-1, 0, 1, 3, 4, 6, 7, 2**31 - 1)),
     *(("long3", target) for target in (2, 9)),
+    *((f"tangle{n % 60}", n % 23) for n in range(100)),
     ("gap", 1),
     ("unsaved", 5),
     ("unsaved", 0),

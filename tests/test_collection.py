@@ -3,8 +3,10 @@
 import pytest
 
 from pagestrata.plans import collection
+from pagestrata.plans.clustering import collect_and_cluster
 from pagestrata.schemas import DOCUMENT, FEATURES
 from pagestrata.sources.stores import open_feature_store, open_link_store
+from tests import plain_clusters
 from tests import plain_pages as plain
 from tests.odd_rows import md5
 from tests.support import assert_same_rows, exported_objects, only, records, report, stopping_at
@@ -56,6 +58,17 @@ def test_a_rerun_after_a_stop_ends_with_the_same_store(spark, small, out, unfini
     assert_same_rows(collection.collect_articles(spark, small.path, out), _upserted(small))
 
 
+def test_the_collected_store_is_clustered(spark, tables):
+    articles = plain_clusters.matrix(plain_clusters.articles(_upserted(tables)))
+    profiles = records(collect_and_cluster(spark, tables.path))
+    sizes, means = [profile["n"] for profile in profiles], plain_clusters.matrix(profiles)
+    assert sum(sizes) == len(articles)
+    assert sizes @ means == pytest.approx(articles.sum(axis=0))
+    scaled = (plain_clusters.standardise(values, articles) for values in (articles, means))
+    nearest = plain_clusters.nearest(*scaled)[0].tolist()
+    assert sizes == pytest.approx([*map(nearest.count, range(len(sizes)))], abs=0.05 * sum(sizes))
+
+
 def test_listed_articles_are_scraped(spark, tables, out):
     pages, links = plain.loaded(tables.rows("article_pages")), tables.rows("link_store")
     expected = [

@@ -16,7 +16,7 @@ from pagestrata.clustering.mllib import fit_with_mllib
 from pagestrata.clustering.points import Points, cached_points
 from pagestrata.clustering.sweep import Sweep
 from pagestrata.operators.statistics import Scaler
-from pagestrata.sources.models import stored_articles
+from pagestrata.sources.prepared import stored_articles
 
 
 def _vectors(spark, rows: int, *values: str):

@@ -1,5 +1,7 @@
 """The ways of handling hot keys and large sides, which small tables would never trigger."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -69,6 +71,16 @@ def test_previous_rows_cross_slices(skewed):
     assert_same_rows(paired, records(skewed.select("id", previous.alias("previous"))))
 
 
+def test_a_long_looping_chain_takes_few_passes_and_keeps_its_plan_small(spark):
+    following = f"string((id + 1) % {ROWS}) AS next_url"
+    steps = spark.range(ROWS).selectExpr("string(id) AS page_url", following)
+    with mock.patch.object(chains, "_longer_walks", wraps=chains._longer_walks) as one_pass:
+        walks = chains.walk_chains(spark.sql("SELECT '7' AS start_url"), steps)
+    assert one_pass.call_count == 8
+    assert walks.count() == walks.where(f"(hop + 7) % {ROWS} = page_url").count() == ROWS
+    assert walks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1_000
+
+
 @pytest.mark.parametrize(
     "job",
     [
