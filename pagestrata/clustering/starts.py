@@ -19,6 +19,7 @@ from pagestrata.operators.costly import with_column_once
 
 SAMPLE_POINTS = 1_000
 ATTEMPTS = 4
+_CANDIDATES = 3
 _SETTLING_STEPS = 15
 
 
@@ -53,11 +54,15 @@ class Sample:
         return distance_matrix(self.block, centres, self.weights)
 
     def _scattered(self, k: int, random: np.random.Generator) -> np.ndarray:
-        chosen, pull = [], self.mass
-        while len(chosen) < k and pull.sum() > 0:
-            chosen.append(random.choice(len(pull), p=pull / pull.sum()))
-            pull = self.mass * self._distances(self.block.T[chosen]).min(axis=0)
-        return self.block.T[chosen]
+        """Draw candidates by distance from the centres so far, and keep the one that helps most."""
+        centres, gaps, pull = [], np.inf, self.mass
+        while len(centres) < k and pull.sum() > 0:
+            candidates = random.choice(self.block.T, _CANDIDATES, p=pull / pull.sum())
+            narrowed = np.minimum(gaps, self._distances(candidates))
+            best = np.argmin(narrowed @ self.mass)
+            centres.append(candidates[best])
+            gaps, pull = narrowed[best], narrowed[best] * self.mass
+        return np.array(centres)
 
     def _settled(self, centres: np.ndarray) -> np.ndarray:
         for _ in range(_SETTLING_STEPS):

@@ -14,7 +14,7 @@ from pagestrata.plans.listings import harvest_category_links
 from pagestrata.schemas import DOCUMENT, FEATURES
 from pagestrata.sources.exports import read_documents, write_documents
 from pagestrata.sources.reports import totals, write_report
-from pagestrata.sources.stores import AppendTable, open_feature_store, open_link_store
+from pagestrata.sources.stores import AppendTable, open_feature_store, open_link_store, read_store
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint, checkpoint_counting, output_folder
 
@@ -83,8 +83,9 @@ def scrape_listed_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Turn every stored link into a feature document; failures are counted and dropped."""
-    links = read_table(spark, data_dir, "link_store").select("link_id", "title", "url")
-    documents = _scrape_and_report(links, data_dir, output_folder(spark, out_dir), "link_id")
+    out_dir = output_folder(spark, out_dir)
+    links = read_store(spark, data_dir, out_dir, "link_store").select("link_id", "title", "url")
+    documents = _scrape_and_report(links, data_dir, out_dir, "link_id")
     return loaded(documents).select("link_id", *DOCUMENT)
 
 
@@ -92,7 +93,7 @@ def resume_collection(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Scrape only the harvested urls without a stored document, and add those that load."""
     out_dir = output_folder(spark, out_dir)
     store = open_feature_store(spark, data_dir, out_dir)
-    links = read_table(spark, data_dir, "link_store").where(has_url())
+    links = read_store(spark, data_dir, out_dir, "link_store").where(has_url())
     titled = links.groupBy("url").agg(F.min_by("title", "link_id").alias("title"), url_hash())
     pending = checkpoint(titled.join(store.read(), "url_hash", "left_anti").drop("url_hash"))
     documents = _scrape_and_report(pending, data_dir, out_dir)

@@ -13,7 +13,7 @@ from pagestrata.schemas import DOCUMENT, FEATURES, NUMERIC_FEATURES
 from pagestrata.sources.exports import read_documents, write_documents
 from pagestrata.sources.feature_lines import parse_lines
 from pagestrata.sources.reports import totals, write_report
-from pagestrata.sources.stores import KeyedTable, open_feature_store
+from pagestrata.sources.stores import KeyedTable, open_feature_store, read_store
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import output_folder
 
@@ -26,7 +26,8 @@ def export_feature_store(
 ) -> DataFrame:
     """Export the feature store as JSON lines, the hand-over to clustering, and read it back."""
     out_dir = output_folder(spark, out_dir)
-    exported = write_documents(read_table(spark, data_dir, "feature_store"), f"{out_dir}/features")
+    stored = read_store(spark, data_dir, out_dir, "feature_store")
+    exported = write_documents(stored, f"{out_dir}/features")
     write_report(spark, out_dir, "export", {"rows_exported": exported})
     return read_documents(spark, f"{out_dir}/features")
 
@@ -53,7 +54,7 @@ def upsert_partial_lines(
     """Apply JSON corrections: a named field is overwritten, even with null; others are kept."""
     out_dir = output_folder(spark, out_dir)
     columns = {KEY: "string", "store_id": "bigint", **CORRECTABLE}
-    original = read_table(spark, data_dir, "feature_store")
+    original = read_store(spark, data_dir, out_dir, "feature_store")
     store = KeyedTable(spark, f"{out_dir}/corrected_features", {**DOCUMENT, **columns}, [KEY])
     store.start_from(original.withColumns({name: F.col(name).cast("double") for name in FEATURES}))
 
@@ -167,7 +168,7 @@ def audit_url_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = store.select(F.col(KEY).alias("expected_hash"), F.lit(True).alias("expected_taken"))
     problem = (
         F.when(F.isnull("url"), "no_url")
-        .when(F.lower(KEY) == expected, "letter_case")
+        .when(F.translate(KEY, "ABCDEF", "abcdef") == expected, "letter_case")
         .otherwise("other")
     )
     return (

@@ -143,13 +143,25 @@ class KeyedTable(_Table):
             raise KeyViolation(f"repeated or null key in {self.path}: {example.asDict()}")
 
 
+def _link_store(spark: SparkSession, out_dir: str) -> AppendTable:
+    return AppendTable(spark, f"{out_dir}/link_store", TABLES["link_store"])
+
+
+def _feature_store(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/feature_store", TABLES["feature_store"], ["url_hash"])
+
+
 def open_link_store(spark: SparkSession, data_dir: str, out_dir: str) -> AppendTable:
     """Open the link store in ``out_dir``; the first use fills it from the input table."""
-    store = AppendTable(spark, f"{out_dir}/link_store", TABLES["link_store"])
-    return store.start_from(read_table(spark, data_dir, "link_store"))
+    return _link_store(spark, out_dir).start_from(read_table(spark, data_dir, "link_store"))
 
 
 def open_feature_store(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
     """Open the feature store in ``out_dir``; the first use fills it from the input table."""
-    store = KeyedTable(spark, f"{out_dir}/feature_store", TABLES["feature_store"], ["url_hash"])
-    return store.start_from(read_table(spark, data_dir, "feature_store"))
+    return _feature_store(spark, out_dir).start_from(read_table(spark, data_dir, "feature_store"))
+
+
+def read_store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
+    """Read a store as earlier jobs left it in ``out_dir``, or the input table if none wrote it."""
+    store = {"link_store": _link_store, "feature_store": _feature_store}[name](spark, out_dir)
+    return store.read() if store.versions.finished() else read_table(spark, data_dir, name)

@@ -13,8 +13,8 @@ from pagestrata.operators.upserts import KEY
 from pagestrata.schemas import DOCUMENT, PAGE_FIELDS, TABLES
 from pagestrata.sources.link_lists import file_links, parse_link_files
 from pagestrata.sources.reports import write_report
-from pagestrata.sources.stores import AppendTable, KeyedTable
-from pagestrata.sources.tables import read_table, stream_table
+from pagestrata.sources.stores import AppendTable, KeyedTable, read_store
+from pagestrata.sources.tables import stream_table
 from pagestrata.streaming.running import for_each_batch
 from pagestrata.workspace import cached, output_folder
 
@@ -61,7 +61,7 @@ def stream_upsert_documents(
 ) -> DataFrame:
     """Keep ``live_features`` current from scraped documents; keyless ones go to ``refused``."""
     out_dir = output_folder(spark, out_dir)
-    original = read_table(spark, data_dir, "feature_store")
+    original = read_store(spark, data_dir, out_dir, "feature_store")
     store = KeyedTable(spark, f"{out_dir}/live_features", _SEQUENCED_DOCUMENT, [KEY])
     store.start_from(original)
     refused = AppendTable(spark, f"{out_dir}/refused", TABLES["scraped_features"])
@@ -77,11 +77,12 @@ def stream_upsert_documents(
 
 def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each url to ``link_queue`` once, unless the link store already has it."""
-    queue = AppendTable(spark, f"{output_folder(spark, out_dir)}/link_queue", _QUEUED_LINK)
+    out_dir = output_folder(spark, out_dir)
+    queue = AppendTable(spark, f"{out_dir}/link_queue", _QUEUED_LINK)
 
     def apply(files: DataFrame, label: str) -> None:
         links = file_links(parse_link_files(files)).where(has_url())
-        harvested = read_table(spark, data_dir, "link_store").select("url")
+        harvested = read_store(spark, data_dir, out_dir, "link_store").select("url")
         with cached(first_per_key(links, ["url"], ["file_id", "link_pos"])) as firsts:
             known = prefilter(harvested.unionByName(queue.read().select("url")), firsts, ["url"])
             new = firsts.join(known.distinct(), "url", "left_anti")

@@ -4,12 +4,21 @@ import pytest
 
 from pagestrata.plans import collection
 from pagestrata.plans.clustering import collect_and_cluster
+from pagestrata.plans.documents import export_feature_store
 from pagestrata.schemas import DOCUMENT, FEATURES
 from pagestrata.sources.stores import open_feature_store, open_link_store
 from tests import plain_clusters
 from tests import plain_pages as plain
-from tests.odd_rows import md5
-from tests.support import assert_same_rows, exported_objects, only, records, report, stopping_at
+from tests.odd_rows import ODD, md5
+from tests.support import (
+    Tables,
+    assert_same_rows,
+    exported_objects,
+    only,
+    records,
+    report,
+    stopping_at,
+)
 
 
 def _stored(tables) -> list[dict]:
@@ -58,6 +67,15 @@ def test_a_rerun_after_a_stop_ends_with_the_same_store(spark, small, out, unfini
     assert_same_rows(collection.collect_articles(spark, small.path, out), _upserted(small))
 
 
+def test_a_stopped_collection_can_be_resumed_from_the_links_it_saved(spark, tmp_path, out):
+    crawl = Tables.create(tmp_path / "tables", **{**ODD, "link_store": [], "feature_store": []})
+    with stopping_at("feature_store/_000002"):
+        collection.collect_articles(spark, crawl.path, out)
+    collection.resume_collection(spark, crawl.path, out)
+    exported = export_feature_store(spark, crawl.path, out).select("url")
+    assert_same_rows(exported, [only(document, "url") for document in _scraped(crawl)])
+
+
 def test_the_collected_store_is_clustered(spark, tables):
     articles = plain_clusters.matrix(plain_clusters.articles(_upserted(tables)))
     profiles = records(collect_and_cluster(spark, tables.path))
