@@ -37,9 +37,7 @@ def measure(points: Points, models: Sequence[Model]) -> list[Fit]:
     ]
 
 
-def _has_settled(fit: Fit, tolerance: float) -> bool:
-    if not tolerance:
-        return np.array_equal(fit.means, fit.model.centres)
+def _barely_moves(fit: Fit, tolerance: float) -> bool:
     moves = (fit.means - fit.model.centres) ** 2 @ fit.model.weights**2
     return bool(np.all(moves * fit.sizes <= tolerance * fit.errors / len(fit.model.weights)))
 
@@ -55,13 +53,15 @@ def refine(
     A model that has settled takes no part in later passes.
     """
     fits = measure(points, models)
+    unsettled = range(len(fits))
     for _ in range(iterations):
-        moving = [index for index, fit in enumerate(fits) if not _has_settled(fit, tolerance)]
+        moving = [i for i in unsettled if not np.array_equal(fits[i].means, fits[i].model.centres)]
         if not moving:
             break
-        moved = [replace(fits[index].model, centres=fits[index].means) for index in moving]
-        for index, fit in zip(moving, measure(points, moved)):
-            fits[index] = fit
+        unsettled = [i for i in moving if not _barely_moves(fits[i], tolerance)]
+        moved = [replace(fits[i].model, centres=fits[i].means) for i in moving]
+        for i, fit in zip(moving, measure(points, moved)):
+            fits[i] = fit
     return fits
 
 

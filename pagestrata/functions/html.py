@@ -72,15 +72,16 @@ def target_of(link_text: str) -> Probe:
 
 
 def probe_html(html: str, probes: Mapping[str, Probe]) -> Column:
-    """Answer all probes in one pass per page, as a struct; null if the page cannot be read."""
+    """Answer all probes in one pass per page, as a struct; null if the page cannot be read.
+
+    Equal pages within a batch, such as copies and error pages, are read once.
+    """
     selectors = sorted({selector for probe in probes.values() for selector in probe.selectors})
     result_type = pa.struct({name: probe.data_type for name, probe in probes.items()})
     # Rejects a bad selector now, rather than in every task.
     Matcher(selectors)
 
     def answer(matcher: Matcher, markup: pa.StringScalar) -> tuple | None:
-        if not markup.is_valid:
-            return None
         try:
             page, found = matcher.scan(str(markup.as_buffer(), errors="replace"))
             return tuple(take(page, *map(found.get, wanted)) for wanted, _, take in probes.values())
@@ -92,6 +93,8 @@ def probe_html(html: str, probes: Mapping[str, Probe]) -> Column:
     def probe_pages(pages: pa.Array) -> pa.Array:
         # What a matcher remembers grows with the pages that it has seen, so it lasts one batch.
         matcher = Matcher(selectors)
-        return pa.array([answer(matcher, page) for page in pages], result_type)
+        distinct = pages.dictionary_encode()
+        answers = [answer(matcher, page) for page in distinct.dictionary]
+        return pa.array(answers, result_type).take(distinct.indices)
 
     return probe_pages(html)

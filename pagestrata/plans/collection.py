@@ -82,7 +82,11 @@ def collect_articles(
 def scrape_listed_articles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn every stored link into a feature document; failures are counted and dropped."""
+    """Turn every stored link into a feature document; failures are counted and dropped.
+
+    Gives a row per link whose url's newest snapshot loaded, so a url stored twice comes twice. An
+    older good snapshot does not rescue a link, since it may no longer be true.
+    """
     out_dir = output_folder(spark, out_dir)
     links = read_store(spark, data_dir, out_dir, "link_store").select("link_id", "title", "url")
     documents = _scrape_and_report(links, data_dir, out_dir, "link_id")
@@ -90,7 +94,11 @@ def scrape_listed_articles(
 
 
 def resume_collection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Scrape only the harvested urls without a stored document, and add those that load."""
+    """Scrape only the harvested urls without a stored document, and add those that load.
+
+    Gives each pending url with the title it was first stored under, its status and its features. A
+    second run returns only the urls that failed.
+    """
     out_dir = output_folder(spark, out_dir)
     store = open_feature_store(spark, data_dir, out_dir)
     links = read_store(spark, data_dir, out_dir, "link_store").where(has_url())
@@ -102,7 +110,11 @@ def resume_collection(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per site the harvested urls that were tried, fetched, stored and can be clustered."""
+    """Count per site the harvested urls that were tried, fetched, stored and can be clustered.
+
+    Each distinct url counts once. The columns are independent: a url can be stored without a logged
+    attempt.
+    """
     harvested = read_table(spark, data_dir, "link_store").where(has_url()).select("url").distinct()
     log = read_table(spark, data_dir, "fetch_attempts")
     tried = log.groupBy("url").agg(F.bool_or(F.col("status") == "ok").alias("ever_ok"))

@@ -24,7 +24,11 @@ CORRECTABLE = {"title": "string", **NUMERIC_FEATURES}
 def export_feature_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the feature store as JSON lines, the hand-over to clustering, and read it back."""
+    """Export the feature store as JSON lines, the hand-over to clustering, and read it back.
+
+    Nulls are written out, so that an empty text stays distinct from a missing one. The internal
+    ``store_id`` is not exported.
+    """
     out_dir = output_folder(spark, out_dir)
     stored = read_store(spark, data_dir, out_dir, "feature_store")
     exported = write_documents(stored, f"{out_dir}/features")
@@ -35,7 +39,11 @@ def export_feature_store(
 def upsert_feature_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge scraped documents into the store by key, so that loading them again changes nothing."""
+    """Merge scraped documents into the store by key, so that loading them again changes nothing.
+
+    A key's last document by ``doc_seq`` replaces all fields, and documents without a key are
+    errors. Returns the store, with each row's ``action``: 'inserted', 'updated' or 'kept'.
+    """
     out_dir = output_folder(spark, out_dir)
     store = open_feature_store(spark, data_dir, out_dir)
     documents = read_table(spark, data_dir, "scraped_features").drop("batch_id")
@@ -51,7 +59,11 @@ def upsert_feature_documents(
 def upsert_partial_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply JSON corrections: a named field is overwritten, even with null; others are kept."""
+    """Apply JSON corrections: a named field is overwritten, even with null; others are kept.
+
+    Lines apply in ``line_id`` order; one that is broken or has no key counts as an error. The
+    corrected store is kept in ``corrected_features``.
+    """
     out_dir = output_folder(spark, out_dir)
     columns = {KEY: "string", "store_id": "bigint", **CORRECTABLE}
     original = read_store(spark, data_dir, out_dir, "feature_store")
@@ -74,7 +86,11 @@ def upsert_partial_lines(
 def insert_absent_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Insert the first document of each new key, and tell what became of every document."""
+    """Insert the first document of each new key, and tell what became of every document.
+
+    ``outcome`` is 'saved', 'duplicate' for a later one of the same new key, 'already_stored' or
+    'no_key'. Stored rows never change.
+    """
     out_dir = output_folder(spark, out_dir)
     store = open_feature_store(spark, data_dir, out_dir)
     documents = read_table(spark, data_dir, "scraped_features").drop("batch_id")
@@ -99,7 +115,11 @@ def insert_absent_documents(
 
 
 def upsert_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each save call's new documents, updates and errors, and the store's size after it."""
+    """Count each save call's new documents, updates and errors, and the store's size after it.
+
+    Nothing is written. The counts are those of saving one document at a time in ``doc_seq`` order,
+    so a new key that comes twice is one save and one update.
+    """
     store = read_table(spark, data_dir, "feature_store")
     documents = read_table(spark, data_dir, "scraped_features").select("doc_seq", "batch_id", KEY)
     saves = upserts.absent_documents(documents, store).drop(KEY).withColumn("saved", F.lit(1))
@@ -147,7 +167,10 @@ def store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that would block a unique index if the waiting documents were just inserted."""
+    """Find the keys that would block a unique index if the waiting documents were just inserted.
+
+    Null counts as a key here. ``versions`` tells how many different sets of features a key has.
+    """
     stored = read_table(spark, data_dir, "feature_store")
     waiting = read_table(spark, data_dir, "scraped_features")
     keys = stored.unionByName(waiting, allowMissingColumns=True).groupBy(KEY)
@@ -161,7 +184,11 @@ def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_url_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List stored documents whose key is not their url's hash, since upserts would miss them."""
+    """List stored documents whose key is not their url's hash, since upserts would miss them.
+
+    ``expected_taken`` warns that another document already has the right key, so that a repair would
+    collide.
+    """
     store = read_table(spark, data_dir, "feature_store")
     expected = F.col("expected_hash")
     hashed = store.select(KEY, "url", F.md5("url").alias("expected_hash"))

@@ -26,14 +26,20 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each article its feature vector, as it is and standardised."""
+    """Give each article its feature vector, as it is and standardised.
+
+    Standardised values are sample standard deviations from the mean; a constant feature gives 0.
+    """
     articles = stored_articles(spark, data_dir)
     scaled = Scaler.fit(articles).standardised().alias("features")
     return articles.select("url_hash", F.col("features").alias("features_raw"), scaled)
 
 
 def scale_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise new documents with the store's scaler, and count features beyond its range."""
+    """Standardise new documents with the store's scaler, and count features beyond its range.
+
+    The scaler is not refitted, so a document's vector does not depend on the others in its load.
+    """
     scaler = Scaler.fit(stored_articles(spark, data_dir))
     ranges = zip(FEATURES, scaler.min.tolist(), scaler.max.tolist()) if scaler.n else []
     outside = [(~F.col(name).between(low, high)).cast("int") for name, low, high in ranges]
@@ -46,7 +52,10 @@ def scale_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null and empty values of the feature store, per site and field."""
+    """Count the null and empty values of the feature store, per site and field.
+
+    All documents count, short ones too. A 0 or false is a value, not a gap.
+    """
 
     def gaps(field: str) -> list[Column]:
         empty = F.col(field) == "" if DOCUMENT[field] == "string" else F.lit(False)

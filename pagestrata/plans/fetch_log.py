@@ -34,7 +34,11 @@ def _attempt_order() -> Column:
 
 
 def scrape_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each scraper run its counters, success and failure rates and throughput."""
+    """Give each scraper run its counters, success and failure rates and throughput.
+
+    Runs without attempts are included, and so are attempts of unknown runs, which are not
+    ``registered``.
+    """
     runs = read_table(spark, data_dir, "scrape_runs").withColumn("registered", F.lit(True))
     counted = attempts.run_counters(_log(spark, data_dir)).join(runs, "run_id", "full")
     filled = counted.fillna({"registered": False, **dict.fromkeys(attempts.COUNTERS, 0)})
@@ -43,7 +47,11 @@ def scrape_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paired_wait_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross each url's last outcomes under basic and strict waits, to see what strictness saves."""
+    """Cross each url's last outcomes under basic and strict waits, to see what strictness saves.
+
+    Only urls tried under both strategies count, so that the pages themselves are held equal. A
+    success without a first paragraph is the outcome 'empty'.
+    """
     runs = read_table(spark, data_dir, "scrape_runs").where(F.col("experiment") == "waits")
     tried = _with_settings(_log(spark, data_dir), runs, "strict_waits", how="inner")
     outcome = F.when(F.col("empty"), "empty").otherwise(F.col("status")).alias("outcome")
@@ -60,7 +68,10 @@ def paired_wait_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rates_by_site_and_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each site responds to each request rate, to choose a delay per site."""
+    """Show how each site responds to each request rate, to choose a delay per site.
+
+    Attempts of unknown runs are kept, under null delays.
+    """
     delays = ("delay_min", "delay_max")
     log = _with_settings(_log(spark, data_dir), read_table(spark, data_dir, "scrape_runs"), *delays)
     groups = attempts.outcomes(log, "url", *delays).distinct().groupBy(site(), *delays)
@@ -102,7 +113,10 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct urls fetched per site and day; merged daily sketches give 'all'."""
+    """Estimate the distinct urls fetched per site and day; merged daily sketches give 'all'.
+
+    ``log_rows`` is exact. The estimate's standard error is below 1%.
+    """
     day = F.col("started_at").cast("date").cast("string").alias("day")
     sketch = F.hll_sketch_agg(F.xxhash64("url"), HLL_PRECISION).alias("sketch")
     days = _log(spark, data_dir).groupBy(site(), day).agg(F.count("*").alias("rows"), sketch)
@@ -114,7 +128,10 @@ def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fetch_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of time per page under each scraper setting."""
+    """Estimate the median and tail of time per page under each scraper setting.
+
+    Failures are included, since timeouts make up much of the tail. ``n`` and ``max_s`` are exact.
+    """
     settings = ("headless", "strict_waits", "delay_min")
     timed = _log(spark, data_dir).where(F.isnotnull("elapsed_s"))
     timed = _with_settings(timed, read_table(spark, data_dir, "scrape_runs"), *settings)
@@ -127,7 +144,10 @@ def approx_fetch_time_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_most_fetched_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the urls that use up the request budget; only fixed-size sketches are shuffled."""
+    """Find the urls that use up the request budget; only fixed-size sketches are shuffled.
+
+    Every url with a thousandth of the log's rows is reported, and none with less than half of that.
+    """
     groups = _log(spark, data_dir).withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
     sketches = groups.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(url, {TRACKED_URLS})").alias("sketch"),

@@ -61,7 +61,11 @@ def kmeans_sweep(
     ks: Sequence[int] = K_RANGE,
     fitter: Fitter = fit_kmeans,
 ) -> DataFrame:
-    """Fit and score every k, mark the best by silhouette and write the scores as CSV."""
+    """Fit and score every k, mark the best by silhouette and write the scores as CSV.
+
+    Gives a row per k with its standardised centres, largest cluster first. Ties go to the smallest
+    k.
+    """
     with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
         table = Sweep.run(points, ks, fitter=fitter).table(spark)
     write_evaluation(table, output_folder(spark, out_dir))
@@ -94,7 +98,10 @@ def kmeans_centres(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def kmeans_best_of_restarts(
     spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 10
 ) -> DataFrame:
-    """Guard against a poor local optimum: fit from several random starts and mark the best."""
+    """Guard against a poor local optimum: fit from several random starts and mark the best.
+
+    Gives a row per start; the best has the least squared error.
+    """
     numbers = range(1, restarts + 1)
     with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
         starts = random_starts(points, points.scaler.weights(), [k], seeds=numbers, attempts=1)
@@ -110,7 +117,10 @@ def kmeans_best_of_restarts(
 def kmeans_refine_saved_centres(
     spark: SparkSession, data_dir: str, model_names: Sequence[str] = ("current", "previous")
 ) -> DataFrame:
-    """Refit saved models from their own centres, so that cluster numbers keep their meaning."""
+    """Refit saved models from their own centres, so that cluster numbers keep their meaning.
+
+    Gives a row per centre, in original units. A centre that attracts no article stays where it is.
+    """
     with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
         models = read_models(spark, data_dir, points.scaler.weights(), *model_names)
         fits = refine(points, list(models.values()), tolerance=0)
@@ -133,13 +143,19 @@ def kmeans_farthest_start(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
 
 
 def kmeans_per_site(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Cluster each site's articles with the site's own scaler and model."""
+    """Cluster each site's articles with the site's own scaler and model.
+
+    Cluster numbers count from 0 within each site. Articles whose url names no site are left out.
+    """
     articles = stored_articles(spark, data_dir).select("url_hash", site(), "features")
     return cluster_per_group(articles, "url_hash", "site", k, len(FEATURES))
 
 
 def kmeans_fit_on_sample(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Cluster a very large store cheaply: fit on a random sample, then assign every article."""
+    """Cluster a very large store cheaply: fit on a random sample, then assign every article.
+
+    The scaler comes from all articles; ``in_sample`` marks those that the centres were fitted to.
+    """
     articles = stored_articles(spark, data_dir)
     scaler = Scaler.fit(articles)
     chance = max(SAMPLE_SHARE, MIN_SAMPLE / max(scaler.n, 1))
@@ -157,7 +173,10 @@ def _embeddings(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
 def kmeans_embeddings(
     spark: SparkSession, data_dir: str, k: int = 10, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
-    """Standardise and cluster wide vectors, giving each its cluster and that cluster's size."""
+    """Standardise and cluster wide vectors, giving each its cluster and that cluster's size.
+
+    Vectors of another length, or with a missing or infinite value, are left out.
+    """
     vectors = _embeddings(spark, data_dir, width)
     fit, _ = _fit(vectors, "vec_id", k, width)
     size = F.get(F.lit(fit.sizes.tolist()).cast("array<bigint>"), "cluster")
@@ -168,7 +187,10 @@ def kmeans_embeddings(
 def embedding_label_quality(
     spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
-    """Score a given grouping of wide vectors by silhouette and squared error, label by label."""
+    """Score a given grouping of wide vectors by silhouette and squared error, label by label.
+
+    Distances are unscaled. Rows without a label or without a complete, finite vector are left out.
+    """
     labelled = _embeddings(spark, data_dir, width).where(F.isnotnull("label"))
     vectors = labelled.select(F.col("label").alias("cluster"), "features")
     shapes = checkpoint(cluster_shapes(vectors))

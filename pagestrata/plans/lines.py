@@ -30,7 +30,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read JSON lines into typed feature documents; broken lines also go to ``quarantine``."""
+    """Read JSON lines into typed feature documents; broken lines also go to ``quarantine``.
+
+    Blank lines are skipped. A line that is not exactly one JSON object keeps its text in
+    ``bad_line``. A field of the wrong kind only becomes null, and numbers may be written as text.
+    """
     out_dir = output_folder(spark, out_dir)
     valid = F.isnotnull("document")
     parsed = parse_lines(_lines(spark, data_dir).where(~is_blank()), LINE_FIELDS)
@@ -44,7 +48,11 @@ def load_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def infer_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the fields and JSON kinds that the lines really hold, and name each field's type."""
+    """Count the fields and JSON kinds that the lines really hold, and name each field's type.
+
+    Gives a row per field and kind. Nulls do not affect ``inferred_type``; integers and doubles
+    together make 'double', and any other mix 'string'.
+    """
     documents = with_object(_lines(spark, data_dir), "document", "line_text")
     members = F.posexplode_outer("document").alias("index", "field", "value")
     fields = documents.where(F.isnotnull("document")).select("line_text", members)
@@ -69,7 +77,10 @@ def infer_feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_feature_lines(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Make exported features numeric, fill gaps with 0 and drop nearly empty articles."""
+    """Make exported features numeric, fill gaps with 0 and drop nearly empty articles.
+
+    Repeated lines stay. The row counts before and after go to ``cleaning.json``.
+    """
     articles, counts = load_articles(_lines(spark, data_dir).drop("file_name"))
     write_report(spark, output_folder(spark, out_dir), "cleaning", counts)
     return articles.select("line_id", *ARTICLE_FIELDS)
@@ -85,7 +96,11 @@ def _value_fate(feature: str) -> Column:
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account per export file for every line that cleaning drops and every value it changes."""
+    """Account per export file for every line that cleaning drops and every value it changes.
+
+    Each line is blank, broken, too short or kept. The value counts cover the six features of the
+    kept lines.
+    """
     fate = (
         F.when(is_blank(), "blank")
         .when(F.isnull("document"), "broken")

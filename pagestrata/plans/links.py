@@ -33,7 +33,11 @@ def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_link_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read link files into rows that keep their position; unreadable ones go to ``quarantine``."""
+    """Read link files into rows that keep their position; unreadable ones go to ``quarantine``.
+
+    A file must be exactly one JSON array. Nothing is salvaged from a cut-off file, since a part of
+    a list would pass for the whole.
+    """
     out_dir = output_folder(spark, out_dir)
     unreadable = F.isnull("elements")
     files = _parsed_files(spark, data_dir)
@@ -46,7 +50,11 @@ def read_link_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def first_links_sample(
     spark: SparkSession, data_dir: str, sizes: Mapping[str, int] = SAMPLE_SIZES
 ) -> DataFrame:
-    """Take the first links ever written, so that all variants of an experiment see the same."""
+    """Take the first links ever written, so that all variants of an experiment see the same.
+
+    ``sizes`` maps each experiment to its number of links. Smaller samples are the start of larger
+    ones, and repeated or empty links are not skipped.
+    """
     order = ("written_at", "file_id", "link_pos")
     links = link_lists.file_links(_parsed_files(spark, data_dir))
     firsts = links.orderBy(*order).limit(max(sizes.values()))
@@ -100,7 +108,10 @@ def append_link_files(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the link store to the first link of each url, and count how often it came."""
+    """Reduce the link store to the first link of each url, and count how often it came.
+
+    First means the lowest ``link_id``. Urls are compared as they are, and empty ones are left out.
+    """
     return first_per_key(
         read_table(spark, data_dir, "link_store").where(has_url()),
         ["url"],
@@ -111,7 +122,10 @@ def first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every stored link to the current snapshot of its page, keeping the misses."""
+    """Match every stored link to the current snapshot of its page, keeping the misses.
+
+    ``status`` is 'found', or says what is lacking: 'no_url', 'not_saved' or 'no_html'.
+    """
     pages = read_table(spark, data_dir, "article_pages")
     current = last_per_key(
         pages.select("url", *SNAPSHOT_ORDER, F.length("html").alias("html_chars")),

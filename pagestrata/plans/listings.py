@@ -22,13 +22,20 @@ def _harvest(spark: SparkSession, data_dir: str, target_count: int) -> harvest.H
 
 
 def listing_member_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the article links of every listing page, with text, absolute url and position."""
+    """List the article links of every listing page, with text, absolute url and position.
+
+    Repeated links stay. Links outside the member list or without an href are left out.
+    """
     links = harvest.member_links(_listings(spark, data_dir))
     return links.select("page_url", "link_pos", "title", "url")
 
 
 def unseen_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the articles that listings link to but that are not in the link store."""
+    """Find the articles that listings link to but that are not in the link store.
+
+    All saved listings count, requested or not. Each url comes with the title and page of its
+    earliest sighting, and with the number of pages that list it.
+    """
     firsts = first_per_key(
         harvest.member_links(_listings(spark, data_dir).drop("next_url")),
         ["url"],
@@ -41,7 +48,11 @@ def unseen_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def walk_listing_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each request's 'next page' links to the end, stopping at gaps and before loops."""
+    """Follow each request's 'next page' links to the end, stopping at gaps and before loops.
+
+    Gives a row per request and saved page, with ``hop`` from 0. Targets play no part, but as in a
+    harvest a page without member links is the last.
+    """
     requests = harvest.normal_requests(read_table(spark, data_dir, "harvest_requests"))
     listings = checkpoint(_listings(spark, data_dir).select("page_url", "member_links", "next_url"))
     visits = walk_chains(requests, harvest.listing_steps(listings)).join(listings, "page_url")
@@ -76,5 +87,10 @@ def harvest_category_links(
 def harvest_stop_reasons(
     spark: SparkSession, data_dir: str, target_count: int = harvest.DEFAULT_TARGET
 ) -> DataFrame:
-    """Tell how far each request got and why it stopped, which shows up broken listings."""
+    """Tell how far each request got and why it stopped, which shows up broken listings.
+
+    ``stop_reason`` is 'target' if it has enough links. Otherwise the listing ended ('last_page'),
+    led back to a page already read ('loop') or to an unsaved one ('missing_page'), or showed a page
+    without members ('no_links').
+    """
     return _harvest(spark, data_dir, target_count).outcomes()

@@ -50,7 +50,11 @@ def _current_numbers(
 
 
 def extract_article_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the structural features of every snapshot; a bad page becomes a failure row."""
+    """Extract the structural features of every snapshot; a bad page becomes a failure row.
+
+    ``status`` is 'error' without markup, 'timeout' if the content element is missing, and otherwise
+    'ok'. Only 'ok' rows have features.
+    """
     features = extraction.article_features(_snapshots(spark, data_dir))
     distinct = features.select("page_id", "url", "status", *PAGE_FIELDS).distinct()
     return distinct.select("page_id", "url", url_hash(), "status", *PAGE_FIELDS)
@@ -67,14 +71,21 @@ def custom_selector_features(
 
 
 def article_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the whole text that a reader sees in the content of each article's current page."""
+    """Give the whole text that a reader sees in the content of each article's current page.
+
+    Comments, scripts, styles and hidden elements are left out, and white space is collapsed.
+    """
     texts = _probe_current(spark, data_dir, text=text_of(ARTICLE.content))
     current = extraction.current_per_url(texts).where(F.isnotnull("text"))
     return current.select("url", "page_id", "text", F.length("text").alias("page_length_chars"))
 
 
 def article_first_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each article's opening paragraph, and tell whether it is missing, blank or cut."""
+    """Give each article's opening paragraph, and tell whether it is missing, blank or cut.
+
+    The opening is the first paragraph directly in the article body, even if it is blank. Documents
+    keep its first 500 characters; ``full_chars`` is its whole length.
+    """
     chars = F.length("text")
     state = (
         F.when(F.isnull("text"), "missing")
@@ -93,7 +104,10 @@ def article_first_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_outcomes_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per site the snapshots that fail or lack parts, to notice a changed page layout."""
+    """Count per site the snapshots that fail or lack parts, to notice a changed page layout.
+
+    Old snapshots count too, and copies of a snapshot count once.
+    """
     probes = {
         "paragraphs": count_of(ARTICLE.paragraph),
         "contents": count_of(ARTICLE.content),
@@ -115,7 +129,11 @@ def page_outcomes_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each article's features changed from one loaded snapshot to the next."""
+    """Show how each article's features changed from one loaded snapshot to the next.
+
+    Each feature column holds the difference from the url's previous loaded snapshot. Failed
+    snapshots in between are passed over.
+    """
     compared = (*SNAPSHOT_ORDER, *FEATURES)
     features = loaded(extraction.article_features(_snapshots(spark, data_dir)))
     snapshots = features.select("url", *compared).distinct()
@@ -130,7 +148,10 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored documents that a newer saved page contradicts, and name what differs."""
+    """Find stored documents that a newer saved page contradicts, and name what differs.
+
+    A document without a time counts as older than any page, and a missing feature as different.
+    """
     store = read_table(spark, data_dir, "feature_store")
     current = _current_numbers(spark, data_dir, store)
     pages = loaded(current).select("url", *SNAPSHOT_ORDER, F.struct(*FEATURES).alias("page"))
@@ -148,7 +169,11 @@ def stale_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile and label each category named on the current pages, as clusters are profiled."""
+    """Profile and label each category named on the current pages, as clusters are profiled.
+
+    An article counts once in each category that it names. Equal names on different sites are one
+    category.
+    """
     named = texts_of(ARTICLE.counts["num_categories"])
     articles = _current_numbers(spark, data_dir, categories=named).where(is_article())
     category = F.explode(F.array_remove(F.array_distinct("categories"), ""))

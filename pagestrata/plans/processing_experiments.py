@@ -119,7 +119,10 @@ def scaling_report(articles: DataFrame, ks: Sequence[int] = SCALING_KS) -> dict:
 
 
 def compare_load_modes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the same documents twice by plain insert and by upsert, and count the duplicates."""
+    """Load the same documents twice by plain insert and by upsert, and count the duplicates.
+
+    Both stores are really written, and the counts are of the rows read back from them.
+    """
     out_dir = output_folder(spark, out_dir)
     report = load_mode_report(read_table(spark, data_dir, "scraped_features"), out_dir)
     write_report(spark, out_dir, "experiment_4", report)
@@ -133,7 +136,11 @@ def compare_partition_counts(
     out_dir: str | None = None,
     counts: Sequence[int] = PARTITION_COUNTS,
 ) -> DataFrame:
-    """Cluster the exported lines at several partition counts, and give time and tasks for each."""
+    """Cluster the exported lines at several partition counts, and give time and tasks for each.
+
+    The lines are parsed once, beforehand. In a fresh session the first run also pays for starting
+    the Python workers.
+    """
     lines = read_table(spark, data_dir, "feature_lines").select("line_id", "line_text")
     articles, _ = load_articles(spread(lines, "line_id"))
     report = partition_report(articles, "line_id", counts)
@@ -144,7 +151,10 @@ def compare_partition_counts(
 def compare_scaling_modes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Cluster the stored articles with and without scaling, and compare the silhouettes per k."""
+    """Cluster the stored articles with and without scaling, and compare the silhouettes per k.
+
+    Only ``silhouette_scaled`` can be compared across the modes. Centres are in original units.
+    """
     report = scaling_report(stored_articles(spark, data_dir))
     write_report(spark, output_folder(spark, out_dir), "experiment_6", report)
     records = [

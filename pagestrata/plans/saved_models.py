@@ -61,7 +61,11 @@ def assign_saved_centres(
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all saved models by silhouette and squared error, and pick the best."""
+    """Score all saved models by silhouette and squared error, and pick the best.
+
+    The best has the highest silhouette to six decimals, then the fewest centres, then the first
+    name.
+    """
     with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
         models = read_models(spark, data_dir, points.scaler.weights())
         names = sorted(models, key=lambda name: (len(models[name].centres), name))
@@ -86,7 +90,11 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_silhouettes(
     spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Give each article its own silhouette, to find those that fit their cluster badly."""
+    """Give each article its own silhouette, to find those that fit their cluster badly.
+
+    ``neighbour_cluster`` is the other cluster whose members are nearest on average; a negative
+    silhouette means that they are nearer than the article's own.
+    """
     model, _ = model_on_store(spark, data_dir, model_name)
     articles = model.assign(stored_articles(spark, data_dir))
     shapes = silhouette.cluster_shapes(articles)
@@ -118,7 +126,10 @@ def cluster_examples(
 def cluster_outliers(
     spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
-    """List the ten articles that add most to each cluster's error, and the feature to blame."""
+    """List the ten articles that add most to each cluster's error, and the feature to blame.
+
+    ``main_feature`` is the one that adds most to the article's distance from its centre.
+    """
     model, _ = model_on_store(spark, data_dir, model_name)
     articles = model.assign(stored_articles(spark, data_dir))
     errors = articles.groupBy("cluster").agg(F.sum("distance").alias("error"))
@@ -155,7 +166,10 @@ def cluster_feature_contrast(
 def scaling_assignment_shift(
     spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Count the articles that change cluster when the same centres are used without scaling."""
+    """Count the articles that change cluster when the same centres are used without scaling.
+
+    Gives a row per pair of clusters; ``share_pct`` is the pair's part of its scaled cluster.
+    """
     model, scaler = model_on_store(spark, data_dir, model_name)
     unscaled = replace(model, weights=scaler.weights(scaling=False))
     articles = model.assign(stored_articles(spark, data_dir), "scaled_cluster")

@@ -92,7 +92,11 @@ RATE_POLICIES = Comparison(
 def compare_wait_strategies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Tell whether strict waits lower failures and empty fields, and what they cost in time."""
+    """Tell whether strict waits lower failures and empty fields, and what they cost in time.
+
+    Gives a row per variant, both with the same findings. ``overhead_pct`` is null unless strict
+    waits are slower.
+    """
     report = WAIT_STRATEGIES.report(counted_runs(spark, data_dir))
     write_report(spark, output_folder(spark, out_dir), "experiment_1", report)
     findings = {"failure_drop": "double", "strict_helps": "boolean", "overhead_pct": "double"}
@@ -102,7 +106,10 @@ def compare_wait_strategies(
 def compare_browser_modes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Compare time per page, timeouts and failures between headless and windowed runs."""
+    """Compare time per page, timeouts and failures between headless and windowed runs.
+
+    ``verdict`` says whether headless runs are 'faster' or 'slower', by ``difference_pct``.
+    """
     report = BROWSER_MODES.report(counted_runs(spark, data_dir))
     write_report(spark, output_folder(spark, out_dir), "experiment_2", report)
     findings = {"difference_pct": "double", "verdict": "string"}
@@ -112,7 +119,10 @@ def compare_browser_modes(
 def compare_rate_policies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Weigh the throughput of a fast request rate against its failures and empty fields."""
+    """Weigh the throughput of a fast request rate against its failures and empty fields.
+
+    'fast' runs pause for 0.1 to 0.3 seconds and 'polite' ones for 1 to 2; others are left out.
+    """
     report = RATE_POLICIES.report(counted_runs(spark, data_dir))
     write_report(spark, output_folder(spark, out_dir), "experiment_3", report)
     findings = {"speed_ratio": "double", "extra_failures": "double"}

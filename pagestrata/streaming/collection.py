@@ -41,7 +41,10 @@ def _put_newer(store: KeyedTable, rows: DataFrame, order: Sequence[str]) -> None
 def stream_pages_to_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each article's newest good features in ``latest_pages``, and log ``failed_pages``."""
+    """Keep each article's newest good features in ``latest_pages``, and log ``failed_pages``.
+
+    A failed or late older snapshot never replaces what is stored.
+    """
     out_dir = output_folder(spark, out_dir)
     store = KeyedTable(spark, f"{out_dir}/latest_pages", {**_PAGE, **PAGE_FIELDS}, [KEY])
     failures = KeyedTable(spark, f"{out_dir}/failed_pages", _FAILED_PAGE, ["page_id"])
@@ -59,7 +62,10 @@ def stream_pages_to_features(
 def stream_upsert_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``live_features`` current from scraped documents; keyless ones go to ``refused``."""
+    """Keep ``live_features`` current from scraped documents; keyless ones go to ``refused``.
+
+    The store remembers each row's ``doc_seq``, so the document saved last wins whenever it arrives.
+    """
     out_dir = output_folder(spark, out_dir)
     original = read_store(spark, data_dir, out_dir, "feature_store")
     store = KeyedTable(spark, f"{out_dir}/live_features", _SEQUENCED_DOCUMENT, [KEY])
@@ -76,7 +82,10 @@ def stream_upsert_documents(
 
 
 def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each url to ``link_queue`` once, unless the link store already has it."""
+    """Append each url to ``link_queue`` once, unless the link store already has it.
+
+    The queue is its own memory of what was passed on. Unreadable files are skipped.
+    """
     out_dir = output_folder(spark, out_dir)
     queue = AppendTable(spark, f"{out_dir}/link_queue", _QUEUED_LINK)
 

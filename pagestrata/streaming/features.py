@@ -52,7 +52,11 @@ def stream_assign_clusters(
 def stream_kmeans_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
-    """Let each centre become the mean of all documents that ever joined it, batch by batch."""
+    """Let each centre become the mean of all documents that ever joined it, batch by batch.
+
+    Centres and sizes are saved in ``moving_model`` after each batch. The result depends on the
+    order of arrival, since a document joins the centre that is nearest at the time.
+    """
     path = f"{output_folder(spark, out_dir)}/moving_model"
     state = _open_model(spark, data_dir, path, model_name)
 
