@@ -18,6 +18,8 @@ from pagestrata.workspace import checkpoint_counting
 
 PARAGRAPH_CHARS = 500
 SNAPSHOT_ORDER = ("fetched_at", "page_id")
+# A url is hot if it has more than one in this many snapshots, which bounds the number of hot urls.
+HOT_URLS = 100_000
 
 
 @dataclass(frozen=True)
@@ -95,20 +97,23 @@ def article_features(pages: DataFrame, **more_probes: Probe) -> DataFrame:
 
 
 def likely_current(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
-    """Spare the parser superseded snapshots, and those not among ``urls``, where that pays.
+    """Spare the parser most superseded snapshots and most that are not among ``urls``.
 
-    The current snapshots are found without reading any markup. Few ids are broadcast. Many are
-    joined by a shuffle if that drops most pages; if not, parsing all pages in place is cheaper.
-    So the result is a superset: reduce it with ``current_per_url`` after parsing.
+    The current snapshots are found without reading any markup, and pages are filtered where they
+    are read. The result is a superset: reduce it with ``current_per_url`` after parsing.
     """
     versions = pages.select("url", *SNAPSHOT_ORDER)
-    current = current_per_url(versions)
+    current = keyed.last_per_key(versions, ["url"], SNAPSHOT_ORDER, F.count("*").alias("saved"))
     if urls is not None:
         current = current.join(urls.select("url").distinct(), "url", "left_semi")
-    ids, counted = checkpoint_counting(current.select("page_id"), ids=F.count("*"))
-    if counted["ids"] <= keyed.BROADCAST_KEYS:
-        return spread(pages, "page_id").join(F.broadcast(ids), "page_id", "left_semi")
-    return pages.join(ids, "page_id", "left_semi") if 2 * counted["ids"] < pages.count() else pages
+    current, counted = checkpoint_counting(current, urls=F.count("*"), saved=F.sum("saved"))
+    candidates = keyed.prefilter(spread(pages, "page_id"), current, ["page_id"])
+    if counted["urls"] <= keyed.FILTER_WORDS:
+        return candidates
+    # The filter is filling up, but the few urls with the most snapshots can be thinned out exactly.
+    hot = current.where(F.col("saved") > counted["saved"] / HOT_URLS)
+    hot = F.broadcast(hot.select("url", "page_id").toDF("hot_url", "current_id"))
+    return candidates.join(hot, F.expr("url = hot_url AND page_id <> current_id"), "left_anti")
 
 
 def current_per_url(snapshots: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pagestrata.workspace import shuffle_partitions
 
-# The most 64-bit keys that are sent to every executor.
-BROADCAST_KEYS = 2_000_000
+# A Bloom filter of this many 64-bit words lets about 1 row in 40 slip through at ten million keys.
+FILTER_WORDS = 1 << 21
 # A join key with more rows than this is split over several tasks; sooner if each row fans out.
 HOT_KEY_ROWS = 200_000
 HOT_FAN_OUT_ROWS = 1_000
@@ -63,15 +63,17 @@ def top_per_key(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Thin out rows ahead of an exact join with ``wanted``, without shuffling them.
+    """Drop most rows whose keys are not in ``wanted``, and no others, without shuffling them.
 
-    If ``wanted`` is counted to be small, the hashes of its keys are broadcast as a filter.
-    Otherwise all rows go on to the join.
+    What is broadcast is a Bloom filter, as a table of at most ``FILTER_WORDS`` words. More keys
+    do not make it larger; they only let more rows through to the exact join that must follow.
     """
-    if wanted.count() > BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 12) % {FILTER_WORDS}")
+    bits = F.expr(f"(1L << int({hashed} & 63)) | (1L << int(({hashed} >> 6) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def _salt_counts(rows: DataFrame, key: str, hot_rows: int) -> dict[int, int]:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagestrata.clustering import grouped, points, silhouette
-from pagestrata.operators import chains, keyed
+from pagestrata.operators import chains, extraction, keyed
 from pagestrata.operators.ordered import with_previous, with_running_total
 from pagestrata.plans import collection, documents, fetch_log, fitting, links, listings, pages
 from pagestrata.streaming.collection import stream_new_links, stream_upsert_documents
@@ -58,6 +58,25 @@ def test_the_output_of_a_fan_out_is_spread_although_its_input_is_small(spark):
     assert _largest_partition(joined) < ROWS / 2
 
 
+@pytest.mark.parametrize("keys_per_word, most_strays", [(5, 0.04), (3_000, 1)])
+def test_a_prefilter_keeps_all_wanted_rows(spark, monkeypatch, keys_per_word, most_strays):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 3_000 // keys_per_word)
+    passed = keyed.prefilter(spark.range(ROWS), spark.range(3_000), ["id"])
+    assert passed.where("id < 3000").count() == 3_000
+    assert passed.where("id >= 3000").count() <= most_strays * (ROWS - 3_000)
+
+
+def test_old_snapshots_of_hot_urls_are_skipped_when_the_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 1)
+    monkeypatch.setattr(extraction, "HOT_URLS", 10)
+    snapshots = spark.range(ROWS).selectExpr(
+        "id AS page_id", "if(id < 10000, 'hot', string(id div 2)) AS url", "0 AS fetched_at"
+    )
+    candidates = extraction.likely_current(snapshots)
+    assert [row.page_id for row in candidates.where("url = 'hot'").collect()] == [9_999]
+    assert candidates.count() == ROWS - 9_999
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_cross_slices(skewed, keys):
     totals = with_running_total(skewed, keys, ["id"], F.col("id"), "total")
@@ -108,7 +127,7 @@ def test_a_long_looping_chain_takes_few_passes_and_keeps_its_plan_small(spark):
 def test_plans_for_large_data_give_the_same_rows(spark, odd, job, monkeypatch, request):
     expected = records(job(spark, odd.path))
     request.getfixturevalue("unmerged")
-    monkeypatch.setattr(keyed, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(keyed, "FILTER_WORDS", 1)
     monkeypatch.setattr(chains, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(keyed, "HOT_FAN_OUT_ROWS", 1)
