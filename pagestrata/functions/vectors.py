@@ -62,6 +62,7 @@ def index_of_least(values: str) -> Column:
 
 def is_finite_vector(column: str, width: int) -> Column:
     """Tell whether an array holds exactly ``width`` values, none of them null, NaN or infinite."""
-    complete = (F.size(column) == width) & F.isnotnull(F.array_contains(column, float("inf")))
-    # Spark orders NaN above infinity.
-    return complete & (F.array_min(column) > float("-inf")) & (F.array_max(column) < float("inf"))
+    infinity = F.lit(float("inf")).cast("float")
+    # A search that finds nothing gives null if an element is null. NaN is ordered above infinity.
+    complete = (F.size(column) == width) & ~F.array_contains(column, infinity)
+    return complete & (F.array_min(column) > -infinity) & (F.array_max(column) < infinity)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestrata.operators.attempts import COUNTERS, PROBLEM_RATES, with_rates
@@ -28,14 +28,9 @@ class Comparison:
 
     def report(self, runs: DataFrame) -> dict:
         """Return a nested document with each variant's measures, followed by the findings."""
-        cases = " ".join(f"WHEN {test} THEN '{name}'" for name, test in self.variants.items())
-        counted = runs.where(F.col("experiment") == self.experiment)
-        counted = counted.select(F.expr(f"CASE {cases} END").alias("variant"), *COUNTERS)
-
-        names = [{"variant": name} for name in self.variants]
-        untried = small_frame(runs.sparkSession, names, {"variant": "string"})
-        variants = counted.unionByName(untried, allowMissingColumns=True).groupBy("variant")
-        rates = with_rates(variants.agg(*(F.sum(name).alias(name) for name in COUNTERS)).fillna(0))
+        totals = F.array(*map(self._totals, self.variants)).alias("variants")
+        variants = runs.where(F.col("experiment") == self.experiment).agg(totals)
+        rates = with_rates(variants.select(F.inline("variants")))
         measures = F.struct("attempts", *self.measures)
         own = {name: F.when(F.col("variant") == name, measures) for name in self.variants}
         side_by_side = rates.agg(*(F.max(value).alias(name) for name, value in own.items()))
@@ -43,6 +38,12 @@ class Comparison:
         document = side_by_side.select("*", *findings).first().asDict(recursive=True)
         return {"experiment": self.experiment, **document}
 
+    def _totals(self, variant: str) -> Column:
+        """Add up a variant's counters; they are 0 if it has no runs."""
+        own = f"FILTER (WHERE {self.variants[variant]})"
+        sums = (F.expr(f"coalesce(sum({name}) {own}, 0)").alias(name) for name in COUNTERS)
+        return F.struct(F.lit(variant).alias("variant"), *sums)
+
     def table(self, spark: SparkSession, report: dict, key: str, findings: Columns) -> DataFrame:
         """Flatten a report to a row per variant, each of which carries the chosen findings."""
         measures = {"attempts": "bigint", **dict.fromkeys(self.measures, "double")}
