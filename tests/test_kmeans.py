@@ -40,6 +40,14 @@ def test_the_layout_of_the_rows_does_not_change_a_fit(scattered):
     assert np.array_equal(first.model.centres, second.model.centres)
 
 
+def test_a_fit_survives_the_loss_of_its_cache(spark, scattered):
+    with cached_points(scattered, None, width=2, partitions=3) as points:
+        [before] = fit_kmeans(points, [3], points.scaler.weights())
+        spark.catalog.clearCache()
+        [after] = fit_kmeans(points, [3], points.scaler.weights())
+    assert np.array_equal(before.model.centres, after.model.centres)
+
+
 def test_all_models_share_their_passes(scattered):
     with mock.patch.object(Points, "total", autospec=True, side_effect=Points.total) as one_pass:
         _fit(scattered, range(2, 9))
