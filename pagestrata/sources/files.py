@@ -1,6 +1,7 @@
 """Small files and numbered output versions on any file system that Spark can write to."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -31,6 +32,26 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder of a new name inside ``parent``, and delete that folder after the block."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 class Version(NamedTuple):
     """One write: its place in the sequence, the writer's label for it and its folder."""
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagestrata.schemas import Columns, ddl
+from pagestrata.sources.files import temporary_folder
 
 
 def on_one_machine(spark: SparkSession) -> bool:
@@ -34,9 +35,18 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def _own_area(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/pagestrata"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Return the caller's output folder, or name a new one in the shared folder."""
-    return out_dir or f"{shared_folder(spark).rstrip('/')}/pagestrata/{uuid.uuid4().hex}"
+    return out_dir or f"{_own_area(spark)}/{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Provide a shared folder for tables that are needed only until the block ends."""
+    return temporary_folder(spark, _own_area(spark))
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -45,14 +55,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table in the shared folder.
+def scratch_table(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder, or in a scratch folder.
 
     Unlike a checkpoint, a table can be read by column and knows its size. A checkpoint inherits the
     planner's estimate, whose digits a loop of self-joins multiplies until planning itself stalls.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, None)
+    path = f"{folder or _own_area(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -73,6 +83,14 @@ def checkpoint_counting(rows: DataFrame, /, **counters: Column) -> tuple[DataFra
     return checkpoint(rows), observation.get
 
 
+def table_counting(
+    rows: DataFrame, folder: str | None = None, /, **counters: Column
+) -> tuple[DataFrame, dict]:
+    """Write a scratch table, and aggregate its rows to a few named numbers in the same pass."""
+    rows, observation = observed(rows, **counters)
+    return scratch_table(rows, folder), observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the duration of a block that passes over them repeatedly."""
