@@ -107,13 +107,13 @@ def likely_current(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame
     if urls is not None:
         current = current.join(urls.select("url").distinct(), "url", "left_semi")
     current, counted = checkpoint_counting(current, urls=F.count("*"), saved=F.sum("saved"))
-    candidates = keyed.prefilter(spread(pages, "page_id"), current, ["page_id"])
-    if counted["urls"] <= keyed.FILTER_WORDS:
-        return candidates
-    # The filter is filling up, but the few urls with the most snapshots can be thinned out exactly.
+    pages = spread(pages, "page_id")
+    if keyed.filter_holds(counted["urls"]):
+        return keyed.prefilter(pages, current, ["page_id"], counted["urls"])
+    # No filter holds so many pages, but the urls with most snapshots can be thinned out exactly.
     hot = current.where(F.col("saved") > counted["saved"] / HOT_URLS)
     hot = F.broadcast(hot.select("url", "page_id").toDF("hot_url", "current_id"))
-    return candidates.join(hot, F.expr("url = hot_url AND page_id <> current_id"), "left_anti")
+    return pages.join(hot, F.expr("url = hot_url AND page_id <> current_id"), "left_anti")
 
 
 def current_per_url(snapshots: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagestrata.workspace import shuffle_partitions
 
-# A Bloom filter of this many 64-bit words lets about 1 row in 40 slip through at ten million keys.
-FILTER_WORDS = 1 << 21
+# A Bloom filter is a table of at most this many 64-bit words. About 1 unwanted row in 130 slips
+# through at the usual number of keys per word, and 1 in 6 at the most.
+MAX_FILTER_WORDS = 1 << 22
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 16
 # A join key with more rows than this is split over several tasks; sooner if each row fans out.
 HOT_KEY_ROWS = 200_000
 HOT_FAN_OUT_ROWS = 1_000
@@ -62,18 +66,52 @@ def top_per_key(
     return numbered.where(F.col(rank) <= count)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def filter_holds(count: int) -> bool:
+    """Tell whether a Bloom filter of the largest size is still selective for so many keys."""
+    return count <= MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD
+
+
+def _bloom_filter(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], count: int
+) -> tuple[DataFrame, Column]:
+    """Return a filter of ``count`` keys as a table of words, and the join that tests the rows."""
+    size = min(MAX_FILTER_WORDS, count // _KEYS_PER_WORD + 1)
+
+    def word_and_bits(side: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*(side[key] for key in keys))
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return F.shiftrightunsigned(hashed, 18) % size, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = word_and_bits(listed)
+    words = listed.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    word, bits = word_and_bits(rows)
+    return F.broadcast(words), (word == words["word"]) & (bits.bitwiseAND(words["bits"]) == bits)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     """Drop most rows whose keys are not in ``wanted``, and no others, without shuffling them.
 
-    What is broadcast is a Bloom filter, as a table of at most ``FILTER_WORDS`` words. More keys
-    do not make it larger; they only let more rows through to the exact join that must follow.
+    What is broadcast is a Bloom filter sized for ``count`` keys. If they are too many for one of
+    ``MAX_FILTER_WORDS`` words, all rows go on to the exact join that must follow in any case.
+    """
+    if not filter_holds(count):
+        return rows
+    return rows.join(*_bloom_filter(rows, wanted, keys, count), "left_semi")
+
+
+def without_keys(rows: DataFrame, gone: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Drop exactly the rows whose keys, null or not, are among the ``count`` keys of ``gone``.
+
+    Only the rows that a Bloom filter cannot clear are shuffled; the others stay where they are.
     """
-    hashed = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"shiftrightunsigned({hashed}, 12) % {FILTER_WORDS}")
-    bits = F.expr(f"(1L << int({hashed} & 63)) | (1L << int(({hashed} >> 6) & 63))")
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    gone = gone.select(*(F.col(key).alias(f"_gone_{key}") for key in keys))
+    same = [rows[key].eqNullSafe(gone[f"_gone_{key}"]) for key in keys]
+    if not filter_holds(count):
+        return rows.join(gone, same, "left_anti")
+    words, suspected = _bloom_filter(rows, gone.toDF(*keys), keys, count)
+    acquitted = rows.join(words, suspected, "left_semi").join(gone, same, "left_anti")
+    return rows.join(words, suspected, "left_anti").union(acquitted)
 
 
 def _salt_counts(rows: DataFrame, key: str, hot_rows: int) -> dict[int, int]:

@@ -8,7 +8,7 @@ from pagestrata.operators import attempts
 from pagestrata.operators.keyed import prefilter, salted_join
 from pagestrata.operators.statistics import quantiles
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import checkpoint
+from pagestrata.workspace import checkpoint_counting
 
 # 2^14 registers put the standard error of a distinct count below 1%.
 HLL_PRECISION = 14
@@ -91,8 +91,9 @@ def retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.struct("status", "error_text", "started_at"), order).alias("last"),
         F.max(F.when(F.col("status") == "ok", order)).alias("last_ok"),
     )
-    failing = checkpoint(latest.where(F.col("last.status") != "ok"))
-    log = prefilter(log, failing, ["url"])
+    failing = latest.where(F.col("last.status") != "ok")
+    failing, counted = checkpoint_counting(failing, urls=F.count("*"))
+    log = prefilter(log, failing, ["url"], counted["urls"])
     history = salted_join(log, failing.drop("last"), ["url"], "attempt_id", "inner")
     in_streak = (F.isnull("last_ok") | (order > F.col("last_ok"))).alias("in_streak")
     streaks = (

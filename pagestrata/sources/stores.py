@@ -102,7 +102,8 @@ class KeyedTable(_Table):
     def lookup(self, wanted: DataFrame, *columns: str) -> DataFrame:
         """Return some columns for some keys; if the keys are few, the table is not shuffled."""
         history = self._scan(self._live_versions(), _version="int")
-        nearby = prefilter(history.select(*self.keys, *columns, "_version"), wanted, self.keys)
+        history = history.select(*self.keys, *columns, "_version")
+        nearby = prefilter(history, wanted, self.keys, wanted.count())
         found = self._join_on_key(nearby, wanted, "left_semi")
         return last_per_key(found, self.keys, ["_version"]).drop("_version")
 

@@ -93,7 +93,8 @@ def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = N
         links = file_links(parse_link_files(files)).where(has_url())
         harvested = read_store(spark, data_dir, out_dir, "link_store").select("url")
         with cached(first_per_key(links, ["url"], ["file_id", "link_pos"])) as firsts:
-            known = prefilter(harvested.unionByName(queue.read().select("url")), firsts, ["url"])
+            known = harvested.unionByName(queue.read().select("url"))
+            known = prefilter(known, firsts, ["url"], firsts.count())
             new = firsts.join(known.distinct(), "url", "left_anti")
             queue.append(new.select("*", url_hash()), label)
 

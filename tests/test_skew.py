@@ -58,16 +58,29 @@ def test_the_output_of_a_fan_out_is_spread_although_its_input_is_small(spark):
     assert _largest_partition(joined) < ROWS / 2
 
 
-@pytest.mark.parametrize("keys_per_word, most_strays", [(5, 0.04), (3_000, 1)])
+@pytest.mark.parametrize("keys_per_word, most_strays", [(5, 0.04), (15, 0.2), (3_000, 1)])
 def test_a_prefilter_keeps_all_wanted_rows(spark, monkeypatch, keys_per_word, most_strays):
-    monkeypatch.setattr(keyed, "FILTER_WORDS", 3_000 // keys_per_word)
-    passed = keyed.prefilter(spark.range(ROWS), spark.range(3_000), ["id"])
+    monkeypatch.setattr(keyed, "MAX_FILTER_WORDS", 3_000 // keys_per_word)
+    passed = keyed.prefilter(spark.range(ROWS), spark.range(3_000), ["id"], 3_000)
     assert passed.where("id < 3000").count() == 3_000
     assert passed.where("id >= 3000").count() <= most_strays * (ROWS - 3_000)
 
 
+def test_a_filter_that_would_be_full_is_not_built(spark):
+    rows = spark.range(10)
+    assert keyed.prefilter(rows, spark.range(3), ["id"], 300_000_000) is rows
+
+
+@pytest.mark.parametrize("filter_words", [1, 100, 10_000])
+def test_listed_keys_are_dropped_exactly_whatever_the_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(keyed, "MAX_FILTER_WORDS", filter_words)
+    rows = spark.range(3_000).selectExpr("nullif(id, 0) AS key", "id AS word", "id AS bits")
+    left = keyed.without_keys(rows, rows.where("word % 3 = 0").checkpoint(), ["key"], 1_000)
+    assert_same_rows(left, records(rows.where("word % 3 > 0")))
+
+
 def test_old_snapshots_of_hot_urls_are_skipped_when_the_filter_is_full(spark, monkeypatch):
-    monkeypatch.setattr(keyed, "FILTER_WORDS", 1)
+    monkeypatch.setattr(keyed, "MAX_FILTER_WORDS", 1)
     monkeypatch.setattr(extraction, "HOT_URLS", 10)
     snapshots = spark.range(ROWS).selectExpr(
         "id AS page_id", "if(id < 10000, 'hot', string(id div 2)) AS url", "0 AS fetched_at"
@@ -127,7 +140,7 @@ def test_a_long_looping_chain_takes_few_passes_and_keeps_its_plan_small(spark):
 def test_plans_for_large_data_give_the_same_rows(spark, odd, job, monkeypatch, request):
     expected = records(job(spark, odd.path))
     request.getfixturevalue("unmerged")
-    monkeypatch.setattr(keyed, "FILTER_WORDS", 1)
+    monkeypatch.setattr(keyed, "MAX_FILTER_WORDS", 1)
     monkeypatch.setattr(chains, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(keyed, "HOT_FAN_OUT_ROWS", 1)
