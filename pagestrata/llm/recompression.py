@@ -77,11 +77,11 @@ def _interior_symbols(words: np.ndarray, width: int) -> Iterator[Symbols]:
             return
 
 
-def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
-    """Name the anchor of each window of ``width`` word hashes; the latest symbol wins a tie."""
+def window_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Name the anchor of each window of ``width`` word hashes, and number its occurrence."""
     windows = len(words) - width + 1
     if windows <= 0:
-        return words[:0]
+        return words[:0], np.arange(0)
     found = Symbols(*map(np.concatenate, zip(*_interior_symbols(words, width))))
     ranks = found.lengths << 32 | np.arange(len(found.names)) + len(words)
     first = np.maximum(found.context_ends - width, 0)
@@ -96,4 +96,5 @@ def window_anchors(words: np.ndarray, width: int) -> np.ndarray:
         np.maximum.at(best, first[here], ranks[here])
         np.maximum.at(best, first[here] + reach[here] - block, ranks[here])
     last_words = np.arange(width - 1, len(words))
-    return np.append(words, found.names)[np.maximum(best, last_words) & 0xFFFFFFFF]
+    occurrences = np.maximum(best, last_words) & 0xFFFFFFFF
+    return np.append(words, found.names)[occurrences], occurrences

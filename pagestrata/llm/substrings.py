@@ -5,8 +5,8 @@ theirs. One row per such *stretch* of windows is shuffled, not one per word:
 
 - An anchor that occurs once clears its whole stretch.
 - If all stretches of a shared anchor have the same fingerprint, all their windows are repeats.
-- Otherwise the anchor lies at the edge of a repeat or is shared by chance. Only these stretches
-  are verified window by window.
+- Otherwise the anchor lies at the edge of a repeat, recurs within its own stretch or is shared by
+  chance. Only these stretches are verified window by window.
 
 Windows and stretches are compared by fingerprints of 96 and 128 bits.
 """
@@ -59,11 +59,12 @@ def _compared_in_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """
     columns = [np.concatenate(column) for column in zip(*parts)]
     order = np.argsort(columns[0], kind="stable")
-    names, prints, *places = (column[order] for column in columns)
+    names, prints, *places, seen = (column[order] for column in columns)
     starts = run_starts(names)
     sizes = np.diff(starts, append=len(names))
     varied = np.minimum.reduceat(prints, starts) != np.maximum.reduceat(prints, starts)
-    seen = np.where(varied, _VARIED, np.where(sizes > 1, _ALIKE, _ONCE))
+    compared = np.where(varied, _VARIED, np.where(sizes > 1, _ALIKE, _ONCE))
+    seen = np.maximum(compared, np.maximum.reduceat(seen, starts))
     salts = ranges(np.zeros_like(sizes), sizes)
     return _sightings([names, prints, *places, salts, np.repeat(seen, sizes)])
 
@@ -76,12 +77,15 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
             words = Words.of(Texts.of(docs["text"]))
             hashes = words.hashes()
             positions, texts = words.windows(width)
-            anchors = window_anchors(hashes, width)[positions]
+            anchors, occurrences = (column[positions] for column in window_anchors(hashes, width))
             starts = run_starts(anchors, texts)
+            sizes = np.diff(starts, append=len(texts))
             prints = np.add.reduceat(window_hashes(hashes, width)[positions], starts)
             ids = docs["doc_id"].to_numpy()[texts[starts]]
             first = positions[starts] - words.bounds[texts[starts]]
-            parts.append((anchors[starts], prints, ids, first, np.diff(starts, append=len(texts))))
+            recurs = occurrences != np.repeat(occurrences[starts], sizes)
+            seen = np.where(np.logical_or.reduceat(recurs, starts), _VARIED, _ONCE)
+            parts.append((anchors[starts], prints, ids, first, sizes, seen))
         yield _compared_in_batch(parts)
 
 
@@ -116,7 +120,8 @@ def _single_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
             positions = words.bounds[texts] + first
             names = window_hashes(hashes, width)[positions]
             prints = window_hashes(~hashes, width)[positions] >> 32
-            parts.append((names, prints, ids[texts], first, np.ones_like(first)))
+            sizes, seen = (np.full(len(texts), value) for value in (1, _ONCE))
+            parts.append((names, prints, ids[texts], first, sizes, seen))
         yield _compared_in_batch(parts)
 
 
