@@ -26,6 +26,7 @@ BLOCK_BYTES = 8 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 # A longer item is aligned in half-overlapping parts of this many words.
 PART_WORDS = 128
+_SLACK_BITS = 2
 _OVERLAPS = (
     "doc_id long, text_hash long, item_id long, "
     "score long, similarity double, start_word long, end_word long"
@@ -35,8 +36,8 @@ _OVERLAPS = (
 class Rules(NamedTuple):
     """What makes a seed, and how good an alignment must be to count as a copy.
 
-    A seed is an n-gram whose words carry ``seed_bits`` of surprise together. The rarer half of an
-    item's n-grams are seeds in any case, so that an item is found however often it has leaked.
+    A seed is an n-gram whose words carry ``seed_bits`` of surprise together, or nearly as much as
+    its item's median n-gram, so that an item is found however common its own leaks have made it.
 
     A copy scores ``min_similarity`` of what the item scores against itself. The score of
     ``enough_words`` matching words always suffices, and less than that of ``least_words`` only if
@@ -125,7 +126,7 @@ def _index(items: pa.Table, texts: DataFrame, rules: Rules) -> _Index:
             continue
         for start in [*range(first, last - size, PART_WORDS // 2), last - size]:
             own = bits[start : start + size - rules.seed_words + 1]
-            offsets = np.flatnonzero(own >= min(rules.seed_bits, np.median(own)) - 1e-6)
+            offsets = np.flatnonzero(own >= min(rules.seed_bits, np.median(own) - _SLACK_BITS))
             postings.append(np.column_stack(np.broadcast_arrays(len(parts), offsets, size)))
             parts.append((item_id, int(start), int(size)))
     postings = np.concatenate(postings)

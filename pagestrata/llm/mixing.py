@@ -80,7 +80,10 @@ def _rake_locally(cells: DataFrame, targets: list[Target], budget: float) -> Dat
         before = np.minimum(weights, 1)
         for codes, wanted in margins:
             reached = np.bincount(codes, tokens * np.minimum(weights, 1))
-            factors = wanted / np.where(reached > 0, reached, np.inf)
+            free = np.bincount(codes, tokens * weights * (weights < 1))
+            # Only cells that are not yet taken whole can add tokens.
+            scalable = np.where((wanted > reached) & (free > 0), free, reached)
+            factors = 1 + (wanted - reached) / np.where(scalable > 0, scalable, np.inf)
             weights = np.minimum(weights * factors[codes], _MAX_WEIGHT)
         if np.abs(np.minimum(weights, 1) - before).max() <= TOLERANCE:
             break
@@ -115,16 +118,21 @@ def _rake_by_joins(
     ]
     probability = F.least("weight", F.lit(1.0))
     largest_move = F.max(F.abs(probability - F.col("before")))
+    lacking = F.sum("wanted") - F.sum("reached")
+    scalable = F.coalesce(F.when(lacking > 0, F.nullifzero(F.sum("free"))), F.sum("reached"))
+    factor = 1 + F.zeroifnull(F.try_divide(lacking, scalable))
     cells = cells.withColumn("weight", F.lit(1.0))
     for _ in range(MAX_SWEEPS):
         cells = cells.withColumn("before", probability)
         for place, wanted in enumerate(margins):
             value = F.col("cell")[place]
-            reached = cells.select(value.alias("value"), (probability * cells["tokens"]).alias("n"))
+            reached = probability * F.col("tokens")
+            free = F.when(F.col("weight") < 1, reached)
             factors = (
-                reached.unionByName(wanted, allowMissingColumns=True)
+                cells.select(value.alias("value"), reached.alias("reached"), free.alias("free"))
+                .unionByName(wanted, allowMissingColumns=True)
                 .groupBy("value")
-                .agg(F.zeroifnull(F.try_divide(F.sum("wanted"), F.sum("n"))).alias("factor"))
+                .agg(factor.alias("factor"))
             )
             # Joined as a table, so that Spark can split the cells of a value that has very many.
             scaled = cells.join(scratch_table(factors, folder), value.eqNullSafe(F.col("value")))
