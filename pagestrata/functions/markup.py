@@ -6,6 +6,7 @@ commas. Pages of a site nest alike, so what a tag does in a given place is worke
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from html import unescape
@@ -23,6 +24,9 @@ _TOKEN = re.compile(
     r"|[a-z].*|[!?/][^>]*>?)",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+# In SVG and MathML a tag may close itself, also one that would otherwise begin raw text.
+_FOREIGN = re.compile(r"<(svg|math)[\s>].*?(?:</\1|\Z)", re.DOTALL | re.IGNORECASE)
+_CLOSED_RAW_TAG = re.compile(r"<(title|style|script)(?:\s[^<>]*)?/>", re.IGNORECASE)
 _NAME = re.compile(r"/?[^\s/>]+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
@@ -38,6 +42,8 @@ _BLOCKS = frozenset(
 )
 _TABLE_PARTS = frozenset({"tbody", "tfoot", "thead", "tr", "td", "th"})
 _LISTS = {"menu", "ol", "ul", "table"}
+# Elements whose content is no part of the page.
+_INERT = ("iframe", "template")
 # Per tag, the open elements that it ends, and the containers that shield them from it.
 _ENDS = {
     **dict.fromkeys(_BLOCKS, ({"p"}, _BLOCKS | {"button"})),
@@ -49,9 +55,8 @@ _ENDS = {
     "li": ({"li", "p"}, _LISTS),
     "/li": ({"li"}, _LISTS),
     "a": ({"a"}, _BLOCKS),
+    **{f"/{name}": ({name}, ()) for name in _INERT},
 }
-# One tag ends at most as many unclosed elements as a browser nests.
-_MAX_UNCLOSED = 512
 _CACHED_TAGS = 1 << 15
 
 
@@ -76,6 +81,27 @@ def _visible_text(pieces: Iterable[str]) -> str:
     return re.sub("   *", " ", text).strip(" ")
 
 
+class _Ancestry:
+    """One element's ancestors by name. Moving on to another costs the steps between the two."""
+
+    def __init__(self):
+        self._path, self._by_name = [], defaultdict(list)
+
+    def innermost(self, element: "_Element", names: Iterable[str]) -> "_Element | None":
+        """Find the nearest one of these names among the element and its ancestors."""
+        path, entered = self._path, []
+        while (depth := element.depth) and (depth > len(path) or path[depth - 1] is not element):
+            entered.append(element)
+            element = element.parent
+        while len(path) > depth:
+            self._by_name[path.pop().name].pop()
+        for element in reversed(entered):
+            path.append(element)
+            self._by_name[element.name].append(element)
+        nearest = (named[-1] for named in map(self._by_name.get, names) if named)
+        return max(nearest, key=lambda found: found.depth, default=None)
+
+
 class _Element(dict):
     """An open element with its ancestors. It remembers what each tag met inside it leads to.
 
@@ -83,38 +109,40 @@ class _Element(dict):
     selector steps that it matched. Steps are bits, ``armed`` once the steps before them matched.
     """
 
-    __slots__ = ("name", "parent", "depth", "armed", "inherited", "visible")
-
-    def __init__(self, name: str, parent, armed: int, inherited: int, visible: bool):
-        self.name, self.parent, self.depth = name, parent, 0 if parent is None else parent.depth + 1
-        self.armed, self.inherited, self.visible = armed, inherited, visible
-
-    def __missing__(self, tag: tuple[str, int, bool]) -> tuple["_Element", int, int]:
-        name, fits, hidden = tag
-        outer = self._left_open_by(tag)
+    __slots__ = ("name", "parent", "depth", "armed", "inherited", "visible", "foreign", "ancestry")
+
+    def __init__(self, name: str = "", parent=None, matched: int = 0, hidden: bool = False):
+        self.name, self.parent = name, parent
+        if parent is None:
+            self.depth = self.armed = self.inherited = 0
+            self.visible, self.foreign, self.ancestry = True, False, _Ancestry()
+            return
+        self.depth, self.inherited = parent.depth + 1, parent.inherited
+        self.armed = 0 if name in _INERT else parent.armed & parent.inherited | matched << 1
+        self.visible = parent.visible and not hidden and name not in _INERT
+        self.foreign, self.ancestry = parent.foreign or name in ("svg", "math"), parent.ancestry
+
+    def __missing__(self, tag: tuple[str, int, bool, bool]) -> tuple["_Element", int, int]:
+        name, fits, hidden, closes_itself = tag
+        outer = self._left_open_by(name)
         matched = outer.armed & fits
         if name[0] == "/" or name in _VOID:
             self[tag] = outer, outer.depth, matched
         elif outer is not self:
             self[tag] = outer[tag]
         else:
-            armed = self.armed & self.inherited | matched << 1
-            inner = _Element(name, self, armed, self.inherited, self.visible and not hidden)
-            self[tag] = inner, self.depth, matched
+            inner = _Element(name, self, matched, hidden)
+            self[tag] = self if closes_itself and inner.foreign else inner, self.depth, matched
         return self[tag]
 
-    def _left_open_by(self, tag: tuple[str, int, bool]) -> "_Element":
-        """Step out of the innermost element that the tag ends, unless a shield comes first."""
-        name, element = tag[0], self
+    def _left_open_by(self, name: str) -> "_Element":
+        """Step out of the innermost element that a tag ends, unless a shield comes first."""
         ended, shields = _ENDS.get(name, ({name[1:]} if name[0] == "/" else (), _BLOCKS))
-        for _ in range(min(self.depth, _MAX_UNCLOSED) if ended else 0):
-            if element.name in ended:
-                return element.parent
-            known_to_end_nothing = tag in element and element[tag][1] == element.depth
-            if element.name in shields or known_to_end_nothing:
-                break
-            element = element.parent
-        return self
+        target = self.ancestry.innermost(self, ended) if ended else None
+        if target is None:
+            return self
+        shield = self.ancestry.innermost(self, (*shields, *_INERT))
+        return self if shield is not None and shield.depth > target.depth else target.parent
 
 
 class Page:
@@ -150,7 +178,7 @@ class Matcher:
 
     def __init__(self, selectors: Sequence[str]):
         self._steps: list[set[str]] = []
-        self._root = _Element("", None, armed=0, inherited=0, visible=True)
+        self._root = _Element()
         self._goals = {paths: sum(map(self._add_path, paths.split(","))) for paths in selectors}
         words = {trait[1:] for step in self._steps for trait in step if trait[0] in "#."}
         # A tag without any of these needs no look at its attributes.
@@ -169,26 +197,29 @@ class Matcher:
             self._root.inherited |= 0 if child_only else bit
         return bit
 
-    def _tag(self, name: str, traits: Iterable[str] = (), hidden: bool = False) -> tuple:
+    def _tag(self, name: str, closed: bool, traits: Iterable[str] = (), hidden=False) -> tuple:
         traits = {"*", name, *traits} if name[0] != "/" else set()
-        return name, sum(1 << i for i, step in enumerate(self._steps) if step <= traits), hidden
+        fits = sum(1 << i for i, step in enumerate(self._steps) if step <= traits)
+        return name, fits, hidden, closed
 
-    def _parse_tag(self, tag: str | None) -> tuple[str, int, bool]:
-        """Reduce a tag to its name, the steps that it fits and whether it hides.
+    def _parse_tag(self, tag: str | None) -> tuple[str, int, bool, bool]:
+        """Reduce a tag to its name, the steps that it fits, and whether it hides or closes itself.
 
         A comment or script counts as an end tag that ends nothing.
         """
         lowered = (tag or "/!").lower()
-        name = _NAME.match(lowered)[0]
+        name, closed = _NAME.match(lowered)[0], lowered.endswith("/")
         if not self._watched.search(lowered):
-            return self._plain_tag(name)
+            return self._plain_tag(name, closed)
         values = _attributes(tag)
         classes = ("." + word for word in re.split("[ \t\n\f\r]", values.get("class", "")))
         hidden = bool(_HIDDEN.search(values.get("style", "")))
-        return self._tag(name, ["#" + values.get("id", ""), *classes], hidden)
+        return self._tag(name, closed, ["#" + values.get("id", ""), *classes], hidden)
 
     def scan(self, html: str) -> tuple[Page, dict[str, list[int]]]:
         """Return a page and the elements that match each selector, in document order."""
+        if "/>" in html and _CLOSED_RAW_TAG.search(html):
+            html = _FOREIGN.sub(lambda part: _CLOSED_RAW_TAG.sub(r"<\1></\1>", part[0]), html)
         parts = _TOKEN.split(html)
         tags, literals, texts = parts[1::3], parts[2::3], parts[3::3]
         for position in compress(count(), literals):
