@@ -37,7 +37,8 @@ from pagestrata.operators.costly import spread
 WINDOW_WORDS = 35
 
 # How a name was seen: once, several times with one fingerprint, or with different fingerprints.
-_ONCE, _ALIKE, _VARIED = range(3)
+# They are bits: a stretch with an equal one in its batch stays proven if other batches differ.
+_ONCE, _ALIKE, _VARIED = 0, 1, 2
 _SIGHTINGS = "name long, print long, doc_id long, first int, windows int, salt int, seen int"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -92,7 +93,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
 def _hit_spans(docs: pa.RecordBatch, words: Words, seen: int, extra: int) -> tuple[np.ndarray, ...]:
     """Merge each text's hits of one kind, lengthened by ``extra``, into text, first and size."""
     hits = docs["hits"].flatten()
-    chosen = hits.field("seen").to_numpy() == seen
+    chosen = hits.field("seen").to_numpy() & seen > 0
     texts = docs["hits"].value_parent_indices().to_numpy()[chosen]
     # One free place after each text keeps the spans of neighbouring texts from touching.
     origins = words.bounds + np.arange(len(words.bounds))
@@ -157,8 +158,9 @@ def _shared(docs: DataFrame, sight: partial) -> DataFrame:
     same = Window.partitionBy("name", "salt")
     varied = F.min("print").over(same) != F.max("print").over(same)
     across_batches = F.when(varied, _VARIED).when(F.count("*").over(same) > 1, _ALIKE)
+    overall = F.greatest(F.max("seen").over(same), across_batches)
     return (
-        sightings.withColumn("seen", F.greatest(F.max("seen").over(same), across_batches))
+        sightings.withColumn("seen", overall.bitwiseOR(F.col("seen")))
         .where(F.col("seen") != _ONCE)
         .repartition("doc_id")
         .groupBy("doc_id")

@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 from pagestrata.llm.recompression import window_anchors
 from pagestrata.llm.substrings import remove_repeats
 from pagestrata.llm.words import run_starts, scramble
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 
 
 def assert_like_brute_force(spark, texts, width):
@@ -67,6 +75,12 @@ def test_chance_repeats_over_a_tiny_vocabulary_in_many_batches(spark, letters, w
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_copies_in_one_batch_stay_repeats_when_an_edited_copy_is_in_another(spark):
+    originals = [prose(seed, 120) for seed in range(40)]
+    texts = originals * 2 + [edited(text, 1, 3) for text in originals]
+    assert_like_brute_force(spark, texts, 35)
+
+
 def test_repeated_and_missing_ids(spark):
     text = prose(1, 50)
     rows = [{"doc_id": 1, "text": text}] * 2 + [{"doc_id": 1, "text": ""}, {"text": text}]
