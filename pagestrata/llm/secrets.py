@@ -50,8 +50,6 @@ RULES = (
     Rule("url_password", r"://[^\s/:@]++:[^\s/:@]{4,}+@"),
 )
 
-_NO_SPANS = "cast(array() as array<struct<start: long, rule: int, kind: string, end: long>>)"
-
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
@@ -68,30 +66,28 @@ def _running_totals(numbers: Column, count: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(count)) - 1), numbers, add_earlier)
 
 
-def _spans(rule: Rule, number: int) -> Column:
-    """Locate a rule's matches by adding up their lengths and those of the gaps between them."""
-
-    def extracted(group: int) -> Column:
-        return F.regexp_extract_all("text", F.lit(rule.pattern), group)
+def _spans(rules: Sequence[Rule], number: Column) -> Column:
+    """Locate one rule's matches by adding up their lengths and those of the gaps between them."""
+    kind, pattern, min_length, group = (F.lit(list(field))[number] for field in zip(*rules))
 
     def span(match: Column) -> Column:
         return F.struct(
             (match["end"] - F.length(match["text"])).alias("start"),
-            F.lit(number).alias("rule"),
-            F.lit(rule.kind).alias("kind"),
+            number.alias("rule"),
+            kind.alias("kind"),
             match["end"].alias("end"),
         )
 
     def located(texts: Column) -> Column:
-        gaps = F.slice(F.split("text", rule.pattern), 1, F.size(texts))
+        gaps = F.slice(F.split("text", pattern), 1, F.size(texts))
         steps = F.zip_with(gaps, texts, lambda gap, text: F.length(gap) + F.length(text))
         ends = _running_totals(steps.cast("array<long>"), F.size(texts))
-        matches = F.arrays_zip(texts, extracted(rule.group) if rule.group else texts, ends)
+        matches = F.arrays_zip(texts, F.regexp_extract_all("text", pattern, group), ends)
         matches = matches.cast("array<struct<text: string, value: string, end: long>>")
-        valid = F.filter(matches, lambda match: F.length(match["value"]) >= rule.min_length)
+        valid = F.filter(matches, lambda match: F.length(match["value"]) >= min_length)
         return F.when(F.size(texts) > 0, F.transform(valid, span))
 
-    return _let(extracted(0), located)
+    return _let(F.regexp_extract_all("text", pattern, 0), located)
 
 
 def candidates(index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -126,14 +122,13 @@ def find_secrets(
     """
     # As a table the candidates have a known size, and Spark broadcasts them only if they are few.
     listed = scratch_table(candidates(trigram_index(docs) if index is None else index, rules))
-    found = []
-    for number, rule in enumerate(rules):
-        spans = _spans(rule, number)
-        if trigram_query(rule.pattern) != EVERYTHING:
-            spans = F.when(F.isnull("doc_id") | F.array_contains("rules", number), spans)
-        found.append(F.coalesce(spans, F.expr(_NO_SPANS)))
+    every = F.lit(list(range(len(rules))))
+    unindexed = [n for n, rule in enumerate(rules) if trigram_query(rule.pattern) == EVERYTHING]
+    selected = F.concat(F.lit(unindexed).cast("array<int>"), F.coalesce("rules", F.array()))
+    numbers = F.when(F.isnull("doc_id"), every).otherwise(selected)
+    found = F.flatten(F.array_compact(F.transform(numbers, lambda number: _spans(rules, number))))
     spans = F.transform(
-        F.sort_array(F.concat(F.expr(_NO_SPANS), *found)),
+        F.sort_array(found),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
     texts = docs.select("doc_id", "text").join(listed, "doc_id", "left")
