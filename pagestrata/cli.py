@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -15,13 +16,14 @@ from pagestrata.operators.harvest import DEFAULT_TARGET
 from pagestrata.plans.clustering import cluster_json_lines
 from pagestrata.plans.collection import collect_articles
 from pagestrata.plans.experiment_suite import EXPERIMENTS, run_experiment_suite
+from pagestrata.plans.processing_experiments import PARTITION_COUNTS
 from pagestrata.session import session_builder
 from pagestrata.sources.exports import write_parquet
 from pagestrata.sources.reports import logger
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
-    collect_articles(spark, args.data, args.out, args.target_count, args.upsert, args.list_files)
+    collect_articles(spark, args.data, args.out, args.target_count, args.upsert)
     return 0
 
 
@@ -34,19 +36,49 @@ def _cluster(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _experiments(spark: SparkSession, args: argparse.Namespace) -> int:
-    outcomes = run_experiment_suite(spark, args.data, args.out, args.only)
+    outcomes = run_experiment_suite(spark, args.data, args.out, args.only, args.partitions)
     outcomes.drop("report_json").show()
     return 0 if outcomes.where("status = 'failed'").isEmpty() else 1
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    job = jobs()[args.job]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
-    rows = write_parquet(job(spark, args.data, **options), f"{args.out}/{args.job}")
-    logger.info("%s: %d rows", args.job, rows)
+def _save_result(spark: SparkSession, args: argparse.Namespace, name: str, **options) -> int:
+    job = jobs()[name]
+    accepted = list(inspect.signature(job).parameters)[2:]
+    if unknown := set(options) - set(accepted):
+        raise SystemExit(f"{name} has no parameter {', '.join(sorted(unknown))}; it has {accepted}")
+    if "out_dir" in accepted:
+        options["out_dir"] = args.out
+    rows = write_parquet(job(spark, args.data, **options), f"{args.out}/{name}")
+    logger.info("%s: %d rows", name, rows)
     return 0
 
 
+def _harvest(spark: SparkSession, args: argparse.Namespace) -> int:
+    options = {"start_urls": args.urls, "target_count": args.target_count}
+    return _save_result(spark, args, "harvest_from_start_urls", **options)
+
+
+def _scrape(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _save_result(spark, args, "scrape_link_files", path=args.path)
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _save_result(spark, args, "fit_save_and_assign", model_name=args.name, ks=args.k)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _save_result(spark, args, args.job, **dict(args.set))
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    """Read NAME=VALUE; a value that is not JSON is a plain string."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pagestrata", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -63,7 +95,17 @@ def _parser() -> argparse.ArgumentParser:
     collect = command("collect", _collect, "harvest, scrape, store and export articles")
     collect.add_argument("--target-count", type=int, default=DEFAULT_TARGET, metavar="LINKS")
     collect.add_argument("--append", dest="upsert", action="store_false", help="do not upsert")
-    collect.add_argument("--list-files", action="store_true", help="one file per link list")
+
+    harvest = command("harvest", _harvest, "harvest article links from start urls")
+    harvest.add_argument("urls", nargs="+", help="listing pages to start from, in order")
+    harvest.add_argument("--target-count", type=int, metavar="LINKS", help="over all starts")
+
+    scrape = command("scrape", _scrape, "scrape the articles that link files list")
+    scrape.add_argument("path", help="a JSON link list or a folder of them")
+
+    fit = command("fit", _fit, "fit and save a model, and assign articles by it")
+    fit.add_argument("name", help="the name to save the model under")
+    fit.add_argument("--k", type=int, nargs="+", default=K_RANGE, help="one or more values to try")
 
     cluster = command("cluster", _cluster, "cluster exported articles", reads_tables=False)
     cluster.add_argument("files", nargs="+", help="JSON lines files, folders or exports")
@@ -74,10 +116,12 @@ def _parser() -> argparse.ArgumentParser:
 
     experiments = command("experiments", _experiments, "run all experiments or the chosen ones")
     experiments.add_argument("--only", type=int, nargs="+", choices=EXPERIMENTS)
+    experiments.add_argument("--partitions", type=int, nargs="+", default=PARTITION_COUNTS)
     experiments.set_defaults(only=EXPERIMENTS)
 
     run = command("run", _run, "run one job and write its result as Parquet")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name that 'list' shows")
+    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
     return parser
 
 

@@ -1,55 +1,44 @@
 """A scaler and a K-means model per group, for any number of groups of any size.
 
-The models are rows of a DataFrame. Each iteration joins them to the points and aggregates by
-cluster, so a group that holds most of the rows is worked on by all tasks.
+The models are rows of a DataFrame. Each pass joins them to the points and aggregates, so a group
+that holds most of the rows is worked on by all tasks.
 """
 
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.clustering.lloyd import MAX_ITERATIONS
-from pagestrata.clustering.points import as_block
-from pagestrata.clustering.starts import Sample, drawn_rows
+from pagestrata.clustering.lloyd import MAX_ITERATIONS, TOLERANCE
 from pagestrata.functions.draws import uniform_draw
 from pagestrata.functions.vectors import index_of_least, mean_vector, squared_distances
 from pagestrata.operators.keyed import salted_join
 from pagestrata.operators.statistics import deviation
-from pagestrata.workspace import cached, checkpoint, checkpoint_counting, observed, scratch_table
+from pagestrata.workspace import cached, scratch_folder, scratch_table, table_counting
 
 # The most models that are sent to every executor; more are joined by a salted shuffle.
 BROADCAST_MODELS = 100_000
-TOLERANCE = 1e-2
 
-_MODEL = "group string, weights array<double>, centres array<array<double>>"
 
+def _drawn(rate: Column, number: int) -> Column:
+    """Aggregate to one vector, drawn in proportion to ``rate``; null if that is 0 throughout."""
+    waiting_time = F.try_divide(-F.log1p(-uniform_draw("row_hash", f"centre {number}")), rate)
+    return F.min_by("features", waiting_time)
 
-def _scalers(points: DataFrame, width: int) -> DataFrame:
+
+def _with_first_centre(points: DataFrame, width: int) -> DataFrame:
     values = [f"features[{i}]" for i in range(width)]
     weights = (F.zeroifnull(F.try_divide(F.lit(1), deviation(value))) for value in values)
     return points.groupBy("group").agg(
-        F.count("*").alias("n"),
-        mean_vector(width).alias("mean"),
-        F.array(*weights).alias("weights"),
+        F.array(*weights).alias("weights"), F.array(_drawn(F.lit(1), 0)).alias("centres")
     )
 
 
-def _starts(scaled_points: DataFrame, k: int, width: int) -> DataFrame:
-    """Start each group from its own weighted sample, whose size does not grow with the group."""
-
-    def start(drawn: pa.Table) -> pa.Table:
-        drawn = drawn.sort_by("draw")
-        [model] = drawn.select(["group", "weights"]).slice(length=1).to_pylist()
-        block = as_block(drawn["features"].combine_chunks())
-        sample = Sample(block, 1 / drawn["chance"].to_numpy(), model["weights"])
-        return pa.Table.from_pylist([{**model, "centres": sample.centres(k).tolist()}])
-
-    distance = squared_distances(["mean"], "weights", width)[0]
-    total_distance = (F.col("n") - 1) * F.size(F.array_remove("weights", 0.0))
-    drawn = drawn_rows(scaled_points, distance, F.col("n"), total_distance)
-    return drawn.drop("n", "mean").groupBy("group").applyInArrow(start, _MODEL)
+def _with_next_centre(models: DataFrame, assigned: DataFrame, number: int) -> DataFrame:
+    """Take a k-means++ step on all rows; a group gets no centre if every vector already is one."""
+    drawn = assigned.groupBy("group").agg(_drawn(F.array_min("distances"), number).alias("drawn"))
+    centres = F.array_compact(F.array_append("centres", F.col("drawn")))
+    return models.join(drawn, "group").select("group", "weights", centres.alias("centres"))
 
 
 def _assigned(modelled_points: DataFrame, k: int, width: int) -> DataFrame:
@@ -58,45 +47,48 @@ def _assigned(modelled_points: DataFrame, k: int, width: int) -> DataFrame:
     return measured.withColumn("cluster", index_of_least("distances"))
 
 
-def _moved(models: DataFrame, assigned: DataFrame, width: int) -> DataFrame:
+def _moved(assigned: DataFrame, width: int, tolerance: float) -> DataFrame:
     """Move centres to their clusters' means, and tell which models have ``settled``."""
-    clusters = assigned.groupBy("group", "cluster").agg(
-        mean_vector(width).alias("features"), F.avg(F.array_min("distances")).alias("variance")
-    )
+    model = ["group", "weights", "centres"]
+    clusters = assigned.groupBy(*model, "cluster").agg(mean_vector(width).alias("features"))
     move = squared_distances(["centres[cluster]"], "weights", width)[0]
-    groups = clusters.join(models, "group").groupBy("group", "weights", "centres")
-    outcome = groups.agg(
+    outcome = clusters.groupBy(*model).agg(
         F.map_from_entries(F.collect_list(F.struct("cluster", "features"))).alias("means"),
-        F.bool_and(move <= TOLERANCE * F.col("variance") / width).alias("settled"),
+        F.bool_and(move <= tolerance**2).alias("settled"),
     )
     centres = F.transform("centres", lambda old, j: F.coalesce(F.col("means")[j], old))
     return outcome.select("group", "weights", centres.alias("centres"), "settled")
 
 
-def cluster_per_group(rows: DataFrame, key: str, group: str, k: int, width: int) -> DataFrame:
+def cluster_per_group(
+    rows: DataFrame, key: str, group: str, k: int, width: int, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Cluster each group in its own standardised space, giving ``key``, ``group`` and cluster.
 
-    ``group`` is a text column; rows in which it is null are left out.
+    ``group`` is a text column; rows in which it is null are left out. A group has k centres, or as
+    many as it has distinct vectors.
     """
     rows = rows.select(F.col(key).alias("key"), F.col(group).alias("group"), "features")
-    rows = rows.where(F.isnotnull("group")).withColumn("draw", uniform_draw("key", "start"))
-    with cached(rows.drop("key")) as points:
-        scalers, counted = checkpoint_counting(_scalers(points, width), groups=F.count("*"))
-
-        def attach(to: DataFrame, per_group: DataFrame) -> DataFrame:
-            if counted["groups"] <= BROADCAST_MODELS:
-                return to.join(F.broadcast(per_group), "group")
-            return salted_join(to, per_group, ["group"], "draw", "inner")
-
-        moving, settled = checkpoint(_starts(attach(points, scalers), k, width)), []
+    rows = rows.where(F.isnotnull("group")).withColumn("row_hash", F.xxhash64("key"))
+    with cached(rows.drop("key")) as points, scratch_folder(rows.sparkSession) as folder:
+        moving, counted = table_counting(_with_first_centre(points, width), folder, n=F.count("*"))
+
+        def assigned(to: DataFrame, models: DataFrame) -> DataFrame:
+            if counted["n"] <= BROADCAST_MODELS:
+                return _assigned(to.join(F.broadcast(models), "group"), k, width)
+            return _assigned(salted_join(to, models, ["group"], "row_hash", "inner"), k, width)
+
+        for number in range(1, k):
+            grown = _with_next_centre(moving, assigned(points, moving), number)
+            moving = scratch_table(grown, folder)
+        settled = []
         for _ in range(MAX_ITERATIONS):
-            moved = _moved(moving, _assigned(attach(points, moving), k, width), width)
-            moved, left = observed(moved, moving=F.count_if(~F.col("settled")))
-            moved = scratch_table(moved)
+            moved = _moved(assigned(points, moving), width, tolerance)
+            moved, left = table_counting(moved, folder, moving=F.count_if(~F.col("settled")))
             settled.append(moved.where("settled").drop("settled"))
             moving = moved.where("NOT settled").drop("settled")
-            if not left.get["moving"]:
+            if not left["moving"]:
                 break
-    models = reduce(DataFrame.unionByName, settled, moving)
-    assigned = _assigned(attach(rows, models), k, width)
-    return assigned.select(F.col("key").alias(key), F.col("group").alias(group), "cluster")
+        models = scratch_table(reduce(DataFrame.unionByName, settled, moving))
+    clustered = assigned(rows, models)
+    return clustered.select(F.col("key").alias(key), F.col("group").alias(group), "cluster")

@@ -10,9 +10,8 @@ from pagestrata.clustering.points import Points
 from pagestrata.clustering.starts import random_starts
 
 MAX_ITERATIONS = 20
-# A model has settled once no centre's squared move exceeds this share of the variance that an
-# average feature has within its cluster.
-TOLERANCE = 1e-3
+# A model has settled once no centre moves farther than this in the model's own space.
+TOLERANCE = 1e-4
 
 
 def _cluster_sums(block: np.ndarray, model: Model) -> np.ndarray:
@@ -39,7 +38,7 @@ def measure(points: Points, models: Sequence[Model]) -> list[Fit]:
 
 def _barely_moves(fit: Fit, tolerance: float) -> bool:
     moves = (fit.means - fit.model.centres) ** 2 @ fit.model.weights**2
-    return bool(np.all(moves * fit.sizes <= tolerance * fit.errors / len(fit.model.weights)))
+    return bool(np.all(moves <= tolerance**2))
 
 
 def refine(
@@ -65,6 +64,9 @@ def refine(
     return fits
 
 
-def fit_kmeans(points: Points, ks: Sequence[int], weights: np.ndarray) -> list[Fit]:
+def fit_kmeans(
+    points: Points, ks: Sequence[int], weights: np.ndarray, tolerance: float = TOLERANCE
+) -> list[Fit]:
     """Fit a model per k from a seeded random start, with clusters numbered by falling size."""
-    return [fit.largest_first() for fit in refine(points, random_starts(points, weights, ks))]
+    fits = refine(points, random_starts(points, weights, ks), tolerance)
+    return [fit.largest_first() for fit in fits]

@@ -16,8 +16,8 @@ from pagestrata.clustering.model import Fit, Model
 from pagestrata.clustering.points import Points
 from pagestrata.functions.draws import SEED
 from pagestrata.functions.vectors import standardised
+from pagestrata.workspace import cached
 
-# Each running fit caches its own copy of the vectors.
 CONCURRENT_FITS = 4
 
 
@@ -36,5 +36,6 @@ def fit_with_mllib(points: Points, ks: Sequence[int], weights: np.ndarray) -> li
         offsets = np.divide(centres, weights, out=np.zeros_like(centres), where=weights > 0)
         return Model.of(mean + offsets, weights)
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    # Given cached vectors, the fits share them instead of each caching a copy.
+    with cached(scaled), ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         return measure(points, list(pool.map(fit, ks)))

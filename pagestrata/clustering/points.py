@@ -1,17 +1,18 @@
 """Feature vectors kept at hand for many passes."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagestrata.clustering.model import Model
-from pagestrata.functions.draws import SEED, uniform_draw
+from pagestrata.operators.keyed import top_per_key
 from pagestrata.operators.statistics import Scaler
 from pagestrata.schemas import FEATURES
 from pagestrata.workspace import cached
@@ -20,7 +21,7 @@ from pagestrata.workspace import cached
 # enough splits to keep all cores busy without a shuffle.
 MIN_TASK_ROWS = 50_000
 BALANCED_CORE_ROWS = 5_000_000
-# The partial sums of more tasks than this are added up by a shuffle.
+# The partial results of more tasks than this are combined by a shuffle.
 DIRECTLY_SUMMED_TASKS = 256
 
 
@@ -44,9 +45,29 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [as_block(batch["features"]).tobytes()]})
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for packed in batch["block"]:
+            yield np.frombuffer(packed.as_buffer()).reshape(width, -1)
+
+
+def _distinct(block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct points of a block, and a hash of each."""
+    hashes = np.zeros(block.shape[1], np.uint64)
+    for feature in block + 0.0:
+        hashes = hash_array((hashes + 1) ^ feature.view(np.uint64))
+    hashes, first = np.unique(hashes, return_index=True)
+    return block[:, first], hashes
+
+
+def _leaders(entries: Iterable[tuple[tuple, float]], count: int) -> list[tuple[tuple, float]]:
+    """Keep the distinct points with the lowest scores, of (point, score) pairs."""
+    return sorted(dict(entries).items(), key=lambda entry: entry[1])[:count]
+
+
 @dataclass(frozen=True)
 class Points:
-    """Rows of ``features`` and a random ``draw``, their statistics, and their cached blocks.
+    """Rows of ``features``, their statistics, and their cached blocks.
 
     A block holds some thousand vectors as one value, so a pass does no work per row in the JVM.
     """
@@ -62,9 +83,8 @@ class Points:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(shape)
-            for batch in batches:
-                for packed in batch["block"]:
-                    sums += per_block(np.frombuffer(packed.as_buffer()).reshape(width, -1))
+            for block in _unpacked(batches, width):
+                sums += per_block(block)
             yield pa.record_batch({"sums": [sums.ravel()]})
 
         total = np.zeros(math.prod(shape))
@@ -77,21 +97,46 @@ class Points:
                 total += [value for _, value in sorted(slots.collect())]
         return total.reshape(shape)
 
+    def lowest(
+        self, scores: Callable[..., Iterable[np.ndarray]], counts: Sequence[int]
+    ) -> list[np.ndarray]:
+        """Find in one pass, for several scorings, so many distinct points with the lowest scores.
+
+        ``scores`` takes a block and its points' hashes. Infinite scores do not count.
+        """
+        width = len(self.scaler.mean)
+
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = [[] for _ in counts]
+            for block, hashes in map(_distinct, _unpacked(batches, width)):
+                for number, (scored, count) in enumerate(zip(scores(block, hashes), counts)):
+                    low = np.argpartition(scored, min(count, len(scored)) - 1)[:count]
+                    found = [(tuple(block[:, i]), scored[i]) for i in low if scored[i] < np.inf]
+                    best[number] = _leaders(best[number] + found, count)
+            if rows := [(number, *entry) for number, some in enumerate(best) for entry in some]:
+                yield pa.record_batch([*map(pa.array, zip(*rows))], ["scoring", "point", "score"])
+
+        partial = self.blocks.mapInArrow(select, "scoring long, point array<double>, score double")
+        if self.partitions > DIRECTLY_SUMMED_TASKS:
+            partial = partial.groupBy("scoring", "point").agg(F.min("score").alias("score"))
+            partial = top_per_key(partial, "scoring", ["score"], max(counts), "rank")
+        entries = [[] for _ in counts]
+        for row in partial.collect():
+            entries[row.scoring].append((tuple(row.point), row.score))
+        leaders = map(_leaders, entries, counts)
+        return [np.reshape([point for point, _ in some], (-1, width)) for some in leaders]
+
 
 @contextmanager
 def cached_points(
-    rows: DataFrame, key: str | None, width: int = len(FEATURES), partitions: int | None = None
+    rows: DataFrame, width: int = len(FEATURES), partitions: int | None = None
 ) -> Iterator[Points]:
-    """Summarise the rows' vectors and cache them for the duration of a block.
-
-    With a ``key`` that tells the rows apart, random starts do not depend on the data's layout.
-    """
+    """Summarise the rows' vectors and cache them for the duration of a block."""
     scaler = Scaler.fit(rows, width)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if partitions is None and MIN_TASK_ROWS < scaler.n < cores * BALANCED_CORE_ROWS:
         partitions = min(cores, math.ceil(scaler.n / MIN_TASK_ROWS))
-    draw = uniform_draw(key, "start") if key else F.rand(SEED)
-    vectors = rows.select("features", draw.alias("draw"))
-    dealt = vectors.repartition(partitions, "draw") if partitions else vectors
-    with cached(dealt.select("features").mapInArrow(_packed, "block binary")) as blocks:
+    vectors = rows.select("features")
+    dealt = vectors.repartition(partitions) if partitions else vectors
+    with cached(dealt.mapInArrow(_packed, "block binary")) as blocks:
         yield Points(vectors, scaler, blocks, partitions or blocks.rdd.getNumPartitions())

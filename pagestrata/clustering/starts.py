@@ -1,78 +1,90 @@
 """Choosing the centres that K-means starts from.
 
-Random starts come from a small weighted sample in which outliers are over-represented (Bachem,
-Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018). One pass draws it
-for every k and every restart. The sample only places the starts; each iteration uses all points.
+Random starts follow k-means|| (Bahmani et al., "Scalable K-Means++", 2012). Each start draws its
+own candidates from all points, a few per centre and round, the more likely the farther they lie
+from its candidates so far. A last pass weighs the candidates by the points nearest to them, and
+k-means++ picks among them. All starts share these passes.
+
+Draws depend on a point's values, not on its place, so the layout of the rows changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pandas.util import hash_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagestrata.clustering.model import Model, distance_matrix
 from pagestrata.clustering.points import Points
 from pagestrata.functions.draws import SEED
-from pagestrata.operators.costly import with_column_once
 
-SAMPLE_POINTS = 1_000
 ATTEMPTS = 4
-_CANDIDATES = 3
-_SETTLING_STEPS = 15
-
-
-def drawn_rows(rows: DataFrame, distance: Column, n: Column, total_distance: Column) -> DataFrame:
-    """Sample rows by their ``draw``, and add the ``chance`` that each had.
-
-    Half the sample is spent evenly, and half in proportion to squared distance from the mean.
-    """
-    share = 1 / n + F.zeroifnull(F.try_divide(distance, total_distance))
-    chance = F.least(F.lit(1.0), share * (SAMPLE_POINTS / 2))
-    return with_column_once(rows, "chance", chance).where(F.col("draw") < F.col("chance"))
+_CANDIDATES_PER_CENTRE = 2
+_TRIALS_PER_PICK = 3
 
 
 @dataclass(frozen=True)
-class Sample:
+class _Candidates:
     """A block of points, the number of rows that each stands for, and the feature weights."""
 
     block: np.ndarray
     mass: np.ndarray
     weights: np.ndarray
 
-    def centres(self, k: int, seed: int = SEED, attempts: int = ATTEMPTS) -> np.ndarray:
-        """Return the best of a few k-means++ starts; fewer than k if the points run out."""
+    def centres(self, k: int, seed: int, attempts: int) -> np.ndarray:
+        """Return the best of a few k-means++ picks; fewer than k if the points run out."""
         random = np.random.default_rng([seed, k])
-        scattered = [self._scattered(k, random) for _ in range(attempts)]
-        if len(scattered[0]) < k:
-            return scattered[0]
-        candidates = map(self._settled, scattered)
-        return min(candidates, key=lambda centres: self._distances(centres).min(axis=0) @ self.mass)
+        picks = (self._scattered(k, random) for _ in range(attempts))
+        return min(picks, key=lambda centres: self._distances(centres).min(axis=0) @ self.mass)
 
     def _distances(self, centres: np.ndarray) -> np.ndarray:
         return distance_matrix(self.block, centres, self.weights)
 
     def _scattered(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Draw candidates by distance from the centres so far, and keep the one that helps most."""
+        """Draw a few points by distance from the centres so far; keep the one that helps most."""
         centres, gaps, pull = [], np.inf, self.mass
         while len(centres) < k and pull.sum() > 0:
-            candidates = random.choice(self.block.T, _CANDIDATES, p=pull / pull.sum())
-            narrowed = np.minimum(gaps, self._distances(candidates))
+            trials = random.choice(self.block.T, _TRIALS_PER_PICK, p=pull / pull.sum())
+            narrowed = np.minimum(gaps, self._distances(trials))
             best = np.argmin(narrowed @ self.mass)
-            centres.append(candidates[best])
+            centres.append(trials[best])
             gaps, pull = narrowed[best], narrowed[best] * self.mass
         return np.array(centres)
 
-    def _settled(self, centres: np.ndarray) -> np.ndarray:
-        for _ in range(_SETTLING_STEPS):
-            members = np.eye(len(centres))[:, self._distances(centres).argmin(axis=0)] * self.mass
-            sizes = members.sum(axis=1, keepdims=True)
-            means = np.divide(members @ self.block.T, sizes, out=centres.copy(), where=sizes > 0)
-            if np.array_equal(means, centres):
-                break
-            centres = means
-        return centres
+
+def _draw(
+    points: Points, weights: np.ndarray, draws: Sequence[tuple[int, int, np.ndarray | None]]
+) -> list[np.ndarray]:
+    """Draw candidates for each (k, seed, known points), by distance from those or else evenly."""
+
+    def waiting_times(block: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]:
+        for k, seed, known in draws:
+            entropy = [k, seed, 0 if known is None else len(known)]
+            salt = np.random.SeedSequence(entropy).generate_state(1, np.uint64)
+            times = -np.log(((hash_array(hashes ^ salt) >> 12) + 0.5) / (1 << 52))
+            rates = 1.0 if known is None else distance_matrix(block, known, weights).min(axis=0)
+            yield np.divide(times, rates, out=np.full_like(times, np.inf), where=rates > 0)
+
+    return points.lowest(waiting_times, [_CANDIDATES_PER_CENTRE * k for k, _, _ in draws])
+
+
+def _weigh(points: Points, models: Sequence[Model]) -> list[_Candidates]:
+    """Let each candidate stand for the points nearest to it, at their mean."""
+
+    def counts_and_sums(block: np.ndarray, model: Model) -> np.ndarray:
+        members = (model.nearest(block) == np.arange(len(model.centres))[:, None]).astype(float)
+        return np.column_stack([members.sum(axis=1), members @ block.T])
+
+    ends = np.cumsum([len(model.centres) for model in models])
+    totals = points.total(
+        lambda block: np.vstack([counts_and_sums(block, model) for model in models]),
+        ends[-1],
+        1 + len(points.scaler.mean),
+    )
+    used = (table[table[:, 0] > 0].T for table in np.split(totals, ends[:-1]))
+    return [_Candidates(table[1:] / table[0], table[0], models[0].weights) for table in used]
 
 
 def random_starts(
@@ -83,18 +95,17 @@ def random_starts(
     attempts: int = ATTEMPTS,
 ) -> list[Model]:
     """Give a start per k and seed. It has fewer centres only if there are fewer distinct points."""
-    scaler = points.scaler
-    if not scaler.n:
-        return [Model.of([], weights)] * (len(ks) * len(seeds))
-    total_distance = float((scaler.n - 1) * np.sum((scaler.stddev * weights) ** 2))
-    distance = Model.of([scaler.mean], weights).distances()[0]
-    drawn = drawn_rows(points.rows, distance, F.lit(scaler.n), F.lit(total_distance))
-    features, _, chances = zip(*drawn.orderBy("draw").take(2 * SAMPLE_POINTS))
-    sample = Sample(np.ascontiguousarray(np.transpose(features)), 1 / np.array(chances), weights)
+    starts = [(k, seed) for k in ks for seed in seeds]
+    if not points.scaler.n:
+        return [Model.of([], weights)] * len(starts)
+    mean = points.scaler.mean[None]
+    first = _draw(points, weights, [(*start, known) for start in starts for known in (None, mean)])
+    first = [np.vstack(pair) for pair in zip(first[::2], first[1::2])]
+    second = _draw(points, weights, [(*start, known) for start, known in zip(starts, first)])
+    drawn = [Model.of(np.vstack(pair), weights) for pair in zip(first, second)]
     return [
-        add_farthest(points.rows, Model.of(sample.centres(k, seed, attempts), weights), k, "draw")
-        for k in ks
-        for seed in seeds
+        Model.of(candidates.centres(k, seed, attempts), weights)
+        for (k, seed), candidates in zip(starts, _weigh(points, drawn))
     ]
 
 

@@ -6,24 +6,22 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.workspace import checkpoint_counting, observed, scratch_table
+from pagestrata.workspace import scratch_folder, scratch_table, table_counting
 
 # A table of jumps that takes no more memory than this is sent to every executor.
 BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
 
 
-def _stored(jumps: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a table of jumps and count them.
+def _stored(jumps: DataFrame, folder: str) -> DataFrame:
+    """Compute a table of jumps.
 
     A large one is joined by plain shuffles, so adaptive execution splits a page in which very many
     chains merge.
     """
     size = F.octet_length("from_url") + F.octet_length("page_url") + _ROW_OVERHEAD_BYTES
-    jumps, observation = observed(jumps, rows=F.count("*"), size=F.zeroifnull(F.sum(size)))
-    jumps, counted = scratch_table(jumps), observation.get
-    strategy = "broadcast" if counted["size"] <= BROADCAST_BYTES else "merge"
-    return jumps.hint(strategy), counted["rows"]
+    jumps, counted = table_counting(jumps, folder, size=F.zeroifnull(F.sum(size)))
+    return jumps.hint("broadcast" if counted["size"] <= BROADCAST_BYTES else "merge")
 
 
 def _advance(rows: DataFrame, jumps: DataFrame) -> DataFrame:
@@ -42,37 +40,35 @@ def _longer_walks(walks: DataFrame, jumps: DataFrame, length: int) -> DataFrame:
     for _ in range(3):
         stretches.append(_advance(stretches[-1], jumps).withColumn("hop", F.col("hop") + length))
     visits = reduce(DataFrame.unionByName, stretches)
-    return visits.groupBy("start_url", "page_url").agg(F.min("hop").alias("hop"))
+    return visits.groupBy(*visits.drop("hop").columns).agg(F.min("hop").alias("hop"))
 
 
 def walk_chains(
     starts: DataFrame,
     steps: DataFrame,
-    satisfied: Callable[[DataFrame], DataFrame] | None = None,
+    visit: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
-    """List the urls reached from each distinct ``start_url``, as (start_url, page_url, hop).
+    """Give each distinct row of ``starts`` every ``page_url`` that it reaches, and its ``hop``.
 
     ``steps`` maps a ``page_url`` to its ``next_url``. A walk ends on a url without a step, or
     before a revisit. Each pass makes the walks four times as long, so a chain of a million pages
     takes ten passes.
 
-    ``satisfied`` may pick, from the walks so far, starts that need go no further. It is asked only
-    when the open walks together outgrow the table of steps, since walking on is cheaper until then.
+    ``visit`` is shown the new rows of each pass and their number, beginning with the starts
+    themselves. It returns each ``start_url`` that need go no further.
     """
-    jumps, step_count = _stored(steps.select("page_url", "next_url").toDF("from_url", "page_url"))
-    walks = starts.select("start_url").distinct()
-    walks = walks.withColumns({"page_url": F.col("start_url"), "hop": F.lit(0)})
-    length, ended = 1, []
-    while True:
-        at_tip = F.col("hop") == 4 * length - 1
-        longer = _longer_walks(walks, jumps, length)
-        walks, counted = checkpoint_counting(longer, open=F.count_if(at_tip))
-        length *= 4
-        if satisfied and counted["open"] * length > step_count:
-            wanting = walks.where(at_tip).join(satisfied(walks), "start_url", "left_anti")
-            wanting, counted = checkpoint_counting(wanting.select("start_url"), open=F.count("*"))
-            ended.append(walks.join(wanting, "start_url", "left_anti"))
-            walks = walks.join(wanting, "start_url", "left_semi")
-        if not counted["open"]:
-            return reduce(DataFrame.unionByName, ended, walks)
-        jumps, _ = _stored(_longer_jumps(jumps))
+    walks = starts.distinct().withColumns({"page_url": F.col("start_url"), "hop": F.lit(0)})
+    jumps = steps.select("page_url", "next_url").toDF("from_url", "page_url")
+    length, passes = 1, []
+    with scratch_folder(starts.sparkSession) as folder:
+        while True:
+            new, at_tip = F.col("hop") >= length // 4, F.col("hop") == length - 1
+            counters = {"new": F.count_if(new), "open": F.count_if(at_tip)}
+            walks, counted = table_counting(walks, folder, **counters)
+            passes.append(walks.where(new))
+            if visit:
+                walks = walks.join(visit(passes[-1], counted["new"]), "start_url", "left_anti")
+            if not counted["open"]:
+                return scratch_table(reduce(DataFrame.unionByName, passes))
+            jumps = _stored(jumps if length == 1 else _longer_jumps(jumps), folder)
+            walks, length = _longer_walks(walks, jumps, length), 4 * length

@@ -1,12 +1,14 @@
 """Harvesting article links from paginated category listings.
 
 Requests that share a start share one walk and one numbering of its links; each request then takes
-as many of them as it asked for.
+as many of them as it asked for. A walk grows in passes and is retired once it has enough links, so
+it reads fewer than four times the pages that it needs, and each of them once.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagestrata.functions.html import links_of, probe_html, target_of
@@ -15,7 +17,7 @@ from pagestrata.operators.chains import walk_chains
 from pagestrata.operators.costly import spread, with_column_once
 from pagestrata.operators.keyed import fan_out_join, first_per_key, last_per_key, salted_join
 from pagestrata.operators.ordered import with_running_total
-from pagestrata.workspace import checkpoint
+from pagestrata.workspace import scratch_table
 
 # Where a listing keeps its articles, the text of its pagination link, and the usual harvest size.
 MEMBER_LINKS = "#mw-pages .mw-category-group ul li a"
@@ -61,9 +63,19 @@ def normal_requests(requests: DataFrame, default_target: int = DEFAULT_TARGET) -
     )
 
 
-def _first_links(walks: DataFrame, listings: DataFrame) -> DataFrame:
-    links = member_links(walks.join(listings.select("page_url", "members"), "page_url"))
-    return first_per_key(links, ["start_url", "url"], ["hop", "link_pos"])
+def _numbered(links: DataFrame, pages: DataFrame, name: str = "link_no") -> DataFrame:
+    """Number the kept links of each page, going on from the count ``before`` that page."""
+    on_page = Window.partitionBy("start_url", "hop").orderBy("link_pos")
+    counted = links.join(pages.select("start_url", "hop", "before"), ["start_url", "hop"])
+    return counted.withColumn(name, F.col("before") + F.row_number().over(on_page)).drop("before")
+
+
+def _page_counts(links: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+    """Count the links kept ``before`` each page and ``so_far``, that page included."""
+    page = dict.fromkeys(["start_url", "hop", "page_url", *order])
+    pages = links.groupBy(*page).count()
+    pages = with_running_total(pages, within, order, F.col("count"), "so_far")
+    return pages.withColumn("before", F.col("so_far") - F.col("count"))
 
 
 def _bit_length(number: str) -> Column:
@@ -72,32 +84,35 @@ def _bit_length(number: str) -> Column:
 
 @dataclass(frozen=True)
 class Harvest:
-    """The walks of a set of requests, and per start its distinct links numbered by ``link_no``."""
+    """The walks of a set of requests, and the first sighting of each url ``found`` on a walk."""
 
     requests: DataFrame
     listings: DataFrame
     walks: DataFrame
-    numbered: DataFrame
+    found: DataFrame
 
     @classmethod
-    def run(
-        cls, requests: DataFrame, listing_pages: DataFrame, default_target: int = DEFAULT_TARGET
-    ) -> "Harvest":
-        """Walk from each start until its chain ends or its largest target is met."""
-        requests = normal_requests(requests, default_target)
-        listings = checkpoint(parse_listings(listing_pages).drop("fetched_at"))
-        starts = requests.groupBy("start_url").agg(F.max("target").alias("target"))
-        starts = starts.where(F.col("target") > 0)
-
-        def satisfied(walks: DataFrame) -> DataFrame:
-            found = _first_links(walks, listings).groupBy("start_url").count()
-            return found.join(starts, "start_url").where(F.col("count") >= F.col("target"))
+    def run(cls, requests: DataFrame, listings: DataFrame) -> "Harvest":
+        """Walk from each start until its chain ends or its largest target is met.
 
-        walks = walk_chains(starts, listing_steps(listings), satisfied)
-        numbered = with_running_total(
-            _first_links(walks, listings), ["start_url"], ["hop", "link_pos"], F.lit(1), "link_no"
-        )
-        return cls(requests, listings, walks, numbered)
+        Takes ``normal_requests`` and the stored result of ``parse_listings``.
+        """
+        starts = requests.groupBy("start_url").agg(F.max("target").alias("target"))
+        starts, found = starts.where(F.col("target") > 0), []
+
+        def read_pages(visits: DataFrame, count: int) -> DataFrame:
+            members = listings.select("page_url", "members")
+            links = member_links(fan_out_join(visits, members, ["page_url"], "start_url", count))
+            new = first_per_key(links, ["start_url", "url"], ["hop", "link_pos"])
+            if found:
+                new = new.join(reduce(DataFrame.union, found), ["start_url", "url"], "left_anti")
+            if count or not found:
+                found.append(scratch_table(new))
+            so_far = reduce(DataFrame.union, found).groupBy("start_url", "target").count()
+            return so_far.where(F.col("count") >= F.col("target"))
+
+        walks = walk_chains(starts, listing_steps(listings), read_pages)
+        return cls(requests, listings, walks, reduce(DataFrame.union, found))
 
     def links(self) -> DataFrame:
         """Give each request its first links: request_id, link_no, url, title and page_url."""
@@ -105,7 +120,8 @@ class Harvest:
         # twice the links it keeps, however large the other targets on its start are.
         requests = self.requests.where(F.col("target") > 0)
         bands = requests.withColumn("band", F.explode(F.sequence(F.lit(1), _bit_length("target"))))
-        links = self.numbered.withColumn("band", _bit_length("link_no"))
+        links = _numbered(self.found, _page_counts(self.found, ["start_url"], ["hop"]))
+        links = links.withColumn("band", _bit_length("link_no"))
         return (
             fan_out_join(bands, links, ["start_url", "band"], "request_id")
             .where(F.col("link_no") <= F.col("target"))
@@ -114,9 +130,9 @@ class Harvest:
 
     def outcomes(self) -> DataFrame:
         """Tell for each request why it stopped, what it read and how many links it kept."""
-        meeting = self.numbered.select(
+        meeting = _page_counts(self.found, ["start_url"], ["hop"]).select(
             "start_url",
-            F.col("link_no").alias("target"),
+            F.explode(F.sequence(F.col("before") + 1, "so_far")).alias("target"),
             F.struct((F.col("hop") + 1).alias("pages"), "page_url").alias("met"),
         )
         wishes = self.requests.select("start_url", "target").distinct()
@@ -151,5 +167,34 @@ class Harvest:
         visits = self.walks.join(pages, "page_url", "left")
         visits = visits.select("start_url", "hop", reason.alias("reason"), read.alias("read"))
         ends = last_per_key(visits, ["start_url"], ["hop"], F.max("read").alias("end"))
-        totals = self.numbered.groupBy("start_url").agg(F.count("*").alias("links"))
+        totals = self.found.groupBy("start_url").agg(F.count("*").alias("links"))
         return ends.select("start_url", "reason", "end").join(totals, "start_url", "left")
+
+
+def chain_heads(listings: DataFrame) -> DataFrame:
+    """Return as ``start_url`` the listings that are no other's next page, ranked by their url."""
+    followers = listings.select(F.col("next_url").alias("page_url")).distinct()
+    heads = listings.join(followers, "page_url", "left_anti")
+    return heads.select(F.col("page_url").alias("start_url"), F.col("page_url").alias("rank"))
+
+
+def harvest_jointly(starts: DataFrame, listings: DataFrame, target: int | None = None) -> DataFrame:
+    """Harvest distinct starts in the order of their ``rank``, with one set of seen urls for all.
+
+    Gives url, start_url, link_no, title and page_url for the first ``target`` urls, or for all. A
+    page that several starts reach is read only for the first of them.
+    """
+    if target is None:
+        walks = walk_chains(starts, listing_steps(listings))
+    else:
+        # A start that has enough links by itself also fills the target that all of them share.
+        walks = Harvest.run(starts.withColumn("target", F.lit(target)), listings).walks
+        walks = walks.join(starts, "start_url")
+    visits = first_per_key(walks, ["page_url"], ["rank", "hop"])
+    links = member_links(visits.join(listings.select("page_url", "members"), "page_url"))
+    links = scratch_table(first_per_key(links, ["url"], ["rank", "hop", "link_pos"]))
+    kept = _numbered(links, _page_counts(links, ["start_url"], ["hop"]))
+    if target is not None:
+        kept = _numbered(kept, _page_counts(links, [], ["rank", "hop"]), "overall")
+        kept = kept.where(F.col("overall") <= target)
+    return kept.select("url", "start_url", F.col("link_no").cast("int"), "title", "page_url")

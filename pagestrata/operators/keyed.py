@@ -154,11 +154,16 @@ def salted_join(
     return rows.join(table, columns, how).drop("_salt")
 
 
-def fan_out_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+def fan_out_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str, count: float = math.inf
+) -> DataFrame:
     """Salted inner join in which each row has many matches, so that the work is in the output.
 
-    Spark sizes tasks by their input, and would leave most of the output to one of them.
+    Spark sizes tasks by their input, and would leave most of the output to one of them. If the
+    ``count`` of rows is known and too small for any key to be hot, the join is a plain one.
     """
+    if count <= HOT_FAN_OUT_ROWS:
+        return rows.join(table, list(keys))
     rows, table, columns = _salted(rows, table, keys, row_id, HOT_FAN_OUT_ROWS)
     layout = shuffle_partitions(rows.sparkSession), *columns
     return rows.repartition(*layout).join(table.repartition(*layout), columns).drop("_salt")

@@ -27,15 +27,13 @@ def replacements(documents: DataFrame, store: DataFrame) -> DataFrame:
     return documents.join(stored, KEY, "left").fillna({"action": "inserted"})
 
 
-def patched_rows(
-    patches: DataFrame, store: DataFrame, fields: Sequence[str], order: str
-) -> DataFrame:
-    """Apply patches field by field, giving the new row of each patched key and its ``patches``.
+def latest_patches(patches: DataFrame, fields: Sequence[str], order: str) -> DataFrame:
+    """Reduce each key's patches to one, and count them as ``patches``.
 
     A patch sets a field, also to null, if its column ``has_<field>`` is true. The last such patch
     in ``order`` wins.
     """
-    latest = patches.groupBy(KEY).agg(
+    return patches.groupBy(KEY).agg(
         F.count("*").alias("patches"),
         *(F.bool_or(f"has_{name}").alias(f"has_{name}") for name in fields),
         *(
@@ -43,5 +41,9 @@ def patched_rows(
             for name in fields
         ),
     )
+
+
+def patched_rows(latest: DataFrame, store: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Apply ``latest_patches`` field by field, giving each key's new row and its ``patches``."""
     values = {name: F.expr(f"if(has_{name}, new_{name}, {name})") for name in fields}
     return latest.join(store, KEY, "left").withColumns(values).select(*store.columns, "patches")

@@ -10,7 +10,6 @@ from pagestrata.clustering.lloyd import fit_kmeans
 from pagestrata.clustering.model import Fit, Model
 from pagestrata.clustering.points import cached_points
 from pagestrata.clustering.sweep import K_RANGE, Fitter, Sweep
-from pagestrata.functions.html import text_of
 from pagestrata.functions.labels import profile_label
 from pagestrata.functions.urls import url_hash
 from pagestrata.operators.extraction import current_features, loaded
@@ -18,11 +17,11 @@ from pagestrata.operators.keyed import top_per_key
 from pagestrata.plans.collection import collect_articles
 from pagestrata.plans.saved_models import EXAMPLES
 from pagestrata.schemas import FEATURES, NUMERIC_FEATURES
-from pagestrata.sources import cluster_files
+from pagestrata.sources import cluster_files, files
 from pagestrata.sources.exports import read_lines, write_documents, write_lines
 from pagestrata.sources.feature_lines import load_articles
-from pagestrata.sources.files import Versions
 from pagestrata.sources.reports import write_report
+from pagestrata.sources.stores import read_store
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import output_folder, small_frame
 
@@ -66,15 +65,17 @@ def cluster_json_lines(
     scaling: bool = True,
     ks: Sequence[int] = K_RANGE,
     fitter: Fitter = fit_kmeans,
+    prefix: str = "",
 ) -> Clustering:
     """Load and clean JSON lines files, choose k by silhouette, and cluster the articles.
 
     Writes the CSV exports ``evaluation``, ``profiles`` and ``results``, and ``clustering.json``
-    with row counts, feature statistics and each cluster's centre, size, label and examples.
+    with row counts, feature statistics and each cluster's centre, size, label and examples. All
+    four names begin with ``prefix``.
     """
     out_dir = output_folder(spark, out_dir)
     articles, counts = load_articles(read_lines(spark, paths))
-    with cached_points(articles, key=None) as points:
+    with cached_points(articles) as points:
         sweep = Sweep.run(points, ks, scaling, fitter)
     k, fit, silhouette = sweep.best()
     articles = fit.model.assign(articles)
@@ -88,10 +89,10 @@ def cluster_json_lines(
         "silhouette": silhouette,
         "clusters": _describe_clusters(articles, profiles, fit.model),
     }
-    write_report(spark, out_dir, "clustering", report)
-    cluster_files.write_evaluation(sweep.table(spark), out_dir)
-    cluster_files.write_profiles(profiles, out_dir)
-    cluster_files.write_results(articles, out_dir)
+    write_report(spark, out_dir, f"{prefix}clustering", report)
+    cluster_files.write_evaluation(sweep.table(spark), f"{out_dir}/{prefix}evaluation")
+    cluster_files.write_profiles(profiles, f"{out_dir}/{prefix}profiles")
+    cluster_files.write_results(articles, f"{out_dir}/{prefix}results")
     choice = F.lit(k).alias("k"), F.lit(silhouette).cast("double").alias("silhouette")
     return Clustering(articles.select("url", "title", *FEATURES, "cluster", *choice), profiles)
 
@@ -105,8 +106,10 @@ def cluster_articles(
 ) -> DataFrame:
     """Restore the archived export lines to JSON lines files, and run the clustering job on them."""
     out_dir = output_folder(spark, out_dir)
-    write_lines(read_table(spark, data_dir, "feature_lines"), f"{out_dir}/lines")
-    return cluster_json_lines(spark, [f"{out_dir}/lines"], out_dir, scaling, ks).articles
+    prefix = "" if scaling else "unscaled_"
+    lines = f"{out_dir}/{prefix}lines"
+    write_lines(read_table(spark, data_dir, "feature_lines"), lines)
+    return cluster_json_lines(spark, [lines], out_dir, scaling, ks, prefix=prefix).articles
 
 
 def cluster_articles_unscaled(
@@ -122,7 +125,8 @@ def collect_and_cluster(
     """Run the collection job, cluster the store that it exports, and give the profiles."""
     out_dir = output_folder(spark, out_dir)
     collect_articles(spark, data_dir, out_dir)
-    return cluster_json_lines(spark, [f"{out_dir}/features"], out_dir, ks=ks).profiles
+    export = f"{out_dir}/features"
+    return cluster_json_lines(spark, [export], out_dir, ks=ks, prefix="store_").profiles
 
 
 def cluster_saved_pages(
@@ -130,13 +134,18 @@ def cluster_saved_pages(
 ) -> DataFrame:
     """Extract the features of all current pages, export them, cluster them and give the profiles.
 
-    A page's heading serves as its title. If the last run stopped after its export was finished,
-    this one starts from that export.
+    A page's title is that of the first stored link to it. If the last run stopped after its export
+    was finished, this one starts from that export.
     """
     out_dir = output_folder(spark, out_dir)
     export = f"{out_dir}/page_features"
-    if len(Versions(spark, export).finished()) <= cluster_files.finished_results(spark, out_dir):
-        pages = read_table(spark, data_dir, "article_pages")
-        documents = loaded(current_features(pages, title=text_of("h1"))).select("*", url_hash())
+    clustered = f"{files.current_folder(export)}/_CLUSTERED"
+    if files.exists(spark, clustered) or not files.exists(spark, files.current_folder(export)):
+        links = read_store(spark, data_dir, out_dir, "link_store")
+        titles = links.groupBy("url").agg(F.min_by("title", "link_id").alias("title"))
+        pages = loaded(current_features(read_table(spark, data_dir, "article_pages")))
+        documents = pages.join(titles, "url", "left").select("*", url_hash())
         write_documents(documents.withColumnRenamed("fetched_at", "scraped_at"), export)
-    return cluster_json_lines(spark, [export], out_dir, ks=ks).profiles
+    profiles = cluster_json_lines(spark, [export], out_dir, ks=ks, prefix="page_").profiles
+    files.write_text(spark, clustered, "")
+    return profiles

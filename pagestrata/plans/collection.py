@@ -11,47 +11,34 @@ from pagestrata.operators.extraction import loaded, scrape
 from pagestrata.operators.harvest import DEFAULT_TARGET
 from pagestrata.operators.upserts import replacements
 from pagestrata.plans.listings import harvest_category_links
-from pagestrata.schemas import DOCUMENT, FEATURES
+from pagestrata.schemas import DOCUMENT, FEATURES, LINK, PAGE_FIELDS
+from pagestrata.sources import link_lists, stores
 from pagestrata.sources.exports import read_documents, write_documents
-from pagestrata.sources.reports import totals, write_report
-from pagestrata.sources.stores import AppendTable, open_feature_store, open_link_store, read_store
+from pagestrata.sources.reports import write_report
+from pagestrata.sources.stores import open_feature_store, open_link_store, read_store
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint, checkpoint_counting, output_folder
 
 
 def _scrape_and_report(
-    links: DataFrame, data_dir: str, out_dir: str, link_id: str | None = None
+    links: DataFrame, data_dir: str, out_dir: str, name: str, link_id: str | None = None
 ) -> DataFrame:
-    """Read the pages of the links once, and report the outcomes in ``scrape.json``."""
+    """Read the pages of the links once, and report the outcomes in ``<name>.json``."""
     spark = links.sparkSession
     documents = scrape(links, read_table(spark, data_dir, "article_pages"), link_id)
     documents, counts = checkpoint_counting(
         documents.select("*", *outcome_flags()), **outcome_counts()
     )
-    write_report(spark, out_dir, "scrape", counts)
+    write_report(spark, out_dir, name, counts)
     return documents
 
 
-def _save_links(store: AppendTable, links: DataFrame) -> int:
-    """Append a harvest as one load with rising link ids, and return the size of the store."""
-    before = totals(store.read(), rows=F.count("*"), link=F.max("link_id"), load=F.max("load_id"))
-    load = links.orderBy("request_id", "link_no").withColumns(
-        {
-            "link_id": F.monotonically_increasing_id() + (before["link"] or 0) + 1,
-            "load_id": F.lit((before["load"] or 0) + 1).cast("bigint"),
-            "saved_at": F.localtimestamp(),
-        }
-    )
-    return before["rows"] + store.append(load)
-
-
 def collect_articles(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     target_count: int = DEFAULT_TARGET,
     upsert: bool = True,
-    list_files: bool = False,
 ) -> DataFrame:
     """Harvest category links, extract their pages' features, store them and export the store.
 
@@ -60,20 +47,23 @@ def collect_articles(
     Returns the export as read back.
     """
     out_dir = output_folder(spark, out_dir)
-    links = harvest_category_links(spark, data_dir, out_dir, target_count, list_files)
-    link_rows = _save_links(open_link_store(spark, data_dir, out_dir), links)
+    links = harvest_category_links(spark, data_dir, out_dir, target_count)
+    load = links.withColumn("saved_at", F.localtimestamp())
+    link_store = open_link_store(spark, data_dir, out_dir)
+    link_rows = sum(stores.append_load(link_store, load, "request_id", "link_no"))
 
     titled = links.groupBy("url").agg(F.max_by("title", "request_id").alias("title"))
-    documents = loaded(_scrape_and_report(titled, data_dir, out_dir)).select(*DOCUMENT)
+    documents = loaded(_scrape_and_report(titled, data_dir, out_dir, "scrape")).select(*DOCUMENT)
     if upsert:
         store = open_feature_store(spark, data_dir, out_dir)
-        store.put(replacements(documents, store.read()))
+        store.put(replacements(documents, store.lookup(documents, "store_id")))
     else:
-        store = AppendTable(spark, f"{out_dir}/appended_features", DOCUMENT)
+        store = stores.AppendTable(spark, f"{out_dir}/appended_features", DOCUMENT)
         store.start_from(read_table(spark, data_dir, "feature_store")).append(documents)
 
     export = f"{out_dir}/features"
-    sizes = {"link_store": link_rows, "feature_store": write_documents(store.read(), export)}
+    document_rows = write_documents(stores.with_whole_features(store.read()), export)
+    sizes = {"link_store": link_rows, "feature_store": document_rows}
     write_report(spark, out_dir, "store_rows", sizes)
     exported = read_documents(spark, export)
     return exported.withColumn("scraped_at", F.col("scraped_at").cast("timestamp_ntz"))
@@ -89,10 +79,31 @@ def scrape_listed_articles(
     """
     out_dir = output_folder(spark, out_dir)
     links = read_store(spark, data_dir, out_dir, "link_store").select("link_id", "title", "url")
-    documents = _scrape_and_report(links, data_dir, out_dir, "link_id")
+    documents = _scrape_and_report(links, data_dir, out_dir, "listed_scrape", "link_id")
     return loaded(documents).select("link_id", *DOCUMENT)
 
 
+def scrape_link_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Give every link of some link files its feature document, or its kind of failure.
+
+    ``path`` is a JSON link list or a folder of them, such as a harvest writes; without it the table
+    ``link_files`` is read. Unreadable files give no rows. A failed link keeps only title and url.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if path:
+        files = link_lists.link_files_at(spark, path)
+    else:
+        files = read_table(spark, data_dir, "link_files")
+    links = link_lists.file_links(link_lists.parse_link_files(files))
+    links = checkpoint(links.select(F.struct("file_id", "link_pos").alias("place"), *LINK))
+    documents = _scrape_and_report(links, data_dir, out_dir, "link_file_scrape", "place")
+    scraped = ("url_hash", "scraped_at", *PAGE_FIELDS)
+    fields = (F.when(F.col("ok"), F.col(name)).alias(name) for name in scraped)
+    return documents.select("place.*", "status", *LINK, *fields)
+
+
 def resume_collection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scrape only the harvested urls without a stored document, and add those that load.
 
@@ -104,7 +115,7 @@ def resume_collection(spark: SparkSession, data_dir: str, out_dir: str | None =
     links = read_store(spark, data_dir, out_dir, "link_store").where(has_url())
     titled = links.groupBy("url").agg(F.min_by("title", "link_id").alias("title"), url_hash())
     pending = checkpoint(titled.join(store.read(), "url_hash", "left_anti").drop("url_hash"))
-    documents = _scrape_and_report(pending, data_dir, out_dir)
+    documents = _scrape_and_report(pending, data_dir, out_dir, "resumed_scrape")
     store.put(loaded(documents).select(*DOCUMENT))
     return documents.select("url", "url_hash", "title", "status", *FEATURES)
 

@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from pagestrata.functions.urls import has_url
 from pagestrata.operators import upserts
 from pagestrata.operators.costly import spread
-from pagestrata.operators.keyed import salted_join
+from pagestrata.operators.keyed import salted_join, without_keys
 from pagestrata.operators.ordered import with_running_total
 from pagestrata.operators.upserts import KEY
-from pagestrata.schemas import DOCUMENT, FEATURES, NUMERIC_FEATURES
+from pagestrata.schemas import FEATURES, NUMERIC_FEATURES
 from pagestrata.sources.exports import read_documents, write_documents
 from pagestrata.sources.feature_lines import parse_lines
 from pagestrata.sources.reports import totals, write_report
-from pagestrata.sources.stores import KeyedTable, open_feature_store, read_store
+from pagestrata.sources.stores import open_feature_store, read_store, with_whole_features
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import output_folder
+from pagestrata.workspace import cached, output_folder
 
-# What a correction may set. Corrected features can be fractions, so their store holds doubles.
+# What a correction may set.
 CORRECTABLE = {"title": "string", **NUMERIC_FEATURES}
 
 
@@ -27,12 +27,12 @@ def export_feature_store(
     """Export the feature store as JSON lines, the hand-over to clustering, and read it back.
 
     Nulls are written out, so that an empty text stays distinct from a missing one. The internal
-    ``store_id`` is not exported.
+    ``store_id`` is not exported, and a feature that was corrected to a fraction is rounded.
     """
     out_dir = output_folder(spark, out_dir)
     stored = read_store(spark, data_dir, out_dir, "feature_store")
-    exported = write_documents(stored, f"{out_dir}/features")
-    write_report(spark, out_dir, "export", {"rows_exported": exported})
+    exported = write_documents(with_whole_features(stored), f"{out_dir}/features")
+    write_report(spark, out_dir, "feature_export", {"rows_exported": exported})
     return read_documents(spark, f"{out_dir}/features")
 
 
@@ -47,13 +47,15 @@ def upsert_feature_documents(
     out_dir = output_folder(spark, out_dir)
     store = open_feature_store(spark, data_dir, out_dir)
     documents = read_table(spark, data_dir, "scraped_features").drop("batch_id")
-    changes = store.put(upserts.replacements(upserts.last_documents(documents), store.read()))
+    before, stored = store.read(), store.lookup(documents, "store_id")
+    changes = store.put(upserts.replacements(upserts.last_documents(documents), stored))
 
     given = totals(documents, keyed=F.count(KEY), errors=F.count_if(F.isnull(KEY)))
-    saved = changes.where(F.col("action") == "inserted").count()
-    counts = {"saved": saved, "updated": given["keyed"] - saved, "errors": given["errors"]}
-    write_report(spark, out_dir, "upsert", counts)
-    return store.read(action="string").fillna({"action": "kept"})
+    made = totals(changes, rows=F.count("*"), saved=F.count_if(F.col("action") == "inserted"))
+    counts = {"saved": made["saved"], "updated": given["keyed"] - made["saved"]}
+    write_report(spark, out_dir, "upsert", {**counts, "errors": given["errors"]})
+    kept = without_keys(before, changes, [KEY], made["rows"]).withColumn("action", F.lit("kept"))
+    return with_whole_features(kept.unionByName(changes)).drop("doc_seq")
 
 
 def upsert_partial_lines(
@@ -61,26 +63,25 @@ def upsert_partial_lines(
 ) -> DataFrame:
     """Apply JSON corrections: a named field is overwritten, even with null; others are kept.
 
-    Lines apply in ``line_id`` order; one that is broken or has no key counts as an error. The
-    corrected store is kept in ``corrected_features``.
+    Lines apply in ``line_id`` order; one that is broken or has no key counts as an error.
     """
     out_dir = output_folder(spark, out_dir)
-    columns = {KEY: "string", "store_id": "bigint", **CORRECTABLE}
-    original = read_store(spark, data_dir, out_dir, "feature_store")
-    store = KeyedTable(spark, f"{out_dir}/corrected_features", {**DOCUMENT, **columns}, [KEY])
-    store.start_from(original.withColumns({name: F.col(name).cast("double") for name in FEATURES}))
-
+    store = open_feature_store(spark, data_dir, out_dir)
     lines = read_table(spark, data_dir, "feature_lines")
     named = {f"has_{name}": F.isnotnull(f"document.{name}") for name in CORRECTABLE}
     parsed = parse_lines(spread(lines, "line_id"), {KEY: "string", **CORRECTABLE}, keep_kinds=True)
     patches = parsed.where(F.isnotnull(KEY)).withColumns(named)
-    changes = store.put(upserts.patched_rows(patches, store.read(), list(CORRECTABLE), "line_id"))
+    before = store.read()
+    with cached(upserts.latest_patches(patches, list(CORRECTABLE), "line_id")) as latest:
+        stored = store.lookup(latest, *(name for name in store.columns if name != KEY))
+        changes = store.put(upserts.patched_rows(latest, stored, list(CORRECTABLE)))
 
-    counts = totals(changes, applied=F.zeroifnull(F.sum("patches")))
-    counts["errors"] = lines.count() - counts["applied"]
+    made = totals(changes, rows=F.count("*"), applied=F.zeroifnull(F.sum("patches")))
+    counts = {"applied": made["applied"], "errors": lines.count() - made["applied"]}
     write_report(spark, out_dir, "corrections", counts)
-    merged = store.read(patches="bigint")
-    return merged.select(*columns, F.zeroifnull("patches").alias("lines_applied"))
+    kept = without_keys(before, changes, [KEY], made["rows"]).withColumn("patches", F.lit(0))
+    merged = kept.unionByName(changes).withColumnRenamed("patches", "lines_applied")
+    return merged.select(KEY, "store_id", *CORRECTABLE, "lines_applied")
 
 
 def insert_absent_documents(
@@ -94,7 +95,7 @@ def insert_absent_documents(
     out_dir = output_folder(spark, out_dir)
     store = open_feature_store(spark, data_dir, out_dir)
     documents = read_table(spark, data_dir, "scraped_features").drop("batch_id")
-    before = store.read()
+    before = store.lookup(documents, "page_length_chars")
     added = store.put(upserts.absent_documents(documents, before))
     saved = added.count()
     write_report(spark, out_dir, "insert", {"saved": saved, "errors": documents.count() - saved})
@@ -102,7 +103,7 @@ def insert_absent_documents(
     holders = added.unionByName(before, allowMissingColumns=True).select(
         KEY,
         F.col("doc_seq").alias("saved_seq"),
-        F.col("page_length_chars").alias("stored_length"),
+        F.round("page_length_chars").try_cast("int").alias("stored_length"),
     )
     outcome = (
         F.when(F.isnull(KEY), "no_key")
@@ -142,11 +143,11 @@ def upsert_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def store_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the rows of the link store and the feature store, and how many repeat a url."""
     tables = {"raw_articles": "link_store", "clean_features": "feature_store"}
     links, documents = (
-        read_table(spark, data_dir, table).select("url", F.lit(store).alias("store"))
+        read_store(spark, data_dir, out_dir, table).select("url", F.lit(store).alias("store"))
         for store, table in tables.items()
     )
     copies = (F.count_if(F.col("store") == store).alias(store) for store in tables)

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.plans import processing_experiments, scraper_experiments
+from pagestrata.sources.files import publishing
 from pagestrata.sources.prepared import counted_runs, stored_articles
 from pagestrata.sources.reports import logger, write_report
 from pagestrata.sources.tables import read_table
@@ -37,7 +38,7 @@ class Inconclusive(ValueError):
 class _Suite:
     spark: SparkSession
     data_dir: str
-    out_dir: str
+    partition_counts: Sequence[int]
 
     @cached_property
     def runs(self) -> DataFrame:
@@ -54,11 +55,11 @@ class _Suite:
             return report, report[headline]
         if number == 4:
             documents = read_table(self.spark, self.data_dir, "scraped_features")
-            report = processing_experiments.load_mode_report(documents, self.out_dir)
+            report = processing_experiments.load_mode_report(documents)
             return report, float(report["simple_insert"]["duplicates_created"])
         articles = stored_articles(self.spark, self.data_dir)
         if number == 5:
-            report = processing_experiments.partition_report(articles, "url_hash")
+            report = processing_experiments.partition_report(articles, self.partition_counts)
         else:
             report = processing_experiments.scaling_report(articles)
         if not report["articles"]:
@@ -71,25 +72,28 @@ def run_experiment_suite(
     data_dir: str,
     out_dir: str | None = None,
     experiments: Sequence[int] = EXPERIMENTS,
+    partition_counts: Sequence[int] = processing_experiments.PARTITION_COUNTS,
 ) -> DataFrame:
     """Run all experiments or the chosen ones, and give each its status and headline figure.
 
-    Each that succeeds is written to ``experiment_<number>.json`` and included in ``summary.json``.
+    Each that succeeds gets an ``experiment_<number>.json`` and is included in ``summary.json``. The
+    reports of a run replace those of the last one in ``experiments`` as a whole.
     """
     if unknown := set(experiments) - set(EXPERIMENTS):
         raise ValueError(f"no such experiment: {sorted(unknown)}")
     out_dir = output_folder(spark, out_dir)
-    suite, outcomes, summary = _Suite(spark, data_dir, out_dir), [], {}
+    suite, outcomes, summary = _Suite(spark, data_dir, partition_counts), [], {}
     for number in experiments:
         name = f"experiment_{number}"
         try:
             report, headline = suite.run(number)
-            write_report(spark, out_dir, name, report)
             summary[name] = report
         except Exception as error:
             logger.exception("%s failed", name)
             report, headline = {"error": f"{type(error).__name__}: {error}"}, None
         status = "ok" if name in summary else "failed"
         outcomes.append(dict(zip(_OUTCOME, (name, status, headline, json.dumps(report)))))
-    write_report(spark, out_dir, "summary", summary)
+    with publishing(spark, f"{out_dir}/experiments") as folder:
+        for name, report in {**summary, "summary": summary}.items():
+            write_report(spark, folder, name, report)
     return small_frame(spark, outcomes, _OUTCOME)

@@ -17,10 +17,11 @@ from pagestrata.clustering.sweep import FIT_COLUMNS, K_RANGE, Fitter, Sweep, des
 from pagestrata.functions.draws import uniform_draw
 from pagestrata.functions.urls import site
 from pagestrata.functions.vectors import is_finite_vector
+from pagestrata.operators.cleaning import clean
 from pagestrata.operators.statistics import Scaler
 from pagestrata.schemas import FEATURES, NUMERIC_FEATURES
 from pagestrata.sources.cluster_files import write_evaluation
-from pagestrata.sources.models import centre_records, read_models
+from pagestrata.sources.models import centre_records, fitted_models, read_models, save_model
 from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint, output_folder, small_frame
@@ -47,9 +48,9 @@ _REFINED_CENTRE = {
 }
 
 
-def _fit(rows: DataFrame, key: str, k: int, width: int = len(FEATURES)) -> tuple[Fit, list]:
+def _fit(rows: DataFrame, k: int, width: int = len(FEATURES)) -> tuple[Fit, list]:
     """Fit one model in standardised space; also return its centres in that space."""
-    with cached_points(rows, key, width) as points:
+    with cached_points(rows, width) as points:
         [fit] = fit_kmeans(points, [k], points.scaler.weights())
     return fit, describe_fit(fit, points.scaler.mean)["centres"]
 
@@ -60,15 +61,16 @@ def kmeans_sweep(
     out_dir: str | None = None,
     ks: Sequence[int] = K_RANGE,
     fitter: Fitter = fit_kmeans,
+    export: str = "sweep_evaluation",
 ) -> DataFrame:
     """Fit and score every k, mark the best by silhouette and write the scores as CSV.
 
     Gives a row per k with its standardised centres, largest cluster first. Ties go to the smallest
     k.
     """
-    with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
+    with cached_points(stored_articles(spark, data_dir, out_dir)) as points:
         table = Sweep.run(points, ks, fitter=fitter).table(spark)
-    write_evaluation(table, output_folder(spark, out_dir))
+    write_evaluation(table, f"{output_folder(spark, out_dir)}/{export}")
     return table
 
 
@@ -76,21 +78,52 @@ def kmeans_mllib_sweep(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, ks: Sequence[int] = K_RANGE
 ) -> DataFrame:
     """Run the sweep with MLlib's estimator, to compare with models that were fitted by it."""
-    return kmeans_sweep(spark, data_dir, out_dir, ks, fit_with_mllib)
+    return kmeans_sweep(spark, data_dir, out_dir, ks, fit_with_mllib, "mllib_sweep_evaluation")
 
 
 def kmeans_final_fit(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
     """Cluster all articles at a chosen k, giving each its standardised centre and its distance."""
     articles = stored_articles(spark, data_dir)
-    fit, centres = _fit(articles, "url_hash", k)
+    fit, centres = _fit(articles, k)
     centre = F.get(F.lit(centres).cast("array<array<double>>"), "cluster").alias("centre")
     clustered = fit.model.assign(articles)
     return clustered.select("url_hash", "url", "title", "cluster", centre, "distance")
 
 
+def fit_save_and_assign(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str = "fitted",
+    ks: Sequence[int] = K_RANGE,
+    refit: bool = True,
+) -> DataFrame:
+    """Fit and save a model, then assign stored and newly scraped articles by the saved copy.
+
+    The best of ``ks`` by silhouette is saved with its scaling to ``models``, where every job on
+    saved models finds it by name. Without ``refit``, the earlier model of that name is used.
+    ``doc_seq`` is null for stored articles. An empty store gives no model and no rows.
+    """
+    out_dir = output_folder(spark, out_dir)
+    articles = stored_articles(spark, data_dir, out_dir).select("url_hash", "features")
+    if refit:
+        with cached_points(articles) as points:
+            _, fit, _ = Sweep.run(points, ks).best()
+        save_model(spark, out_dir, model_name, fit.model, points.scaler)
+    saved = fitted_models(spark, out_dir, model_name)
+    if not saved and not refit:
+        raise ValueError(f"no saved model is named {model_name}")
+    model = saved.get(model_name, Model.of([], np.zeros(len(FEATURES))))
+    new = clean(read_table(spark, data_dir, "scraped_features"))
+    rows = articles.unionByName(new, allowMissingColumns=True).where(F.lit(bool(saved)))
+    centre = F.get(F.lit(model.centres.tolist()).cast("array<array<double>>"), "cluster")
+    assigned = model.assign(rows).withColumns({"k": F.lit(len(model.centres)), "centre": centre})
+    return assigned.select("url_hash", "doc_seq", "k", "cluster", "centre", "distance")
+
+
 def kmeans_centres(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Fit a model and give its centres both standardised and in units that people can read."""
-    fit, scaled = _fit(stored_articles(spark, data_dir), "url_hash", k)
+    fit, scaled = _fit(stored_articles(spark, data_dir), k)
     centres = zip(fit.model.clusters, scaled, fit.model.centres, fit.sizes, fit.errors)
     return small_frame(spark, (dict(zip(_CENTRE, centre)) for centre in centres), _CENTRE)
 
@@ -103,7 +136,7 @@ def kmeans_best_of_restarts(
     Gives a row per start; the best has the least squared error.
     """
     numbers = range(1, restarts + 1)
-    with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
+    with cached_points(stored_articles(spark, data_dir)) as points:
         starts = random_starts(points, points.scaler.weights(), [k], seeds=numbers, attempts=1)
         fits = dict(zip(numbers, (fit.largest_first() for fit in refine(points, starts))))
     best = min(fits, key=lambda number: fits[number].wssse)
@@ -115,14 +148,17 @@ def kmeans_best_of_restarts(
 
 
 def kmeans_refine_saved_centres(
-    spark: SparkSession, data_dir: str, model_names: Sequence[str] = ("current", "previous")
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_names: Sequence[str] = ("current", "previous"),
 ) -> DataFrame:
     """Refit saved models from their own centres, so that cluster numbers keep their meaning.
 
     Gives a row per centre, in original units. A centre that attracts no article stays where it is.
     """
-    with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
-        models = read_models(spark, data_dir, points.scaler.weights(), *model_names)
+    with cached_points(stored_articles(spark, data_dir, out_dir)) as points:
+        models = read_models(spark, data_dir, out_dir, points.scaler.weights(), *model_names)
         fits = refine(points, list(models.values()), tolerance=0)
     records = [
         {"model_name": name, **centre, "wssse": error}
@@ -136,7 +172,7 @@ def kmeans_farthest_start(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
     """Cluster without randomness: start at the least key, then always at the farthest article."""
     articles = stored_articles(spark, data_dir).select("url_hash", "features")
     first = [row.features for row in articles.orderBy("url_hash").take(1)]
-    with cached_points(articles, "url_hash") as points:
+    with cached_points(articles) as points:
         start = add_farthest(articles, Model.of(first, points.scaler.weights()), k, "url_hash")
         [fit] = refine(points, [start], tolerance=0)
     return fit.model.assign(articles).drop("features")
@@ -160,7 +196,7 @@ def kmeans_fit_on_sample(spark: SparkSession, data_dir: str, k: int = 4) -> Data
     scaler = Scaler.fit(articles)
     chance = max(SAMPLE_SHARE, MIN_SAMPLE / max(scaler.n, 1))
     articles = articles.withColumn("in_sample", uniform_draw("url_hash", "sample") < chance)
-    with cached_points(articles.where("in_sample"), "url_hash") as sample:
+    with cached_points(articles.where("in_sample")) as sample:
         [fit] = fit_kmeans(sample, [k], scaler.weights())
     return fit.model.assign(articles).select("url_hash", "in_sample", "cluster")
 
@@ -178,7 +214,7 @@ def kmeans_embeddings(
     Vectors of another length, or with a missing or infinite value, are left out.
     """
     vectors = _embeddings(spark, data_dir, width)
-    fit, _ = _fit(vectors, "vec_id", k, width)
+    fit, _ = _fit(vectors, k, width)
     size = F.get(F.lit(fit.sizes.tolist()).cast("array<bigint>"), "cluster")
     clustered = vectors.select("vec_id", nearest_of_wide(fit.model).alias("cluster"))
     return clustered.withColumn("cluster_size", size)

@@ -30,7 +30,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read JSON lines into typed feature documents; broken lines also go to ``quarantine``.
+    """Read JSON lines into typed feature documents; broken lines also go to ``broken_lines``.
 
     Blank lines are skipped. A line that is not exactly one JSON object keeps its text in
     ``bad_line``. A field of the wrong kind only becomes null, and numbers may be written as text.
@@ -42,7 +42,7 @@ def load_feature_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     documents = parsed.select("line_id", valid.alias("valid"), bad_line, *LINE_FIELDS)
     documents, counts = checkpoint_counting(documents, documents_loaded=F.count_if("valid"))
     broken = documents.where("NOT valid").select("line_id", "bad_line")
-    set_aside = write_json_lines(broken, f"{out_dir}/quarantine")
+    set_aside = write_json_lines(broken, f"{out_dir}/broken_lines")
     write_report(spark, out_dir, "load", {**counts, "invalid_lines": set_aside})
     return documents
 

@@ -12,28 +12,20 @@ from pagestrata.schemas import LINK
 from pagestrata.sources import link_lists
 from pagestrata.sources.exports import write_json_lines
 from pagestrata.sources.reports import write_report
-from pagestrata.sources.stores import AppendTable
+from pagestrata.sources.stores import append_load, open_link_store, read_store
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint, output_folder
 
 # How many links each scraping experiment runs on.
 SAMPLE_SIZES = {"waits": 50, "browser": 30, "rate": 40}
 
-_TRACED_LINK = {
-    "origin": "string",
-    "source_id": "bigint",
-    "link_pos": "int",
-    "saved_at": "timestamp_ntz",
-    **LINK,
-}
-
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_lists.parse_link_files(read_table(spark, data_dir, "link_files"))
 
 
 def read_link_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read link files into rows that keep their position; unreadable ones go to ``quarantine``.
+    """Read link files into rows that keep their position; others go to ``unreadable_files``.
 
     A file must be exactly one JSON array. Nothing is salvaged from a cut-off file, since a part of
     a list would pass for the whole.
@@ -42,7 +34,8 @@ def read_link_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
     unreadable = F.isnull("elements")
     files = _parsed_files(spark, data_dir)
     files = checkpoint(files.withColumn("json_text", F.when(unreadable, F.col("json_text"))))
-    set_aside = write_json_lines(files.where(unreadable).drop("elements"), f"{out_dir}/quarantine")
+    broken = files.where(unreadable).drop("elements")
+    set_aside = write_json_lines(broken, f"{out_dir}/unreadable_files")
     write_report(spark, out_dir, "link_files", {"unreadable_files": set_aside})
     return link_lists.file_links(files).drop("written_at")
 
@@ -74,37 +67,33 @@ def first_links_sample(
 def export_link_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each load of the link store as an indented JSON array, and read the files back.
 
-    The files of an outsized load are written and read in parts; only the returned row joins them.
+    The files in ``load_lists`` are streamed at any size. A returned row holds its whole load.
     """
-    path = f"{output_folder(spark, out_dir)}/link_lists"
-    links = read_table(spark, data_dir, "link_store")
-    outsized = links.groupBy("load_id").count().where(F.col("count") > link_lists.LINKS_PER_PART)
-    links = salted_join(links, outsized, ["load_id"], "link_id")
-    part = F.when(F.isnotnull("count"), link_lists.part_number("link_id"))
-    lists = link_lists.gather_lists(links, "load_id", "link_id", part)
-    link_lists.write_link_files(lists, path, "load_id")
-
-    whole = F.flatten(F.sort_array(F.collect_list(F.struct("part", "links")))["links"])
-    parts = link_lists.read_link_lists(spark, path, "load_id")
-    loads = parts.groupBy("load_id").agg(whole.alias("links"))
+    path = f"{output_folder(spark, out_dir)}/load_lists"
+    links = read_store(spark, data_dir, out_dir, "link_store")
+    link_lists.write_link_files(links, path, "load_id", "link_id")
+    loads = link_lists.read_link_lists(spark, path, "load_id")
     return loads.select("load_id", F.size("links").alias("link_count"), "links")
 
 
 def append_link_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the links of all readable files to the link store, duplicates included.
+    """Append the links of all readable files to the link store as one load, duplicates included.
 
-    The written store ``traced_links`` records where each link came from.
+    Returns the store, with the file and place that each link came from or else its own id.
     """
     out_dir = output_folder(spark, out_dir)
-    stored = read_table(spark, data_dir, "link_store").withColumns(
-        {"origin": F.lit("store"), "source_id": F.col("link_id"), "link_pos": F.lit(0)}
-    )
-    arriving = link_lists.file_links(_parsed_files(spark, data_dir)).withColumns(
-        {"origin": F.lit("file"), "source_id": F.col("file_id"), "saved_at": F.col("written_at")}
+    store = open_link_store(spark, data_dir, out_dir)
+    arriving = link_lists.file_links(_parsed_files(spark, data_dir))
+    arriving = arriving.withColumnRenamed("written_at", "saved_at")
+    _, appended = append_load(store, arriving, "file_id", "link_pos")
+    write_report(spark, out_dir, "link_append", {"links_appended": appended})
+    return store.read().select(
+        F.when(F.isnull("file_id"), "store").otherwise("file").alias("origin"),
+        F.coalesce("file_id", "link_id").alias("source_id"),
+        F.zeroifnull("link_pos").alias("link_pos"),
+        "saved_at",
+        *LINK,
     )
-    store = AppendTable(spark, f"{out_dir}/traced_links", _TRACED_LINK).start_from(stored)
-    write_report(spark, out_dir, "link_append", {"links_appended": store.append(arriving)})
-    return store.read()
 
 
 def first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:

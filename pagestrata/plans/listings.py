@@ -1,15 +1,16 @@
 """Jobs on the saved pages of paginated category listings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestrata.operators import harvest
 from pagestrata.operators.chains import walk_chains
 from pagestrata.operators.keyed import fan_out_join, first_per_key
-from pagestrata.sources.exports import write_json_lines
-from pagestrata.sources.link_lists import gather_lists, part_number, write_link_files
+from pagestrata.sources.link_lists import write_link_files
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import checkpoint, output_folder
+from pagestrata.workspace import checkpoint, output_folder, scratch_table, small_frame
 
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,8 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _harvest(spark: SparkSession, data_dir: str, target_count: int) -> harvest.Harvest:
     requests = read_table(spark, data_dir, "harvest_requests")
-    return harvest.Harvest.run(requests, read_table(spark, data_dir, "listing_pages"), target_count)
+    listings = scratch_table(_listings(spark, data_dir))
+    return harvest.Harvest.run(harvest.normal_requests(requests, target_count), listings)
 
 
 def listing_member_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +57,8 @@ def walk_listing_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = harvest.normal_requests(read_table(spark, data_dir, "harvest_requests"))
     listings = checkpoint(_listings(spark, data_dir).select("page_url", "member_links", "next_url"))
-    visits = walk_chains(requests, harvest.listing_steps(listings)).join(listings, "page_url")
-    walks = fan_out_join(requests, visits, ["start_url"], "request_id")
+    visits = walk_chains(requests.select("start_url"), harvest.listing_steps(listings))
+    walks = fan_out_join(requests, visits.join(listings, "page_url"), ["start_url"], "request_id")
     return walks.select("request_id", "hop", "page_url", "member_links")
 
 
@@ -65,22 +67,44 @@ def harvest_category_links(
     data_dir: str,
     out_dir: str | None = None,
     target_count: int = harvest.DEFAULT_TARGET,
-    list_files: bool = False,
 ) -> DataFrame:
     """Collect the first distinct article links of each requested category.
 
     ``target_count`` applies to requests that name none. Each request's links are written to
-    ``link_lists`` as a JSON array: as one JSON line, or with ``list_files`` as an indented file.
+    ``request_lists`` as one JSON array.
     """
-    path = f"{output_folder(spark, out_dir)}/link_lists"
+    path = f"{output_folder(spark, out_dir)}/request_lists"
     found = _harvest(spark, data_dir, target_count)
-    links = checkpoint(found.links())
+    links = scratch_table(found.links())
     with_empty = links.unionByName(found.requests.select("request_id"), allowMissingColumns=True)
-    lists = gather_lists(with_empty, "request_id", "link_no", part_number("link_no"))
-    if list_files:
-        write_link_files(lists, path, "request_id")
+    write_link_files(with_empty, path, "request_id", "link_no")
+    return links
+
+
+def harvest_from_start_urls(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start_urls: Sequence[str] = (),
+    target_count: int | None = None,
+) -> DataFrame:
+    """Harvest a whole crawl from start urls, listing each article only under the first to find it.
+
+    Without ``start_urls``, every listing that is no other's next page is a start, in the order of
+    their urls. ``target_count`` limits the links of all starts together. Each start's links are
+    written to ``start_lists`` as one JSON array, in a folder named after the MD5 of its url.
+    """
+    path = f"{output_folder(spark, out_dir)}/start_lists"
+    listings = scratch_table(_listings(spark, data_dir))
+    if start_urls:
+        urls = dict.fromkeys(url.partition("#")[0] for url in start_urls)
+        records = ({"start_url": url, "rank": rank} for rank, url in enumerate(urls))
+        starts = small_frame(spark, records, {"start_url": "string", "rank": "int"})
     else:
-        write_json_lines(lists, path)
+        starts = scratch_table(harvest.chain_heads(listings))
+    links = scratch_table(harvest.harvest_jointly(starts, listings, target_count))
+    with_empty = links.unionByName(starts.select("start_url"), allowMissingColumns=True)
+    write_link_files(with_empty.withColumn("start", F.md5("start_url")), path, "start", "link_no")
     return links
 
 

@@ -15,13 +15,12 @@ from pagestrata.operators.costly import spread
 from pagestrata.operators.upserts import KEY, last_documents
 from pagestrata.schemas import DOCUMENT
 from pagestrata.sources.feature_lines import load_articles
-from pagestrata.sources.files import Versions
 from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.reports import write_report
 from pagestrata.sources.stores import AppendTable, KeyedTable
 from pagestrata.sources.tables import read_table
 from pagestrata.timing import measured
-from pagestrata.workspace import output_folder, small_frame
+from pagestrata.workspace import output_folder, scratch_folder, small_frame
 
 PARTITION_COUNTS = (2, 4, 8, 16)
 SCALING_KS = range(2, 6)
@@ -58,14 +57,14 @@ def _load_twice(store: AppendTable | KeyedTable, load: Callable[[], object], err
     return {**result, "duplicates_created": result["count_2"] - result["count_1"]}
 
 
-def load_mode_report(documents: DataFrame, out_dir: str) -> dict:
+def load_mode_report(documents: DataFrame) -> dict:
     """Load the documents twice into a new store without a key, and twice into a keyed one."""
     spark = documents.sparkSession
     latest = last_documents(documents).select(*DOCUMENT)
     refused = documents.where(F.isnull(KEY)).count()
-    with Versions(spark, f"{out_dir}/load_trials").writing("stores") as trial:
-        plain = AppendTable(spark, f"{trial.folder}/simple_insert", DOCUMENT)
-        keyed = KeyedTable(spark, f"{trial.folder}/upsert", DOCUMENT, [KEY])
+    with scratch_folder(spark) as trial:
+        plain = AppendTable(spark, f"{trial}/simple_insert", DOCUMENT)
+        keyed = KeyedTable(spark, f"{trial}/upsert", DOCUMENT, [KEY])
         inserts = _load_twice(plain, lambda: plain.append(documents), errors=0)
         upserts = _load_twice(keyed, lambda: keyed.put(latest), errors=refused)
     return {
@@ -76,16 +75,14 @@ def load_mode_report(documents: DataFrame, out_dir: str) -> dict:
     }
 
 
-def partition_report(
-    articles: DataFrame, key: str, counts: Sequence[int] = PARTITION_COUNTS
-) -> dict:
+def partition_report(articles: DataFrame, counts: Sequence[int] = PARTITION_COUNTS) -> dict:
     """Scale, fit and score the articles at each partition count.
 
-    Starts are drawn by ``key``, so all runs do the same work and only their layout differs.
+    Starts do not depend on the layout, so all runs do the same work.
     """
     runs = []
     for partitions in counts:
-        layout = cached_points(articles, key, partitions=partitions)
+        layout = cached_points(articles, partitions=partitions)
         with measured(articles.sparkSession) as cost, layout as points:
             k, _, silhouette = Sweep.run(points, K_RANGE).best()
         runs.append({"partitions": partitions, **cost, "k": k, "silhouette": silhouette})
@@ -102,7 +99,7 @@ def scaling_report(articles: DataFrame, ks: Sequence[int] = SCALING_KS) -> dict:
 
     Silhouettes from different spaces cannot be compared, so each fit is also scored when scaled.
     """
-    with cached_points(articles, KEY) as points:
+    with cached_points(articles) as points:
         spaces = [points.scaler.weights(scaling) for scaling in SCALING_MODES.values()]
         starts = [start for weights in spaces for start in random_starts(points, weights, ks)]
         fits = [fit.largest_first() for fit in refine(points, starts)]
@@ -124,7 +121,7 @@ def compare_load_modes(spark: SparkSession, data_dir: str, out_dir: str | None =
     Both stores are really written, and the counts are of the rows read back from them.
     """
     out_dir = output_folder(spark, out_dir)
-    report = load_mode_report(read_table(spark, data_dir, "scraped_features"), out_dir)
+    report = load_mode_report(read_table(spark, data_dir, "scraped_features"))
     write_report(spark, out_dir, "experiment_4", report)
     records = [{"mode": mode, **report[mode]} for mode in ("simple_insert", "upsert")]
     return small_frame(spark, records, _LOAD_MODE)
@@ -143,7 +140,7 @@ def compare_partition_counts(
     """
     lines = read_table(spark, data_dir, "feature_lines").select("line_id", "line_text")
     articles, _ = load_articles(spread(lines, "line_id"))
-    report = partition_report(articles, "line_id", counts)
+    report = partition_report(articles, counts)
     write_report(spark, output_folder(spark, out_dir), "experiment_5", report)
     return small_frame(spark, report["configurations"], _CONFIGURATION)
 

@@ -1,14 +1,18 @@
 """Jobs that apply saved centres to the stored articles and describe the resulting clusters.
 
-Distances are squared Euclidean, with each feature divided by its deviation among the articles.
+Distances are squared Euclidean, with each feature divided by its deviation among the articles. A
+model that was fitted into ``out_dir`` keeps the scaling that it was fitted with.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagestrata.clustering import silhouette
+from pagestrata.clustering.agreement import adjusted_rand, contingency_tables
 from pagestrata.clustering.lloyd import measure
 from pagestrata.clustering.points import cached_points
 from pagestrata.functions.rates import percent
@@ -22,8 +26,9 @@ from pagestrata.sources import cluster_files
 from pagestrata.sources.models import CURRENT_MODEL, model_on_store, read_models
 from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.reports import write_report
+from pagestrata.sources.stores import read_store
 from pagestrata.sources.tables import read_table
-from pagestrata.workspace import checkpoint, output_folder, small_frame
+from pagestrata.workspace import checkpoint_counting, output_folder, small_frame
 
 EXAMPLES = 3
 OUTLIERS = 10
@@ -36,20 +41,28 @@ _EVALUATION = {
     "silhouette": "double",
     "is_best": "boolean",
 }
+_AGREEMENT = {
+    "model_a": "string",
+    "model_b": "string",
+    "n": "bigint",
+    "clusters_a": "int",
+    "clusters_b": "int",
+    "adjusted_rand": "double",
+}
 
 
-def _clustered(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    model, _ = model_on_store(spark, data_dir, model_name)
-    return model.assign(stored_articles(spark, data_dir))
+def _clustered(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
+    model = model_on_store(spark, data_dir, out_dir, name)
+    return model.assign(stored_articles(spark, data_dir, out_dir))
 
 
 def assign_saved_centres(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Give each article its nearest and second nearest centre, to show how clear the choice is."""
-    model, _ = model_on_store(spark, data_dir, model_name)
+    model = model_on_store(spark, data_dir, out_dir, model_name)
     choices = F.arrays_zip(model.distances().alias("distance"), model.numbers().alias("cluster"))
-    ranked = stored_articles(spark, data_dir).withColumn("choices", F.sort_array(choices))
+    ranked = stored_articles(spark, data_dir, out_dir).withColumn("choices", F.sort_array(choices))
     first, second = F.get("choices", 0), F.get("choices", 1)
     return ranked.select(
         "url_hash",
@@ -60,14 +73,16 @@ def assign_saved_centres(
     )
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_saved_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Score all saved models by silhouette and squared error, and pick the best.
 
     The best has the highest silhouette to six decimals, then the fewest centres, then the first
     name.
     """
-    with cached_points(stored_articles(spark, data_dir), "url_hash") as points:
-        models = read_models(spark, data_dir, points.scaler.weights())
+    with cached_points(stored_articles(spark, data_dir, out_dir)) as points:
+        models = read_models(spark, data_dir, out_dir, points.scaler.weights())
         names = sorted(models, key=lambda name: (len(models[name].centres), name))
         fits = measure(points, [models[name] for name in names])
         scores = silhouette.mean_silhouettes(points, fits)
@@ -87,16 +102,34 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, records, _EVALUATION)
 
 
+def saved_model_agreement(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_names: Sequence[str] = ()
+) -> DataFrame:
+    """Measure how alike each two saved models group the articles, before one replaces the other.
+
+    The adjusted Rand index is 1 for the same grouping under any cluster numbers, and about 0 for
+    unrelated ones. Without ``model_names`` all saved models are compared.
+    """
+    with cached_points(stored_articles(spark, data_dir, out_dir)) as points:
+        models = read_models(spark, data_dir, out_dir, points.scaler.weights(), *model_names)
+        tables = contingency_tables(points, models)
+    rows = (
+        (*pair, points.scaler.n, *(table.any(axis).sum() for axis in (1, 0)), adjusted_rand(table))
+        for pair, table in tables.items()
+    )
+    return small_frame(spark, (dict(zip(_AGREEMENT, row)) for row in rows), _AGREEMENT)
+
+
 def article_silhouettes(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Give each article its own silhouette, to find those that fit their cluster badly.
 
     ``neighbour_cluster`` is the other cluster whose members are nearest on average; a negative
     silhouette means that they are nearer than the article's own.
     """
-    model, _ = model_on_store(spark, data_dir, model_name)
-    articles = model.assign(stored_articles(spark, data_dir))
+    model = model_on_store(spark, data_dir, out_dir, model_name)
+    articles = model.assign(stored_articles(spark, data_dir, out_dir))
     shapes = silhouette.cluster_shapes(articles)
     scored = silhouette.with_silhouettes(articles, shapes, model.weights)
     return scored.select("url_hash", "cluster", "silhouette", "neighbour_cluster")
@@ -106,32 +139,32 @@ def cluster_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Give each cluster its size, mean features and label, and write the means as CSV."""
-    model, scaler = model_on_store(spark, data_dir, model_name)
-    profiles = checkpoint(profile(model.assign(stored_articles(spark, data_dir)), "cluster"))
-    cluster_files.write_profiles(profiles, output_folder(spark, out_dir))
-    share = percent("n", F.lit(scaler.n)).alias("share_pct")
+    profiles = profile(_clustered(spark, data_dir, out_dir, model_name), "cluster")
+    profiles, counted = checkpoint_counting(profiles, articles=F.zeroifnull(F.sum("n")))
+    cluster_files.write_profiles(profiles, f"{output_folder(spark, out_dir)}/model_profiles")
+    share = percent("n", F.lit(counted["articles"])).alias("share_pct")
     return profiles.select("cluster", "n", share, *FEATURES, "label")
 
 
 def cluster_examples(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Show the three articles nearest to each cluster's centre."""
-    articles = _clustered(spark, data_dir, model_name)
+    articles = _clustered(spark, data_dir, out_dir, model_name)
     examples = top_per_key(articles, "cluster", ["distance", "url_hash"], EXAMPLES, "example_no")
     shown = ("url_hash", "title", "url", "page_length_chars", "num_sections", "distance")
     return examples.select("cluster", "example_no", *shown)
 
 
 def cluster_outliers(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """List the ten articles that add most to each cluster's error, and the feature to blame.
 
     ``main_feature`` is the one that adds most to the article's distance from its centre.
     """
-    model, _ = model_on_store(spark, data_dir, model_name)
-    articles = model.assign(stored_articles(spark, data_dir))
+    model = model_on_store(spark, data_dir, out_dir, model_name)
+    articles = model.assign(stored_articles(spark, data_dir, out_dir))
     errors = articles.groupBy("cluster").agg(F.sum("distance").alias("error"))
     order = [F.desc("distance"), "url_hash"]
     outliers = top_per_key(articles, "cluster", order, OUTLIERS, "outlier_no")
@@ -155,24 +188,24 @@ def cluster_outliers(
 
 
 def cluster_feature_contrast(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Describe each feature per cluster, and relate its mean to that of the largest cluster."""
-    described = per_column(_clustered(spark, data_dir, model_name), summary, ["cluster"])
+    described = per_column(_clustered(spark, data_dir, out_dir, model_name), summary, ["cluster"])
     base = F.first("mean").over(Window.partitionBy("feature").orderBy(F.desc("n"), "cluster"))
     return described.withColumn("times_base", F.try_divide("mean", base))
 
 
 def scaling_assignment_shift(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Count the articles that change cluster when the same centres are used without scaling.
 
     Gives a row per pair of clusters; ``share_pct`` is the pair's part of its scaled cluster.
     """
-    model, scaler = model_on_store(spark, data_dir, model_name)
-    unscaled = replace(model, weights=scaler.weights(scaling=False))
-    articles = model.assign(stored_articles(spark, data_dir), "scaled_cluster")
+    model = model_on_store(spark, data_dir, out_dir, model_name)
+    unscaled = replace(model, weights=np.ones_like(model.weights))
+    articles = model.assign(stored_articles(spark, data_dir, out_dir), "scaled_cluster")
     pairs = unscaled.assign(articles, "raw_cluster").groupBy("scaled_cluster", "raw_cluster")
     counted = pairs.agg(F.count("*").alias("n"), F.avg("page_length_chars").alias("mean_length"))
     share = percent("n", F.sum("n").over(Window.partitionBy("scaled_cluster"))).alias("share_pct")
@@ -180,13 +213,13 @@ def scaling_assignment_shift(
 
 
 def cluster_moves_after_upsert(
-    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = CURRENT_MODEL
 ) -> DataFrame:
     """Count how keys would move between clusters if the waiting documents were upserted.
 
     Cluster -1 stands for a document too short to be clustered, and -2 for a key not yet stored.
     """
-    model, _ = model_on_store(spark, data_dir, model_name)
+    model = model_on_store(spark, data_dir, out_dir, model_name)
 
     def placed(documents: DataFrame, name: str) -> DataFrame:
         cluster = F.when(is_article(), F.col("cluster")).otherwise(-1).alias(name)
@@ -194,7 +227,7 @@ def cluster_moves_after_upsert(
 
     waiting = read_table(spark, data_dir, "scraped_features")
     after = placed(last_documents(waiting.select("url_hash", "doc_seq", *FEATURES)), "to_cluster")
-    before = placed(read_table(spark, data_dir, "feature_store"), "from_cluster")
+    before = placed(read_store(spark, data_dir, out_dir, "feature_store"), "from_cluster")
     moves = after.join(before, "url_hash", "left").fillna({"from_cluster": -2})
     return moves.groupBy("from_cluster", "to_cluster").agg(F.count("*").alias("n"))
 
@@ -204,6 +237,7 @@ def export_cluster_results(
 ) -> DataFrame:
     """Export every article with its cluster and features as CSV, and read it back."""
     out_dir = output_folder(spark, out_dir)
-    written = cluster_files.write_results(_clustered(spark, data_dir, model_name), out_dir)
-    write_report(spark, out_dir, "export", {"rows_written": written})
-    return cluster_files.read_results(spark, out_dir)
+    path = f"{out_dir}/model_results"
+    written = cluster_files.write_results(_clustered(spark, data_dir, out_dir, model_name), path)
+    write_report(spark, out_dir, "result_export", {"rows_written": written})
+    return cluster_files.read_results(spark, path)

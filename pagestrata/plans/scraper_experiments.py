@@ -1,6 +1,6 @@
 """Experiments 1 to 3: two scraper settings compared on the logged attempts of their runs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pagestrata.operators.attempts import COUNTERS, PROBLEM_RATES, with_rates
 from pagestrata.schemas import Columns
 from pagestrata.sources.prepared import counted_runs
 from pagestrata.sources.reports import write_report
-from pagestrata.workspace import output_folder, small_frame
+from pagestrata.workspace import cached, output_folder, small_frame
 
 
 @dataclass(frozen=True)
@@ -18,25 +18,29 @@ class Comparison:
     """What to measure for each variant of an experiment, and what to conclude from it.
 
     ``variants`` maps names to SQL conditions on a run's settings. ``findings`` maps names to SQL
-    expressions in which ``<variant>.<measure>`` and earlier findings can be used.
+    expressions in which ``<variant>.<measure>`` and earlier findings can be used. ``wording``
+    turns the findings into a sentence, which is given only if both variants took some time.
     """
 
     experiment: str
     variants: Mapping[str, str]
     measures: Sequence[str]
     findings: Mapping[str, str]
+    wording: Callable[[Mapping], str]
 
     def report(self, runs: DataFrame) -> dict:
         """Return a nested document with each variant's measures, followed by the findings."""
         totals = F.array(*map(self._totals, self.variants)).alias("variants")
         variants = runs.where(F.col("experiment") == self.experiment).agg(totals)
         rates = with_rates(variants.select(F.inline("variants")))
-        measures = F.struct("attempts", *self.measures)
+        measures = F.struct(*dict.fromkeys(["attempts", "total_time", *self.measures]))
         own = {name: F.when(F.col("variant") == name, measures) for name in self.variants}
         side_by_side = rates.agg(*(F.max(value).alias(name) for name, value in own.items()))
         findings = (F.expr(sql).alias(name) for name, sql in self.findings.items())
         document = side_by_side.select("*", *findings).first().asDict(recursive=True)
-        return {"experiment": self.experiment, **document}
+        timed = all(document[name]["total_time"] > 0 for name in self.variants)
+        conclusion = self.wording(document) if timed else None
+        return {"experiment": self.experiment, **document, "conclusion": conclusion}
 
     def _totals(self, variant: str) -> Column:
         """Add up a variant's counters; they are 0 if it has no runs."""
@@ -51,6 +55,12 @@ class Comparison:
         return small_frame(spark, records, {key: "string", **measures, **findings})
 
 
+def _on_waits(found: Mapping) -> str:
+    cut = "failures by {failure_drop:.2f} points" if found["strict_helps"] else "no failures"
+    cost = " They add {overhead_s:.2f}s per page ({overhead_pct:.1f}%)."
+    return f"Strict waits cut {cut}.{cost if found['overhead_s'] > 0 else ''}".format_map(found)
+
+
 WAIT_STRATEGIES = Comparison(
     experiment="waits",
     variants={"basic": "NOT strict_waits", "strict": "strict_waits"},
@@ -62,6 +72,7 @@ WAIT_STRATEGIES = Comparison(
         "overhead_pct": "CASE WHEN overhead_s > 0 AND basic.avg_time_per_page > 0 "
         "THEN 100 * overhead_s / basic.avg_time_per_page END",
     },
+    wording=_on_waits,
 )
 
 BROWSER_MODES = Comparison(
@@ -74,6 +85,7 @@ BROWSER_MODES = Comparison(
         "difference_pct": "abs(speedup_pct)",
         "verdict": "CASE speedup_pct > 0 WHEN true THEN 'faster' WHEN false THEN 'slower' END",
     },
+    wording="Headless mode is {difference_pct:.1f}% {verdict}.".format_map,
 )
 
 RATE_POLICIES = Comparison(
@@ -87,6 +99,10 @@ RATE_POLICIES = Comparison(
         "speed_ratio": "try_divide(fast.pages_per_minute, polite.pages_per_minute)",
         "extra_failures": "fast.failure_rate - polite.failure_rate",
     },
+    wording=(
+        "The fast policy has {speed_ratio:.2f}x the throughput "
+        "and {extra_failures:z.2f} points more failures."
+    ).format_map,
 )
 
 
@@ -128,3 +144,17 @@ def compare_rate_policies(
     write_report(spark, output_folder(spark, out_dir), "experiment_3", report)
     findings = {"speed_ratio": "double", "extra_failures": "double"}
     return RATE_POLICIES.table(spark, report, "policy", findings)
+
+
+def experiment_conclusions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """State the outcome of each scraping experiment as a sentence with rounded figures.
+
+    The log is read once for all three. ``conclusions.json`` also holds the unrounded figures.
+    """
+    with cached(counted_runs(spark, data_dir)) as runs:
+        reports = [each.report(runs) for each in (WAIT_STRATEGIES, BROWSER_MODES, RATE_POLICIES)]
+    by_name = {report["experiment"]: report for report in reports}
+    write_report(spark, output_folder(spark, out_dir), "conclusions", by_name)
+    return small_frame(spark, reports, {"experiment": "string", "conclusion": "string"})

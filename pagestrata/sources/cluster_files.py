@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pagestrata.schemas import FEATURES, NUMERIC_FEATURES
 from pagestrata.sources.exports import read_csv, write_csv
-from pagestrata.sources.files import Versions
 
 _RESULT = {"url": "string", "title": "string", "cluster": "int", **NUMERIC_FEATURES}
 
@@ -15,28 +14,23 @@ def _write_summary(rows: DataFrame, path: str) -> None:
     write_csv(rows.coalesce(1).sortWithinPartitions(rows.columns[0]), path)
 
 
-def write_evaluation(sweep: DataFrame, out_dir: str) -> None:
+def write_evaluation(sweep: DataFrame, path: str) -> None:
     """Write each k's silhouette, squared error and cluster sizes, the last as a JSON map."""
     entries = F.transform("cluster_sizes", lambda size, cluster: F.struct(cluster, size))
     sizes = F.to_json(F.map_from_entries(entries)).alias("cluster_sizes")
-    _write_summary(sweep.select("k", "silhouette", "wssse", sizes), f"{out_dir}/evaluation")
+    _write_summary(sweep.select("k", "silhouette", "wssse", sizes), path)
 
 
-def write_profiles(profiles: DataFrame, out_dir: str) -> None:
+def write_profiles(profiles: DataFrame, path: str) -> None:
     """Write each cluster's mean features."""
-    _write_summary(profiles.select("cluster", *FEATURES), f"{out_dir}/profiles")
+    _write_summary(profiles.select("cluster", *FEATURES), path)
 
 
-def write_results(articles: DataFrame, out_dir: str) -> int:
+def write_results(articles: DataFrame, path: str) -> int:
     """Write each article with its cluster and features, and return how many there were."""
-    return write_csv(articles.select(*_RESULT), f"{out_dir}/results")
+    return write_csv(articles.select(*_RESULT), path)
 
 
-def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_results(spark: SparkSession, path: str) -> DataFrame:
     """Read back the articles of the newest clustering."""
-    return read_csv(spark, f"{out_dir}/results", _RESULT)
-
-
-def finished_results(spark: SparkSession, out_dir: str) -> int:
-    """Count the clusterings whose results were written to the end."""
-    return len(Versions(spark, f"{out_dir}/results").finished())
+    return read_csv(spark, path, _RESULT)

@@ -1,7 +1,7 @@
 """JSON lines, CSV and Parquet exports, written by all tasks in parallel.
 
-Each export becomes the newest version under its path and so replaces the one before it in a single
-step. The readers here follow that version.
+A finished export becomes the folder ``current`` under its path and so replaces the one before it.
+Any reader can be pointed at that folder; those here also take the path itself.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagestrata.functions.times import iso_text
 from pagestrata.schemas import DOCUMENT, Columns, ddl
-from pagestrata.sources.files import Versions
+from pagestrata.sources.files import current_folder, exists, publishing
 from pagestrata.workspace import observed
 
 # Quotes are doubled and outer spaces kept, as in RFC 4180.
@@ -27,14 +27,14 @@ _CSV_DIALECT = {
 
 def _export(rows: DataFrame, path: str, file_format: str, **options) -> int:
     rows, written = observed(rows, rows=F.count("*"))
-    with Versions(rows.sparkSession, path).writing(file_format) as version:
-        rows.write.format(file_format).options(**options).save(version.folder)
+    with publishing(rows.sparkSession, path) as folder:
+        rows.write.format(file_format).options(**options).save(folder)
     return written.get["rows"]
 
 
 def current_files(spark: SparkSession, path: str) -> str:
-    """Resolve an export's path to its newest version; any other path stands for itself."""
-    return Versions(spark, path).newest() or path
+    """Resolve an export's path to its current files; any other path stands for itself."""
+    return current_folder(path) if exists(spark, current_folder(path)) else path
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:

@@ -1,10 +1,10 @@
-"""Small files and numbered output versions on any file system that Spark can write to."""
+"""Small files, published folders and manifests on any file system that Spark can write to."""
 
-import re
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import NamedTuple
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in a folder, which need not exist."""
     system, location = _locate(spark, folder)
@@ -22,6 +28,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Return the content of one small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Set the content of one small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -52,49 +68,67 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-class Version(NamedTuple):
-    """One write: its place in the sequence, the writer's label for it and its folder."""
+def current_folder(path: str) -> str:
+    """Name the folder that holds what was last published under a path."""
+    return f"{path}/current"
+
 
-    number: int
-    label: str
-    folder: str
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Hand out a folder to write, which becomes ``<path>/current`` if the block ends well.
 
+    Readers never see half a write. What was current before is kept under ``<path>/_earlier``.
+    """
+    with temporary_folder(spark, f"{path}/_pending") as pending:
+        yield f"{pending}/files"
+        if exists(spark, current_folder(path)):
+            until = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
+            rename(spark, current_folder(path), f"{path}/_earlier/{until}")
+        rename(spark, f"{pending}/files", current_folder(path))
 
-class Versions:
-    """Write-once folders ``<number>-<label>`` under one path, for one writer at a time.
 
-    A version counts once its marker ``_<number>-<label>.done`` exists. Readers therefore never see
-    half a write, a stopped job leaves the previous state intact, and nothing is ever deleted.
+class Manifests:
+    """The successive states of a table or model as numbered JSON files, for one writer at a time.
+
+    A state counts once its file exists, so a stopped job leaves the previous one intact.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._number, self._latest = 0, {}
+
+    def latest(self) -> dict:
+        """Return the newest state, or an empty one. It is found by probing, not by a listing."""
+        number, step = self._number, 1
+        while step:
+            if exists(self.spark, self._file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._number:
+            self._number = number
+            self._latest = json.loads(read_text(self.spark, self._file(number)))
+        return self._latest
+
+    def commit(self, state: Mapping) -> None:
+        """Add the state that follows the one last seen; this fails if another writer came first."""
+        draft = f"{self.path}/_pending/{uuid.uuid4().hex}.json"
+        write_text(self.spark, draft, json.dumps(state))
+        rename(self.spark, draft, self._file(self._number + 1))
+        self._number, self._latest = self._number + 1, dict(state)
 
-    def finished(self) -> list[Version]:
-        """Return the completed versions, oldest first."""
-        return self._named_like(r"_(\d{6,})-(.+)\.done")
+    @contextmanager
+    def staging(self) -> Iterator[tuple[str, Callable[[], str]]]:
+        """Hand out a folder to write, and a function that keeps it and returns its lasting name."""
+        with temporary_folder(self.spark, f"{self.path}/_pending") as pending:
 
-    def has(self, label: str) -> bool:
-        """Tell whether a write with this label was completed."""
-        return any(version.label == label for version in self.finished())
+            def keep() -> str:
+                name = f"parts/{uuid.uuid4().hex}"
+                rename(self.spark, f"{pending}/files", f"{self.path}/{name}")
+                return name
 
-    def newest(self) -> str | None:
-        """Return the folder of the last completed version, if there is one."""
-        finished = self.finished()
-        return finished[-1].folder if finished else None
+            yield f"{pending}/files", keep
 
-    @contextmanager
-    def writing(self, label: str) -> Iterator[Version]:
-        """Hand out the next version, and mark it complete if the block ends without an error."""
-        begun = self._named_like(r"(\d{6,})-(.+)")
-        version = self._version(begun[-1].number + 1 if begun else 1, label)
-        yield version
-        write_text(self.spark, f"{self.path}/_{version.number:06d}-{label}.done", "")
-
-    def _version(self, number: int, label: str) -> Version:
-        return Version(number, label, f"{self.path}/{number:06d}-{label}")
-
-    def _named_like(self, pattern: str) -> list[Version]:
-        matches = (re.fullmatch(pattern, name) for name in list_names(self.spark, self.path))
-        return sorted(self._version(int(match[1]), match[2]) for match in matches if match)
+    def _file(self, number: int) -> str:
+        return f"{self.path}/_{number:06d}.json"

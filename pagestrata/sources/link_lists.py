@@ -1,25 +1,15 @@
 """Link lists: JSON arrays of ``{"title", "url"}`` objects, one document per list."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagestrata.functions.json_values import as_string
 from pagestrata.schemas import LINK, ddl
 from pagestrata.sources.exports import current_files
-from pagestrata.sources.files import Versions
+from pagestrata.sources.files import publishing
 from pagestrata.sources.strict_json import with_array
 from pagestrata.workspace import shuffle_partitions
 
-# A longer list is written in parts, each an array of its own, so that no task has to hold it.
-LINKS_PER_PART = 200_000
-
-# Compact JSON and its indented form. Quotes inside strings are escaped, so nothing else matches.
-_INDENTATION = {
-    '[{"title":': '[\n  {\n    "title": ',
-    ',"url":': ',\n    "url": ',
-    '},{"title":': '\n  },\n  {\n    "title": ',
-}
-
 
 def link_files_at(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON files from disk in the shape of the table ``link_files``, plus ``file_path``."""
@@ -47,45 +37,38 @@ def file_links(parsed_files: DataFrame) -> DataFrame:
     return elements.select("file_id", "written_at", link_pos, *fields)
 
 
-def part_number(position: str) -> Column:
-    """Cut positions that are unique within a list into parts of at most ``LINKS_PER_PART``."""
-    return F.floor((F.col(position) - 1) / LINKS_PER_PART)
-
-
-def gather_lists(links: DataFrame, list_id: str, position: str, part: Column) -> DataFrame:
-    """Give each list and ``part`` its ordered ``links``; a null position marks an empty list."""
-    link = F.when(F.isnotnull(position), F.struct(position, F.struct(*LINK).alias("link")))
-    in_order = F.sort_array(F.collect_list(link))["link"].alias("links")
-    return links.groupBy(list_id, F.zeroifnull(part).alias("part")).agg(in_order)
+def _json_string(column: str) -> Column:
+    bracketed = F.to_json(F.array(column))
+    return F.substring(bracketed, 2, F.length(bracketed) - 2)
 
 
-def _indented(links: str) -> Column:
-    text = F.to_json(links, {"ignoreNullFields": "false"})
-    for compact, indented in _INDENTATION.items():
-        text = F.replace(text, F.lit(compact), F.lit(indented))
-    return F.regexp_replace(text, r"}]\z", "\n  }\n]")
+def write_link_files(links: DataFrame, path: str, list_id: str, position: str) -> None:
+    """Export each list as one indented JSON array, in the folder ``<list_id>=<id>``.
 
-
-def write_link_files(lists: DataFrame, path: str, list_id: str) -> None:
-    """Export each gathered list as an indented JSON file in the folder ``<list_id>=<id>``.
-
-    Parts other than 0 go to ``<list_id>=<id>_<part>``.
+    A row without a ``position`` is no link; it only makes sure that its list is written, if need be
+    as ``[]``. Each link becomes a few lines of text, so no list is ever held in memory.
     """
-    spark = lists.sparkSession
-    folder = F.concat_ws("_", list_id, F.nullif("part", F.lit(0))).alias(list_id)
-    # A stated number keeps many short lists from being coalesced into one slow writer.
-    writers = shuffle_partitions(spark)
-    documents = lists.select(folder, _indented("links")).repartition(writers, list_id)
-    with Versions(spark, path).writing("lists") as version:
-        documents.write.partitionBy(list_id).text(version.folder)
+    spark = links.sparkSession
+    in_order = Window.partitionBy(list_id).orderBy(position)
+    fields = [F.concat(F.lit(f'    "{name}": '), _json_string(name)) for name in LINK]
+    opening = F.when(F.isnull("before"), "[\n  {\n").otherwise("  {\n")
+    closing = F.when(F.isnull("after"), "\n  }\n]").otherwise("\n  },")
+    element = F.concat(opening, F.concat_ws(",\n", *fields), closing)
+    # A stated number of writers keeps many short lists from being coalesced into one slow task.
+    lines = (
+        links.repartition(shuffle_partitions(spark), list_id)
+        .withColumn("before", F.lag(position).over(in_order))
+        .withColumn("after", F.lead(position).over(in_order))
+        .where(F.isnotnull(position) | F.isnull("after"))
+        .sortWithinPartitions(list_id, position)
+        .select(list_id, F.when(F.isnull(position), "[]").otherwise(element))
+    )
+    with publishing(spark, path) as folder:
+        lines.write.option("maxRecordsPerFile", 0).partitionBy(list_id).text(folder)
 
 
 def read_link_lists(spark: SparkSession, path: str, list_id: str) -> DataFrame:
-    """Read exported files back, one row per list and ``part`` with the array ``links``."""
-    numbers = F.split(F.regexp_extract("file_path", "=([^=/]+)/[^/]+$", 1), "_")
+    """Read exported files back, one row per numbered list with the array ``links``."""
+    number = F.regexp_extract("file_path", "=([^=/]+)/[^/]+$", 1).cast("bigint")
     links = F.from_json("json_text", f"array<struct<{ddl(LINK)}>>", {"mode": "FAILFAST"})
-    return link_files_at(spark, path).select(
-        numbers[0].cast("bigint").alias(list_id),
-        F.zeroifnull(F.get(numbers, 1).cast("bigint")).alias("part"),
-        links.alias("links"),
-    )
+    return link_files_at(spark, path).select(number.alias(list_id), links.alias("links"))

@@ -1,16 +1,18 @@
 """Saved clustering models: tables with a row per centre, in original units."""
 
+from collections.abc import Sequence
 from itertools import groupby
-from operator import attrgetter
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestrata.clustering.model import Model
 from pagestrata.operators.statistics import Scaler
-from pagestrata.schemas import FEATURES, NUMERIC_FEATURES, ddl
-from pagestrata.sources.files import Versions
+from pagestrata.schemas import FEATURES, NUMERIC_FEATURES, TABLES, ddl
+from pagestrata.sources.exports import write_parquet
+from pagestrata.sources.files import Manifests, current_folder, exists
 from pagestrata.sources.prepared import stored_articles
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import small_frame
@@ -19,34 +21,68 @@ CURRENT_MODEL = "current"
 # Centres become constants of the query plan, so a table far beyond any real model is refused.
 MAX_CENTRES = 10_000
 
-_STATE = {"cluster_no": "int", "n": "bigint", **NUMERIC_FEATURES, "weights": "array<double>"}
+_FITTED = {**TABLES["model_centres"], "mean": "array<double>", "weights": "array<double>"}
+_STATE = {"cluster_no": "int", "n": "bigint", **NUMERIC_FEATURES}
 
 
-def _model(rows: list[Row], weights: np.ndarray) -> Model:
+def _model(rows: list[dict], weights: Sequence[float]) -> Model:
     centres = np.array([[row[name] for name in FEATURES] for row in rows])
-    return Model(centres, [row.cluster_no for row in rows], weights)
+    return Model(centres, [row["cluster_no"] for row in rows], np.array(weights))
 
 
-def read_models(
-    spark: SparkSession, data_dir: str, weights: np.ndarray, *names: str
-) -> dict[str, Model]:
-    """Read the named saved models, or all of them, to measure distance with ``weights``."""
-    centres = read_table(spark, data_dir, "model_centres")
+def _models(centres: DataFrame, names: Sequence[str], weights=None) -> dict[str, Model]:
     rows = (centres.where(F.col("model_name").isin(*names)) if names else centres).take(MAX_CENTRES)
     if len(rows) == MAX_CENTRES:
         raise ValueError(f"{MAX_CENTRES} or more saved centres; name the models to read")
-    rows.sort(key=attrgetter("model_name", "cluster_no"))
-    by_name = groupby(rows, attrgetter("model_name"))
-    models = {name: _model(list(own_rows), weights) for name, own_rows in by_name}
+    rows = sorted((row.asDict() for row in rows), key=itemgetter("model_name", "cluster_no"))
+    by_name = ((name, list(own)) for name, own in groupby(rows, itemgetter("model_name")))
+    return {name: _model(own, own[0].get("weights", weights)) for name, own in by_name}
+
+
+def _fitted_centres(spark: SparkSession, out_dir: str | None) -> DataFrame:
+    if out_dir and exists(spark, folder := current_folder(f"{out_dir}/models")):
+        return spark.read.schema(ddl(_FITTED)).parquet(folder)
+    return small_frame(spark, [], _FITTED)
+
+
+def save_model(spark: SparkSession, out_dir: str, name: str, model: Model, scaler: Scaler) -> None:
+    """Save a model and its scaling to ``models``, in place of any earlier one of that name."""
+    scaling = {"mean": scaler.mean.tolist(), "weights": model.weights.tolist()}
+    records = [
+        {"model_name": name, "cluster_no": cluster, **dict(zip(FEATURES, centre)), **scaling}
+        for cluster, centre in zip(model.clusters, model.centres.tolist())
+    ]
+    others = _fitted_centres(spark, out_dir).where(F.col("model_name") != name)
+    centres = others.union(small_frame(spark, records, _FITTED))
+    write_parquet(centres.coalesce(1), f"{out_dir}/models")
+
+
+def fitted_models(spark: SparkSession, out_dir: str | None, *names: str) -> dict[str, Model]:
+    """Read back what ``save_model`` saved under these names, or under any, with its own scaling."""
+    return _models(_fitted_centres(spark, out_dir), names) if out_dir else {}
+
+
+def read_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None, weights: np.ndarray, *names: str
+) -> dict[str, Model]:
+    """Read the named saved models, or all of them.
+
+    Those of the input table measure distance with ``weights``. Those fitted into ``out_dir`` keep
+    their own scaling, and hide any of the same name.
+    """
+    given = _models(read_table(spark, data_dir, "model_centres"), names, weights)
+    models = given | fitted_models(spark, out_dir, *names)
     if missing := set(names) - set(models):
         raise ValueError(f"no saved model is named {', '.join(sorted(missing))}")
     return models
 
 
-def model_on_store(spark: SparkSession, data_dir: str, name: str) -> tuple[Model, Scaler]:
-    """Read a saved model and scale it by the deviations of the stored articles."""
-    scaler = Scaler.fit(stored_articles(spark, data_dir))
-    return read_models(spark, data_dir, scaler.weights(), name)[name], scaler
+def model_on_store(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> Model:
+    """Read a saved model; unless it has its own scaling, that of the stored articles applies."""
+    if fitted := fitted_models(spark, out_dir, name):
+        return fitted[name]
+    weights = Scaler.fit(stored_articles(spark, data_dir, out_dir)).weights()
+    return read_models(spark, data_dir, None, weights, name)[name]
 
 
 def centre_records(model: Model, sizes: np.ndarray) -> list[dict]:
@@ -62,20 +98,23 @@ class ModelState:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.versions = Versions(spark, path)
+        self.manifests = Manifests(spark, path)
+
+    def label(self) -> str | None:
+        """Return the label of the last save, if there was one."""
+        return self.manifests.latest().get("label")
 
     def save(self, model: Model, sizes: np.ndarray, label: str) -> None:
         """Write a new version."""
-        weights = model.weights.tolist()
-        records = [{**record, "weights": weights} for record in centre_records(model, sizes)]
-        with self.versions.writing(label) as version:
-            small_frame(self.spark, records, _STATE).coalesce(1).write.parquet(version.folder)
+        centres, weights = centre_records(model, sizes), model.weights.tolist()
+        self.manifests.commit({"label": label, "centres": centres, "weights": weights})
 
     def table(self) -> DataFrame:
         """Read the newest version, one row per centre."""
-        return self.spark.read.schema(ddl(_STATE)).parquet(self.versions.newest())
+        return small_frame(self.spark, self.manifests.latest()["centres"], _STATE)
 
     def load(self) -> tuple[Model, np.ndarray]:
         """Return the newest model and its cluster sizes."""
-        rows = sorted(self.table().collect())
-        return _model(rows, np.array(rows[0].weights)), np.array([row.n for row in rows])
+        state = self.manifests.latest()
+        sizes = np.array([centre["n"] for centre in state["centres"]])
+        return _model(state["centres"], state["weights"]), sizes

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from pagestrata.operators.attempts import run_counters
 from pagestrata.operators.cleaning import clean
+from pagestrata.sources.stores import read_store
 from pagestrata.sources.tables import read_table
 
 
-def stored_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_articles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the feature store's documents that are fit for clustering."""
-    return clean(read_table(spark, data_dir, "feature_store"))
+    return clean(read_store(spark, data_dir, out_dir, "feature_store"))
 
 
 def counted_runs(spark: SparkSession, data_dir: str) -> DataFrame:

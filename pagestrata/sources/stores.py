@@ -1,23 +1,39 @@
 """Written Parquet tables that take appends and upserts, and survive a stop at any point.
 
-Every write is a new version folder, so its cost follows the size of the change rather than the
-size of the table. Upserts can be repeated without effect. So can an append that carries a label,
-such as the number of a micro-batch.
+A table is a short list of write-once parts, named by its newest manifest. A write adds one part, so
+its cost follows the size of the change. Once there are too many parts the newest are merged, and an
+older one takes part only if they are a good fraction of its size. Upserts can be repeated without
+effect. So can the last append if it carries a label, such as the number of a micro-batch.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagestrata.operators.keyed import last_per_key, prefilter
-from pagestrata.schemas import TABLES, Columns, ddl
-from pagestrata.sources.files import Version, Versions
+from pagestrata.operators.keyed import last_per_key, prefilter, without_keys
+from pagestrata.schemas import FEATURES, NUMERIC_FEATURES, TABLES, Columns, ddl
+from pagestrata.sources.files import Manifests
+from pagestrata.sources.reports import totals
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import observed, small_frame
 
-MAX_CHANGE_SETS = 16
-_SNAPSHOT = "snapshot"
+MAX_PARTS = 16
+# A part is rewritten once it has at most this many rows for each row written since.
+MERGE_RATIO = 4
+# The parts of a keyed table are split by the hash of the key into buckets of about this many rows.
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 1 << 16
+
+_STORES = {
+    # A link that came from a link file remembers its place there.
+    "link_store": {**TABLES["link_store"], "file_id": "bigint", "link_pos": "int"},
+    # Corrections can make features fractions. ``doc_seq`` is that of the document saved last.
+    "feature_store": {**TABLES["feature_store"], **NUMERIC_FEATURES, "doc_seq": "bigint"},
+}
 
 
 class KeyViolation(ValueError):
@@ -29,14 +45,55 @@ class _Table:
         self.spark = spark
         self.path = path
         self.columns = columns
-        self.versions = Versions(spark, path)
+        self.manifests = Manifests(spark, path)
+
+    def start_from(self, rows: DataFrame) -> Self:
+        """Fill a new table with its first rows; a table that exists is left as it is."""
+        if not self.manifests.latest():
+            self._add(rows, size=rows.count())
+        return self
+
+    def _parts(self) -> list[dict]:
+        return self.manifests.latest().get("parts", [])
 
-    def _scan(self, versions: Sequence[Version], **more_columns: str) -> DataFrame:
+    def _scan(self, parts: Sequence[Mapping], **more_columns: str) -> DataFrame:
         columns = {**self.columns, **more_columns}
-        if not versions:
+        if not parts:
             return small_frame(self.spark, [], columns)
-        folders = [version.folder for version in versions]
-        return self.spark.read.schema(ddl(columns)).parquet(*folders)
+        folders = (f"{self.path}/{part['folder']}" for part in parts)
+        return self.spark.read.schema(ddl(columns)).parquet(*folders, recursiveFileLookup=True)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """Give the rows all of the table's columns, in their types."""
+        given = dict.fromkeys(self.columns, F.lit(None)) | {n: F.col(n) for n in rows.columns}
+        return rows.withColumns({name: given[name].cast(to) for name, to in self.columns.items()})
+
+    def _add(self, rows: DataFrame, label: str | None = None, size: int = 0) -> list[dict]:
+        """Commit the rows as a new part and return it; without rows a table stays untouched."""
+        parts = self._parts()
+        added = self._write(self._conformed(rows), size)
+        if added and len(parts) >= MAX_PARTS:
+            first, sizes = len(parts) - 2, [part["rows"] for part in parts]
+            while first and sizes[first - 1] <= MERGE_RATIO * sum(sizes[first:]):
+                first -= 1
+            parts = parts[:first] + self._write(self._merged(parts[first:]), sum(sizes[first:]))
+        if added or not self.manifests.latest():
+            self.manifests.commit({"label": label, "parts": parts + added})
+        return added
+
+    def _write(self, rows: DataFrame, size: int) -> list[dict]:
+        """Write a part of about ``size`` rows, or none if there are no rows."""
+        with self.manifests.staging() as (folder, keep):
+            described = self._save(rows, folder, size)
+            return [{"folder": keep(), **described}] if described["rows"] else []
+
+    def _save(self, rows: DataFrame, folder: str, size: int) -> dict:
+        rows, written = observed(rows.select(*self.columns), rows=F.count("*"))
+        rows.write.parquet(folder)
+        return written.get
+
+    def _merged(self, parts: Sequence[Mapping]) -> DataFrame:
+        return self._scan(parts)
 
 
 class AppendTable(_Table):
@@ -44,26 +101,17 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add the rows and return how many were added."""
-        if label and self.versions.has(label):
+        if label and label == self.manifests.latest().get("label"):
             return 0
-        rows, written = observed(rows.select(*self.columns), rows=F.count("*"))
-        with self.versions.writing(label or "rows") as version:
-            rows.write.parquet(version.folder)
-        return written.get["rows"]
-
-    def start_from(self, rows: DataFrame) -> "AppendTable":
-        """Fill a new table with its first rows; a table that exists is left as it is."""
-        if not self.versions.finished():
-            self.append(rows)
-        return self
+        return sum(part["rows"] for part in self._add(rows, label))
 
     def read(self) -> DataFrame:
         """Return all rows."""
-        return self._scan(self.versions.finished())
+        return self._scan(self._parts())
 
 
 class KeyedTable(_Table):
-    """A table with one row per key: a snapshot, overridden by the change sets written since."""
+    """A table with one row per key, in which later parts override earlier ones."""
 
     def __init__(
         self,
@@ -77,92 +125,112 @@ class KeyedTable(_Table):
         self.keys = list(keys)
         self.null_keys = null_keys
 
-    def start_from(self, rows: DataFrame) -> "KeyedTable":
-        """Fill a new table with its first rows; a table that exists is left as it is."""
-        if not self.versions.finished():
-            self._write(rows, _SNAPSHOT)
-        return self
-
-    def read(self, **notes: str) -> DataFrame:
-        """Return the current row of every key.
-
-        ``notes`` names further columns of the last write and their types; they are null elsewhere.
-        """
-        live = self._live_versions()
-        if len(live) < 2:
-            return self._scan(live, **notes)
-        changes = self._scan(live[-1:], _version="int", **notes)
-        if len(live) > 2:
-            earlier = self._scan(live[1:-1], _version="int")
-            changes = changes.unionByName(earlier, allowMissingColumns=True)
-            changes = last_per_key(changes, self.keys, ["_version"])
-        untouched = self._join_on_key(self._scan(live[:1]), self._scan(live[1:]), "left_anti")
-        return untouched.unionByName(changes.drop("_version"), allowMissingColumns=True)
+    def read(self) -> DataFrame:
+        """Return the current row of every key; the oldest, largest part is not shuffled."""
+        return self._merged(self._parts())
 
     def lookup(self, wanted: DataFrame, *columns: str) -> DataFrame:
-        """Return some columns for some keys; if the keys are few, the table is not shuffled."""
-        history = self._scan(self._live_versions(), _version="int")
-        history = history.select(*self.keys, *columns, "_version")
-        nearby = prefilter(history, wanted, self.keys, wanted.count())
-        found = self._join_on_key(nearby, wanted, "left_semi")
-        return last_per_key(found, self.keys, ["_version"]).drop("_version")
+        """Return some columns for some keys, reading only the buckets that they fall into."""
+        wanted = wanted.select(*self.keys)
+        buckets = max((part["buckets"] for part in self._parts()), default=1)
+        counts = dict(wanted.groupBy(self._bucket(buckets)).count().collect())
+        nearby = [self._narrowed(part, counts) for part in self._parts()]
+        history = self._history(nearby).select(*self.keys, *columns, "_layer")
+        history = prefilter(history, wanted, self.keys, sum(counts.values()))
+        same = [history[key].eqNullSafe(wanted[key]) for key in self.keys]
+        return self._newest(history.join(wanted, same, "left_semi"))
 
     def put(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace whole rows, one per key, and return them as they were written.
-
-        Columns beyond the table's own are kept as notes on this write.
-        """
-        if len(self._live_versions()) > MAX_CHANGE_SETS:
-            self._write(self.read(), _SNAPSHOT)
-        return self._write(rows, "changes")
-
-    def _join_on_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        pairs = [(rows[key], others[key]) for key in self.keys]
-        same = [own.eqNullSafe(other) if self.null_keys else own == other for own, other in pairs]
-        return rows.join(others, same, how)
-
-    def _live_versions(self) -> list[Version]:
-        """Return the last snapshot, or else the first write, and everything after it."""
-        finished = self.versions.finished()
-        snapshots = [i for i, version in enumerate(finished) if version.label == _SNAPSHOT]
-        return finished[max(snapshots, default=0) :]
-
-    def _write(self, rows: DataFrame, label: str) -> DataFrame:
-        with self.versions.writing(label) as version:
-            rows.withColumn("_version", F.lit(version.number)).write.parquet(version.folder)
-            written = self.spark.read.schema(rows.schema).parquet(version.folder)
-            self._check_keys(written)
-        return written
-
-    def _check_keys(self, rows: DataFrame) -> None:
-        """Refuse bad keys; as each version is checked, so is the table that they make up."""
+        """Insert or replace whole rows, one per key, and return them with all of their columns."""
+        return self._scan(self._add(rows), **dict(self._conformed(rows).dtypes))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.hash(*self.keys), F.lit(buckets))
+
+    def _narrowed(self, part: Mapping, wanted: Mapping[int, int]) -> list[Mapping]:
+        """Name a part's wanted buckets. Their number is a power of two, so finer ones nest."""
+        if part["buckets"] == 1:
+            return [part]
+        buckets = {bucket % part["buckets"] for bucket in wanted} - set(part["empty"])
+        return [{"folder": f"{part['folder']}/bucket={bucket}"} for bucket in buckets]
+
+    def _history(self, layers: Sequence[Sequence[Mapping]]) -> DataFrame:
+        scans = (self._scan(some).withColumn("_layer", F.lit(n)) for n, some in enumerate(layers))
+        return reduce(DataFrame.union, scans, self._scan([], _layer="int"))
+
+    def _newest(self, history: DataFrame) -> DataFrame:
+        return last_per_key(history, self.keys, ["_layer"]).drop("_layer")
+
+    def _merged(self, parts: Sequence[Mapping]) -> DataFrame:
+        oldest, later = self._scan(parts[:1]), parts[1:]
+        if not later:
+            return oldest
+        changed = sum(part["rows"] for part in later)
+        untouched = without_keys(oldest, self._scan(later), self.keys, changed)
+        history = self._history([[part] for part in later])
+        return untouched.unionByName(self._newest(history) if later[1:] else self._scan(later))
+
+    def _save(self, rows: DataFrame, folder: str, size: int) -> dict:
+        """Write a part and refuse bad keys; as each part is checked, so is the table."""
+        buckets = min(MAX_BUCKETS, 1 << math.ceil(math.log2(max(size / BUCKET_ROWS, 1))))
+        if buckets == 1:
+            rows.write.parquet(folder)
+        else:
+            placed = rows.withColumn("bucket", self._bucket(buckets))
+            placed.repartition(buckets, *self.keys).write.partitionBy("bucket").parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
         offending = F.col("count") > 1
         for key in [] if self.null_keys else self.keys:
             offending |= F.isnull(key)
-        example = rows.groupBy(*self.keys).count().where(offending).first()
-        if example:
-            raise KeyViolation(f"repeated or null key in {self.path}: {example.asDict()}")
-
+        found = totals(
+            written.groupBy(*self.keys).count(),
+            rows=F.count("*"),
+            used=F.collect_set(self._bucket(buckets)),
+            example=F.max(F.when(offending, F.struct(*self.keys))),
+        )
+        if found["example"]:
+            raise KeyViolation(f"repeated or null key in {self.path}: {found['example'].asDict()}")
+        empty = sorted(set(range(buckets)) - set(found["used"]))
+        return {"rows": found["rows"], "buckets": buckets, "empty": empty}
 
-def _link_store(spark: SparkSession, out_dir: str) -> AppendTable:
-    return AppendTable(spark, f"{out_dir}/link_store", TABLES["link_store"])
 
-
-def _feature_store(spark: SparkSession, out_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{out_dir}/feature_store", TABLES["feature_store"], ["url_hash"])
+def _store(spark: SparkSession, out_dir: str, name: str) -> AppendTable | KeyedTable:
+    if name == "link_store":
+        return AppendTable(spark, f"{out_dir}/{name}", _STORES[name])
+    return KeyedTable(spark, f"{out_dir}/{name}", _STORES[name], ["url_hash"])
 
 
 def open_link_store(spark: SparkSession, data_dir: str, out_dir: str) -> AppendTable:
     """Open the link store in ``out_dir``; the first use fills it from the input table."""
-    return _link_store(spark, out_dir).start_from(read_table(spark, data_dir, "link_store"))
+    first_rows = read_table(spark, data_dir, "link_store")
+    return _store(spark, out_dir, "link_store").start_from(first_rows)
 
 
 def open_feature_store(spark: SparkSession, data_dir: str, out_dir: str) -> KeyedTable:
     """Open the feature store in ``out_dir``; the first use fills it from the input table."""
-    return _feature_store(spark, out_dir).start_from(read_table(spark, data_dir, "feature_store"))
+    first_rows = read_table(spark, data_dir, "feature_store")
+    return _store(spark, out_dir, "feature_store").start_from(first_rows)
+
+
+def append_load(store: AppendTable, links: DataFrame, *order: str) -> tuple[int, int]:
+    """Append links as one load whose ids rise in ``order``; count the rows before and added."""
+    before = totals(store.read(), rows=F.count("*"), link=F.max("link_id"), load=F.max("load_id"))
+    load = links.orderBy(*order).withColumns(
+        {
+            "link_id": F.monotonically_increasing_id() + (before["link"] or 0) + 1,
+            "load_id": F.lit((before["load"] or 0) + 1),
+        }
+    )
+    return before["rows"], store.append(load)
+
+
+def with_whole_features(documents: DataFrame) -> DataFrame:
+    """Round stored features to the counts that a document holds; one beyond their range is null."""
+    return documents.withColumns({name: F.round(name).try_cast("int") for name in FEATURES})
 
 
-def read_store(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
+def read_store(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
     """Read a store as earlier jobs left it in ``out_dir``, or the input table if none wrote it."""
-    store = {"link_store": _link_store, "feature_store": _feature_store}[name](spark, out_dir)
-    return store.read() if store.versions.finished() else read_table(spark, data_dir, name)
+    if out_dir and (store := _store(spark, out_dir, name)).manifests.latest():
+        return store.read()
+    return read_table(spark, data_dir, name)

@@ -10,17 +10,22 @@ from pagestrata.operators.costly import spread
 from pagestrata.operators.extraction import article_features, loaded
 from pagestrata.operators.keyed import first_per_key, last_per_key, prefilter
 from pagestrata.operators.upserts import KEY
-from pagestrata.schemas import DOCUMENT, PAGE_FIELDS, TABLES
+from pagestrata.schemas import PAGE_FIELDS, TABLES
 from pagestrata.sources.link_lists import file_links, parse_link_files
 from pagestrata.sources.reports import write_report
-from pagestrata.sources.stores import AppendTable, KeyedTable, read_store
+from pagestrata.sources.stores import (
+    AppendTable,
+    KeyedTable,
+    open_feature_store,
+    read_store,
+    with_whole_features,
+)
 from pagestrata.sources.tables import stream_table
 from pagestrata.streaming.running import for_each_batch
 from pagestrata.workspace import cached, output_folder
 
 _PAGE = {KEY: "string", "url": "string", "page_id": "bigint", "scraped_at": "timestamp_ntz"}
 _FAILED_PAGE = {**_PAGE, "status": "string"}
-_SEQUENCED_DOCUMENT = {**DOCUMENT, "store_id": "bigint", "doc_seq": "bigint"}
 _QUEUED_LINK = {"url": "string", KEY: "string", "file_id": "bigint", "title": "string"}
 
 
@@ -62,14 +67,12 @@ def stream_pages_to_features(
 def stream_upsert_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep ``live_features`` current from scraped documents; keyless ones go to ``refused``.
+    """Keep the feature store current from scraped documents; keyless ones go to ``refused``.
 
     The store remembers each row's ``doc_seq``, so the document saved last wins whenever it arrives.
     """
     out_dir = output_folder(spark, out_dir)
-    original = read_store(spark, data_dir, out_dir, "feature_store")
-    store = KeyedTable(spark, f"{out_dir}/live_features", _SEQUENCED_DOCUMENT, [KEY])
-    store.start_from(original)
+    store = open_feature_store(spark, data_dir, out_dir)
     refused = AppendTable(spark, f"{out_dir}/refused", TABLES["scraped_features"])
 
     def apply(documents: DataFrame, label: str) -> None:
@@ -78,25 +81,24 @@ def stream_upsert_documents(
 
     for_each_batch(stream_table(spark, data_dir, "scraped_features"), store.path, apply)
     write_report(spark, out_dir, "refused", {"documents": refused.read().count()})
-    return store.read()
+    return with_whole_features(store.read())
 
 
 def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append each url to ``link_queue`` once, unless the link store already has it.
+    """Add each url to ``link_queue`` once, unless the link store already has it.
 
     The queue is its own memory of what was passed on. Unreadable files are skipped.
     """
     out_dir = output_folder(spark, out_dir)
-    queue = AppendTable(spark, f"{out_dir}/link_queue", _QUEUED_LINK)
+    queue = KeyedTable(spark, f"{out_dir}/link_queue", _QUEUED_LINK, ["url"])
 
-    def apply(files: DataFrame, label: str) -> None:
+    def apply(files: DataFrame, _: str) -> None:
         links = file_links(parse_link_files(files)).where(has_url())
         harvested = read_store(spark, data_dir, out_dir, "link_store").select("url")
         with cached(first_per_key(links, ["url"], ["file_id", "link_pos"])) as firsts:
-            known = harvested.unionByName(queue.read().select("url"))
-            known = prefilter(known, firsts, ["url"], firsts.count())
-            new = firsts.join(known.distinct(), "url", "left_anti")
-            queue.append(new.select("*", url_hash()), label)
+            known = prefilter(harvested, firsts, ["url"], firsts.count()).distinct()
+            new = firsts.join(known.union(queue.lookup(firsts)), "url", "left_anti")
+            queue.put(new.select("url", url_hash(), "file_id", "title"))
 
     for_each_batch(stream_table(spark, data_dir, "link_files"), queue.path, apply)
     return queue.read()

@@ -15,11 +15,13 @@ from pagestrata.streaming.running import append_stream, for_each_batch, keep_agg
 from pagestrata.workspace import output_folder
 
 
-def _open_model(spark: SparkSession, data_dir: str, path: str, model_name: str) -> ModelState:
+def _open_model(
+    spark: SparkSession, data_dir: str, out_dir: str, path: str, model_name: str
+) -> ModelState:
     """Copy the saved model on the first run, so that its scaling stays fixed as the store grows."""
     state = ModelState(spark, path)
-    if not state.versions.finished():
-        model, _ = model_on_store(spark, data_dir, model_name)
+    if not state.label():
+        model = model_on_store(spark, data_dir, out_dir, model_name)
         state.save(model, np.zeros(len(model.centres), np.int64), "start")
     return state
 
@@ -43,7 +45,8 @@ def stream_assign_clusters(
 ) -> DataFrame:
     """Append each new document's nearest saved centre to the table ``assignments``."""
     out_dir = output_folder(spark, out_dir)
-    model, _ = _open_model(spark, data_dir, f"{out_dir}/assigning_model", model_name).load()
+    state = _open_model(spark, data_dir, out_dir, f"{out_dir}/assigning_model", model_name)
+    model, _ = state.load()
     assigned = model.assign(clean(stream_table(spark, data_dir, "scraped_features")))
     assignments = assigned.select("doc_seq", "url_hash", "cluster", "distance")
     return append_stream(assignments, f"{out_dir}/assignments")
@@ -57,11 +60,12 @@ def stream_kmeans_update(
     Centres and sizes are saved in ``moving_model`` after each batch. The result depends on the
     order of arrival, since a document joins the centre that is nearest at the time.
     """
-    path = f"{output_folder(spark, out_dir)}/moving_model"
-    state = _open_model(spark, data_dir, path, model_name)
+    out_dir = output_folder(spark, out_dir)
+    path = f"{out_dir}/moving_model"
+    state = _open_model(spark, data_dir, out_dir, path, model_name)
 
     def apply(articles: DataFrame, label: str) -> None:
-        if state.versions.has(label):
+        if state.label() == label:
             return
         model, sizes = state.load()
         clusters = model.assign(articles).groupBy("cluster")

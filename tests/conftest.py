@@ -9,14 +9,14 @@ from pagestrata.session import session_builder
 from tests import odd_rows
 from tests.support import Tables
 
-BUILT_TABLES = {"odd": odd_rows.ODD, "alike": odd_rows.ALIKE, "empty": odd_rows.EMPTY}
+BUILT_TABLES = {"awkward": odd_rows.ODD, "alike": odd_rows.ALIKE, "empty": odd_rows.EMPTY}
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="run the jobs on this set only: odd, alike, empty or a folder under TEST_DATA_DIR",
+        help="run the jobs on this set only: awkward, alike, empty or a folder under TEST_DATA_DIR",
     )
 
 
@@ -33,8 +33,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        # On tables this small, optimising compilation costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # On tables this small, optimising compilation costs more time than it saves, and so do the
+        # processes that Hadoop starts for every local file and checksum.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.maxMetadataStringLength": "10000",

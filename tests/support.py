@@ -83,13 +83,12 @@ def report(out_dir: Path | str, name: str) -> dict:
 
 
 def exported_files(path: Path | str) -> list[Path]:
-    """List the data files of an export's newest version."""
-    marker = max(Path(path).glob("_*.done"))
-    return sorted(Path(path, marker.stem[1:]).rglob("part-*"))
+    """List the current data files of an export."""
+    return sorted(Path(path, "current").rglob("part-*"))
 
 
 def exported_text(path: Path | str) -> str:
-    """Read an export's newest version as it is on disk."""
+    """Read an export as it is on disk."""
     return "".join(file.read_bytes().decode() for file in exported_files(path))
 
 
@@ -101,14 +100,14 @@ def exported_objects(path: Path | str) -> list[dict]:
 @contextmanager
 def stopping_at(marker: str) -> Iterator[None]:
     """Expect the block to be cut short just before it marks the named write as complete."""
-    write_text = files.write_text
+    rename = files.rename
 
-    def write_or_stop(spark, path, text):
-        if marker in path:
+    def rename_or_stop(spark, source, target):
+        if marker in target:
             raise RuntimeError("stopped on purpose")
-        write_text(spark, path, text)
+        rename(spark, source, target)
 
-    with mock.patch.object(files, "write_text", write_or_stop):
+    with mock.patch.object(files, "rename", rename_or_stop):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
 

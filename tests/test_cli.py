@@ -5,6 +5,7 @@ import pytest
 from pagestrata.catalogue import jobs
 from pagestrata.cli import main
 from pagestrata.sources.exports import current_files
+from tests.odd_rows import SITE, entry
 from tests.support import Tables, report
 
 
@@ -28,6 +29,22 @@ def test_any_job_runs_by_name(spark, small, out, job):
     assert spark.read.parquet(current_files(spark, f"{out}/{job}")).count() == 2
 
 
+def test_a_job_takes_parameters(spark, small, out):
+    command = ["run", "kmeans_centres", "--data", small.path, "--out", out]
+    assert main([*command, "--set", "k=3"]) == 0
+    assert spark.read.parquet(f"{out}/kmeans_centres/current").count() == 3
+    with pytest.raises(SystemExit, match="no parameter ks"):
+        main([*command, "--set", "ks=[3]"])
+
+
+def test_harvest_from_a_url_then_scrape_its_link_file(spark, odd, out):
+    folders = ["--data", odd.path, "--out", out]
+    assert main(["harvest", f"{SITE}/a#top", "--target-count", "2", *folders]) == 0
+    assert main(["scrape", f"{out}/start_lists", *folders]) == 0
+    scraped = spark.read.parquet(f"{out}/scrape_link_files/current").orderBy("link_pos")
+    assert [row.url for row in scraped.collect()] == [entry(1), entry(2)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

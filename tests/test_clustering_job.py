@@ -10,11 +10,20 @@ from pytest import approx
 
 from pagestrata.plans import clustering
 from pagestrata.plans.lines_sql import CLEAN_FEATURE_LINES
+from pagestrata.plans.saved_models import export_cluster_results
 from pagestrata.schemas import FEATURES
 from pagestrata.sources.cluster_files import read_results
 from tests import plain_clusters as plain
 from tests import plain_pages
-from tests.support import assert_same_rows, exported_text, only, records, report, stopping_at
+from tests.support import (
+    assert_same_rows,
+    exported_objects,
+    exported_text,
+    only,
+    records,
+    report,
+    stopping_at,
+)
 
 ARTICLE = ("url", "title", *FEATURES)
 
@@ -30,7 +39,8 @@ def test_exported_lines_are_clustered(spark, tables, out, job):
     kept = [only(line, *ARTICLE) for line in tables.sql(CLEAN_FEATURE_LINES)]
     assert_same_rows(result.select(*ARTICLE), kept)
 
-    rows, summary = records(result), report(out, "clustering")
+    prefix = "" if scaling else "unscaled_"
+    rows, summary = records(result), report(out, f"{prefix}clustering")
     points = plain.standardise(plain.matrix(rows)) if scaling else plain.matrix(rows)
     clusters = [row["cluster"] for row in rows]
     plain.assert_good_clusters(points, clusters, summary["k"], at_home=0.95, excess=1.75)
@@ -38,7 +48,7 @@ def test_exported_lines_are_clustered(spark, tables, out, job):
     assert all(only(row, "k", "silhouette") == only(summary, "k", "silhouette") for row in rows)
     assert summary["rows_after_cleaning"] == len(rows)
 
-    evaluation = _csv_rows(f"{out}/evaluation")
+    evaluation = _csv_rows(f"{out}/{prefix}evaluation")
     best = max(evaluation, key=lambda fit: float(fit["silhouette"] or -2))
     assert int(best["k"]) == summary["k"]
     assert json.loads(best["cluster_sizes"]) == {str(c): clusters.count(c) for c in set(clusters)}
@@ -57,7 +67,7 @@ def test_reports_describe_the_clusters_and_a_rerun_replaces_them(spark, odd, out
         assert [float(written[name]) for name in FEATURES] == approx([profile[n] for n in FEATURES])
         assert (described["size"], described["label"]) == (profile["n"], profile["label"])
         assert len(described["examples"]) == min(3, len(members))
-    exported = read_results(spark, out).drop("url", "title")
+    exported = read_results(spark, f"{out}/results").drop("url", "title")
     assert_same_rows(exported, [only(row, "cluster", *FEATURES) for row in rows])
 
 
@@ -66,25 +76,41 @@ def test_saved_pages_are_clustered(spark, tables, out):
     articles = plain.articles([plain_pages.features(page["html"]) for page in pages])
     profiles = clustering.cluster_saved_pages(spark, tables.path, out)
 
-    results = read_results(spark, out)
+    results = read_results(spark, f"{out}/page_results")
     assert_same_rows(results.select(*FEATURES), [only(article, *FEATURES) for article in articles])
     rows = records(results)
     clusters = [row["cluster"] for row in rows]
-    points, k = plain.standardise(plain.matrix(rows)), report(out, "clustering")["k"]
+    points, k = plain.standardise(plain.matrix(rows)), report(out, "page_clustering")["k"]
     plain.assert_good_clusters(points, clusters, k, at_home=0.95, excess=1.75)
     expected = [
         {"cluster": cluster, **plain.profile([row for row in rows if row["cluster"] == cluster])}
         for cluster in set(clusters)
     ]
     assert_same_rows(profiles, expected)
+    links = sorted(tables.rows("link_store"), key=lambda link: -link["link_id"])
+    titles = {link["url"]: link["title"] for link in links}
+    exported = exported_objects(f"{out}/page_features")
+    assert all(line["title"] == titles.get(line["url"]) for line in exported)
 
 
 def test_only_a_stopped_run_reuses_its_export(spark, small, out):
     export = mock.Mock(wraps=clustering.write_documents)
     with mock.patch.object(clustering, "write_documents", export):
-        with stopping_at("results/_"):
+        with stopping_at("page_results/current"):
             clustering.cluster_saved_pages(spark, small.path, out, ks=[2])
+        export_cluster_results(spark, small.path, out)
         clustering.cluster_saved_pages(spark, small.path, out, ks=[2])
         assert export.call_count == 1
         clustering.cluster_saved_pages(spark, small.path, out, ks=[2])
         assert export.call_count == 2
+
+
+def test_the_number_of_files_does_not_change_the_clusters(spark, small, tmp_path):
+    lines, results = [row["line_text"] or "" for row in small.rows("feature_lines")], []
+    for count in (1, 3, 7):
+        files = [tmp_path / f"{number}-of-{count}.jsonl" for number in range(count)]
+        for number, file in enumerate(files):
+            file.write_text("\n".join(lines[number::count]))
+        articles = clustering.cluster_json_lines(spark, list(map(str, files)), ks=[4]).articles
+        results.append(sorted(articles.select(*FEATURES, "cluster").collect()))
+    assert results[0] == results[1] == results[2]

@@ -5,8 +5,9 @@ import pytest
 from pagestrata.plans import collection
 from pagestrata.plans.clustering import collect_and_cluster
 from pagestrata.plans.documents import export_feature_store
-from pagestrata.schemas import DOCUMENT, FEATURES
-from pagestrata.sources.stores import open_feature_store, open_link_store
+from pagestrata.plans.links_sql import READ_LINK_FILES
+from pagestrata.schemas import DOCUMENT, FEATURES, PAGE_FIELDS
+from pagestrata.sources.stores import open_feature_store, open_link_store, with_whole_features
 from tests import plain_clusters
 from tests import plain_pages as plain
 from tests.odd_rows import ODD, md5
@@ -60,7 +61,7 @@ def test_collection_can_append(spark, small, out):
     assert_same_rows(result, _stored(small) + _scraped(small))
 
 
-@pytest.mark.parametrize("unfinished", ["feature_store/_000002", "features/_000001"])
+@pytest.mark.parametrize("unfinished", ["feature_store/_000002", "features/current"])
 def test_a_rerun_after_a_stop_ends_with_the_same_store(spark, small, out, unfinished):
     with stopping_at(unfinished):
         collection.collect_articles(spark, small.path, out)
@@ -95,16 +96,30 @@ def test_listed_articles_are_scraped(spark, tables, out):
         if link["url"] in pages
     ]
     assert_same_rows(collection.scrape_listed_articles(spark, tables.path, out), expected)
-    assert only(report(out, "scrape"), "total", "success") == {
+    assert only(report(out, "listed_scrape"), "total", "success") == {
         "total": len(links),
         "success": len(expected),
     }
 
 
+def test_every_link_of_the_link_files_gets_its_outcome(spark, tables, out):
+    pages, expected = plain.current(tables.rows("article_pages")), []
+    scraped = ("url_hash", "scraped_at", *PAGE_FIELDS)
+    for link in tables.sql(READ_LINK_FILES):
+        status = plain.status(pages.get(link["url"], {}).get("html"))
+        found = plain.document(pages[link["url"]], None) if status == "ok" else {}
+        row = {**link, "status": status, **{name: found.get(name) for name in scraped}}
+        expected.append(only(row, "file_id", "link_pos", "status", "title", "url", *scraped))
+    assert_same_rows(collection.scrape_link_files(spark, tables.path, out), expected)
+    statuses, counts = [row["status"] for row in expected], report(out, "link_file_scrape")
+    assert counts["total"] == counts["success"] + counts["failures"] == len(expected)
+    assert [counts["success"], counts["timeouts"]] == [*map(statuses.count, ("ok", "timeout"))]
+
+
 def test_scrape_counters(spark, odd, out):
     collection.scrape_listed_articles(spark, odd.path, out)
     counts = {"total": 15, "success": 9, "failures": 6, "timeouts": 1, "empty_fields": 4}
-    assert report(out, "scrape") == counts
+    assert report(out, "listed_scrape") == counts
 
 
 def test_resuming_scrapes_what_is_pending_and_only_once(spark, tables, out):
@@ -124,4 +139,4 @@ def test_resuming_scrapes_what_is_pending_and_only_once(spark, tables, out):
     failed = [link for link in pending if link["status"] != "ok"]
     assert_same_rows(collection.resume_collection(spark, tables.path, out), failed)
     store = open_feature_store(spark, tables.path, out)
-    assert_same_rows(store.read().drop("store_id"), stored + added)
+    assert_same_rows(with_whole_features(store.read()).select(*DOCUMENT), stored + added)

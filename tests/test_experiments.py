@@ -11,7 +11,8 @@ from pagestrata.plans import processing_experiments as experiments
 from pagestrata.plans import scraper_experiments, scraper_experiments_sql
 from pagestrata.plans.experiment_suite import run_experiment_suite
 from tests import plain_clusters as plain
-from tests.support import only, records, report
+from tests.odd_rows import ODD, numbered, table
+from tests.support import Tables, only, records, report
 
 
 def test_plain_inserts_double_a_store_and_upserts_do_not(spark, tables, out):
@@ -60,6 +61,50 @@ def test_a_comparison_is_reported_as_a_nested_document(spark, odd, out):
     assert written["failure_drop"] == basic.failure_drop
 
 
+def test_the_other_comparisons_are_reported_too(spark, odd, out):
+    headless, _ = scraper_experiments.compare_browser_modes(spark, odd.path, out).collect()
+    _, polite = scraper_experiments.compare_rate_policies(spark, odd.path, out).collect()
+    browser, rate = report(out, "experiment_2"), report(out, "experiment_3")
+    assert browser["headless"]["avg_time_per_page"] == headless.avg_time_per_page
+    assert (browser["verdict"], rate["speed_ratio"]) == (headless.verdict, polite.speed_ratio)
+    assert rate["polite"]["pages_per_minute"] == polite.pages_per_minute
+
+
+@pytest.mark.parametrize(
+    "first, second, sentences",
+    [
+        (
+            [("ok", 1.0), ("error", 2.0), ("ok", None)],
+            [("ok", 1.75)],
+            [
+                "Strict waits cut failures by 33.33 points. They add 0.75s per page (75.0%).",
+                "Headless mode is 42.9% faster.",
+                "The fast policy has 1.75x the throughput and 33.33 points more failures.",
+            ],
+        ),
+        (
+            [("ok", 2_000.0)],
+            [("timeout", 1.0)],
+            [
+                "Strict waits cut no failures.",
+                "Headless mode is 199900.0% slower.",
+                "The fast policy has 0.00x the throughput and -100.00 points more failures.",
+            ],
+        ),
+        ([("ok", None)], [("ok", 1.0)], [None] * 3),
+        ([("ok", 1.0)], [], [None] * 3),
+    ],
+)
+def test_conclusions(spark, tmp_path, out, first, second, sentences):
+    outcomes = {1: first, 2: second, 4: first, 5: second, 6: first, 7: second}
+    log = [(run, *attempt) for run, attempts in outcomes.items() for attempt in attempts]
+    log = numbered("attempt_id", table("run_id status elapsed_s", *log))
+    given = Tables.create(tmp_path, scrape_runs=ODD["scrape_runs"], fetch_attempts=log + log[:2])
+    rows = scraper_experiments.experiment_conclusions(spark, given.path, out).collect()
+    assert rows == list(zip(("waits", "browser", "rate"), sentences))
+    assert [each["conclusion"] for each in report(out, "conclusions").values()] == sentences
+
+
 def test_suite_headlines_and_summary(spark, tables, out):
     waits = tables.sql(scraper_experiments_sql.COMPARE_WAIT_STRATEGIES)[0]
     browser = tables.sql(scraper_experiments_sql.COMPARE_BROWSER_MODES)[0]
@@ -79,16 +124,19 @@ def test_suite_headlines_and_summary(spark, tables, out):
     assert [row.headline for row in rows] == approx([*headlines, None, None])
     assert [row.status for row in rows] == ["ok" if ok else "failed" for ok in succeeds]
     reports = {row.experiment: json.loads(row.report_json) for row in rows if row.status == "ok"}
-    assert report(out, "summary") == reports
-    assert {file.stem for file in Path(out).glob("experiment_*.json")} == set(reports)
+    published = Path(out, "experiments/current")
+    assert report(published, "summary") == reports
+    assert {file.stem for file in published.glob("experiment_*.json")} == set(reports)
 
 
-def test_a_failing_experiment_does_not_stop_the_rest(spark, odd, out):
+def test_a_failing_experiment_does_not_stop_the_rest_or_keep_its_old_report(spark, odd, out):
+    run_experiment_suite(spark, odd.path, out, [4])
     with mock.patch.object(experiments, "load_mode_report", side_effect=OSError("disk full")):
         failed, passed = run_experiment_suite(spark, odd.path, out, [4, 1]).collect()
     assert (failed.status, passed.status) == ("failed", "ok")
     assert "disk full" in failed.report_json
-    assert list(report(out, "summary")) == ["experiment_1"]
+    assert list(report(out, "experiments/current/summary")) == ["experiment_1"]
+    assert not Path(out, "experiments/current/experiment_4.json").exists()
 
 
 def test_an_unknown_experiment_is_refused(spark, odd):

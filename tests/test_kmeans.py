@@ -11,9 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pytest import approx
 
-from pagestrata.clustering.lloyd import MAX_ITERATIONS, fit_kmeans
+from pagestrata.clustering.grouped import cluster_per_group
+from pagestrata.clustering.lloyd import MAX_ITERATIONS, TOLERANCE, fit_kmeans, refine
 from pagestrata.clustering.mllib import fit_with_mllib
 from pagestrata.clustering.points import Points, cached_points
+from pagestrata.clustering.starts import random_starts
 from pagestrata.clustering.sweep import Sweep
 from pagestrata.operators.statistics import Scaler
 from pagestrata.sources.prepared import stored_articles
@@ -25,7 +27,7 @@ def _vectors(spark, rows: int, *values: str):
 
 
 def _fit(rows, ks):
-    with cached_points(rows, "id", width=2) as points:
+    with cached_points(rows, width=2) as points:
         return fit_kmeans(points, ks, points.scaler.weights())
 
 
@@ -41,7 +43,7 @@ def test_the_layout_of_the_rows_does_not_change_a_fit(scattered):
 
 
 def test_a_fit_survives_the_loss_of_its_cache(spark, scattered):
-    with cached_points(scattered, None, width=2, partitions=3) as points:
+    with cached_points(scattered, width=2, partitions=3) as points:
         [before] = fit_kmeans(points, [3], points.scaler.weights())
         spark.catalog.clearCache()
         [after] = fit_kmeans(points, [3], points.scaler.weights())
@@ -49,11 +51,33 @@ def test_a_fit_survives_the_loss_of_its_cache(spark, scattered):
 
 
 def test_all_models_share_their_passes(scattered):
-    with mock.patch.object(Points, "total", autospec=True, side_effect=Points.total) as one_pass:
-        _fit(scattered, range(2, 9))
+    counting = mock.patch.object(Points, "total", autospec=True, side_effect=Points.total)
+    with cached_points(scattered, width=2) as points, counting as one_pass:
+        starts = random_starts(points, points.scaler.weights(), range(2, 9))
+        assert one_pass.call_count == 1
+        one_pass.reset_mock()
+        refine(points, starts)
     assert one_pass.call_count <= MAX_ITERATIONS + 1
 
 
+def test_a_fit_goes_on_until_its_centres_stand_still(scattered):
+    [fit] = _fit(scattered, [2])
+    moves = np.linalg.norm((fit.means - fit.model.centres) * fit.model.weights, axis=1)
+    assert moves.max() <= TOLERANCE
+
+
+def test_restarts_begin_from_different_starts(spark, small):
+    with cached_points(stored_articles(spark, small.path)) as points:
+        starts = random_starts(points, points.scaler.weights(), [4], range(1, 11), attempts=1)
+    assert len({frozenset(map(tuple, start.centres)) for start in starts}) == 10
+
+
+def test_rare_vectors_of_a_large_group_get_their_own_clusters(spark):
+    rows = _vectors(spark, 100_000, "CASE id WHEN 7 THEN 1500 WHEN 9 THEN 9e5 ELSE 1000 END", "3")
+    clustered = cluster_per_group(rows.withColumn("site", F.lit("a")), "id", "site", 3, width=2)
+    assert sorted(n for _, n in clustered.groupBy("cluster").count().collect()) == [1, 1, 99_998]
+
+
 def test_single_points_among_many_equal_ones_get_their_centres(spark):
     rows = _vectors(spark, 100_000, "CASE id WHEN 7 THEN 1e9 WHEN 9 THEN 1 ELSE 0 END", "3")
     [fit] = _fit(rows, [4])
@@ -77,7 +101,7 @@ def test_the_mllib_fitter_and_the_scores_agree_with_a_plain_mllib_job(spark, sma
     scaled = scaler.fit(raw).transform(raw)
     model = KMeans(k=3, seed=42).fit(scaled)
 
-    with cached_points(articles, "url_hash") as points:
+    with cached_points(articles) as points:
         _, fit, silhouette = Sweep.run(points, [3], fitter=fit_with_mllib).best()
     assert fit.sizes.tolist() == model.summary.clusterSizes
     assert fit.wssse == approx(model.summary.trainingCost)

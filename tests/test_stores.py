@@ -2,14 +2,17 @@
 
 import json
 import random
+import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from pagestrata.plans import documents, documents_sql, lines, links, links_sql, saved_models
-from pagestrata.sources import exports, link_lists, stores
+from pagestrata.sources import exports, files, link_lists, stores
 from pagestrata.sources.stores import AppendTable, KeyedTable, KeyViolation
-from pagestrata.workspace import small_frame
+from pagestrata.streaming.collection import stream_upsert_documents
+from pagestrata.workspace import scratch_folder, scratch_table, small_frame
 from tests.support import (
     assert_same_rows,
     exported_files,
@@ -59,13 +62,95 @@ def test_an_existing_table_is_not_filled_again(table, frame):
 
 
 def test_reading_stays_cheap_after_many_writes(table, frame, monkeypatch):
-    monkeypatch.setattr(stores, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(stores, "MAX_PARTS", 3)
     for value in range(7):
         table.put(frame(("b", value), (f"k{value}", value)))
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
     assert dict(table.read().collect()) == {"a": 1, "b": 6, **{f"k{n}": n for n in range(7)}}
 
 
+@pytest.fixture
+def bucketed(spark, out, frame, monkeypatch) -> KeyedTable:
+    monkeypatch.setattr(stores, "BUCKET_ROWS", 500)
+    rows = frame(*((f"k{number}", number) for number in range(4_000)))
+    return KeyedTable(spark, out, COLUMNS, ["key"]).start_from(rows)
+
+
+def test_a_small_batch_reads_only_its_buckets_and_rewrites_none(bucketed, frame, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 3)
+    snapshot = set(bucketed.read().inputFiles())
+    found = bucketed.lookup(frame(("k7", 0)), "value")
+    assert (found.collect(), len(found.inputFiles()), len(snapshot)) == ([("k7", 7)], 1, 8)
+    for value in range(5):
+        bucketed.put(frame(("k7", value)))
+    assert snapshot < set(bucketed.read().inputFiles())
+    assert bucketed.lookup(frame(("k7", 0)), "value").collect() == [("k7", 4)]
+
+
+def test_reading_does_not_shuffle_the_untouched_rows(spark, bucketed, frame, capsys):
+    bucketed.put(frame(*((f"k{number}", -1) for number in range(100))))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = bucketed.read()
+        values = sorted(row.value for row in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert values == [-1] * 100 + list(range(100, 4_000))
+    rows.explain("formatted")
+    stages = r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([\d.E+]+)"
+    shuffled = [float(n) for n in re.findall(stages, capsys.readouterr().out)]
+    assert 0 < max(shuffled) < 200
+
+
+def test_an_empty_batch_writes_nothing(table, frame, out):
+    before = set(Path(out).rglob("*"))
+    assert table.put(frame()).collect() == []
+    assert set(Path(out).rglob("*")) == before
+
+
+def test_finding_the_newest_state_does_not_go_through_history(spark, tmp_path):
+    for number in range(1, 3_001):
+        (tmp_path / f"_{number:06d}.json").write_text(json.dumps({"number": number}))
+    manifests = files.Manifests(spark, str(tmp_path))
+    with mock.patch.object(files, "exists", wraps=files.exists) as probe:
+        assert manifests.latest() == {"number": 3_000} and probe.call_count < 60
+        probe.reset_mock()
+        assert manifests.latest() == {"number": 3_000} and probe.call_count == 1
+
+
+def test_many_appends_are_merged(spark, out, frame, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 2)
+    table = AppendTable(spark, out, COLUMNS)
+    for value in range(6):
+        table.append(frame(("a", value)))
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    assert sorted(row.value for row in table.read().collect()) == list(range(6))
+
+
+def test_all_jobs_in_one_folder_share_the_two_stores(spark, odd, out):
+    appended = links.append_link_files(spark, odd.path, out).count() - len(odd.rows("link_store"))
+    assert report(out, "link_append") == {"links_appended": appended}
+    assert appended == len(odd.sql(links_sql.READ_LINK_FILES))
+    corrected = documents.upsert_partial_lines(spark, odd.path, out)
+    titles = dict(corrected.select("url_hash", "title").collect())
+    stream_upsert_documents(spark, odd.path, out)
+    titles |= {row["url_hash"]: row["title"] for row in odd.rows("scraped_features")}
+    del titles[None]
+
+    counts = documents.store_counts(spark, odd.path, out).select("store", "row_count")
+    link_rows = len(odd.rows("link_store")) + appended
+    assert dict(counts.collect()) == {"raw_articles": link_rows, "clean_features": len(titles)}
+    exported = documents.export_feature_store(spark, odd.path, out)
+    assert dict(exported.select("url_hash", "title").collect()) == titles
+
+
+def test_a_scratch_folder_goes_and_its_neighbours_stay(spark):
+    lasting = scratch_table(spark.range(3))
+    with scratch_folder(spark) as folder:
+        assert scratch_table(lasting, folder).count() == 3
+    assert not Path(folder).exists() and lasting.count() == 3
+
+
 def test_a_labelled_append_happens_once(spark, out, frame):
     table = AppendTable(spark, out, COLUMNS)
     added = [table.append(frame(("a", 1)), label) for label in ("x", "x", None, None)]
@@ -110,51 +195,59 @@ def test_any_text_survives_an_export(spark, out, frame):
 def test_exported_documents_keep_nulls_and_letters(spark, odd, out):
     for _ in range(2):
         documents.export_feature_store(spark, odd.path, out)
-    exported = exported_objects(f"{out}/features")
-    assert len(exported) == report(out, "export")["rows_exported"] == len(odd.rows("feature_store"))
+    exported, stored = exported_objects(f"{out}/features"), len(odd.rows("feature_store"))
+    assert len(exported) == report(out, "feature_export")["rows_exported"] == stored
+    assert spark.read.json(f"{out}/features/current").count() == stored
     assert {len(line) for line in exported} == {12}
     assert "Ünï 日本 😀" in exported_text(f"{out}/features")
 
 
 def test_exported_results_double_their_quotes(spark, odd, out):
     rows = saved_models.export_cluster_results(spark, odd.path, out).count()
-    text = exported_text(f"{out}/results")
+    text = exported_text(f"{out}/model_results")
     assert text.startswith("url,title,cluster,page_length_chars,num_sections,num_references,")
     assert '" a, ""quoted"" \\ title "' in text
-    assert report(out, "export") == {"rows_written": rows}
+    assert report(out, "result_export") == {"rows_written": rows}
 
 
 def test_link_lists_are_indented_json(spark, odd, out):
     loads = records(links.export_link_lists(spark, odd.path, out).orderBy("load_id"))
     expected = [json.dumps(load["links"], indent=2, ensure_ascii=False) + "\n" for load in loads]
-    assert [file.read_text() for file in exported_files(f"{out}/link_lists")] == expected
+    assert [file.read_text() for file in exported_files(f"{out}/load_lists")] == expected
 
 
 def test_written_link_lists_can_be_read_as_link_files(spark, odd, out):
     links.export_link_lists(spark, odd.path, out)
-    files = link_lists.parse_link_files(link_lists.link_files_at(spark, f"{out}/link_lists"))
-    read = link_lists.file_links(files).select("title", "url")
+    parsed = link_lists.parse_link_files(link_lists.link_files_at(spark, f"{out}/load_lists"))
+    read = link_lists.file_links(parsed).select("title", "url")
     assert_same_rows(read, odd.sql("SELECT title, url FROM link_store"))
 
 
-def test_only_outsized_loads_are_written_in_parts(spark, odd, out, monkeypatch):
-    monkeypatch.setattr(link_lists, "LINKS_PER_PART", 3)
-    result = links.export_link_lists(spark, odd.path, out)
-    assert_same_rows(result, odd.sql(links_sql.EXPORT_LINK_LISTS))
-    files = exported_files(f"{out}/link_lists")
-    assert max(len(json.loads(file.read_text())) for file in files) <= 3
-    assert sum(file.parent.name.startswith("load_id=3") for file in files) == 1
+def test_a_large_load_with_sparse_ids_is_one_array(spark, out):
+    load = spark.range(200_001).selectExpr("7 load_id", "-50 * id link_id", "string(id) url")
+    link_lists.write_link_files(load.selectExpr("*", "url title"), out, "load_id", "link_id")
+    [file] = exported_files(out)
+    urls = [int(link["url"]) for link in json.loads(file.read_text())]
+    assert urls == list(range(200_000, -1, -1))
 
 
 def test_unreadable_link_files_are_set_aside(spark, odd, out):
     links.read_link_files(spark, odd.path, out)
-    set_aside = {row["file_id"]: row["json_text"] for row in exported_objects(f"{out}/quarantine")}
+    lines.load_feature_lines(spark, odd.path, out)
+    written = exported_objects(f"{out}/unreadable_files")
+    set_aside = {row["file_id"]: row["json_text"] for row in written}
     texts = [file["json_text"] for file in odd.rows("link_files")]
     assert set_aside == {file_id: texts[file_id] for file_id in (3, 4, 5, 6, 8, 9)}
 
 
 def test_broken_lines_are_set_aside(spark, odd, out):
     lines.load_feature_lines(spark, odd.path, out)
-    set_aside = sorted(line["line_id"] for line in exported_objects(f"{out}/quarantine"))
+    set_aside = sorted(line["line_id"] for line in exported_objects(f"{out}/broken_lines"))
     assert set_aside == [3, 4, 5, 7, 8, 9, 10, 11, 12, 13]
     assert report(out, "load") == {"documents_loaded": 72, "invalid_lines": 10}
+
+
+def test_cleaning_reports_its_row_counts(spark, odd, out):
+    kept = lines.clean_feature_lines(spark, odd.path, out).count()
+    counts = {"lines": 85, "rows_before_cleaning": 72, "rows_after_cleaning": kept}
+    assert report(out, "cleaning") == counts

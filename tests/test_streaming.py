@@ -107,13 +107,13 @@ def test_pages_survive_stops(spark, interrupted, odd, out):
 
 def test_documents_survive_stops(interrupted, odd, out):
     job = collection.stream_upsert_documents
-    result = interrupted(job, "scraped_features", "live_features/_000003")
+    result = interrupted(job, "scraped_features", "feature_store/_000003")
     assert_same_rows(result, odd.sql(collection_sql.STREAM_UPSERT_DOCUMENTS))
     assert report(out, "refused") == {"documents": 2}
 
 
 def test_link_queue_survives_stops(interrupted, odd):
-    _assert_new_links(interrupted(collection.stream_new_links, "link_files", "batch1.done"), odd)
+    _assert_new_links(interrupted(collection.stream_new_links, "link_files", "_000002"), odd)
 
 
 def test_run_counters_survive_stops(interrupted, odd):
@@ -137,7 +137,7 @@ def test_assignments_survive_stops(interrupted, odd):
 
 
 def test_centres_survive_stops(interrupted, odd):
-    result = interrupted(features.stream_kmeans_update, "scraped_features", "batch1.done")
+    result = interrupted(features.stream_kmeans_update, "scraped_features", "moving_model/_000003")
     _assert_centres_follow(result, odd)
 
 
