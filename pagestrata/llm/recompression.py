@@ -7,7 +7,8 @@ split alike without exchanging a dictionary, and the rounds need no shuffle betw
 
 Each symbol records its context, the words that decided it. If a window holds the whole context, the
 symbol is *interior*: it arises at the same offset in every copy of the window, whatever surrounds
-the copy. A window's anchor is its longest interior symbol.
+the copy. A window's anchor is its longest interior symbol. Among symbols long enough to be rare,
+the narrowest context wins instead, since it stays interior to the most windows.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,8 @@ import numpy as np
 from pagestrata.llm.words import combine, run_starts
 
 # A run round widens every context, so fewer of them leave longer symbols interior.
-_ROUNDS_PER_RUN_ROUND = 5
+_ROUNDS_PER_RUN_ROUND = 9
+_RARE_WORDS = 7
 _FAR = 1 << 30
 
 
@@ -83,7 +85,9 @@ def window_anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarra
     if windows <= 0:
         return words[:0], np.arange(0)
     found = Symbols(*map(np.concatenate, zip(*_interior_symbols(words, width))))
-    ranks = found.lengths << 32 | np.arange(len(found.names)) + len(words)
+    slack = width - (found.context_ends - found.context_starts)
+    merits = np.minimum(found.lengths, _RARE_WORDS) * width + slack
+    ranks = merits << 32 | np.arange(len(found.names)) + len(words)
     first = np.maximum(found.context_ends - width, 0)
     reach = np.minimum(found.context_starts + 1, windows) - first
     # A symbol competes for a range of windows. The range is covered by two blocks whose size is a

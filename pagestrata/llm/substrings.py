@@ -121,8 +121,11 @@ def _single_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
             positions = words.bounds[texts] + first
             names = window_hashes(hashes, width)[positions]
             prints = window_hashes(~hashes, width)[positions] >> 32
-            sizes, seen = (np.full(len(texts), value) for value in (1, _ONCE))
-            parts.append((names, prints, ids[texts], first, sizes, seen))
+            # Within a long run of one word all windows are equal, and travel as one row.
+            starts = run_starts(names, prints, texts, first - np.arange(len(first)))
+            sizes = np.diff(starts, append=len(names))
+            columns = (column[starts] for column in (names, prints, ids[texts], first))
+            parts.append((*columns, sizes, np.where(sizes > 1, _ALIKE, _ONCE)))
         yield _compared_in_batch(parts)
 
 
