@@ -37,7 +37,11 @@ class _Candidates:
         """Return the best of a few k-means++ picks; fewer than k if the points run out."""
         random = np.random.default_rng([seed, k])
         picks = (self._scattered(k, random) for _ in range(attempts))
-        return min(picks, key=lambda centres: self._distances(centres).min(axis=0) @ self.mass)
+        return min(picks, key=lambda centres: self._error(self._distances(centres).min(axis=0)))
+
+    def _error(self, gaps: np.ndarray) -> np.ndarray:
+        """Sum squared distances coarsely, so that rounding noise in the scaler breaks no tie."""
+        return (gaps @ self.mass).astype(np.float32)
 
     def _distances(self, centres: np.ndarray) -> np.ndarray:
         return distance_matrix(self.block, centres, self.weights)
@@ -48,7 +52,7 @@ class _Candidates:
         while len(centres) < k and pull.sum() > 0:
             trials = random.choice(self.block.T, _TRIALS_PER_PICK, p=pull / pull.sum())
             narrowed = np.minimum(gaps, self._distances(trials))
-            best = np.argmin(narrowed @ self.mass)
+            best = np.argmin(self._error(narrowed))
             centres.append(trials[best])
             gaps, pull = narrowed[best], narrowed[best] * self.mass
         return np.array(centres)

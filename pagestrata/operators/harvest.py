@@ -112,7 +112,7 @@ class Harvest:
             return so_far.where(F.col("count") >= F.col("target"))
 
         walks = walk_chains(starts, listing_steps(listings), read_pages)
-        return cls(requests, listings, walks, reduce(DataFrame.union, found))
+        return cls(requests, listings, walks, reduce(DataFrame.union, found).drop("target"))
 
     def links(self) -> DataFrame:
         """Give each request its first links: request_id, link_no, url, title and page_url."""

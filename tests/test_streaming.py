@@ -113,7 +113,7 @@ def test_documents_survive_stops(interrupted, odd, out):
 
 
 def test_link_queue_survives_stops(interrupted, odd):
-    _assert_new_links(interrupted(collection.stream_new_links, "link_files", "_000002"), odd)
+    _assert_new_links(interrupted(collection.stream_new_links, "link_files", "_000001"), odd)
 
 
 def test_run_counters_survive_stops(interrupted, odd):
