@@ -14,7 +14,7 @@ from pagestrata.functions.html import Probe, count_of, length_of, probe_html, te
 from pagestrata.functions.urls import url_hash
 from pagestrata.operators import keyed
 from pagestrata.operators.costly import spread, with_column_once
-from pagestrata.workspace import checkpoint_counting
+from pagestrata.workspace import scratch_table, table_counting
 
 PARAGRAPH_CHARS = 500
 SNAPSHOT_ORDER = ("fetched_at", "page_id")
@@ -106,11 +106,15 @@ def likely_current(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame
     current = keyed.last_per_key(versions, ["url"], SNAPSHOT_ORDER, F.count("*").alias("saved"))
     if urls is not None:
         current = current.join(urls.select("url").distinct(), "url", "left_semi")
-    current, counted = checkpoint_counting(current, urls=F.count("*"), saved=F.sum("saved"))
+    current, counted = table_counting(current, urls=F.count("*"), saved=F.sum("saved"))
     pages = spread(pages, "page_id")
     if keyed.filter_holds(counted["urls"]):
         return keyed.prefilter(pages, current, ["page_id"], counted["urls"])
-    # No filter holds so many pages, but the urls with most snapshots can be thinned out exactly.
+    others = versions.count() - counted["urls"]
+    if keyed.filter_holds(others):
+        unwanted = scratch_table(versions.select("page_id").join(current, "page_id", "left_anti"))
+        return keyed.without_keys(pages, unwanted, ["page_id"], others)
+    # No filter holds either set, but the urls with most snapshots can be thinned out exactly.
     hot = current.where(F.col("saved") > counted["saved"] / HOT_URLS)
     hot = F.broadcast(hot.select("url", "page_id").toDF("hot_url", "current_id"))
     return pages.join(hot, F.expr("url = hot_url AND page_id <> current_id"), "left_anti")

@@ -14,6 +14,8 @@ from pagestrata.workspace import shuffle_partitions
 MAX_FILTER_WORDS = 1 << 22
 _KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 16
+# A table of no more keys than this is left to Spark, which broadcasts it if it is small in bytes.
+FEW_KEYS = 100_000
 # A join key with more rows than this is split over several tasks; sooner if each row fans out.
 HOT_KEY_ROWS = 200_000
 HOT_FAN_OUT_ROWS = 1_000
@@ -114,6 +116,18 @@ def without_keys(rows: DataFrame, gone: DataFrame, keys: Sequence[str], count: i
     return rows.join(words, suspected, "left_anti").union(acquitted)
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Left join with a stored table of ``count`` keys, in which most rows find no match.
+
+    The rows that a Bloom filter rules out get their nulls where they are, without a shuffle.
+    """
+    if count <= FEW_KEYS or not filter_holds(count):
+        return rows.join(table, list(keys), "left")
+    words, suspected = _bloom_filter(rows, table, keys, count)
+    joined = rows.join(words, suspected, "left_semi").join(table, list(keys), "left")
+    return joined.unionByName(rows.join(words, suspected, "left_anti"), allowMissingColumns=True)
+
+
 def _salt_counts(rows: DataFrame, key: str, hot_rows: int) -> dict[int, int]:
     """Find the hashes of the hot keys from a sample, and give each salts in line with its size."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)

@@ -79,6 +79,23 @@ def test_listed_keys_are_dropped_exactly_whatever_the_filter(spark, monkeypatch,
     assert_same_rows(left, records(rows.where("word % 3 > 0")))
 
 
+def test_a_sparse_join_equals_a_left_join(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "FEW_KEYS", 0)
+    rows = spark.range(3_000).selectExpr("nullif(id, 0) AS key", "id AS word")
+    table = spark.range(0, 3_000, 30).selectExpr("id AS key", "-id AS bits")
+    joined = keyed.sparse_join(rows, table, ["key"], 100)
+    assert_same_rows(joined, records(rows.join(table, "key", "left")))
+
+
+def test_few_old_snapshots_are_skipped_when_the_current_ones_are_too_many(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_FILTER_WORDS", 10)
+    snapshots = spark.range(ROWS).selectExpr(
+        "id AS page_id", "string(id % 29900) AS url", "0 AS fetched_at"
+    )
+    kept = extraction.likely_current(snapshots).selectExpr("min(page_id)", "count(*)").first()
+    assert kept == (100, ROWS - 100)
+
+
 def test_old_snapshots_of_hot_urls_are_skipped_when_the_filter_is_full(spark, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_FILTER_WORDS", 1)
     monkeypatch.setattr(extraction, "HOT_URLS", 10)
