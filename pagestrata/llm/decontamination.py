@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagestrata.llm.words import Texts, Words, chunks, ranges, run_starts, window_hashes
 from pagestrata.operators.costly import spread
@@ -27,9 +28,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # A longer item is aligned in half-overlapping parts of this many words.
 PART_WORDS = 128
 _SLACK_BITS = 2
-_OVERLAPS = (
-    "doc_id long, text_hash long, item_id long, "
-    "score long, similarity double, start_word long, end_word long"
+_OVERLAPS = pa.schema(
+    dict.fromkeys(("doc_id", "text_hash", "item_id", "score"), pa.int64())
+    | {"similarity": pa.float64(), "start_word": pa.int64(), "end_word": pa.int64()}
 )
 
 
@@ -60,7 +61,10 @@ RULES = Rules()
 
 
 class _Index(NamedTuple):
-    """A block of the benchmark: its words, the parts of its items, and where each seed occurs."""
+    """A block of the benchmark: its word hashes, the parts of its items, and its seeds.
+
+    A part is (item_id, first word, size). The postings of a seed are rows of (part, offset, size).
+    """
 
     words: np.ndarray
     parts: list[tuple[int | None, int, int]]
@@ -138,31 +142,36 @@ def _index(items: pa.Table, texts: DataFrame, rules: Rules) -> _Index:
     return _Index(hashes, parts, seeds[order][starts], bounds, postings[order])
 
 
+def _seeded_passages(
+    words: Words, places: np.ndarray, index: _Index, width: int
+) -> list[tuple[int, int, int]]:
+    """Turn each n-gram's place among the seeds, or -1, into (text, part, where it may start)."""
+    hits = np.flatnonzero(places >= 0)
+    hits = hits[words.text_of(hits) == words.text_of(hits + width - 1)]
+    first = index.posting_bounds[places[hits]]
+    matches = index.posting_bounds[places[hits] + 1] - first
+    hits = np.repeat(hits, matches)
+    parts, offsets, sizes = index.postings[ranges(first, matches)].T
+    texts = words.text_of(hits)
+    # Hits that put the part's first word at about the same place share one alignment.
+    origins = (hits - words.bounds[texts] - offsets) // sizes * sizes
+    return sorted(set(zip(texts.tolist(), parts.tolist(), origins.tolist())))
+
+
 def _overlaps(
     batches: Iterator[pa.RecordBatch], index: _Index, rules: Rules
 ) -> Iterator[pa.RecordBatch]:
     seeds = pd.Index(index.seeds)
-    fields = (field.split() for field in _OVERLAPS.split(", "))
-    schema = pa.schema({name: "int64" if kind == "long" else kind for name, kind in fields})
     for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         words = _plain_words(docs["text"])
-        hashes = words.hashes()
+        hashes, best = words.hashes(), {}
         places = seeds.get_indexer(window_hashes(hashes, rules.seed_words))
-        hits = np.flatnonzero(places >= 0)
-        hits = hits[words.text_of(hits) == words.text_of(hits + rules.seed_words - 1)]
-        first = index.posting_bounds[places[hits]]
-        matches = index.posting_bounds[places[hits] + 1] - first
-        hits = np.repeat(hits, matches)
-        parts, offsets, sizes = index.postings[ranges(first, matches)].T
-        texts = words.text_of(hits)
-        # Hits that put the part's first word at about the same place share one alignment.
-        origins = (hits - words.bounds[texts] - offsets) // sizes * sizes
-        passages, best = set(zip(texts.tolist(), parts.tolist(), origins.tolist())), {}
-        for text, part, origin in sorted(passages):
+        for text, part, origin in _seeded_passages(words, places, index, rules.seed_words):
             item_id, start, size = index.parts[part]
             item, since = index.words[start : start + size], max(origin - size, 0)
             passage = hashes[words.bounds[text] : words.bounds[text + 1]][since : origin + 3 * size]
             needed = rules.passing_score(size)
+            # No alignment can match more words than the two have in common.
             if MATCH * (item[:, None] == passage).any(axis=1).sum() < needed:
                 continue
             score, begin, end = align(item, passage)
@@ -172,7 +181,8 @@ def _overlaps(
             (docs["doc_id"][text].as_py(), docs["text_hash"][text].as_py(), item_id, *alignment)
             for (text, item_id), alignment in best.items()
         )
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in found], schema)
+        records = [dict(zip(_OVERLAPS.names, row)) for row in found]
+        yield pa.RecordBatch.from_pylist(records, _OVERLAPS)
 
 
 def _keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -190,7 +200,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rules: Rules = RULES) -
     are. Repeated items count once, and each repeated document gets its own rows. Other columns are
     ignored, and if either table is empty so is the result.
     """
-    spark = docs.sparkSession
+    spark, schema = docs.sparkSession, from_arrow_schema(_OVERLAPS)
     texts = spread(_keyed(docs, "text"), "doc_id")
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -199,8 +209,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rules: Rules = RULES) -
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
         table = chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
         search = partial(_overlaps, index=_index(table, texts, rules), rules=rules)
-        texts.mapInArrow(search, _OVERLAPS).write.parquet(path, mode="append")
-    return spark.read.schema(_OVERLAPS).parquet(path)
+        texts.mapInArrow(search, schema).write.parquet(path, mode="append")
+    return spark.read.schema(schema).parquet(path)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = RULES) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pagestrata.llm.trigrams import EVERYTHING, trigram_index, trigram_query
 from pagestrata.operators.costly import with_column_once
-from pagestrata.workspace import scratch_table
+from pagestrata.operators.keyed import sparse_join
+from pagestrata.workspace import table_counting
 
 
 class Rule(NamedTuple):
@@ -120,8 +121,8 @@ def find_secrets(
     without a doc_id is not in the index and is scanned for all rules. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    # As a table the candidates have a known size, and Spark broadcasts them only if they are few.
-    listed = scratch_table(candidates(trigram_index(docs) if index is None else index, rules))
+    listed = candidates(trigram_index(docs) if index is None else index, rules)
+    listed, counted = table_counting(listed, rows=F.count("*"))
     every = F.lit(list(range(len(rules))))
     unindexed = [n for n, rule in enumerate(rules) if trigram_query(rule.pattern) == EVERYTHING]
     selected = F.concat(F.lit(unindexed).cast("array<int>"), F.coalesce("rules", F.array()))
@@ -131,5 +132,5 @@ def find_secrets(
         F.sort_array(found),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))),
     )
-    texts = docs.select("doc_id", "text").join(listed, "doc_id", "left")
+    texts = sparse_join(docs.select("doc_id", "text"), listed, ["doc_id"], counted["rows"])
     return with_column_once(texts, "spans", spans).select("doc_id", "spans")

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagestrata.llm.corpus import one_row_per_id
 from pagestrata.llm.recompression import window_anchors
@@ -39,7 +40,11 @@ WINDOW_WORDS = 35
 # How a name was seen: once, several times with one fingerprint, or with different fingerprints.
 # They are bits: a stretch with an equal one in its batch stays proven if other batches differ.
 _ONCE, _ALIKE, _VARIED = 0, 1, 2
-_SIGHTINGS = "name long, print long, doc_id long, first int, windows int, salt int, seen int"
+# A range of windows, from its first word, with the name that it is grouped by and its fingerprint.
+_SIGHTINGS = pa.schema(
+    dict.fromkeys(("name", "print", "doc_id"), pa.int64())
+    | dict.fromkeys(("first", "windows", "salt", "seen"), pa.int32())
+)
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long, "
     "removed array<struct<start: long, end: long>>"
@@ -47,9 +52,8 @@ _RESULT = (
 
 
 def _sightings(columns: list[np.ndarray]) -> pa.RecordBatch:
-    fields = dict(field.split() for field in _SIGHTINGS.split(", "))
-    types = [np.int64 if kind == "long" else np.int32 for kind in fields.values()]
-    return pa.record_batch([column.astype(to) for column, to in zip(columns, types)], list(fields))
+    types = (kind.to_pandas_dtype() for kind in _SIGHTINGS.types)
+    return pa.record_batch(list(map(np.astype, columns, types)), schema=_SIGHTINGS)
 
 
 def _compared_in_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -157,7 +161,7 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
 def _shared(docs: DataFrame, sight: partial) -> DataFrame:
     """List per document the ``hits``: its ranges of windows whose name occurs more than once."""
     # Sorting fixes the batches, so a task that is run again salts the same rows.
-    sightings = docs.sortWithinPartitions("doc_id").mapInArrow(sight, _SIGHTINGS)
+    sightings = docs.sortWithinPartitions("doc_id").mapInArrow(sight, from_arrow_schema(_SIGHTINGS))
     same = Window.partitionBy("name", "salt")
     varied = F.min("print").over(same) != F.max("print").over(same)
     across_batches = F.when(varied, _VARIED).when(F.count("*").over(same) > 1, _ALIKE)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagestrata.operators.costly import spread
+from pagestrata.operators.keyed import sparse_join
 from pagestrata.sources.files import list_names, rename
-from pagestrata.workspace import scratch_folder, scratch_table
+from pagestrata.workspace import scratch_folder, table_counting
 
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_ARCHIVE = 10_000
@@ -102,9 +103,9 @@ def write_warc(
     )
     original = F.when(F.col("page_id") > F.col("first.page_id"), F.col("first")).alias("original")
     with scratch_folder(spark) as scratch:
-        # As a table the repeated payloads are broadcast if they are few, and otherwise Spark can
-        # split the pages of one that is very common.
-        records = pages.join(scratch_table(originals, scratch), "digest", "left")
+        # With a stored table on the other side, Spark can split the pages of a very common payload.
+        originals, counted = table_counting(originals, scratch, rows=F.count("*"))
+        records = sparse_join(pages, originals, ["digest"], counted["rows"])
         members = records.select(member(F.struct("page_id", "url", "payload", original)).alias("m"))
         # The text writer copies bytes as they are, and commits each file once even if tasks repeat.
         writer = members.select(F.col("m").cast("string")).write

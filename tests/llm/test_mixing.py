@@ -65,6 +65,14 @@ def test_fitting_by_joins_gives_the_same_probabilities(docs, monkeypatch):
     assert joined == pytest.approx(local)
 
 
+def test_columns_named_like_the_fitted_ones_stay(docs):
+    given = with_clashing_columns(docs).withColumn("n_tokens", docs["doc_id"])
+    mixed = mixing.mix(given, {"source": 1.0})
+    assert mixed.columns == given.columns
+    row = mixed.where("doc_id = 1").first()
+    assert (row.cell, row.weight, row.probability) == ("my cell", "my weight", pytest.approx(0.6))
+
+
 def test_odd_rows_keep_their_columns_and_empty_texts_are_never_selected(spark):
     rows = [*ODD_TEXTS, {"text": "no id"}, {"text": "no id"}]
     result = mixing.mix_documents(with_clashing_columns(documents(spark, rows))).collect()
