@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagestrata.llm.words import Texts, chunks
@@ -90,17 +90,23 @@ def _cluster(texts: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Draw up to ``size`` distinct texts per language; only a few more than that are shuffled."""
+    """Take the ``size`` distinct texts of each language that have the lowest hashes.
+
+    A histogram of the hashes shows where to cut, so only a few more texts than that are shuffled.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     labelled = labelled.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    lowest = top_per_key(labelled.select("lang", "draw").distinct(), "lang", ["draw"], size, "rank")
-    limits = lowest.groupBy("lang").agg(F.max("draw").alias("limit")).take(MAX_LANGUAGES + 1)
+    labelled = labelled.withColumns({"draw": draw, "bin": F.floor(10 * F.log1p(draw))})
+    bins = labelled.drop("text").distinct().groupBy("lang", "bin").count()
+    before = F.sum("count").over(Window.partitionBy("lang").orderBy("bin")) - F.col("count")
+    needed = bins.withColumn("before", before).where(F.col("before") < size)
+    limits = needed.groupBy("lang").agg(F.max("bin").alias("limit")).take(MAX_LANGUAGES + 1)
     if len(limits) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} language labels")
     columns = {"lang": "string", "limit": "bigint"}
     limits = small_frame(labelled.sparkSession, (row.asDict() for row in limits), columns)
-    drawn = labelled.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("limit"))
-    return drawn.select("lang", "draw", "text").distinct()
+    drawn = labelled.join(F.broadcast(limits), "lang").where(F.col("bin") <= F.col("limit"))
+    return top_per_key(drawn.distinct(), "lang", ["draw"], size, "n").select("lang", "draw", "text")
 
 
 def fit_languages(
