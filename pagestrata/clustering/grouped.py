@@ -1,23 +1,30 @@
 """A scaler and a K-means model per group, for any number of groups of any size.
 
 The models are rows of a DataFrame. Each pass joins them to the points and aggregates, so a group
-that holds most of the rows is worked on by all tasks.
+that holds most of the rows is worked on by all tasks. While the groups are few, their models
+instead travel with the tasks, and an iteration needs neither a join nor a shuffle.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagestrata.clustering.lloyd import MAX_ITERATIONS, TOLERANCE
+from pagestrata.clustering.points import cached_points
 from pagestrata.functions.draws import uniform_draw
 from pagestrata.functions.vectors import index_of_least, mean_vector, squared_distances
 from pagestrata.operators.keyed import salted_join
 from pagestrata.operators.statistics import deviation
-from pagestrata.workspace import cached, scratch_folder, scratch_table, table_counting
+from pagestrata.workspace import cached, scratch_folder, scratch_table, small_frame, table_counting
 
 # The most models that are sent to every executor; more are joined by a salted shuffle.
 BROADCAST_MODELS = 100_000
+FEW_GROUPS = 1_000
+
+_MODEL = {"group": "string", "weights": "array<double>", "centres": "array<array<double>>"}
 
 
 def _drawn(rate: Column, number: int) -> Column:
@@ -60,6 +67,57 @@ def _moved(assigned: DataFrame, width: int, tolerance: float) -> DataFrame:
     return outcome.select("group", "weights", centres.alias("centres"), "settled")
 
 
+def _refine_by_joins(
+    moving: DataFrame, assign: Callable, width: int, tolerance: float, folder: str
+) -> DataFrame:
+    settled = []
+    for _ in range(MAX_ITERATIONS):
+        moved = _moved(assign(moving), width, tolerance)
+        moved, left = table_counting(moved, folder, moving=F.count_if(~F.col("settled")))
+        settled.append(moved.where("settled").drop("settled"))
+        moving = moved.where("NOT settled").drop("settled")
+        if not left["moving"]:
+            break
+    return scratch_table(reduce(DataFrame.unionByName, settled, moving))
+
+
+def _cluster_sums(block: np.ndarray, centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Count and add up the points of each group and cluster; a block's last row is the group."""
+    vectors, groups = block[:-1].T, block[-1].astype(np.intp)
+    offsets = (vectors[:, None] - centres[groups]) * weights[groups, None]
+    sums = np.zeros((*centres.shape[:2], len(block)))
+    nearest = np.nanargmin((offsets**2).sum(axis=2), axis=1)
+    np.add.at(sums, (groups, nearest), np.column_stack([np.ones(len(vectors)), vectors]))
+    return sums
+
+
+def _refine_few(points: DataFrame, starts: DataFrame, k: int, tolerance: float) -> DataFrame:
+    groups, weights, first = zip(*starts.collect())
+    weights = np.array(weights)
+    # A group with fewer than k centres has NaN in place of the others.
+    centres = np.full((len(groups), k, weights.shape[1]), np.nan)
+    for own, given in zip(centres, first):
+        own[: len(given)] = given
+    numbers = ({"group": group, "number": float(number)} for number, group in enumerate(groups))
+    numbers = small_frame(points.sparkSession, numbers, {"group": "string", "number": "double"})
+    numbered = points.join(F.broadcast(numbers), "group")
+    numbered = numbered.select(F.array_append("features", F.col("number")).alias("features"))
+    moving = np.ones((len(groups), 1, 1), bool)
+    with cached_points(numbered, weights.shape[1] + 1) as blocks:
+        for _ in range(MAX_ITERATIONS):
+            add_up = partial(_cluster_sums, centres=centres, weights=weights)
+            totals = blocks.total(add_up, len(groups), k, weights.shape[1] + 1)
+            sizes, sums = totals[..., :1], totals[..., 1:]
+            means = np.divide(sums, sizes, out=centres.copy(), where=moving & (sizes > 0))
+            moves = (((means - centres) * weights[:, None]) ** 2).sum(axis=2, keepdims=True)
+            centres, moving = means, (moves > tolerance**2).any(axis=1, keepdims=True)
+            if not moving.any():
+                break
+    fitted = (own[: len(given)].tolist() for own, given in zip(centres, first))
+    records = (dict(zip(_MODEL, model)) for model in zip(groups, weights.tolist(), fitted))
+    return small_frame(points.sparkSession, records, _MODEL)
+
+
 def cluster_per_group(
     rows: DataFrame, key: str, group: str, k: int, width: int, tolerance: float = TOLERANCE
 ) -> DataFrame:
@@ -71,7 +129,7 @@ def cluster_per_group(
     rows = rows.select(F.col(key).alias("key"), F.col(group).alias("group"), "features")
     rows = rows.where(F.isnotnull("group")).withColumn("row_hash", F.xxhash64("key"))
     with cached(rows.drop("key")) as points, scratch_folder(rows.sparkSession) as folder:
-        moving, counted = table_counting(_with_first_centre(points, width), folder, n=F.count("*"))
+        starts, counted = table_counting(_with_first_centre(points, width), folder, n=F.count("*"))
 
         def assigned(to: DataFrame, models: DataFrame) -> DataFrame:
             if counted["n"] <= BROADCAST_MODELS:
@@ -79,16 +137,11 @@ def cluster_per_group(
             return _assigned(salted_join(to, models, ["group"], "row_hash", "inner"), k, width)
 
         for number in range(1, k):
-            grown = _with_next_centre(moving, assigned(points, moving), number)
-            moving = scratch_table(grown, folder)
-        settled = []
-        for _ in range(MAX_ITERATIONS):
-            moved = _moved(assigned(points, moving), width, tolerance)
-            moved, left = table_counting(moved, folder, moving=F.count_if(~F.col("settled")))
-            settled.append(moved.where("settled").drop("settled"))
-            moving = moved.where("NOT settled").drop("settled")
-            if not left["moving"]:
-                break
-        models = scratch_table(reduce(DataFrame.unionByName, settled, moving))
+            grown = _with_next_centre(starts, assigned(points, starts), number)
+            starts = scratch_table(grown, folder)
+        if 0 < counted["n"] <= FEW_GROUPS:
+            models = _refine_few(points, starts, k, tolerance)
+        else:
+            models = _refine_by_joins(starts, partial(assigned, points), width, tolerance, folder)
     clustered = assigned(rows, models)
     return clustered.select(F.col("key").alias(key), F.col("group").alias(group), "cluster")

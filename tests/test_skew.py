@@ -162,6 +162,7 @@ def test_plans_for_large_data_give_the_same_rows(spark, odd, job, monkeypatch, r
     monkeypatch.setattr(keyed, "HOT_KEY_ROWS", 1)
     monkeypatch.setattr(keyed, "HOT_FAN_OUT_ROWS", 1)
     monkeypatch.setattr(grouped, "BROADCAST_MODELS", 0)
+    monkeypatch.setattr(grouped, "FEW_GROUPS", 0)
     monkeypatch.setattr(points, "MIN_TASK_ROWS", 10)
     monkeypatch.setattr(points, "DIRECTLY_SUMMED_TASKS", 0)
     monkeypatch.setattr(silhouette, "CLUSTERS_PER_PASS", 1)
