@@ -88,8 +88,8 @@ def _neighbourhoods(sketches: DataFrame, folder: str) -> tuple[DataFrame, int]:
     return members, counted["rows"]
 
 
-def _compare(rows: DataFrame, tiles: Column, similarity: Similarity) -> DataFrame:
-    """Send each member to its tiles, and link it to the least document that it reaches there."""
+def _compare(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Link each member of a ``tile`` to the least document that it reaches there."""
 
     def link(tile: pa.Table) -> pa.Table:
         parts = [sets for batch in tile.to_batches() for sets in _sets(batch, similarity)]
@@ -97,7 +97,7 @@ def _compare(rows: DataFrame, tiles: Column, similarity: Similarity) -> DataFram
         least = sets.least_linked(similarity.percent)
         return pa.table({"doc_id": sets.ids[least < sets.ids], "least": least[least < sets.ids]})
 
-    dealt = rows.select("pivot", "doc_id", "text", F.explode(tiles).alias("tile"))
+    dealt = rows.select("pivot", "doc_id", "text", "tile")
     # The work lies in the comparisons, so the tasks are not merged for being small in bytes.
     dealt = dealt.repartition(shuffle_partitions(rows.sparkSession), "pivot", "tile")
     return dealt.groupBy("pivot", "tile").applyInArrow(link, "doc_id long, least long")
@@ -162,7 +162,7 @@ def _links_across_blocks(
     down = F.transform(rows, lambda each: each * width + column)
     across = F.sequence(row.cast("long") * width, (row.cast("long") + 1) * width - 1)
     tiles = F.when(F.expr("root = largest"), down).otherwise(F.array_union(down, across))
-    return _compare(members, tiles, similarity)
+    return _compare(members.withColumn("tile", F.explode(tiles)), similarity)
 
 
 def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
@@ -178,7 +178,8 @@ def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity, folder
 
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     tiles = F.when(F.expr("doc_id = pivot"), every_block).otherwise(F.array(_own_block("blocks")))
-    links = _compare(with_texts(members), tiles, similarity)
+    # A pivot is repeated before it gets its text, so that Spark can split the join for a hot one.
+    links = _compare(with_texts(members.withColumn("tile", F.explode(tiles))), similarity)
     roots = connected_components(links.union(copies), folder)
     if counted["cut"]:
         in_blocks = scratch_table(with_texts(members.where("blocks > 1")), folder)
