@@ -3,6 +3,9 @@
 Prose compresses to a ratio that depends mostly on its length. Text far below that band repeats
 itself, and text far above it is noise such as encoded binary data. Fixed chunks are judged as well,
 because a repetitive part and a noisy part can average out to an unremarkable whole.
+
+Fixed bands must be wide enough for any prose. The lower limit is therefore raised to a fence that
+is measured on the corpus for each language and length, which also catches menus and padded words.
 """
 
 from typing import NamedTuple
@@ -10,17 +13,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagestrata.llm.words import Texts, Words, chunks, combine, window_hashes
 from pagestrata.operators.costly import spread
+from pagestrata.workspace import scratch_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 REPEAT_WORDS = 3
 SYMBOLS = b"#*$%&|<>"
 _LEVEL = 3
+# Texts are compared with those of their own step of length, and of a few steps on either side.
+_STEPS_PER_DOUBLING = 4
+_NEAR_STEPS = 2
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "ratio double, min_ratio double, max_ratio double, "
@@ -32,6 +39,7 @@ class Bands(NamedTuple):
     """The accepted ratios of compressed to original size, at some lengths in bytes.
 
     Limits are interpolated over the logarithm of the length, and are constant beyond the ends.
+    The lowest ratios are for one byte per character, and shrink in proportion for wider scripts.
     """
 
     lengths: tuple[int, ...] = (64, 256, 1024, 4096, 16384, 65536)
@@ -46,7 +54,21 @@ class Bands(NamedTuple):
         return np.interp(at, known, self.lowest), np.interp(at, known, self.highest)
 
 
+class Fences(NamedTuple):
+    """How much better than others of its language and length a text may compress.
+
+    The fence lies ``ranges`` interquartile ranges below the lower quartile, by default where Tukey
+    calls a value far out, and at least the share ``least_margin`` below the median. Fewer than
+    ``least_texts`` comparable texts set no fence, and leave the fixed band in force.
+    """
+
+    ranges: float = 3.0
+    least_margin: float = 0.05
+    least_texts: int = 30
+
+
 BANDS = Bands()
+FENCES = Fences()
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -90,10 +112,14 @@ def _compression(texts: Texts, bands: Bands) -> dict[str, np.ndarray]:
             pieces.append(len(compress(text[start : start + size])) / size)
             owners.append(number)
     pieces, owners = np.array(pieces), np.array(owners, np.int64)
+    density = 1 - texts.tally(texts.data >> 6 == 2) / np.maximum(lengths, 1)
+    min_ratio, max_ratio = bands.limits(lengths)
     lowest, highest = bands.limits(size)
+    lowest = lowest * density[owners]
     return {
         "ratio": np.array(whole, float),
-        **dict(zip(("min_ratio", "max_ratio"), bands.limits(lengths))),
+        "min_ratio": min_ratio * density,
+        "max_ratio": max_ratio,
         "n_chunks": np.bincount(owners, minlength=len(lengths)),
         "n_repetitive_chunks": np.bincount(owners[pieces < lowest], minlength=len(lengths)),
         "n_incompressible_chunks": np.bincount(owners[pieces > highest], minlength=len(lengths)),
@@ -110,20 +136,48 @@ def _measures(text: str, bands: Bands) -> Column:
     return measure(text)
 
 
-def assess_quality(docs: DataFrame, bands: Bands = BANDS) -> DataFrame:
+def _lowest_ratios(measured: DataFrame, fences: Fences) -> DataFrame:
+    """Return the ``fence`` of each language and step of length that has enough texts around it."""
+    texts = measured.select("lang", "step", "text_hash", F.round("ratio", 3).alias("ratio"))
+    # Rounded ratios have few values, so a task hands on one small histogram per group.
+    quartiles = F.percentile("ratio", [0.25, 0.5, 0.75]).alias("quartiles")
+    steps = texts.distinct().groupBy("lang", "step").agg(quartiles, F.count("*").alias("texts"))
+    low, median, high = (F.col("quartiles")[place] for place in range(3))
+    own = F.least(low - fences.ranges * (high - low), (1 - fences.least_margin) * median)
+    around = Window.partitionBy("lang").orderBy("step").rangeBetween(-_NEAR_STEPS, _NEAR_STEPS)
+    # Near copies have about one length, so the steps around outvote even a large group of them.
+    fence = F.percentile(own, 0.5).over(around)
+    enough = F.sum("texts").over(around) >= fences.least_texts
+    return steps.select("lang", "step", F.when(enough, fence).alias("fence"))
+
+
+def assess_quality(docs: DataFrame, bands: Bands = BANDS, fences: Fences = FENCES) -> DataFrame:
     """Return ``doc_id``, the measures of each row's text, and whether it is ``kept``.
 
-    ``base_failed`` marks a text with too few words or too many repeated ones. ``reason`` is the
-    first objection, or null for a kept text. A ratio exactly on a limit passes.
+    ``base_failed`` marks a text with too few words or too many repeated ones. All other distinct
+    texts set the fences. ``reason`` is the first objection, or null for a kept text. A ratio
+    exactly on a limit passes.
 
-    A null text counts as empty, and so as too short. Rows are judged one by one, whatever their
-    doc_id and however often they occur. Other columns are ignored, and an empty table gives an
-    empty result.
+    A null text counts as empty, and so as too short. A null ``lang`` is a language of its own, as
+    is the whole of a table without that column. Every row gets a verdict, whatever its doc_id and
+    however often it occurs. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = spread(docs.select("doc_id", "text"), "doc_id")
-    measured = texts.select("doc_id", _measures("text", bands).alias("m")).select("doc_id", "m.*")
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    texts = spread(docs.select("doc_id", "text", lang.cast("string").alias("lang")), "doc_id")
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2(F.greatest(F.octet_length("text"), F.lit(1))))
+    keys = {"step": step, "text_hash": F.xxhash64("text")}
+    measured = texts.withColumns({**keys, "m": _measures("text", bands)})
+    measured = scratch_table(measured.select("doc_id", "m.*", "lang", *keys))
+
     short = F.col("n_words") < MIN_WORDS
     repeated = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    group = F.struct("lang", "step")
+    # As a stored table the fences are broadcast only if small, and else a hot group can be split.
+    lowest = _lowest_ratios(measured.where(~short & ~repeated), fences)
+    lowest = scratch_table(lowest.select(group.alias("group"), "fence"))
+    limited = measured.join(lowest, group == F.col("group"), "left")
+    limited = limited.withColumn("min_ratio", F.greatest("min_ratio", "fence"))
+
     odd_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     reason = (
         F.when(short, "too_short")
@@ -132,6 +186,6 @@ def assess_quality(docs: DataFrame, bands: Bands = BANDS) -> DataFrame:
         .when(F.col("ratio") > F.col("max_ratio"), "incompressible")
         .when(odd_chunks > bands.max_odd_chunk_share * F.col("n_chunks"), "odd_chunks")
     )
-    return measured.withColumns(
+    return limited.drop("lang", *keys, *lowest.columns).withColumns(
         {"base_failed": short | repeated, "kept": F.isnull(reason), "reason": reason}
     )

@@ -4,6 +4,7 @@ import base64
 import inspect
 import random
 from collections import Counter
+from statistics import mean
 
 from pagestrata.llm import jobs, near_duplicates, recompression
 from pagestrata.llm.quality import assess_quality
@@ -11,6 +12,7 @@ from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
     documents,
+    edited,
     prose,
     sample_folder,
     sample_rows,
@@ -57,9 +59,37 @@ def test_bands_reject_what_the_word_counts_let_through(spark):
     assert reasons == ["incompressible", "repetitive", "odd_chunks", None, None, None]
 
 
+def test_fences_follow_each_language_and_withstand_large_groups_of_copies(spark):
+    def rows(texts, lang):
+        return [{"text": text, "lang": lang} for text in texts]
+
+    def judge(table):
+        docs = documents(spark, [{**row, "doc_id": i} for i, row in enumerate(table)])
+        return [row.reason for row in assess_quality(docs).orderBy("doc_id").collect()]
+
+    # The second language compresses much better, since its letters take two bytes each.
+    clean = rows((prose(seed, 200 + 2 * seed) for seed in range(300)), "north")
+    clean += rows((prose(seed, 100 + seed, "east") for seed in range(100)), None)
+    # Menus, and a hardly compressible text with many near copies, made up for the test.
+    menus = rows((prose(seed, 300).replace(" ", "||| ") for seed in range(5)), "north")
+    dense = " ".join(f"{word}{len(word) * i % 97}" for i, word in enumerate(prose(1, 330).split()))
+    copies = rows((edited(dense, seed, 1) for seed in range(500)), "north") + menus[:1] * 500
+    assert judge(menus) == [None] * 5
+    expected = [None] * len(clean) + ["repetitive"] * 5
+    assert judge(clean + menus) == expected
+    assert judge(clean + menus + copies) == expected + [None] * 500 + ["repetitive"] * 500
+
+
+def test_a_table_without_languages_is_judged_as_one(spark):
+    docs = documents(spark, [prose(seed, 200) for seed in range(40)])
+    assert by_id(assess_quality(docs.drop("lang"))) == by_id(assess_quality(docs))
+
+
 def test_the_job_keeps_the_documents_labelled_good(spark):
     result = by_id(jobs.compression_quality(spark, sample_folder()))
     for doc in sample_rows():
         assert_counts(result[doc["doc_id"]], doc["text"])
     good = [result[label["doc_id"]] for label in sample_rows("labels") if label["quality"]]
     assert all(row.kept or row.base_failed for row in good)
+    bad = [result[label["doc_id"]] for label in sample_rows("labels") if not label["quality"]]
+    assert mean(row.kept for row in bad if not row.base_failed) < 0.5
