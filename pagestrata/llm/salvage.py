@@ -4,13 +4,18 @@ A record counts only if it passes every check: its gzip member inflates with the
 starts with a version line and has the mandatory fields, its block has the declared length and the
 closing line breaks, and the block digest is right. After a failed check the reader searches for the
 next gzip header or version line from which a record passes, and logs the bytes between as a gap.
+
+An archive that was compressed as a whole has no next member. From a damaged member of several
+records, those that still inflate and have the right block digest are therefore *rescued*.
 """
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,17 +24,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A member that inflates beyond this is quarantined instead of exhausting the executor's memory.
+# A member that inflates this far without ending a record is quarantined from there on.
 MAX_MEMBER_BYTES = 1 << 30
+_WINDOW_BYTES = 1 << 24
 _INFLATE_STEP = 1 << 14
+# The output of the step that meets the damage is lost, so a rescue takes short ones.
+_RESCUE_STEP = 1 << 8
 _BATCH_BYTES = 1 << 22
 _GZIP = b"\x1f\x8b\x08"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)++)\r\n")
 _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _ENTRIES = (
     "archive string, start long, end long, fault string, "
-    "fields map<string, string>, http_head string, payload binary"
+    "fields map<string, string>, http_head string, payload binary, rescued boolean"
 )
 
 
@@ -42,19 +51,23 @@ class Entry(NamedTuple):
     fields: dict[str, str] | None = None
     http_head: str | None = None
     payload: bytes | None = None
+    rescued: bool = False
 
 
 class _Damage(Exception):
     """A check failed."""
 
 
-def _check_digest(block: bytes, labelled: str) -> None:
-    algorithm, _, value = labelled.lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
-        digest = hashlib.new(algorithm, block).digest()
-        in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
-        if value.rstrip("=") not in (digest.hex(), in_base32):
-            raise _Damage("wrong block digest")
+def _block_digest(fields: dict[str, str]) -> tuple[str, str] | None:
+    """Return the algorithm and value of a record's block digest, if it has one of a known kind."""
+    algorithm, _, value = fields.get("warc-block-digest", "").lower().partition(":")
+    return (algorithm, value.rstrip("=")) if algorithm in _DIGESTS else None
+
+
+def _check_digest(block: bytes, algorithm: str, value: str) -> None:
+    digest = hashlib.new(algorithm, block).digest()
+    if value != digest.hex() and value != base64.b32encode(digest).decode().lower().rstrip("="):
+        raise _Damage("wrong block digest")
 
 
 def _record_at(data: bytes, start: int) -> Entry:
@@ -70,44 +83,95 @@ def _record_at(data: bytes, start: int) -> Entry:
     if not data.startswith(b"\r\n\r\n", end):
         raise _Damage("block cut off or of another length")
     block = data[header.end() : end]
-    _check_digest(block, fields.get("warc-block-digest", ""))
+    if declared := _block_digest(fields):
+        _check_digest(block, *declared)
     if not fields.get("content-type", "").startswith("application/http"):
         return Entry(start, end + 4, None, fields, None, block)
     head, _, payload = block.partition(b"\r\n\r\n")
     return Entry(start, end + 4, None, fields, head.decode("latin-1"), payload)
 
 
-def _member_at(data: bytes, start: int) -> tuple[list[Entry], int]:
-    """Return the entries in a gzip member, each with the byte range of the member, and its end."""
-    inflater, parts, size, end = zlib.decompressobj(wbits=31), [], 0, start
+def _inflated(data: bytes, start: int, step: int = _INFLATE_STEP) -> Iterator[tuple[bytes, int]]:
+    """Yield the content of a gzip member in pieces, each with the position that it is read to."""
+    inflater, end = zlib.decompressobj(wbits=31), start
     while not inflater.eof:
         if end == len(data):
             raise _Damage("gzip member cut off")
-        piece = data[end : end + _INFLATE_STEP]
+        packed = data[end : end + step]
         try:
-            parts.append(inflater.decompress(piece))
+            piece = inflater.decompress(packed)
         except zlib.error as error:
             raise _Damage("corrupt gzip member") from error
-        size += len(parts[-1])
-        end += len(piece) - len(inflater.unused_data)
-        if size > MAX_MEMBER_BYTES:
-            raise _Damage("gzip member too large")
-    inner = salvage(b"".join(parts), inflate=False)
-    return [entry._replace(start=start, end=end) for entry in inner], end
+        end += len(packed) - len(inflater.unused_data)
+        yield piece, end
+
+
+def _entries_in(pieces: Iterable[bytes]) -> Iterator[Entry]:
+    """Parse the content of a member as it comes, holding only what follows the last record."""
+    held, enough = bytearray(), _WINDOW_BYTES
+    for piece in pieces:
+        held += piece
+        if len(held) > MAX_MEMBER_BYTES:
+            settled = list(salvage(bytes(held), inflate=False))[:-1]
+            if not settled:
+                yield Entry(0, 0, "gzip member too large")
+                return
+        elif len(held) > enough:
+            # What looks like a gap may be a record whose end is still to come.
+            settled = list(takewhile(lambda e: not e.fault, salvage(bytes(held), inflate=False)))
+        else:
+            continue
+        yield from settled
+        del held[: settled[-1].end if settled else 0]
+        enough = max(_WINDOW_BYTES, 2 * len(held))
+    yield from salvage(bytes(held), inflate=False)
+
+
+def _member_at(data: bytes, start: int) -> tuple[Iterator[Entry], int]:
+    """Return the entries in a gzip member, each with the byte range of the member, and its end.
+
+    A large member is inflated twice: once for its checksum, and once more for its records.
+    """
+    pieces, size, end = [], 0, start
+    for piece, end in _inflated(data, start):
+        size += len(piece)
+        if size <= _WINDOW_BYTES:
+            pieces.append(piece)
+    if size > _WINDOW_BYTES:
+        pieces = (piece for piece, _ in _inflated(data, start))
+    return (entry._replace(start=start, end=end) for entry in _entries_in(pieces)), end
+
+
+def _rescued(data: bytes, start: int) -> Iterator[Entry]:
+    """Yield the records of a damaged member that their own block digests vouch for.
+
+    The last entry is left in quarantine, so a member of one record stands or falls as a whole.
+    """
+
+    def readable() -> Iterator[bytes]:
+        with suppress(_Damage):
+            yield from (piece for piece, _ in _inflated(data, start, _RESCUE_STEP))
+
+    for entry, _ in pairwise(_entries_in(readable())):
+        if not entry.fault and _block_digest(entry.fields):
+            yield entry._replace(rescued=True)
 
 
 def salvage(data: bytes, inflate: bool = True) -> Iterator[Entry]:
     """Yield the records and the gaps of one archive, in order."""
     position, gap = 0, None
     while position < len(data):
+        packed = inflate and data.startswith(_GZIP, position)
         try:
-            if inflate and data.startswith(_GZIP, position):
+            if packed:
                 entries, end = _member_at(data, position)
             else:
                 entries = [_record_at(data, position)]
                 end = entries[0].end
         except _Damage as damage:
             gap = gap or Entry(position, len(data), str(damage))
+            for entry in _rescued(data, position) if packed else ():
+                yield entry._replace(start=gap.start, end=gap.start)
             candidate = _START.search(data, position + 1)
             position = candidate.start() if candidate else len(data)
             continue
@@ -124,8 +188,11 @@ def read_warc(spark: SparkSession, *paths: str) -> DataFrame:
 
     Each row has the ``archive`` and a byte range from ``start`` to ``end``. A gap has a ``fault``.
     A record has its ``fields`` under lower-case names, its ``payload`` and, if the block is an HTTP
-    message, the ``http_head``. A task holds an archive in memory while it reads it; Spark refuses
-    one of over 2 GB. An empty file gives no rows, and a file that is no archive gives one gap.
+    message, the ``http_head``. A ``rescued`` record has the empty range at the start of its gap;
+    its block is verified, but no checksum has confirmed its fields.
+
+    A task holds an archive in memory, as it is stored, while it reads it; Spark refuses one of over
+    2 GB. An empty file gives no rows, and a file that is no archive gives one gap.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
