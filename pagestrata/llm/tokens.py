@@ -3,6 +3,9 @@
 In each round every sequence applies its own lowest-ranked pair, wherever the pair occurs in it, and
 sequences without a mergeable pair leave. The symbols that survive are the tokens. The tokenizer
 file's own normaliser and pre-tokeniser are applied first, once per distinct word of a batch.
+
+A very long pre-token would need thousands of rounds over all of its length. It is first cut at its
+*seams*, the points that no token of the vocabulary can reach across, which changes no merge.
 """
 
 import json
@@ -19,24 +22,49 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from pagestrata.llm.words import Texts, bounds_of, chunks, run_starts
+from pagestrata.llm.words import Texts, bounds_of, chunks, ranges, run_starts, window_hashes
 from pagestrata.operators.costly import spread
 
 # Distinct words are found within this much text, and merged in groups of this many bytes.
 _SHARING_BYTES = 1 << 24
 _MERGING_BYTES = 1 << 17
+# Seams are sought once a pre-token is longer than this, by looking at so many symbols at a time.
+_LONG_SYMBOLS = 256
+_BRIDGE_SYMBOLS = 5
 _NO_RANK = np.iinfo(np.int32).max
 # The bytes that a white-space character can begin with in UTF-8.
 _BLANK_LEADS = [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
+def _spelled(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the letters of some words end to end, the words' sizes, and which letters end one."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    last = np.zeros(len(letters), bool)
+    last[np.cumsum(sizes) - 1] = True
+    return letters, sizes, last
+
+
+def _bridges(symbols: np.ndarray, sizes: np.ndarray) -> pd.Index:
+    starts, found = bounds_of(sizes)[:-1], []
+    for width in range(2, _BRIDGE_SYMBOLS + 1):
+        chosen = np.minimum(sizes, _BRIDGE_SYMBOLS) == width
+        places = ranges(starts[chosen], sizes[chosen] - width + 1)
+        found.append(window_hashes(symbols.view(np.uint64), width)[places])
+    return pd.Index(np.concatenate(found)).unique()
+
+
 class Merges(NamedTuple):
-    """A merge table: the pairs by rank, what they become, and the symbols of single characters."""
+    """A merge table: the pairs by rank, what they become, and the symbols of single characters.
+
+    ``bridges`` holds the hashes of all short tokens, and of all short stretches of the longer ones.
+    """
 
     pairs: pd.Index
     results: np.ndarray
     inner_symbols: np.ndarray
     final_symbols: np.ndarray
+    bridges: pd.Index
 
     @classmethod
     def of(cls, model: dict) -> "Merges":
@@ -48,19 +76,36 @@ class Merges(NamedTuple):
         for letter in alphabet:
             inner[ord(letter)], final[ord(letter)] = ids[letter], ids[letter + suffix]
         pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
-        return cls(pairs, np.array([ids[left + right] for left, right in merges]), inner, final)
+        tokens = [left + right for left, right in merges]
+        letters, sizes, last = _spelled([token.removesuffix(suffix) for token in tokens])
+        last[np.flatnonzero(last)] = [token.endswith(suffix) for token in tokens]
+        bridges = _bridges(np.where(last, final[letters], inner[letters]), sizes)
+        return cls(pairs, np.array([ids[token] for token in tokens]), inner, final, bridges)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self.pairs.get_indexer(left << 32 | right).astype(np.int32)
         return np.where(ranks < 0, _NO_RANK, ranks)
 
+    def _seams(self, symbols: np.ndarray) -> np.ndarray:
+        """Mark the symbols that no token can join to their successor."""
+        seams = np.ones(len(symbols), bool)
+        for width in range(2, _BRIDGE_SYMBOLS + 1):
+            places = self.bridges.get_indexer(window_hashes(symbols.view(np.uint64), width))
+            seams[np.flatnonzero(places >= 0)[:, None] + np.arange(width - 1)] = False
+        return seams
+
     def surviving(self, pre_tokens: list[str]) -> np.ndarray:
         """Count the symbols that are left of each non-empty pre-token after all merges."""
-        sizes = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
-        letters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), np.uint32)
-        last = np.zeros(len(letters), bool)
-        last[np.cumsum(sizes) - 1] = True
+        letters, sizes, last = _spelled(pre_tokens)
         symbols = np.where(last, self.final_symbols[letters], self.inner_symbols[letters])
+        if sizes.max(initial=0) > _LONG_SYMBOLS:
+            last |= self._seams(symbols)
+        cuts = np.append(0, np.flatnonzero(last) + 1)
+        running = bounds_of(self._merged(symbols, np.diff(cuts), last))
+        return np.diff(running[np.searchsorted(cuts, bounds_of(sizes))])
+
+    def _merged(self, symbols: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Merge all sequences round by round, and return the sizes that they end with."""
         # Each symbol holds the rank of the pair that it opens.
         ranks = np.where(last, _NO_RANK, self._ranks(symbols, np.roll(symbols, -1)))
         active = np.arange(len(sizes))

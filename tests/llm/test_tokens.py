@@ -4,6 +4,7 @@ import json
 import os
 import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import pytest
 from tokenizers import Tokenizer
@@ -47,6 +48,17 @@ def test_counts_of_odd_texts_equal_the_library(spark, name):
     assert all(result[i].n_bytes == len((text or "").encode()) for i, text in enumerate(texts))
 
 
+@pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def test_counts_of_very_long_words_equal_the_library(spark, name):
+    draw = random.Random(1)
+    vocabulary = sorted(Tokenizer.from_file(tokenizer_path(name)).get_vocab())
+    tokens = [token for token in vocabulary if token.isascii() and token.isalpha()]
+    alphabets = [ascii_lowercase, "acgt", "!?*-=", list(map(chr, range(0x4E00, 0x9000))), tokens]
+    texts = ["".join(draw.choices(alphabet, k=100_000)) for alphabet in alphabets]
+    result = by_id(count_tokens(documents(spark, texts), tokenizer_path(name)))
+    assert [result[i].n_tokens for i in range(len(texts))] == library_counts(name, texts)
+
+
 @pytest.mark.parametrize("text, count", [(None, 0), (" ", 0), ("two words", 2)])
 def test_each_row_is_counted_whatever_its_id(spark, text, count):
     docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id in (1, 1, None)])
