@@ -120,16 +120,19 @@ def resume_collection(spark: SparkSession, data_dir: str, out_dir: str | None =
     return documents.select("url", "url_hash", "title", "status", *FEATURES)
 
 
-def collection_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def collection_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count per site the harvested urls that were tried, fetched, stored and can be clustered.
 
     Each distinct url counts once. The columns are independent: a url can be stored without a logged
     attempt.
     """
-    harvested = read_table(spark, data_dir, "link_store").where(has_url()).select("url").distinct()
+    links = read_store(spark, data_dir, out_dir, "link_store")
+    harvested = links.where(has_url()).select("url").distinct()
     log = read_table(spark, data_dir, "fetch_attempts")
     tried = log.groupBy("url").agg(F.bool_or(F.col("status") == "ok").alias("ever_ok"))
-    store = read_table(spark, data_dir, "feature_store")
+    store = read_store(spark, data_dir, out_dir, "feature_store")
     stored = store.select("url_hash", is_article().eqNullSafe(True).alias("long_enough"))
     urls = harvested.join(tried, "url", "left").select(site(), url_hash(), "ever_ok")
     return (

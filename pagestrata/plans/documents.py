@@ -115,13 +115,15 @@ def insert_absent_documents(
     return matched.select("doc_seq", KEY, outcome.alias("outcome"), "stored_length")
 
 
-def upsert_batch_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_batch_counters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count each save call's new documents, updates and errors, and the store's size after it.
 
     Nothing is written. The counts are those of saving one document at a time in ``doc_seq`` order,
     so a new key that comes twice is one save and one update.
     """
-    store = read_table(spark, data_dir, "feature_store")
+    store = read_store(spark, data_dir, out_dir, "feature_store")
     documents = read_table(spark, data_dir, "scraped_features").select("doc_seq", "batch_id", KEY)
     saves = upserts.absent_documents(documents, store).drop(KEY).withColumn("saved", F.lit(1))
     ends = documents.groupBy("batch_id").agg(
@@ -167,30 +169,33 @@ def store_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return urls.agg(F.array(*summaries).alias("stores")).select(F.inline("stores")).fillna(0)
 
 
-def unique_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unique_key_violations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the keys that would block a unique index if the waiting documents were just inserted.
 
     Null counts as a key here. ``versions`` tells how many different sets of features a key has.
     """
-    stored = read_table(spark, data_dir, "feature_store")
+    stored = read_store(spark, data_dir, out_dir, "feature_store")
     waiting = read_table(spark, data_dir, "scraped_features")
-    keys = stored.unionByName(waiting, allowMissingColumns=True).groupBy(KEY)
+    marked = stored.withColumn("stored", F.lit(True))
+    keys = marked.unionByName(waiting, allowMissingColumns=True).groupBy(KEY)
     return keys.agg(
         F.count("*").alias("copies"),
         F.count_distinct(F.struct(*FEATURES)).alias("versions"),
-        (F.count("store_id") > 0).alias("in_store"),
+        (F.count("stored") > 0).alias("in_store"),
         F.min("scraped_at").alias("first_scraped_at"),
         F.max("scraped_at").alias("last_scraped_at"),
     ).where(F.col("copies") > 1)
 
 
-def audit_url_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_url_hashes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List stored documents whose key is not their url's hash, since upserts would miss them.
 
     ``expected_taken`` warns that another document already has the right key, so that a repair would
     collide.
     """
-    store = read_table(spark, data_dir, "feature_store")
+    store = read_store(spark, data_dir, out_dir, "feature_store")
     expected = F.col("expected_hash")
     hashed = store.select(KEY, "url", F.md5("url").alias("expected_hash"))
     taken = store.select(F.col(KEY).alias("expected_hash"), F.lit(True).alias("expected_taken"))

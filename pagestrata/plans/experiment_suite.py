@@ -38,6 +38,7 @@ class Inconclusive(ValueError):
 class _Suite:
     spark: SparkSession
     data_dir: str
+    out_dir: str
     partition_counts: Sequence[int]
 
     @cached_property
@@ -57,7 +58,7 @@ class _Suite:
             documents = read_table(self.spark, self.data_dir, "scraped_features")
             report = processing_experiments.load_mode_report(documents)
             return report, float(report["simple_insert"]["duplicates_created"])
-        articles = stored_articles(self.spark, self.data_dir)
+        articles = stored_articles(self.spark, self.data_dir, self.out_dir)
         if number == 5:
             report = processing_experiments.partition_report(articles, self.partition_counts)
         else:
@@ -82,7 +83,7 @@ def run_experiment_suite(
     if unknown := set(experiments) - set(EXPERIMENTS):
         raise ValueError(f"no such experiment: {sorted(unknown)}")
     out_dir = output_folder(spark, out_dir)
-    suite, outcomes, summary = _Suite(spark, data_dir, partition_counts), [], {}
+    suite, outcomes, summary = _Suite(spark, data_dir, out_dir, partition_counts), [], {}
     for number in experiments:
         name = f"experiment_{number}"
         try:

@@ -9,38 +9,45 @@ from pagestrata.operators.cleaning import clean
 from pagestrata.operators.statistics import Scaler, deviation, per_column, quantiles, summary
 from pagestrata.schemas import DOCUMENT, FEATURES
 from pagestrata.sources.prepared import stored_articles
+from pagestrata.sources.stores import read_store
 from pagestrata.sources.tables import read_table
 
 
-def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the count, mean, standard deviation, minimum and maximum of each feature."""
-    return per_column(stored_articles(spark, data_dir), summary)
+    return per_column(stored_articles(spark, data_dir, out_dir), summary)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Estimate the quartiles and the tail of each feature, whose mean alone would mislead."""
     return per_column(
-        stored_articles(spark, data_dir),
+        stored_articles(spark, data_dir, out_dir),
         lambda feature: [F.count("*").alias("n"), *quantiles(feature, 25, 50, 75, 99)],
     )
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Give each article its feature vector, as it is and standardised.
 
     Standardised values are sample standard deviations from the mean; a constant feature gives 0.
     """
-    articles = stored_articles(spark, data_dir)
+    articles = stored_articles(spark, data_dir, out_dir)
     scaled = Scaler.fit(articles).standardised().alias("features")
     return articles.select("url_hash", F.col("features").alias("features_raw"), scaled)
 
 
-def scale_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def scale_new_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Standardise new documents with the store's scaler, and count features beyond its range.
 
     The scaler is not refitted, so a document's vector does not depend on the others in its load.
     """
-    scaler = Scaler.fit(stored_articles(spark, data_dir))
+    scaler = Scaler.fit(stored_articles(spark, data_dir, out_dir))
     ranges = zip(FEATURES, scaler.min.tolist(), scaler.max.tolist()) if scaler.n else []
     outside = [(~F.col(name).between(low, high)).cast("int") for name, low, high in ranges]
     return clean(read_table(spark, data_dir, "scraped_features")).select(
@@ -51,7 +58,9 @@ def scale_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_completeness(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Count the null and empty values of the feature store, per site and field.
 
     All documents count, short ones too. A 0 or false is a value, not a gap.
@@ -66,12 +75,14 @@ def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
 
     fields = [name for name in DOCUMENT if name not in ("url", "url_hash")]
-    store = read_table(spark, data_dir, "feature_store").select("*", site())
+    store = read_store(spark, data_dir, out_dir, "feature_store").select("*", site())
     missing = percent(F.col("nulls") + F.col("empties"), "documents")
     return per_column(store, gaps, ["site"], fields, "field").withColumn("missing_pct", missing)
 
 
-def feature_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_variance_shares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show how far each feature dominates unscaled distances, and how much it echoes length."""
     length = "page_length_chars"
     deviations = {name: deviation(name) for name in FEATURES}
@@ -86,4 +97,4 @@ def feature_variance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
             F.try_divide(F.covar_samp(feature, length), spread).alias("length_correlation"),
         ]
 
-    return per_column(stored_articles(spark, data_dir), share)
+    return per_column(stored_articles(spark, data_dir, out_dir), share)

@@ -81,9 +81,11 @@ def kmeans_mllib_sweep(
     return kmeans_sweep(spark, data_dir, out_dir, ks, fit_with_mllib, "mllib_sweep_evaluation")
 
 
-def kmeans_final_fit(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+def kmeans_final_fit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 2
+) -> DataFrame:
     """Cluster all articles at a chosen k, giving each its standardised centre and its distance."""
-    articles = stored_articles(spark, data_dir)
+    articles = stored_articles(spark, data_dir, out_dir)
     fit, centres = _fit(articles, k)
     centre = F.get(F.lit(centres).cast("array<array<double>>"), "cluster").alias("centre")
     clustered = fit.model.assign(articles)
@@ -121,22 +123,24 @@ def fit_save_and_assign(
     return assigned.select("url_hash", "doc_seq", "k", "cluster", "centre", "distance")
 
 
-def kmeans_centres(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def kmeans_centres(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5
+) -> DataFrame:
     """Fit a model and give its centres both standardised and in units that people can read."""
-    fit, scaled = _fit(stored_articles(spark, data_dir), k)
+    fit, scaled = _fit(stored_articles(spark, data_dir, out_dir), k)
     centres = zip(fit.model.clusters, scaled, fit.model.centres, fit.sizes, fit.errors)
     return small_frame(spark, (dict(zip(_CENTRE, centre)) for centre in centres), _CENTRE)
 
 
 def kmeans_best_of_restarts(
-    spark: SparkSession, data_dir: str, k: int = 4, restarts: int = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4, restarts: int = 10
 ) -> DataFrame:
     """Guard against a poor local optimum: fit from several random starts and mark the best.
 
     Gives a row per start; the best has the least squared error.
     """
     numbers = range(1, restarts + 1)
-    with cached_points(stored_articles(spark, data_dir)) as points:
+    with cached_points(stored_articles(spark, data_dir, out_dir)) as points:
         starts = random_starts(points, points.scaler.weights(), [k], seeds=numbers, attempts=1)
         fits = dict(zip(numbers, (fit.largest_first() for fit in refine(points, starts))))
     best = min(fits, key=lambda number: fits[number].wssse)
@@ -168,9 +172,11 @@ def kmeans_refine_saved_centres(
     return small_frame(spark, records, _REFINED_CENTRE).withColumnRenamed("cluster_no", "cluster")
 
 
-def kmeans_farthest_start(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def kmeans_farthest_start(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4
+) -> DataFrame:
     """Cluster without randomness: start at the least key, then always at the farthest article."""
-    articles = stored_articles(spark, data_dir).select("url_hash", "features")
+    articles = stored_articles(spark, data_dir, out_dir).select("url_hash", "features")
     first = [row.features for row in articles.orderBy("url_hash").take(1)]
     with cached_points(articles) as points:
         start = add_farthest(articles, Model.of(first, points.scaler.weights()), k, "url_hash")
@@ -178,21 +184,25 @@ def kmeans_farthest_start(spark: SparkSession, data_dir: str, k: int = 4) -> Dat
     return fit.model.assign(articles).drop("features")
 
 
-def kmeans_per_site(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def kmeans_per_site(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 3
+) -> DataFrame:
     """Cluster each site's articles with the site's own scaler and model.
 
     Cluster numbers count from 0 within each site. Articles whose url names no site are left out.
     """
-    articles = stored_articles(spark, data_dir).select("url_hash", site(), "features")
+    articles = stored_articles(spark, data_dir, out_dir).select("url_hash", site(), "features")
     return cluster_per_group(articles, "url_hash", "site", k, len(FEATURES))
 
 
-def kmeans_fit_on_sample(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+def kmeans_fit_on_sample(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 4
+) -> DataFrame:
     """Cluster a very large store cheaply: fit on a random sample, then assign every article.
 
     The scaler comes from all articles; ``in_sample`` marks those that the centres were fitted to.
     """
-    articles = stored_articles(spark, data_dir)
+    articles = stored_articles(spark, data_dir, out_dir)
     scaler = Scaler.fit(articles)
     chance = max(SAMPLE_SHARE, MIN_SAMPLE / max(scaler.n, 1))
     articles = articles.withColumn("in_sample", uniform_draw("url_hash", "sample") < chance)

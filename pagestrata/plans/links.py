@@ -96,13 +96,13 @@ def append_link_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_seen_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the link store to the first link of each url, and count how often it came.
 
     First means the lowest ``link_id``. Urls are compared as they are, and empty ones are left out.
     """
     return first_per_key(
-        read_table(spark, data_dir, "link_store").where(has_url()),
+        read_store(spark, data_dir, out_dir, "link_store").where(has_url()),
         ["url"],
         ["link_id"],
         F.count("*").alias("times_seen"),
@@ -110,7 +110,7 @@ def first_seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("url", "link_id", "title", "saved_at", "times_seen", "loads")
 
 
-def link_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_page_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match every stored link to the current snapshot of its page, keeping the misses.
 
     ``status`` is 'found', or says what is lacking: 'no_url', 'not_saved' or 'no_html'.
@@ -128,7 +128,7 @@ def link_page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("html_chars") > 0, "found")
         .otherwise("no_html")
     )
-    links = read_table(spark, data_dir, "link_store")
+    links = read_store(spark, data_dir, out_dir, "link_store")
     return (
         salted_join(links, current, ["url"], "link_id")
         .withColumns({"status": status, "snapshots": F.zeroifnull("snapshots")})

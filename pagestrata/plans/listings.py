@@ -9,6 +9,7 @@ from pagestrata.operators import harvest
 from pagestrata.operators.chains import walk_chains
 from pagestrata.operators.keyed import fan_out_join, first_per_key
 from pagestrata.sources.link_lists import write_link_files
+from pagestrata.sources.stores import read_store
 from pagestrata.sources.tables import read_table
 from pagestrata.workspace import checkpoint, output_folder, scratch_table, small_frame
 
@@ -32,7 +33,9 @@ def listing_member_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.select("page_url", "link_pos", "title", "url")
 
 
-def unseen_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_listing_links(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the articles that listings link to but that are not in the link store.
 
     All saved listings count, requested or not. Each url comes with the title and page of its
@@ -44,7 +47,7 @@ def unseen_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
         ["fetched_at", "page_url", "link_pos"],
         F.count_distinct("page_url").alias("listing_count"),
     )
-    harvested = read_table(spark, data_dir, "link_store").select("url").distinct()
+    harvested = read_store(spark, data_dir, out_dir, "link_store").select("url").distinct()
     unseen = firsts.join(harvested, "url", "left_anti")
     return unseen.select("url", "title", "page_url", "listing_count")
 

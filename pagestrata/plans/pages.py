@@ -16,6 +16,7 @@ from pagestrata.operators.keyed import salted_join
 from pagestrata.operators.ordered import with_previous
 from pagestrata.operators.statistics import profile
 from pagestrata.schemas import FEATURES, PAGE_FIELDS
+from pagestrata.sources.stores import read_store, with_whole_features
 from pagestrata.sources.tables import read_table
 
 # The parts of a page built from plain semantic elements.
@@ -147,12 +148,14 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_store_documents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find stored documents that a newer saved page contradicts, and name what differs.
 
     A document without a time counts as older than any page, and a missing feature as different.
     """
-    store = read_table(spark, data_dir, "feature_store")
+    store = with_whole_features(read_store(spark, data_dir, out_dir, "feature_store"))
     current = _current_numbers(spark, data_dir, store)
     pages = loaded(current).select("url", *SNAPSHOT_ORDER, F.struct(*FEATURES).alias("page"))
     differing = (F.expr(f"if({name} <=> page.{name}, NULL, '{name}')") for name in FEATURES)

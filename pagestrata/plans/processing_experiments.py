@@ -152,7 +152,7 @@ def compare_scaling_modes(
 
     Only ``silhouette_scaled`` can be compared across the modes. Centres are in original units.
     """
-    report = scaling_report(stored_articles(spark, data_dir))
+    report = scaling_report(stored_articles(spark, data_dir, out_dir))
     write_report(spark, output_folder(spark, out_dir), "experiment_6", report)
     records = [
         {"mode": mode, **fit, "is_best": fit["k"] == report[mode]["best_k"]}
