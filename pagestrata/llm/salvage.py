@@ -15,7 +15,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
-from itertools import pairwise, takewhile
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,16 +24,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# A member that inflates this far without ending a record is quarantined from there on.
-MAX_MEMBER_BYTES = 1 << 30
+from pagestrata.llm.byte_streams import Tape, file_streams, stored_lines
+
+SUFFIXES = (".gz", ".warc")
+# A record must fit into one row. One that claims to be longer than this is quarantined.
+MAX_RECORD_BYTES = 1 << 30
 _WINDOW_BYTES = 1 << 24
+_USUAL_HEADER_BYTES = 1 << 10
 _INFLATE_STEP = 1 << 14
 # The output of the step that meets the damage is lost, so a rescue takes short ones.
 _RESCUE_STEP = 1 << 8
 _BATCH_BYTES = 1 << 22
 _GZIP = b"\x1f\x8b\x08"
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)++)\r\n")
+_START_BYTES = len(b"WARC/1.1\r\n")
+# A header up to its blank line, or as much of one as has been read.
+_HEADER = re.compile(
+    rb"WARC/1\.[01]\r\n(?P<fields>(?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)*+)"
+    rb"(?:(?P<blank>\r\n)|[^\r\n]*+\r?\Z)"
+)
 _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _ENTRIES = (
@@ -70,19 +79,31 @@ def _check_digest(block: bytes, algorithm: str, value: str) -> None:
         raise _Damage("wrong block digest")
 
 
-def _record_at(data: bytes, start: int) -> Entry:
-    header = _HEADER.match(data, start)
-    if not header:
-        raise _Damage("no valid header")
-    lines = re.sub(r"\r\n[ \t]+", " ", header[1].decode(errors="replace")).split("\r\n")[:-1]
+def _header_at(tape: Tape) -> re.Match[bytes]:
+    size = _USUAL_HEADER_BYTES
+    while header := _HEADER.match(tape.read(tape.position, size)):
+        if header["blank"]:
+            return header
+        if header.end() < size or size >= MAX_RECORD_BYTES:
+            break
+        size *= 4
+    raise _Damage("no valid header")
+
+
+def _record_at(tape: Tape) -> Entry:
+    start, header = tape.position, _header_at(tape)
+    lines = re.sub(r"\r\n[ \t]+", " ", header["fields"].decode(errors="replace")).split("\r\n")[:-1]
     parts = (line.partition(":") for line in lines)
     fields = {name.lower(): value.strip() for name, _, value in parts}
     if not _MANDATORY <= fields.keys() or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damage("mandatory field missing or invalid")
-    end = header.end() + int(fields["content-length"])
-    if not data.startswith(b"\r\n\r\n", end):
+    length = int(fields["content-length"])
+    if length > MAX_RECORD_BYTES:
+        raise _Damage("record too large")
+    end = start + header.end() + length
+    if tape.read(end, 4) != b"\r\n\r\n":
         raise _Damage("block cut off or of another length")
-    block = data[header.end() : end]
+    block = bytes(tape.read(end - length, length))
     if declared := _block_digest(fields):
         _check_digest(block, *declared)
     if not fields.get("content-type", "").startswith("application/http"):
@@ -91,13 +112,13 @@ def _record_at(data: bytes, start: int) -> Entry:
     return Entry(start, end + 4, None, fields, head.decode("latin-1"), payload)
 
 
-def _inflated(data: bytes, start: int, step: int = _INFLATE_STEP) -> Iterator[tuple[bytes, int]]:
+def _inflated(tape: Tape, step: int = _INFLATE_STEP) -> Iterator[tuple[bytes, int]]:
     """Yield the content of a gzip member in pieces, each with the position that it is read to."""
-    inflater, end = zlib.decompressobj(wbits=31), start
+    inflater, end = zlib.decompressobj(wbits=31), tape.position
     while not inflater.eof:
-        if end == len(data):
+        packed = tape.read(end, step)
+        if not packed:
             raise _Damage("gzip member cut off")
-        packed = data[end : end + step]
         try:
             piece = inflater.decompress(packed)
         except zlib.error as error:
@@ -106,43 +127,22 @@ def _inflated(data: bytes, start: int, step: int = _INFLATE_STEP) -> Iterator[tu
         yield piece, end
 
 
-def _entries_in(pieces: Iterable[bytes]) -> Iterator[Entry]:
-    """Parse the content of a member as it comes, holding only what follows the last record."""
-    held, enough = bytearray(), _WINDOW_BYTES
-    for piece in pieces:
-        held += piece
-        if len(held) > MAX_MEMBER_BYTES:
-            settled = list(salvage(bytes(held), inflate=False))[:-1]
-            if not settled:
-                yield Entry(0, 0, "gzip member too large")
-                return
-        elif len(held) > enough:
-            # What looks like a gap may be a record whose end is still to come.
-            settled = list(takewhile(lambda e: not e.fault, salvage(bytes(held), inflate=False)))
-        else:
-            continue
-        yield from settled
-        del held[: settled[-1].end if settled else 0]
-        enough = max(_WINDOW_BYTES, 2 * len(held))
-    yield from salvage(bytes(held), inflate=False)
-
-
-def _member_at(data: bytes, start: int) -> tuple[Iterator[Entry], int]:
+def _member_at(tape: Tape) -> tuple[Iterator[Entry], int]:
     """Return the entries in a gzip member, each with the byte range of the member, and its end.
 
     A large member is inflated twice: once for its checksum, and once more for its records.
     """
-    pieces, size, end = [], 0, start
-    for piece, end in _inflated(data, start):
+    pieces, size, start = [], 0, tape.position
+    for piece, end in _inflated(tape):
         size += len(piece)
         if size <= _WINDOW_BYTES:
             pieces.append(piece)
     if size > _WINDOW_BYTES:
-        pieces = (piece for piece, _ in _inflated(data, start))
-    return (entry._replace(start=start, end=end) for entry in _entries_in(pieces)), end
+        pieces = (piece for piece, _ in _inflated(tape))
+    return (entry._replace(start=start, end=end) for entry in salvage(pieces, inflate=False)), end
 
 
-def _rescued(data: bytes, start: int) -> Iterator[Entry]:
+def _rescued(tape: Tape) -> Iterator[Entry]:
     """Yield the records of a damaged member that their own block digests vouch for.
 
     The last entry is left in quarantine, so a member of one record stands or falls as a whole.
@@ -150,37 +150,38 @@ def _rescued(data: bytes, start: int) -> Iterator[Entry]:
 
     def readable() -> Iterator[bytes]:
         with suppress(_Damage):
-            yield from (piece for piece, _ in _inflated(data, start, _RESCUE_STEP))
+            yield from (piece for piece, _ in _inflated(tape, _RESCUE_STEP))
 
-    for entry, _ in pairwise(_entries_in(readable())):
+    for entry, _ in pairwise(salvage(readable(), inflate=False)):
         if not entry.fault and _block_digest(entry.fields):
             yield entry._replace(rescued=True)
 
 
-def salvage(data: bytes, inflate: bool = True) -> Iterator[Entry]:
-    """Yield the records and the gaps of one archive, in order."""
-    position, gap = 0, None
-    while position < len(data):
-        packed = inflate and data.startswith(_GZIP, position)
+def salvage(archive: bytes | Iterable[bytes], inflate: bool = True) -> Iterator[Entry]:
+    """Yield in order the records and the gaps of one archive, which may come in pieces."""
+    tape, gap = Tape([archive] if isinstance(archive, bytes) else archive), None
+    while opening := tape.read(tape.position, len(_GZIP)):
+        packed = inflate and opening == _GZIP
         try:
             if packed:
-                entries, end = _member_at(data, position)
+                entries, end = _member_at(tape)
             else:
-                entries = [_record_at(data, position)]
+                entries = [_record_at(tape)]
                 end = entries[0].end
         except _Damage as damage:
-            gap = gap or Entry(position, len(data), str(damage))
-            for entry in _rescued(data, position) if packed else ():
+            gap = gap or Entry(tape.position, tape.position, str(damage))
+            for entry in _rescued(tape) if packed else ():
                 yield entry._replace(start=gap.start, end=gap.start)
-            candidate = _START.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            tape.advance(tape.position + 1)
+            tape.seek(_START, _START_BYTES)
             continue
         if gap:
-            yield gap._replace(end=position)
+            yield gap._replace(end=tape.position)
         yield from entries
-        position, gap = end, None
+        tape.advance(end)
+        gap = None
     if gap:
-        yield gap
+        yield gap._replace(end=tape.position)
 
 
 def read_warc(spark: SparkSession, *paths: str) -> DataFrame:
@@ -191,25 +192,24 @@ def read_warc(spark: SparkSession, *paths: str) -> DataFrame:
     message, the ``http_head``. A ``rescued`` record has the empty range at the start of its gap;
     its block is verified, but no checksum has confirmed its fields.
 
-    A task holds an archive in memory, as it is stored, while it reads it; Spark refuses one of over
-    2 GB. An empty file gives no rows, and a file that is no archive gives one gap.
+    An archive named ``*.gz`` or ``*.warc`` may have any size: it streams through one task, which
+    holds one stored member or record at a time. A file of another name is read in one piece. An
+    empty file gives no rows, and a file that is no archive gives one gap.
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for entry in salvage(content.as_py()):
-                    rows.append({"archive": path, **entry._asdict()})
-                    size += len(entry.payload or b"") + 1024
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, size = [], 0
+        for path, pieces in file_streams(batches):
+            for entry in salvage(pieces):
+                rows.append({"archive": path, **entry._asdict()})
+                size += len(entry.payload or b"") + _USUAL_HEADER_BYTES
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    archives = spark.read.format("binaryFile").load(list(paths))
-    return archives.select("path", "content").mapInArrow(read, _ENTRIES)
+    return stored_lines(spark, paths, SUFFIXES).mapInArrow(read, _ENTRIES)
 
 
 def describe_pages(entries: DataFrame) -> DataFrame:
