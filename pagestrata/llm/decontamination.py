@@ -18,16 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pagestrata.llm.words import Texts, Words, chunks, ranges, run_starts, window_hashes
+from pagestrata.llm.words import Texts, Words, bounds_of, chunks, ranges, run_starts, window_hashes
 from pagestrata.operators.costly import spread
 from pagestrata.operators.keyed import without_keys
-from pagestrata.workspace import output_folder
+from pagestrata.workspace import output_folder, scratch_folder, scratch_table
 
 BLOCK_BYTES = 8 << 20
 MATCH, MISMATCH, GAP = 2, -1, -1
 # A longer item is aligned in half-overlapping parts of this many words.
 PART_WORDS = 128
 _SLACK_BITS = 2
+_POSTINGS_AT_ONCE = 1 << 18
 _OVERLAPS = pa.schema(
     dict.fromkeys(("doc_id", "text_hash", "item_id", "score"), pa.int64())
     | {"similarity": pa.float64(), "start_word": pa.int64(), "end_word": pa.int64()}
@@ -39,6 +40,8 @@ class Rules(NamedTuple):
 
     A seed is an n-gram whose words carry ``seed_bits`` of surprise together, or nearly as much as
     its item's median n-gram, so that an item is found however common its own leaks have made it.
+    An n-gram that more than ``template_items`` different items share, such as one of a standard
+    instruction, is not rare whatever its words. It is a seed only of items that have no other.
 
     A copy scores ``min_similarity`` of what the item scores against itself. The score of
     ``enough_words`` matching words always suffices, and less than that of ``least_words`` only if
@@ -50,6 +53,7 @@ class Rules(NamedTuple):
     min_similarity: float = 0.5
     least_words: int = 8
     enough_words: int = 20
+    template_items: int = 32
 
     def passing_score(self, length: int) -> float:
         """Return the least score of a copy of an item with so many words."""
@@ -118,9 +122,41 @@ def _surprise(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     return np.log2(counts.sum() / counts[vocabulary.get_indexer(words) + 1])
 
 
-def _index(items: pa.Table, texts: DataFrame, rules: Rules) -> _Index:
+def _template_grams(items: DataFrame, rules: Rules) -> DataFrame:
+    """Return each ``gram`` that many items share, with the ``blocks`` of the benchmark it is in."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            words = _plain_words(some["text"])
+            positions, owners = words.windows(rules.seed_words)
+            grams = window_hashes(words.hashes(), rules.seed_words)[positions].view(np.int64)
+            yield some.drop_columns("text").take(owners).append_column("gram", pa.array(grams))
+
+    return (
+        items.select("block", F.xxhash64("text").alias("item"), "text")
+        .mapInArrow(hashed, "block long, item long, gram long")
+        .distinct()
+        .groupBy("gram")
+        .agg(F.count("*").alias("items"), F.collect_set("block").alias("blocks"))
+        .where(F.col("items") > rules.template_items)
+    )
+
+
+def _seed_offsets(
+    grams: np.ndarray, bits: np.ndarray, in_template: np.ndarray, rules: Rules
+) -> np.ndarray:
+    """Choose the seeds among the n-grams of one part; of equal ones the first is enough."""
+    eligible = ~in_template | in_template.all()
+    least_bits = min(rules.seed_bits, np.median(bits[eligible]) - _SLACK_BITS)
+    offsets = np.flatnonzero(eligible & (bits >= least_bits))
+    return offsets[np.unique(grams[offsets], return_index=True)[1]]
+
+
+def _index(items: pa.Table, template: np.ndarray, texts: DataFrame, rules: Rules) -> _Index:
     words = _plain_words(items["text"].combine_chunks())
     hashes = words.hashes()
+    grams = window_hashes(hashes, rules.seed_words)
+    in_template = np.isin(grams, template.view(np.uint64))
     running_bits = np.append(0, np.cumsum(_surprise(texts, hashes)))
     bits = running_bits[rules.seed_words :] - running_bits[: -rules.seed_words]
     parts, postings = [], [np.empty((0, 3), np.int64)]
@@ -129,13 +165,13 @@ def _index(items: pa.Table, texts: DataFrame, rules: Rules) -> _Index:
         if size < rules.seed_words:
             continue
         for start in [*range(first, last - size, PART_WORDS // 2), last - size]:
-            own = bits[start : start + size - rules.seed_words + 1]
-            offsets = np.flatnonzero(own >= min(rules.seed_bits, np.median(own) - _SLACK_BITS))
+            own = slice(start, start + size - rules.seed_words + 1)
+            offsets = _seed_offsets(grams[own], bits[own], in_template[own], rules)
             postings.append(np.column_stack(np.broadcast_arrays(len(parts), offsets, size)))
             parts.append((item_id, int(start), int(size)))
     postings = np.concatenate(postings)
     part_starts = np.array([start for _, start, _ in parts], np.int64)
-    seeds = window_hashes(hashes, rules.seed_words)[part_starts[postings[:, 0]] + postings[:, 1]]
+    seeds = grams[part_starts[postings[:, 0]] + postings[:, 1]]
     order = np.argsort(seeds)
     starts = run_starts(seeds[order])
     bounds = np.append(starts, len(seeds))
@@ -150,12 +186,16 @@ def _seeded_passages(
     hits = hits[words.text_of(hits) == words.text_of(hits + width - 1)]
     first = index.posting_bounds[places[hits]]
     matches = index.posting_bounds[places[hits] + 1] - first
-    hits = np.repeat(hits, matches)
-    parts, offsets, sizes = index.postings[ranges(first, matches)].T
-    texts = words.text_of(hits)
-    # Hits that put the part's first word at about the same place share one alignment.
-    origins = (hits - words.bounds[texts] - offsets) // sizes * sizes
-    return sorted(set(zip(texts.tolist(), parts.tolist(), origins.tolist())))
+    passages = set()
+    cuts = run_starts(bounds_of(matches)[:-1] // _POSTINGS_AT_ONCE)[1:]
+    for some in np.split(np.arange(len(hits)), cuts):
+        positions = np.repeat(hits[some], matches[some])
+        parts, offsets, sizes = index.postings[ranges(first[some], matches[some])].T
+        texts = words.text_of(positions)
+        # Hits that put the part's first word at about the same place share one alignment.
+        origins = (positions - words.bounds[texts] - offsets) // sizes * sizes
+        passages.update(zip(texts.tolist(), parts.tolist(), origins.tolist()))
+    return sorted(passages)
 
 
 def _overlaps(
@@ -170,12 +210,12 @@ def _overlaps(
             item_id, start, size = index.parts[part]
             item, since = index.words[start : start + size], max(origin - size, 0)
             passage = hashes[words.bounds[text] : words.bounds[text + 1]][since : origin + 3 * size]
-            needed = rules.passing_score(size)
+            needed = max(rules.passing_score(size), best.get((text, item_id), (0,))[0] + 1)
             # No alignment can match more words than the two have in common.
             if MATCH * (item[:, None] == passage).any(axis=1).sum() < needed:
                 continue
             score, begin, end = align(item, passage)
-            if score >= needed and score > best.get((text, item_id), (0,))[0]:
+            if score >= needed:
                 best[text, item_id] = score, score / (MATCH * size), since + begin, since + end
         found = (
             (docs["doc_id"][text].as_py(), docs["text_hash"][text].as_py(), item_id, *alignment)
@@ -205,11 +245,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rules: Rules = RULES) -
     items = benchmark.select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     blocks, path = math.ceil(size / BLOCK_BYTES), output_folder(spark, None)
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).distinct()
-        table = chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-        search = partial(_overlaps, index=_index(table, texts, rules), rules=rules)
-        texts.mapInArrow(search, schema).write.parquet(path, mode="append")
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks))
+    with scratch_folder(spark) as folder:
+        templates = scratch_table(_template_grams(items, rules), folder)
+        for block in range(blocks):
+            chosen = items.where(F.col("block") == block).distinct()
+            table = chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
+            shared = templates.where(F.array_contains("blocks", block)).select("gram").toArrow()
+            index = _index(table, shared["gram"].to_numpy(), texts, rules)
+            search = partial(_overlaps, index=index, rules=rules)
+            texts.mapInArrow(search, schema).write.parquet(path, mode="append")
     return spark.read.schema(schema).parquet(path)
 
 

@@ -80,6 +80,27 @@ def test_seeds_find_what_aligning_every_pair_finds(spark):
     assert {doc_id: row.score for doc_id, row in found.items()} == expected
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 5_000])
+def test_an_instruction_that_many_items_share_is_a_copy_of_none(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    instruction = prose(7, 25)
+    items = [f"{instruction} number{i} {prose(2_000 + i, 12)}" for i in range(40)]
+    texts = [f"{instruction} {prose(1, 30)}", f"{prose(2, 30)} {items[5]}"]
+    found = find_overlaps(documents(spark, texts), benchmark(spark, items)).collect()
+    assert [(row.doc_id, row.item_id, row.similarity) for row in found] == [(1, 5, 1)]
+
+
+def test_an_item_that_is_all_template_or_one_repeated_word_is_still_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_POSTINGS_AT_ONCE", 1_000)
+    items = [ITEMS[1], "la " * 500, *(f"{ITEMS[1]} {prose(i, 30)}" for i in range(40))]
+    docs = documents(spark, [ITEMS[1], "la " * 100_000])
+    found = find_overlaps(docs, benchmark(spark, items)).collect()
+    assert sorted((row.doc_id, row.item_id, row.start_word) for row in found) == [
+        (0, 0, 0),
+        (1, 1, 0),
+    ]
+
+
 def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
     rows = [{"doc_id": i, "text": text} for i in (1, 1, None) for text in (ITEMS[2], "fine", None)]
     docs = with_clashing_columns(documents(spark, rows))
