@@ -5,6 +5,9 @@ so a lost executor costs only part of one stage. Every stage passes on all colum
 whatever their names, and gives an empty result for an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.llm.corpus import read_corpus
@@ -12,7 +15,11 @@ from pagestrata.llm.decontamination import drop_contaminated
 from pagestrata.llm.language import drop_unidentified, fit_languages
 from pagestrata.llm.mixing import mix_documents
 from pagestrata.llm.near_duplicates import drop_near_duplicates
-from pagestrata.llm.sharding import assign_shards
+from pagestrata.llm.sharding import assign_shards, write_shards
+from pagestrata.llm.stages import input_version, run_stages
+from pagestrata.session import session_builder
+from pagestrata.sources.files import publishing
+from pagestrata.sources.reports import write_report
 from pagestrata.workspace import scratch_folder, scratch_table
 
 
@@ -61,9 +68,39 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in a folder of tables, and return the last one's rows."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *earlier, (_, last) = STAGES
     with scratch_folder(spark) as folder:
-        for _, stage in earlier:
-            docs = scratch_table(stage(spark, docs, sf_dir), folder)
+        *_, docs = run_stages(spark, earlier, sf_dir, folder).values()
         return scratch_table(last(spark, docs, sf_dir))
+
+
+def build_shards(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+    """Publish the mixture as ``shards``, and report how many rows each stage kept.
+
+    The stages' rows stay in ``out_dir``. While the input is unchanged, another run goes on after
+    the last stage that was finished; use a new ``out_dir`` after changing a stage itself.
+    """
+    version = input_version(spark, data_dir)
+    results = run_stages(spark, STAGES, data_dir, f"{out_dir}/stages/{version}")
+    *_, placed = results.values()
+    with publishing(spark, f"{out_dir}/shards") as folder:
+        write_shards(placed, folder)
+    tables = {"documents": read_corpus(spark, data_dir), **results}
+    rows = {name: table.count() for name, table in tables.items()}
+    write_report(spark, out_dir, "shards", {"input_version": version, "rows": rows})
+    return rows
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build the shards of a folder of tables, and print the rows left after each stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("--out", required=True, help="folder for the stages and the shards")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    for name, rows in build_shards(spark, args.data, args.out).items():
+        print(f"{name}: {rows} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,8 @@
 """The stages together, on a corpus with planted cases."""
 
+import json
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -47,3 +50,34 @@ def test_each_stage_removes_its_own_cases_and_keeps_every_column(spark, out):
 def test_an_empty_corpus_passes_through_all_stages(spark, out):
     write_tables(spark, out, [])
     assert corpus_pipeline.run(spark, out).collect() == []
+
+
+def test_a_stopped_build_resumes_and_a_changed_input_starts_anew(spark, tmp_path, monkeypatch):
+    data, out, calls = str(tmp_path / "data"), str(tmp_path / "out"), []
+
+    def keep_web(spark, docs, sf_dir):
+        calls.append("web")
+        return docs.where("source = 'web'")
+
+    def place_at_second_try(spark, docs, sf_dir):
+        calls.append("sharding")
+        placed = corpus_pipeline.place_in_shards(spark, docs, sf_dir)
+        return placed.where("raise_error('stopped') IS NULL") if len(calls) == 2 else placed
+
+    def built():
+        corpus_pipeline.main(["--data", data, "--out", out])
+        rows = json.loads(Path(out, "shards.json").read_text())["rows"]
+        assert spark.read.parquet(f"{out}/shards/current").count() == rows["sharding"]
+        return rows
+
+    stages = [("web", keep_web), ("sharding", place_at_second_try)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    write_tables(spark, data, CLEAN[:6])
+    with pytest.raises(Exception, match="stopped"):
+        built()
+    assert built() == {"documents": 6, "web": 4, "sharding": 4}
+    assert calls == ["web", "sharding", "sharding"]
+
+    more = with_clashing_columns(documents(spark, CLEAN[6:9]))
+    more.write.parquet(f"{data}/documents.parquet", mode="append")
+    assert built() == {"documents": 9, "web": 6, "sharding": 6}
