@@ -4,11 +4,14 @@ Words are compared without case and punctuation. A first pass counts how often t
 of the benchmark's words, and the n-grams whose words are jointly rare become seeds. A second pass
 joins every n-gram of the corpus to the seeds, and aligns the passage around each hit with its item
 by Smith-Waterman. Texts are never shuffled: the benchmark goes to them, in blocks of bounded size.
+
+On both sides an n-gram may skip one word before its last. A copy therefore meets a seed even if
+every third word was replaced, dropped or added, which leaves no run of three words intact.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pagestrata.llm.words import Texts, Words, bounds_of, chunks, ranges, run_starts, window_hashes
+from pagestrata.llm.words import Texts, Words, bounds_of, chunks, combine, ranges, run_starts
 from pagestrata.operators.costly import spread
 from pagestrata.operators.keyed import without_keys
 from pagestrata.workspace import output_folder, scratch_folder, scratch_table
@@ -40,8 +43,8 @@ class Rules(NamedTuple):
 
     A seed is an n-gram whose words carry ``seed_bits`` of surprise together, or nearly as much as
     its item's median n-gram, so that an item is found however common its own leaks have made it.
-    An n-gram that more than ``template_items`` different items share, such as one of a standard
-    instruction, is not rare whatever its words. It is a seed only of items that have no other.
+    The words of an n-gram that more than ``template_items`` different items share, as in a standard
+    instruction, carry no surprise. They alone make seeds only for items that have no other words.
 
     A copy scores ``min_similarity`` of what the item scores against itself. The score of
     ``enough_words`` matching words always suffices, and less than that of ``least_words`` only if
@@ -102,6 +105,22 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.of(Texts.folded(texts, digits=True))
 
 
+def _grams(values: np.ndarray, width: int, join: Callable = combine) -> np.ndarray:
+    """Join the words' values into n-grams: number 2i starts at word i, and 2i + 1 skips a word."""
+    padded = np.append(values, np.zeros(width, values.dtype))
+    *head, last, following = (padded[skip : skip + len(values)] for skip in range(width + 1))
+    return reduce(join, [*head, np.stack([last, following])]).T.ravel()
+
+
+def _last_word(grams: np.ndarray, width: int) -> np.ndarray:
+    return (grams + 1) // 2 + width - 1
+
+
+def _within_texts(words: Words, grams: np.ndarray, width: int) -> np.ndarray:
+    """Keep the numbers of the n-grams that end in the text that they start in."""
+    return grams[words.text_of(grams // 2) == words.text_of(_last_word(grams, width))]
+
+
 def _surprise(texts: DataFrame, words: np.ndarray) -> np.ndarray:
     """Count the given word hashes in all texts, and return each one's surprise in bits."""
     vocabulary = pd.Index(np.unique(words))
@@ -128,9 +147,10 @@ def _template_grams(items: DataFrame, rules: Rules) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             words = _plain_words(some["text"])
-            positions, owners = words.windows(rules.seed_words)
-            grams = window_hashes(words.hashes(), rules.seed_words)[positions].view(np.int64)
-            yield some.drop_columns("text").take(owners).append_column("gram", pa.array(grams))
+            grams = _grams(words.hashes(), rules.seed_words).view(np.int64)
+            whole = _within_texts(words, np.arange(len(grams)), rules.seed_words)
+            owners = some.drop_columns("text").take(words.text_of(whole // 2))
+            yield owners.append_column("gram", pa.array(grams[whole]))
 
     return (
         items.select("block", F.xxhash64("text").alias("item"), "text")
@@ -142,36 +162,32 @@ def _template_grams(items: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _seed_offsets(
-    grams: np.ndarray, bits: np.ndarray, in_template: np.ndarray, rules: Rules
-) -> np.ndarray:
-    """Choose the seeds among the n-grams of one part; of equal ones the first is enough."""
-    eligible = ~in_template | in_template.all()
-    least_bits = min(rules.seed_bits, np.median(bits[eligible]) - _SLACK_BITS)
-    offsets = np.flatnonzero(eligible & (bits >= least_bits))
-    return offsets[np.unique(grams[offsets], return_index=True)[1]]
+def _seeds_among(grams: np.ndarray, bits: np.ndarray, rules: Rules) -> np.ndarray:
+    """Number the seeds among the n-grams of one part; of equal ones the first is enough."""
+    usual = np.median(bits[bits > 0]) if bits.any() else 0
+    rare = (bits >= min(rules.seed_bits, usual - _SLACK_BITS)) & ((bits > 0) | (usual == 0))
+    return np.flatnonzero(rare)[np.unique(grams[rare], return_index=True)[1]]
 
 
 def _index(items: pa.Table, template: np.ndarray, texts: DataFrame, rules: Rules) -> _Index:
-    words = _plain_words(items["text"].combine_chunks())
+    words, width = _plain_words(items["text"].combine_chunks()), rules.seed_words
     hashes = words.hashes()
-    grams = window_hashes(hashes, rules.seed_words)
-    in_template = np.isin(grams, template.view(np.uint64))
-    running_bits = np.append(0, np.cumsum(_surprise(texts, hashes)))
-    bits = running_bits[rules.seed_words :] - running_bits[: -rules.seed_words]
-    parts, postings = [], [np.empty((0, 3), np.int64)]
+    grams, surprise = _grams(hashes, width), _surprise(texts, hashes)
+    shared = _within_texts(words, np.flatnonzero(np.isin(grams, template.view(np.uint64))), width)
+    surprise[shared[:, None] // 2 + np.arange(width - 1)] = surprise[_last_word(shared, width)] = 0
+    bits = _grams(surprise, width, np.add)
+    parts, seeds, postings = [], [grams[:0]], [np.empty((0, 3), np.int64)]
     for item_id, first, last in zip(items["item_id"].to_pylist(), words.bounds, words.bounds[1:]):
         size = min(last - first, PART_WORDS)
-        if size < rules.seed_words:
+        if size < width:
             continue
         for start in [*range(first, last - size, PART_WORDS // 2), last - size]:
-            own = slice(start, start + size - rules.seed_words + 1)
-            offsets = _seed_offsets(grams[own], bits[own], in_template[own], rules)
-            postings.append(np.column_stack(np.broadcast_arrays(len(parts), offsets, size)))
+            own = slice(2 * start, 2 * (start + size - width) + 1)
+            chosen = _seeds_among(grams[own], bits[own], rules)
+            seeds.append(grams[own][chosen])
+            postings.append(np.column_stack(np.broadcast_arrays(len(parts), chosen // 2, size)))
             parts.append((item_id, int(start), int(size)))
-    postings = np.concatenate(postings)
-    part_starts = np.array([start for _, start, _ in parts], np.int64)
-    seeds = grams[part_starts[postings[:, 0]] + postings[:, 1]]
+    seeds, postings = np.concatenate(seeds), np.concatenate(postings)
     order = np.argsort(seeds)
     starts = run_starts(seeds[order])
     bounds = np.append(starts, len(seeds))
@@ -182,14 +198,13 @@ def _seeded_passages(
     words: Words, places: np.ndarray, index: _Index, width: int
 ) -> list[tuple[int, int, int]]:
     """Turn each n-gram's place among the seeds, or -1, into (text, part, where it may start)."""
-    hits = np.flatnonzero(places >= 0)
-    hits = hits[words.text_of(hits) == words.text_of(hits + width - 1)]
+    hits = _within_texts(words, np.flatnonzero(places >= 0), width)
     first = index.posting_bounds[places[hits]]
     matches = index.posting_bounds[places[hits] + 1] - first
     passages = set()
     cuts = run_starts(bounds_of(matches)[:-1] // _POSTINGS_AT_ONCE)[1:]
     for some in np.split(np.arange(len(hits)), cuts):
-        positions = np.repeat(hits[some], matches[some])
+        positions = np.repeat(hits[some] // 2, matches[some])
         parts, offsets, sizes = index.postings[ranges(first[some], matches[some])].T
         texts = words.text_of(positions)
         # Hits that put the part's first word at about the same place share one alignment.
@@ -205,7 +220,7 @@ def _overlaps(
     for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         words = _plain_words(docs["text"])
         hashes, best = words.hashes(), {}
-        places = seeds.get_indexer(window_hashes(hashes, rules.seed_words))
+        places = seeds.get_indexer(_grams(hashes, rules.seed_words))
         for text, part, origin in _seeded_passages(words, places, index, rules.seed_words):
             item_id, start, size = index.parts[part]
             item, since = index.words[start : start + size], max(origin - size, 0)

@@ -59,6 +59,10 @@ def test_planted_copies_are_found_and_nothing_else(spark, monkeypatch, block_byt
         (3, " ".join(word for i, word in enumerate(words) if i % 5)),
         (3, " ".join(word if i % 4 else f"{word} indeed" for i, word in enumerate(words))),
         (3, " ".join(words[30:] + words[:30])),
+        # None of these three leaves a run of three words intact.
+        (3, " ".join(word if i % 3 else "other" for i, word in enumerate(words))),
+        (3, " ".join(word for i, word in enumerate(words) if i % 3)),
+        (3, " ".join(word if i % 2 else f"{word} indeed" for i, word in enumerate(words))),
         (4, " ".join(ITEMS[4].split()[310:335])),
     ]
     texts = [f"{prose(i, 70)} {copy} {prose(50 + i, 9)}" for i, (_, copy) in enumerate(copies)]
