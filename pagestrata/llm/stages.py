@@ -1,6 +1,7 @@
 """Run a chain of stages over a corpus so that a stopped run goes on where it left off."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,25 @@ from pagestrata.sources.files import current_folder, exists
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+BATCH_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send texts to Python tasks in small batches, unless the session has chosen a size.
+
+    A batch is copied several times outside the heap, and reused workers keep that memory.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_SETTING)
+
 
 def input_version(spark: SparkSession, data_dir: str) -> str:
     """Name the state of the corpus tables by the paths, sizes and times of their files."""
@@ -32,6 +52,7 @@ def run_stages(
     for number, (name, stage) in enumerate(stages, 1):
         path = f"{folder}/{number}_{name}"
         if not exists(spark, current_folder(path)):
-            write_parquet(stage(spark, docs, data_dir), path)
+            with small_batches(spark):
+                write_parquet(stage(spark, docs, data_dir), path)
         results[name] = docs = spark.read.parquet(current_folder(path))
     return results

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from pagestrata.llm.corpus import TABLES
+from pagestrata.llm.stages import BATCH_BYTES, BATCH_SETTING
 from pagestrata.workspace import scratch_table, small_frame
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
@@ -57,6 +58,7 @@ def test_a_stopped_build_resumes_and_a_changed_input_starts_anew(spark, tmp_path
 
     def keep_web(spark, docs, sf_dir):
         calls.append("web")
+        assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
         return docs.where("source = 'web'")
 
     def place_at_second_try(spark, docs, sf_dir):
@@ -75,6 +77,7 @@ def test_a_stopped_build_resumes_and_a_changed_input_starts_anew(spark, tmp_path
     write_tables(spark, data, CLEAN[:6])
     with pytest.raises(Exception, match="stopped"):
         built()
+    assert spark.conf.get(BATCH_SETTING, None) is None
     assert built() == {"documents": 6, "web": 4, "sharding": 4}
     assert calls == ["web", "sharding", "sharding"]
 
