@@ -2,7 +2,8 @@
 
 Each stage takes all that its predecessor kept and is written as Parquet before the next one starts,
 so a lost executor costs only part of one stage. Every stage passes on all columns that it is given,
-whatever their names, and gives an empty result for an empty table.
+whatever their names, and gives an empty result for an empty table. The stages that run Python
+limit the size of the session's Arrow batches, if it has not been set.
 """
 
 import argparse
@@ -16,7 +17,7 @@ from pagestrata.llm.language import drop_unidentified, fit_languages
 from pagestrata.llm.mixing import mix_documents
 from pagestrata.llm.near_duplicates import drop_near_duplicates
 from pagestrata.llm.sharding import assign_shards, write_shards
-from pagestrata.llm.stages import input_version, run_stages
+from pagestrata.llm.stages import input_version, limit_batches, run_stages
 from pagestrata.session import session_builder
 from pagestrata.sources.files import publishing
 from pagestrata.sources.reports import write_report
@@ -28,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A null lang is replaced by the prediction. Repeated rows share their fate.
     """
+    limit_batches(spark)
     return drop_unidentified(docs, fit_languages(docs))
 
 
@@ -36,11 +38,13 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows without words or without a doc_id belong to no group and stay.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that hold an exact or edited copy of a benchmark item; null texts stay."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
@@ -49,6 +53,7 @@ def sample_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null source or language is a value of its own. Rows without words go.
     """
+    limit_batches(spark)
     return mix_documents(docs).where("selected").select("document.*")
 
 

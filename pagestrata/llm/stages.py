@@ -1,7 +1,6 @@
 """Run a chain of stages over a corpus so that a stopped run goes on where it left off."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +15,14 @@ BATCH_BYTES = 2 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Send texts to Python tasks in small batches, unless the session has chosen a size.
+def limit_batches(spark: SparkSession) -> None:
+    """From now on send texts to Python tasks in small batches, unless the session chose a size.
 
-    A batch is copied several times outside the heap, and reused workers keep that memory.
+    A batch is copied several times outside the heap, and reused workers keep that memory. The
+    setting stays, because a stage's rows are computed only after it has returned them.
     """
-    if spark.conf.get(BATCH_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.unset(BATCH_SETTING)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def input_version(spark: SparkSession, data_dir: str) -> str:
@@ -52,7 +45,6 @@ def run_stages(
     for number, (name, stage) in enumerate(stages, 1):
         path = f"{folder}/{number}_{name}"
         if not exists(spark, current_folder(path)):
-            with small_batches(spark):
-                write_parquet(stage(spark, docs, data_dir), path)
+            write_parquet(stage(spark, docs, data_dir), path)
         results[name] = docs = spark.read.parquet(current_folder(path))
     return results

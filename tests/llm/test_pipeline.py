@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from pagestrata.llm.corpus import TABLES
-from pagestrata.llm.stages import BATCH_BYTES, BATCH_SETTING
+from pagestrata.llm.stages import BATCH_BYTES, BATCH_SETTING, limit_batches
 from pagestrata.workspace import scratch_table, small_frame
 from tests.llm.corpora import documents, edited, prose, with_clashing_columns
 
@@ -58,7 +58,6 @@ def test_a_stopped_build_resumes_and_a_changed_input_starts_anew(spark, tmp_path
 
     def keep_web(spark, docs, sf_dir):
         calls.append("web")
-        assert spark.conf.get(BATCH_SETTING) == str(BATCH_BYTES)
         return docs.where("source = 'web'")
 
     def place_at_second_try(spark, docs, sf_dir):
@@ -77,10 +76,17 @@ def test_a_stopped_build_resumes_and_a_changed_input_starts_anew(spark, tmp_path
     write_tables(spark, data, CLEAN[:6])
     with pytest.raises(Exception, match="stopped"):
         built()
-    assert spark.conf.get(BATCH_SETTING, None) is None
     assert built() == {"documents": 6, "web": 4, "sharding": 4}
     assert calls == ["web", "sharding", "sharding"]
 
     more = with_clashing_columns(documents(spark, CLEAN[6:9]))
     more.write.parquet(f"{data}/documents.parquet", mode="append")
     assert built() == {"documents": 9, "web": 6, "sharding": 6}
+
+
+def test_batches_are_limited_unless_the_session_chose_a_size(spark):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_SETTING, 5_000)
+    for session, expected in ((plain, BATCH_BYTES), (tuned, 5_000)):
+        limit_batches(session)
+        assert session.conf.get(BATCH_SETTING) == str(expected)
