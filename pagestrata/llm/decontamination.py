@@ -11,7 +11,7 @@ every third word was replaced, dropped or added, which leaves no run of three wo
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -43,12 +43,15 @@ class Rules(NamedTuple):
 
     A seed is an n-gram whose words carry ``seed_bits`` of surprise together, or nearly as much as
     its item's median n-gram, so that an item is found however common its own leaks have made it.
-    The words of an n-gram that more than ``template_items`` different items share, as in a standard
-    instruction, carry no surprise. They alone make seeds only for items that have no other words.
+    It stays a seed however many items share it.
 
     A copy scores ``min_similarity`` of what the item scores against itself. The score of
     ``enough_words`` matching words always suffices, and less than that of ``least_words`` only if
     the item is matched in full.
+
+    Stock wording, such as a standard instruction, consists of n-grams that different items share
+    and that recur in ``stock_frequency`` of the documents. A match on stock wording alone is a copy
+    if the match or the wording makes up ``passage_share`` of the item, or ``passage_words`` words.
     """
 
     seed_words: int = 3
@@ -56,24 +59,32 @@ class Rules(NamedTuple):
     min_similarity: float = 0.5
     least_words: int = 8
     enough_words: int = 20
-    template_items: int = 32
+    stock_frequency: float = 0.01
+    passage_share: float = 0.75
+    passage_words: int = 40
 
     def passing_score(self, length: int) -> float:
         """Return the least score of a copy of an item with so many words."""
         words = max(self.min_similarity * length, self.least_words)
         return MATCH * min(words, self.enough_words, length)
 
+    def is_passage(self, words: int, length: int) -> bool:
+        """Tell whether so many words are too much of an item to be only its instruction."""
+        return words >= min(self.passage_share * length, self.passage_words)
+
 
 RULES = Rules()
 
 
 class _Index(NamedTuple):
-    """A block of the benchmark: its word hashes, the parts of its items, and its seeds.
+    """A block of the benchmark: its word hashes, which are stock, its items' parts, its seeds.
 
-    A part is (item_id, first word, size). The postings of a seed are rows of (part, offset, size).
+    A part is (item_id, first word, size). The postings of a seed are rows of (part, offset, size,
+    own), where ``own`` is 0 if the seed is rare only through the part's stock wording.
     """
 
     words: np.ndarray
+    stock: np.ndarray
     parts: list[tuple[int | None, int, int]]
     seeds: np.ndarray
     posting_bounds: np.ndarray
@@ -121,44 +132,58 @@ def _within_texts(words: Words, grams: np.ndarray, width: int) -> np.ndarray:
     return grams[words.text_of(grams // 2) == words.text_of(_last_word(grams, width))]
 
 
-def _surprise(texts: DataFrame, words: np.ndarray) -> np.ndarray:
-    """Count the given word hashes in all texts, and return each one's surprise in bits."""
-    vocabulary = pd.Index(np.unique(words))
+def _corpus_use(
+    texts: DataFrame, words: np.ndarray, shared: np.ndarray, rules: Rules
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return each word's surprise in bits, and those of the shared n-grams that are stock."""
+    vocabulary, phrases, width = pd.Index(np.unique(words)), pd.Index(shared), rules.seed_words
+    # The places count all other words, each word, all texts, and the texts with each n-gram.
+    all_texts = len(vocabulary) + 1
+    size = all_texts + 1 + len(phrases)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Place 0 counts all other words.
-        totals = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in batches:
-            for rows in chunks(batch["text"]):
-                hashes = _plain_words(batch["text"][rows]).hashes()
-                np.add.at(totals, vocabulary.get_indexer(hashes) + 1, 1)
+        totals = np.zeros(size, np.int64)
+        for some in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
+            found = _plain_words(some)
+            hashes = found.hashes()
+            np.add.at(totals, vocabulary.get_indexer(hashes) + 1, 1)
+            totals[all_texts] += len(some)
+            if len(phrases):
+                places = phrases.get_indexer(_grams(hashes, width))
+                hits = _within_texts(found, np.flatnonzero(places >= 0), width)
+                pairs = np.unique(found.text_of(hits // 2) * len(phrases) + places[hits])
+                np.add.at(totals, all_texts + 1 + pairs % len(phrases), 1)
         yield pa.record_batch({"place": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     by_task = texts.select("text").mapInArrow(count, "place long, n long")
     summed = by_task.groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.ones(len(vocabulary) + 1)
-    counts[summed["place"].to_numpy()] += summed["n"].to_numpy()
-    return np.log2(counts.sum() / counts[vocabulary.get_indexer(words) + 1])
+    counts = np.zeros(size)
+    counts[summed["place"].to_numpy()] = summed["n"].to_numpy()
+    uses, holders = counts[:all_texts] + 1, counts[all_texts + 1 :]
+    stock = (holders > 1) & (holders >= rules.stock_frequency * counts[all_texts])
+    return np.log2(uses.sum() / uses[vocabulary.get_indexer(words) + 1]), shared[stock]
 
 
-def _template_grams(items: DataFrame, rules: Rules) -> DataFrame:
-    """Return each ``gram`` that many items share, with the ``blocks`` of the benchmark it is in."""
+def _shared_grams(items: DataFrame, width: int) -> DataFrame:
+    """Return each ``gram`` that differently worded items share, with the ``blocks`` it is in."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             words = _plain_words(some["text"])
-            grams = _grams(words.hashes(), rules.seed_words).view(np.int64)
-            whole = _within_texts(words, np.arange(len(grams)), rules.seed_words)
-            owners = some.drop_columns("text").take(words.text_of(whole // 2))
-            yield owners.append_column("gram", pa.array(grams[whole]))
-
+            grams = _grams(words.hashes(), width).view(np.int64)
+            whole = _within_texts(words, np.arange(len(grams)), width)
+            owners, wordings = words.text_of(whole // 2), np.zeros(len(some), np.int64)
+            np.add.at(wordings, owners, grams[whole])
+            columns = [some["block"].take(owners), wordings[owners], grams[whole]]
+            yield pa.record_batch(columns, ["block", "wording", "gram"])
+
+    differ = F.min("wording") < F.max("wording")
     return (
-        items.select("block", F.xxhash64("text").alias("item"), "text")
-        .mapInArrow(hashed, "block long, item long, gram long")
-        .distinct()
+        items.select("block", "text")
+        .mapInArrow(hashed, "block long, wording long, gram long")
         .groupBy("gram")
-        .agg(F.count("*").alias("items"), F.collect_set("block").alias("blocks"))
-        .where(F.col("items") > rules.template_items)
+        .agg(differ.alias("shared"), F.collect_set("block").alias("blocks"))
+        .where("shared")
     )
 
 
@@ -169,48 +194,94 @@ def _seeds_among(grams: np.ndarray, bits: np.ndarray, rules: Rules) -> np.ndarra
     return np.flatnonzero(rare)[np.unique(grams[rare], return_index=True)[1]]
 
 
-def _index(items: pa.Table, template: np.ndarray, texts: DataFrame, rules: Rules) -> _Index:
+def _index(items: pa.Table, shared: np.ndarray, texts: DataFrame, rules: Rules) -> _Index:
     words, width = _plain_words(items["text"].combine_chunks()), rules.seed_words
     hashes = words.hashes()
-    grams, surprise = _grams(hashes, width), _surprise(texts, hashes)
-    shared = _within_texts(words, np.flatnonzero(np.isin(grams, template.view(np.uint64))), width)
-    surprise[shared[:, None] // 2 + np.arange(width - 1)] = surprise[_last_word(shared, width)] = 0
-    bits = _grams(surprise, width, np.add)
-    parts, seeds, postings = [], [grams[:0]], [np.empty((0, 3), np.int64)]
+    grams, stock = _grams(hashes, width), np.zeros(len(hashes), bool)
+    surprise, stock_grams = _corpus_use(texts, hashes, shared, rules)
+    common = _within_texts(words, np.flatnonzero(np.isin(grams, stock_grams)), width)
+    stock[common[:, None] // 2 + np.arange(width - 1)] = stock[_last_word(common, width)] = True
+    bits, own_bits = _grams(surprise, width, np.add), _grams(surprise * ~stock, width, np.add)
+    parts, seeds, postings = [], [grams[:0]], [np.empty((0, 4), np.int32)]
     for item_id, first, last in zip(items["item_id"].to_pylist(), words.bounds, words.bounds[1:]):
         size = min(last - first, PART_WORDS)
         if size < width:
             continue
         for start in [*range(first, last - size, PART_WORDS // 2), last - size]:
-            own = slice(2 * start, 2 * (start + size - width) + 1)
-            chosen = _seeds_among(grams[own], bits[own], rules)
-            seeds.append(grams[own][chosen])
-            postings.append(np.column_stack(np.broadcast_arrays(len(parts), chosen // 2, size)))
+            part = slice(2 * start, 2 * (start + size - width) + 1)
+            chosen, own = _seeds_among(grams[part], bits[part], rules), True
+            stock_words = stock[start : start + size].sum()
+            if stock_words and not rules.is_passage(stock_words, size):
+                telling = _seeds_among(grams[part], own_bits[part], rules)
+                chosen = np.union1d(chosen, telling)
+                own = np.isin(chosen, telling) | (own_bits[part] == bits[part])[chosen]
+            seeds.append(grams[part][chosen])
+            columns = np.broadcast_arrays(len(parts), chosen // 2, size, own)
+            postings.append(np.stack(columns, axis=1, dtype=np.int32))
             parts.append((item_id, int(start), int(size)))
     seeds, postings = np.concatenate(seeds), np.concatenate(postings)
     order = np.argsort(seeds)
     starts = run_starts(seeds[order])
     bounds = np.append(starts, len(seeds))
-    return _Index(hashes, parts, seeds[order][starts], bounds, postings[order])
+    return _Index(hashes, stock, parts, seeds[order][starts], bounds, postings[order])
 
 
 def _seeded_passages(
     words: Words, places: np.ndarray, index: _Index, width: int
-) -> list[tuple[int, int, int]]:
-    """Turn each n-gram's place among the seeds, or -1, into (text, part, where it may start)."""
+) -> Iterator[list[list[int]]]:
+    """Turn each n-gram's place among the seeds, or -1, into (text, part, where it may start, own).
+
+    The rows come sorted, a few whole texts at a time.
+    """
     hits = _within_texts(words, np.flatnonzero(places >= 0), width)
     first = index.posting_bounds[places[hits]]
     matches = index.posting_bounds[places[hits] + 1] - first
-    passages = set()
+    unfinished = np.empty((0, 4), np.int64)
     cuts = run_starts(bounds_of(matches)[:-1] // _POSTINGS_AT_ONCE)[1:]
     for some in np.split(np.arange(len(hits)), cuts):
         positions = np.repeat(hits[some] // 2, matches[some])
-        parts, offsets, sizes = index.postings[ranges(first[some], matches[some])].T
+        parts, offsets, sizes, own = index.postings[ranges(first[some], matches[some])].T
         texts = words.text_of(positions)
         # Hits that put the part's first word at about the same place share one alignment.
         origins = (positions - words.bounds[texts] - offsets) // sizes * sizes
-        passages.update(zip(texts.tolist(), parts.tolist(), origins.tolist()))
-    return sorted(passages)
+        rows = np.concatenate([unfinished, np.column_stack([texts, parts, origins, own])])
+        rows = rows[np.lexsort((-rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
+        rows = rows[run_starts(*rows.T[:3])]
+        finished = rows[:, 0] < texts.max(initial=0)
+        unfinished = rows[~finished]
+        yield rows[finished].tolist()
+    yield unfinished.tolist()
+
+
+@lru_cache(maxsize=1024)
+def _align_once(item: bytes, passage: bytes) -> tuple[int, int, int]:
+    return align(np.frombuffer(item, np.uint64), np.frombuffer(passage, np.uint64))
+
+
+def _copy_in(
+    passage: np.ndarray, item: np.ndarray, needed: float, stock: np.ndarray | None, rules: Rules
+) -> tuple[int, int, int] | None:
+    """Return the best alignment, if it has the needed score and is more than an instruction.
+
+    ``stock`` marks the item's stock words if only they led to the passage.
+    """
+    present = (item[:, None] == passage).any(axis=1)
+    common = np.flatnonzero(present)
+    # No alignment can match more words than the two have in common.
+    if MATCH * len(common) < needed:
+        return None
+    # Items that differ only in words which the passage lacks have the same alignment.
+    core = (item * present)[common[0] : common[-1] + 1].tobytes()
+    score, begin, end = _align_once(core, passage.tobytes())
+    if score < needed:
+        return None
+    if stock is not None:
+        _, first, last = _align_once(passage[begin:end].tobytes(), core)
+        # Chance matches beside an instruction do not make it longer.
+        covered = np.flatnonzero(stock[common[0] :][first:last])
+        if len(covered) and not rules.is_passage(covered[-1] - covered[0] + 1, len(item)):
+            return _copy_in(passage, item * ~stock, needed, None, rules)
+    return score, begin, end
 
 
 def _overlaps(
@@ -219,25 +290,26 @@ def _overlaps(
     seeds = pd.Index(index.seeds)
     for docs in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
         words = _plain_words(docs["text"])
-        hashes, best = words.hashes(), {}
+        hashes, ids, text_hashes = words.hashes(), docs["doc_id"], docs["text_hash"]
         places = seeds.get_indexer(_grams(hashes, rules.seed_words))
-        for text, part, origin in _seeded_passages(words, places, index, rules.seed_words):
-            item_id, start, size = index.parts[part]
-            item, since = index.words[start : start + size], max(origin - size, 0)
-            passage = hashes[words.bounds[text] : words.bounds[text + 1]][since : origin + 3 * size]
-            needed = max(rules.passing_score(size), best.get((text, item_id), (0,))[0] + 1)
-            # No alignment can match more words than the two have in common.
-            if MATCH * (item[:, None] == passage).any(axis=1).sum() < needed:
-                continue
-            score, begin, end = align(item, passage)
-            if score >= needed:
-                best[text, item_id] = score, score / (MATCH * size), since + begin, since + end
-        found = (
-            (docs["doc_id"][text].as_py(), docs["text_hash"][text].as_py(), item_id, *alignment)
-            for (text, item_id), alignment in best.items()
-        )
-        records = [dict(zip(_OVERLAPS.names, row)) for row in found]
-        yield pa.RecordBatch.from_pylist(records, _OVERLAPS)
+        for passages in _seeded_passages(words, places, index, rules.seed_words):
+            best = {}
+            for text, part, origin, own in passages:
+                item_id, start, size = index.parts[part]
+                item, since = index.words[start : start + size], max(origin - size, 0)
+                document = hashes[words.bounds[text] : words.bounds[text + 1]]
+                passage = document[since : origin + 3 * size]
+                stock = None if own else index.stock[start : start + size]
+                needed = max(rules.passing_score(size), best.get((text, item_id), (0,))[0] + 1)
+                if copy := _copy_in(passage, item, needed, stock, rules):
+                    score, begin, end = copy
+                    best[text, item_id] = score, score / (MATCH * size), since + begin, since + end
+            found = (
+                (ids[text].as_py(), text_hashes[text].as_py(), item_id, *alignment)
+                for (text, item_id), alignment in best.items()
+            )
+            records = [dict(zip(_OVERLAPS.names, row)) for row in found]
+            yield pa.RecordBatch.from_pylist(records, _OVERLAPS)
 
 
 def _keyed(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -262,12 +334,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rules: Rules = RULES) -
     blocks, path = math.ceil(size / BLOCK_BYTES), output_folder(spark, None)
     items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), blocks))
     with scratch_folder(spark) as folder:
-        templates = scratch_table(_template_grams(items, rules), folder)
+        grams = scratch_table(_shared_grams(items, rules.seed_words), folder)
         for block in range(blocks):
             chosen = items.where(F.col("block") == block).distinct()
             table = chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
-            shared = templates.where(F.array_contains("blocks", block)).select("gram").toArrow()
-            index = _index(table, shared["gram"].to_numpy(), texts, rules)
+            shared = grams.where(F.array_contains("blocks", block)).select("gram").toArrow()
+            index = _index(table, shared["gram"].to_numpy().view(np.uint64), texts, rules)
             search = partial(_overlaps, index=index, rules=rules)
             texts.mapInArrow(search, schema).write.parquet(path, mode="append")
     return spark.read.schema(schema).parquet(path)

@@ -1,6 +1,7 @@
 """Seeding and alignment against brute force, on planted copies of made-up benchmark items."""
 
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -41,6 +42,22 @@ def benchmark(spark, texts):
     return small_frame(spark, [*rows, *rows[:1]], TABLES["benchmark"])
 
 
+def passing_pairs(texts, items):
+    return {
+        (doc_id, item_id): score
+        for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items))
+        if (score := plain_score(item.split(), text.split()))
+        >= RULES.passing_score(len(item.split()))
+    }
+
+
+def found_pairs(spark, texts, items):
+    found = find_overlaps(documents(spark, texts), benchmark(spark, items)).collect()
+    scores = {(row.doc_id, row.item_id): row.score for row in found}
+    assert len(scores) == len(found)
+    return scores
+
+
 @settings(deadline=None)
 @given(*[st.lists(st.integers(0, 3), min_size=1, max_size=25)] * 2)
 def test_alignment_equals_the_textbook_recurrence(item, passage):
@@ -94,6 +111,39 @@ def test_an_instruction_that_many_items_share_is_a_copy_of_none(spark, monkeypat
     assert [(row.doc_id, row.item_id, row.similarity) for row in found] == [(1, 5, 1)]
 
 
+@pytest.mark.parametrize(("members", "question_words"), [(32, 10), (33, 10), (200, 60)])
+def test_a_shared_passage_is_a_copy_of_every_item_that_holds_it(spark, members, question_words):
+    passage = prose(11, 60)
+    items = [f"{passage} {prose(3_000 + i, question_words)}" for i in range(members)]
+    quotes = [passage, edited(passage, 1, 15), " ".join(passage.split()[10:35]), prose(12, 60)]
+    texts = [f"{prose(20 + i, 15)} {quote} {prose(30 + i, 15)}" for i, quote in enumerate(quotes)]
+    expected = passing_pairs(texts, items)
+    assert len(expected) == 3 * members
+    assert found_pairs(spark, texts, items) == expected
+
+
+@pytest.mark.parametrize("numbers", [1, 12])
+def test_a_problem_with_other_numbers_is_a_copy_of_all_its_variants(spark, monkeypatch, numbers):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 5_000)
+    words, slots = prose(13, 40).split(), range(2, 2 + 3 * numbers, 3)
+    variants = [
+        " ".join(f"{n}0{i}" if i in slots else word for i, word in enumerate(words))
+        for n in range(100, 135)
+    ]
+    items, texts = variants[:33], variants[33:]
+    expected = passing_pairs(texts, items)
+    assert len(expected) == 2 * 33
+    assert found_pairs(spark, texts, items) == expected
+
+
+@pytest.mark.parametrize(("quotes", "copies"), [(2, 2), (50, 0)])
+def test_short_shared_text_is_excused_only_if_the_corpus_is_full_of_it(spark, quotes, copies):
+    shared = prose(7, 25)
+    items = [f"{shared} number{i} {prose(2_000 + i, 12)}" for i in range(40)]
+    texts = [f"{shared if i < quotes else ''} {prose(5_000 + i, 30)}" for i in range(400)]
+    assert set(found_pairs(spark, texts, items)) == set(product(range(copies), range(40)))
+
+
 def test_an_item_that_is_all_template_or_one_repeated_word_is_still_found(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_POSTINGS_AT_ONCE", 1_000)
     items = [ITEMS[1], "la " * 500, *(f"{ITEMS[1]} {prose(i, 30)}" for i in range(40))]
@@ -105,6 +155,13 @@ def test_an_item_that_is_all_template_or_one_repeated_word_is_still_found(spark,
     ]
 
 
+def test_many_quotes_of_a_large_group_give_each_pair_once(spark):
+    passage = prose(11, 60)
+    items = [f"{passage} question{i}" for i in range(500)]
+    texts = [f"{prose(100 + i, 15)} {passage}" for i in range(60)]
+    assert found_pairs(spark, texts, items) == dict.fromkeys(product(range(60), range(500)), 120)
+
+
 def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
     rows = [{"doc_id": i, "text": text} for i in (1, 1, None) for text in (ITEMS[2], "fine", None)]
     docs = with_clashing_columns(documents(spark, rows))
