@@ -3,7 +3,8 @@
 Words are compared without case and punctuation. A first pass counts how often the corpus uses each
 of the benchmark's words, and the n-grams whose words are jointly rare become seeds. A second pass
 joins every n-gram of the corpus to the seeds, and aligns the passage around each hit with its item
-by Smith-Waterman. Texts are never shuffled: the benchmark goes to them, in blocks of bounded size.
+by Smith-Waterman. Texts are never shuffled: tasks cut the items into parts and seeds, and these go
+to the texts in blocks of bounded size.
 
 On both sides an n-gram may skip one word before its last. A copy therefore meets a seed even if
 every third word was replaced, dropped or added, which leaves no run of three words intact.
@@ -17,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,6 +38,11 @@ _OVERLAPS = pa.schema(
     dict.fromkeys(("doc_id", "text_hash", "item_id", "score"), pa.int64())
     | {"similarity": pa.float64(), "start_word": pa.int64(), "end_word": pa.int64()}
 )
+_PARTS = pa.schema(
+    {"item_id": pa.int64(), "offsets": pa.list_(pa.int32())}
+    | dict.fromkeys(("words", "seeds"), pa.list_(pa.int64()))
+    | dict.fromkeys(("stock", "own"), pa.list_(pa.bool_()))
+)
 
 
 class Rules(NamedTuple):
@@ -76,6 +83,14 @@ class Rules(NamedTuple):
 RULES = Rules()
 
 
+class _Use(NamedTuple):
+    """How the corpus uses a block's wording: each word's surprise in bits, and stock n-grams."""
+
+    vocabulary: pd.Index
+    surprise: np.ndarray
+    stock_grams: np.ndarray
+
+
 class _Index(NamedTuple):
     """A block of the benchmark: its word hashes, which are stock, its items' parts, its seeds.
 
@@ -132,11 +147,20 @@ def _within_texts(words: Words, grams: np.ndarray, width: int) -> np.ndarray:
     return grams[words.text_of(grams // 2) == words.text_of(_last_word(grams, width))]
 
 
-def _corpus_use(
-    texts: DataFrame, words: np.ndarray, shared: np.ndarray, rules: Rules
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return each word's surprise in bits, and those of the shared n-grams that are stock."""
-    vocabulary, phrases, width = pd.Index(np.unique(words)), pd.Index(shared), rules.seed_words
+def _vocabulary(items: DataFrame) -> pd.Index:
+    """Return the distinct word hashes of the items."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
+            yield pa.record_batch({"word": np.unique(_plain_words(some).hashes()).view(np.int64)})
+
+    words = items.select("text").mapInArrow(hashed, "word long").distinct().toArrow()
+    return pd.Index(words["word"].to_numpy().view(np.uint64))
+
+
+def _corpus_use(texts: DataFrame, vocabulary: pd.Index, shared: np.ndarray, rules: Rules) -> _Use:
+    """Count the given words and shared n-grams in all texts."""
+    phrases, width = pd.Index(shared), rules.seed_words
     # The places count all other words, each word, all texts, and the texts with each n-gram.
     all_texts = len(vocabulary) + 1
     size = all_texts + 1 + len(phrases)
@@ -161,7 +185,7 @@ def _corpus_use(
     counts[summed["place"].to_numpy()] = summed["n"].to_numpy()
     uses, holders = counts[:all_texts] + 1, counts[all_texts + 1 :]
     stock = (holders > 1) & (holders >= rules.stock_frequency * counts[all_texts])
-    return np.log2(uses.sum() / uses[vocabulary.get_indexer(words) + 1]), shared[stock]
+    return _Use(vocabulary, np.log2(uses.sum() / uses[1:]), shared[stock])
 
 
 def _shared_grams(items: DataFrame, width: int) -> DataFrame:
@@ -194,15 +218,15 @@ def _seeds_among(grams: np.ndarray, bits: np.ndarray, rules: Rules) -> np.ndarra
     return np.flatnonzero(rare)[np.unique(grams[rare], return_index=True)[1]]
 
 
-def _index(items: pa.Table, shared: np.ndarray, texts: DataFrame, rules: Rules) -> _Index:
-    words, width = _plain_words(items["text"].combine_chunks()), rules.seed_words
+def _parts_of(items: pa.RecordBatch, use: _Use, rules: Rules) -> Iterator[dict]:
+    """Cut the items into parts, and choose the seeds of each."""
+    words, width = _plain_words(items["text"]), rules.seed_words
     hashes = words.hashes()
     grams, stock = _grams(hashes, width), np.zeros(len(hashes), bool)
-    surprise, stock_grams = _corpus_use(texts, hashes, shared, rules)
-    common = _within_texts(words, np.flatnonzero(np.isin(grams, stock_grams)), width)
+    surprise = use.surprise[use.vocabulary.get_indexer(hashes)]
+    common = _within_texts(words, np.flatnonzero(np.isin(grams, use.stock_grams)), width)
     stock[common[:, None] // 2 + np.arange(width - 1)] = stock[_last_word(common, width)] = True
     bits, own_bits = _grams(surprise, width, np.add), _grams(surprise * ~stock, width, np.add)
-    parts, seeds, postings = [], [grams[:0]], [np.empty((0, 4), np.int32)]
     for item_id, first, last in zip(items["item_id"].to_pylist(), words.bounds, words.bounds[1:]):
         size = min(last - first, PART_WORDS)
         if size < width:
@@ -215,11 +239,30 @@ def _index(items: pa.Table, shared: np.ndarray, texts: DataFrame, rules: Rules)
                 telling = _seeds_among(grams[part], own_bits[part], rules)
                 chosen = np.union1d(chosen, telling)
                 own = np.isin(chosen, telling) | (own_bits[part] == bits[part])[chosen]
-            seeds.append(grams[part][chosen])
-            columns = np.broadcast_arrays(len(parts), chosen // 2, size, own)
-            postings.append(np.stack(columns, axis=1, dtype=np.int32))
-            parts.append((item_id, int(start), int(size)))
-    seeds, postings = np.concatenate(seeds), np.concatenate(postings)
+            yield {
+                "item_id": item_id,
+                "words": hashes[start : start + size].view(np.int64),
+                "stock": stock[start : start + size],
+                "seeds": grams[part][chosen].view(np.int64),
+                "offsets": (chosen // 2).astype(np.int32),
+                "own": np.full(len(chosen), own),
+            }
+
+
+def _index(items: DataFrame, use: _Use, rules: Rules) -> _Index:
+    """Have tasks make the parts of the items, in order, and merge their postings by seed."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+            yield pa.RecordBatch.from_pylist(list(_parts_of(some, use, rules)), _PARTS)
+
+    table = items.orderBy("item_id", "text").mapInArrow(cut, from_arrow_schema(_PARTS)).toArrow()
+    offsets, hashes, seeds, stock, own = (pc.list_flatten(c).to_numpy() for c in table.columns[1:])
+    hashes, seeds = hashes.view(np.uint64), seeds.view(np.uint64)
+    sizes, counts = (pc.list_value_length(table[name]).to_numpy() for name in ("words", "seeds"))
+    parts = list(zip(table["item_id"].to_pylist(), bounds_of(sizes).tolist(), sizes.tolist()))
+    owners = np.repeat(np.arange(len(parts)), counts)
+    postings = np.stack([owners, offsets, sizes[owners], own], axis=1, dtype=np.int32)
     order = np.argsort(seeds)
     starts = run_starts(seeds[order])
     bounds = np.append(starts, len(seeds))
@@ -337,10 +380,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rules: Rules = RULES) -
         grams = scratch_table(_shared_grams(items, rules.seed_words), folder)
         for block in range(blocks):
             chosen = items.where(F.col("block") == block).distinct()
-            table = chosen.toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
             shared = grams.where(F.array_contains("blocks", block)).select("gram").toArrow()
-            index = _index(table, shared["gram"].to_numpy().view(np.uint64), texts, rules)
-            search = partial(_overlaps, index=index, rules=rules)
+            phrases = shared["gram"].to_numpy().view(np.uint64)
+            use = _corpus_use(texts, _vocabulary(chosen), phrases, rules)
+            search = partial(_overlaps, index=_index(chosen, use, rules), rules=rules)
             texts.mapInArrow(search, schema).write.parquet(path, mode="append")
     return spark.read.schema(schema).parquet(path)
 

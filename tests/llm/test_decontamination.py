@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from pagestrata.llm import decontamination, jobs
 from pagestrata.llm.corpus import TABLES
@@ -162,6 +163,18 @@ def test_many_quotes_of_a_large_group_give_each_pair_once(spark):
     assert found_pairs(spark, texts, items) == dict.fromkeys(product(range(60), range(500)), 120)
 
 
+def test_items_are_split_into_words_only_in_tasks(spark, monkeypatch):
+    split = decontamination._plain_words
+
+    def in_a_task(texts):
+        if TaskContext.get() is None:
+            raise RuntimeError("words were split outside a task")
+        return split(texts)
+
+    monkeypatch.setattr(decontamination, "_plain_words", in_a_task)
+    assert found_pairs(spark, [ITEMS[2], "fine"], ITEMS) == {(0, 2): 60}
+
+
 def test_only_the_contaminated_rows_go_whatever_their_ids(spark):
     rows = [{"doc_id": i, "text": text} for i in (1, 1, None) for text in (ITEMS[2], "fine", None)]
     docs = with_clashing_columns(documents(spark, rows))
