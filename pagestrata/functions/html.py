@@ -3,6 +3,7 @@
 import logging
 from bisect import bisect
 from collections.abc import Callable, Mapping
+from contextlib import closing
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -91,10 +92,10 @@ def probe_html(html: str, probes: Mapping[str, Probe]) -> Column:
 
     @F.arrow_udf(from_arrow_type(result_type))
     def probe_pages(pages: pa.Array) -> pa.Array:
-        # What a matcher remembers grows with the pages that it has seen, so it lasts one batch.
-        matcher = Matcher(selectors)
         distinct = pages.dictionary_encode()
-        answers = [answer(matcher, page) for page in distinct.dictionary]
+        # What a matcher remembers grows with the pages that it has seen, so it lasts one batch.
+        with closing(Matcher(selectors)) as matcher:
+            answers = [answer(matcher, page) for page in distinct.dictionary]
         return pa.array(answers, result_type).take(distinct.indices)
 
     return probe_pages(html)

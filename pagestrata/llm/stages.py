@@ -6,23 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagestrata.llm.corpus import TABLES
+from pagestrata.session import BATCH_BYTES, BATCH_SETTING, limit_batches
 from pagestrata.sources.exports import write_parquet
 from pagestrata.sources.files import current_folder, exists
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-
-BATCH_BYTES = 2 << 20
-BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
+__all__ = ["BATCH_BYTES", "BATCH_SETTING", "Stage", "input_version", "limit_batches", "run_stages"]
 
-def limit_batches(spark: SparkSession) -> None:
-    """From now on send texts to Python tasks in small batches, unless the session chose a size.
-
-    A batch is copied several times outside the heap, and reused workers keep that memory. The
-    setting stays, because a stage's rows are computed only after it has returned them.
-    """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def input_version(spark: SparkSession, data_dir: str) -> str:

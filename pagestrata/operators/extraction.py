@@ -14,6 +14,7 @@ from pagestrata.functions.html import Probe, count_of, length_of, probe_html, te
 from pagestrata.functions.urls import url_hash
 from pagestrata.operators import keyed
 from pagestrata.operators.costly import spread, with_column_once
+from pagestrata.session import limit_batches
 from pagestrata.workspace import scratch_table, table_counting
 
 PARAGRAPH_CHARS = 500
@@ -59,6 +60,7 @@ def probe_pages(
 
     A page that is missing or unreadable is an 'error', and one that never got ready a 'timeout'.
     """
+    limit_batches(pages.sparkSession)
     answers = probe_html("html", {"_ready": count_of(layout.ready), **probes})
     ready = F.col("_answers._ready") > 0
     return with_column_once(pages, "_answers", answers).select(

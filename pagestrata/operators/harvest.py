@@ -17,6 +17,7 @@ from pagestrata.operators.chains import walk_chains
 from pagestrata.operators.costly import spread, with_column_once
 from pagestrata.operators.keyed import fan_out_join, first_per_key, last_per_key, salted_join
 from pagestrata.operators.ordered import with_running_total
+from pagestrata.session import limit_batches
 from pagestrata.workspace import scratch_table
 
 # Where a listing keeps its articles, the text of its pagination link, and the usual harvest size.
@@ -27,6 +28,7 @@ DEFAULT_TARGET = 250
 
 def parse_listings(listing_pages: DataFrame) -> DataFrame:
     """Give each listing's ``page_url`` and ``fetched_at``, its ``members`` and its ``next_url``."""
+    limit_batches(listing_pages.sparkSession)
     probes = {"members": links_of(MEMBER_LINKS), "next_href": target_of(NEXT_PAGE_TEXT)}
     parsed = with_column_once(spread(listing_pages, "url"), "found", probe_html("html", probes))
     return parsed.select(

@@ -14,7 +14,20 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BATCH_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def session_builder() -> SparkSession.Builder:
     """Start a builder; the master, resources and checkpoint folder are left to the deployment."""
     return SparkSession.builder.appName("pagestrata").config(map=SETTINGS)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """From now on send rows to Python tasks in small batches, unless the session chose a size.
+
+    A batch is copied several times outside the heap, and reused workers keep that memory. The
+    setting stays, because a job's rows are computed only after it has returned them.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

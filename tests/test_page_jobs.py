@@ -1,8 +1,13 @@
 """The jobs on article pages, against pages read as trees."""
 
+import gc
+import tracemalloc
 from collections import Counter, defaultdict
 
-from pagestrata.operators.extraction import Layout, article_features
+import pyarrow as pa
+
+from pagestrata.functions.html import Probe, count_of, probe_html
+from pagestrata.operators.extraction import Layout, article_features, probe_pages
 from pagestrata.plans import pages
 from pagestrata.schemas import FEATURES
 from tests import plain_pages as plain
@@ -32,6 +37,31 @@ def test_a_bad_page_does_not_stop_the_others(spark):
     assert outcomes == [("ok", 2), ("error", None), ("ok", 0)]
 
 
+def test_a_task_holds_only_a_few_of_its_pages_at_a_time(spark):
+    # Made up for the test: 40 MB of different pages in one task.
+    markup = "concat('<p id=content>', id, repeat('x', 100000)) AS html"
+    snapshots = spark.newSession().range(400, numPartitions=1).selectExpr(markup)
+    held = Probe(("p",), pa.int64(), lambda *_: pa.total_allocated_bytes())
+    sizes = [row.held for row in probe_pages(snapshots, {"held": held}).collect()]
+    assert len(sizes) == 400 and max(sizes) < 16 << 20
+
+
+def test_nothing_of_a_batch_waits_for_the_garbage_collector(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.sql.functions.arrow_udf", lambda _: lambda function: function)
+    # Made up for the test: 2 MB of tags that all differ.
+    batch = pa.array([f"<x{n}><a href='{n:01000}'>" for n in range(2_000)])
+    gc.disable()
+    tracemalloc.start()
+    try:
+        answers = probe_html(batch, {"links": count_of("a")})
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert answers.to_pylist() == [{"links": 1}] * 2_000
+    assert kept < 1 << 20
+
+
 def test_visible_text(spark, tables):
     expected = [
         only(page, "url", "page_id") | {"text": text, "page_length_chars": len(text)}
