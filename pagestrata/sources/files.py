@@ -20,6 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """Give the name by which the operating system knows a path; None on any other file system."""
+    system, location = _locate(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in a folder, which need not exist."""
     system, location = _locate(spark, folder)

@@ -7,6 +7,7 @@ from pagestrata.functions.json_values import as_string
 from pagestrata.schemas import LINK, ddl
 from pagestrata.sources.exports import current_files
 from pagestrata.sources.files import publishing
+from pagestrata.sources.keyed_files import write_file_per_key
 from pagestrata.sources.strict_json import with_array
 from pagestrata.workspace import shuffle_partitions
 
@@ -61,10 +62,10 @@ def write_link_files(links: DataFrame, path: str, list_id: str, position: str) -
         .withColumn("after", F.lead(position).over(in_order))
         .where(F.isnotnull(position) | F.isnull("after"))
         .sortWithinPartitions(list_id, position)
-        .select(list_id, F.when(F.isnull(position), "[]").otherwise(element))
+        .select(list_id, F.when(F.isnull(position), "[]").otherwise(element).alias("line"))
     )
     with publishing(spark, path) as folder:
-        lines.write.option("maxRecordsPerFile", 0).partitionBy(list_id).text(folder)
+        write_file_per_key(lines, folder, list_id)
 
 
 def read_link_lists(spark: SparkSession, path: str, list_id: str) -> DataFrame:
