@@ -15,6 +15,7 @@ from pagestrata.clustering.model import Model
 from pagestrata.operators.keyed import top_per_key
 from pagestrata.operators.statistics import Scaler
 from pagestrata.schemas import FEATURES
+from pagestrata.session import limit_batches
 from pagestrata.workspace import cached
 
 # Below the first number of rows a task is mostly overhead. Above the second per core there are
@@ -132,6 +133,8 @@ def cached_points(
     rows: DataFrame, width: int = len(FEATURES), partitions: int | None = None
 ) -> Iterator[Points]:
     """Summarise the rows' vectors and cache them for the duration of a block."""
+    # Blocks are few and large, so a limit on rows alone lets a task take all of its own at once.
+    limit_batches(rows.sparkSession)
     scaler = Scaler.fit(rows, width)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if partitions is None and MIN_TASK_ROWS < scaler.n < cores * BALANCED_CORE_ROWS:

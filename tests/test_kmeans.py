@@ -106,3 +106,15 @@ def test_the_mllib_fitter_and_the_scores_agree_with_a_plain_mllib_job(spark, sma
     assert fit.sizes.tolist() == model.summary.clusterSizes
     assert fit.wssse == approx(model.summary.trainingCost)
     assert silhouette == approx(ClusteringEvaluator().evaluate(model.transform(scaled)))
+
+
+def test_a_pass_holds_only_a_few_blocks_at_a_time(spark, monkeypatch):
+    def batch_sizes(batches, _):
+        return (batch.nbytes for batch in batches)
+
+    monkeypatch.setattr("pagestrata.clustering.points._unpacked", batch_sizes)
+    rows = _vectors(spark.newSession(), 2_000_000, "id", "-id")
+    with cached_points(rows, width=2, partitions=1) as points:
+        sent, oversized = points.total(lambda size: np.array([size, size > 4 << 20]), 2)
+    assert sent >= 32_000_000
+    assert oversized == 0
